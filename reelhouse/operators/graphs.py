@@ -1,0 +1,69 @@
+"""Connected components and PageRank as joins and aggregations, with hubs spread over tasks."""
+
+from pyspark.sql import DataFrame
+
+from reelhouse.functions.sql import named
+from reelhouse.operators.skew import Salting, salted_join
+from reelhouse.storage import materialize
+
+_ITERATIONS_PER_CHECKPOINT = 5
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From undirected ``(a, b)`` edges, one ``(node, root)`` row per node that is not its component's lowest.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014). They never add
+    edges, and they shorten a chain by a constant factor in each pass.
+    """
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while True:
+        links = materialize(links.distinct())
+        n_links, n_unsettled = _progress(links)
+        if not n_unsettled:
+            return links
+        links = _small_star(_large_star(links, n_links), n_links)
+
+
+def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``(node, degree, rank)`` of every node after a fixed number of iterations from equal ranks.
+
+    ``edges`` holds each undirected edge in both directions, as ``(source, node, weight)``.
+    """
+    edges = materialize(edges)
+    # By symmetry a node's incoming weight is also its outgoing weight, so no join has to fetch it.
+    profile = {"degree": "count(*)", "strength": "sum(weight)"}
+    nodes = edges.groupBy("node").agg(*named(**profile))
+    n_nodes, n_edges = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(degree), 0)").first()
+    salting = Salting(edges, "source", n_edges)
+    outgoing = salting.spread(edges, by="node")
+    gathered = named(**profile, rank=f"{(1 - damping) / n_nodes}D + {damping}D * sum(weight * share)")
+
+    ranks = nodes.selectExpr("*", f"{1 / n_nodes}D AS rank")
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+            ranks = materialize(ranks)
+        shares = salting.copy(ranks.selectExpr("node AS source", "rank / strength AS share"))
+        ranks = outgoing.join(shares, salting.join_on).groupBy("node").agg(*gathered)
+    return ranks.drop("strength")
+
+
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """The number of links, and of nodes that have two roots or both have one and are one."""
+    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (id, points_down)")
+    roles = ends.groupBy("id").agg(*named(n_roots="sum(points_down)", n_ends="count(*)"))
+    return roles.selectExpr("sum(n_roots)", "count_if(n_roots > 0 AND n_ends > 1)").first()
+
+
+def _with_lowest_neighbour(links: DataFrame, end: str, n_links: int) -> DataFrame:
+    lowest = links.groupBy("node").agg(*named(lowest="min(root)")).withColumnRenamed("node", end)
+    return salted_join(links, lowest, end, spread_by="node, root", max_rows=n_links, how="left")
+
+
+def _large_star(links: DataFrame, n_links: int) -> DataFrame:
+    return _with_lowest_neighbour(links, "root", n_links).selectExpr("node", "coalesce(lowest, root) AS root")
+
+
+def _small_star(links: DataFrame, n_links: int) -> DataFrame:
+    return _with_lowest_neighbour(links, "node", n_links).selectExpr(
+        "if(root = lowest, node, root) AS node", "lowest AS root"
+    )
