@@ -29,9 +29,16 @@ _PLAIN_IDS = r"\{'id': ([0-9]++)"
 _PLAIN_NAMES = r"'name': .([^}]*).\}"
 
 
-def parse_records(cell: str) -> Column:
-    """The cell's ``(id, name)`` records in list order; null if it is no readable record list."""
-    is_plain = matches(cell, _PLAIN_LIST)
+def has_plain_layout(cell: str) -> str:
+    """Whether the cell is a record list that can be read without Python."""
+    return matches(cell, _PLAIN_LIST)
+
+
+def parse_records(cell: str, is_plain: str) -> Column:
+    """The cell's ``(id, name)`` records in list order; null if it is no readable record list.
+
+    ``is_plain`` is the result of ``has_plain_layout`` for the cell.
+    """
     ids = f"regexp_extract_all({cell}, {literal(_PLAIN_IDS)})"
     names = f"regexp_extract_all({cell}, {literal(_PLAIN_NAMES)})"
     plain = F.expr(f"if({is_plain}, CAST(arrays_zip({ids}, {names}) AS {RECORDS_TYPE}), NULL)")

@@ -1,28 +1,39 @@
-"""Guessing a movie's genre from the words of its overview."""
+"""Guessing a movie's genre from the words of its overview.
+
+The model is naive Bayes, one genre against the rest, kept as a table of cues: the words that go
+with a genre clearly more often than chance. Leaving out the other words keeps the noise of rare
+ones out of the scores, and the table small.
+"""
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.cells import is_missing
-from reelhouse.models.registry import TRAIN_OR_TEST, load_model, save_model
+from reelhouse.functions.sql import literal, named
+from reelhouse.models.registry import TRAIN_OR_TEST, report_quality
 from reelhouse.operators.nesting import with_records
-from reelhouse.operators.ranking import top_k
+from reelhouse.operators.ranking import keep_first, top_k
+from reelhouse.operators.skew import salted_join
 from reelhouse.plans.identity import first_records
 from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 
-# Together these fix the size of the model, whatever the size of the catalogue and its vocabulary.
-_WORD_BUCKETS = 2**15
-_MAX_GENRES = 256
+# A cue beats chance by this many standard deviations, and is judged as if it also stood in this many average movies.
+_MIN_SIGNIFICANCE = 2
+_SHRINKAGE_MOVIES = 3
+
+# Every overview also counts as holding the empty word, whose counts are thus the genres' own.
+_ANY_TEXT = "''"
+_WORD = r"[\p{L}\p{M}\p{N}]++"
+_WORDS = f"array_union(array({_ANY_TEXT}), regexp_extract_all(lower(overview), {literal(_WORD)}, 0))"
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The likeliest genre of every movie with an overview, for those whose genre list is of no use.
 
-    A naive Bayes model is saved with its test hit rate and that of always naming the commonest genre.
+    The model is saved with its test hit rate and that of always naming the commonest genre.
     """
+    folder = output_folder(spark, output, "models")
     movies = first_records(read_table(spark, data_dir, "movies_raw"), "overview", "genres")
     examples = materialize(
         with_records(movies.where(f"NOT {is_missing('overview')}"), "genres").selectExpr(
@@ -32,43 +43,60 @@ def predict_missing_genres(spark: SparkSession, data_dir: str, output: str | Non
             f"if(size(records) > 0, {TRAIN_OR_TEST}, 'unknown') AS data_role",
         )
     )
-    train = examples.where("data_role = 'train'")
-    frequencies = train.selectExpr("explode(genre_ids) AS genre").groupBy("genre").count()
-    genres = [row.genre for row in top_k(frequencies, ["count DESC", "genre"], _MAX_GENRES).collect()]
-    if not genres:
-        return examples.selectExpr("id_movies", "data_role", "bigint(NULL) AS predicted_genre")
-
-    # A movie's words are shared out among its genres.
-    lessons = _word_counts(train).selectExpr("features", "1 / size(genre_ids) AS weight", "explode(genre_ids) AS genre")
-    labelled = lessons.selectExpr("*", f"array_position({_array_of(genres)}, genre) - 1 AS label").where("label >= 0")
-    model = NaiveBayes(weightCol="weight", smoothing=0.1).fit(labelled)
-    scored = guess_genres(model, genres, examples)
-    quality = scored.where("data_role = 'test'").selectExpr(
-        f"{_array_of(genres)} AS genres",
-        "count(*) AS n_test",
-        "avg(double(array_contains(genre_ids, predicted_genre))) AS hit_rate",
-        f"avg(double(array_contains(genre_ids, {genres[0]}L))) AS baseline_hit_rate",
+    cues = cue_table(spark, folder).replace(learn_cues(examples.where("data_role = 'train'")))
+    scored = materialize(examples.drop("overview").join(guess_genres(cues, examples), "id_movies", "left"))
+
+    commonest = cues.where(f"word = {_ANY_TEXT}").selectExpr("hints[0].genre").scalar()
+    quality = (
+        scored.where("data_role = 'test'")
+        .withColumn("commonest", commonest)
+        .selectExpr(
+            "count(*) AS n_test",
+            "avg(double(array_contains(genre_ids, predicted_genre))) AS hit_rate",
+            "avg(double(array_contains(genre_ids, commonest))) AS baseline_hit_rate",
+        )
     )
-    save_model(model, quality, f"{output_folder(spark, output, 'models')}/genre")
+    report_quality(quality, f"{folder}/genre_quality")
     return scored.selectExpr("id_movies", "data_role", "predicted_genre")
 
 
-def guess_genres(model: NaiveBayesModel, genres: list[int], movies: DataFrame) -> DataFrame:
-    """Add ``predicted_genre`` to rows with an ``overview``; ``genres`` are the model's classes in order."""
-    predicted = model.transform(_word_counts(movies))
-    return predicted.selectExpr(*movies.columns, f"{_array_of(genres)}[int(prediction)] AS predicted_genre")
+def cue_table(spark: SparkSession, folder: str) -> PublishedTable:
+    """The saved model: for each cue, its genres with their log odds before it and what it adds to them."""
+    schema = "word string, hints array<struct<genre: bigint, prior: double, weight: double>>"
+    return PublishedTable(spark, f"{folder}/genre_cues", schema)
 
 
-def load_genre_model(spark: SparkSession, folder: str) -> tuple[NaiveBayesModel, list[int]]:
-    """A saved model and its classes, for ``guess_genres``."""
-    (genres,) = PublishedTable(spark, folder, "genres array<bigint>").read().first()
-    return load_model(spark, NaiveBayesModel, folder), genres
+def learn_cues(movies: DataFrame) -> DataFrame:
+    """The cues of movies with an ``overview`` and ``genre_ids``. The empty word points to the commonest genre."""
+    # The null genre counts all the movies that hold a word.
+    mentions = movies.selectExpr(f"explode({_WORDS}) AS word", "array_append(genre_ids, NULL) AS genres")
+    counts = materialize(mentions.selectExpr("word", "explode(genres) AS genre").groupBy("word", "genre").count())
+    shares = counts.selectExpr("*", "max(count) OVER (PARTITION BY word) AS n_movies").where("genre IS NOT NULL")
+    genres = materialize(shares.where(f"word = {_ANY_TEXT}").selectExpr("genre", "(count + 0.5D) / (n_movies + 1) AS base"))
+
+    significance = "(count - n_movies * base) / sqrt(n_movies * base * (1 - base) + 1)"
+    share = f"((count + {_SHRINKAGE_MOVIES} * base) / (n_movies + {_SHRINKAGE_MOVIES}))"
+    telling = (
+        shares.join(genres, "genre")
+        .where(f"{significance} > {_MIN_SIGNIFICANCE}")
+        .selectExpr("word", "genre", f"{_log_odds('base')} AS prior", f"{_log_odds(share)} - {_log_odds('base')} AS weight")
+    )
+    fallback = top_k(genres, ["base DESC", "genre"], 1).selectExpr(_ANY_TEXT, "genre", _log_odds("base"), "0D")
+    return telling.union(fallback).groupBy("word").agg(*named(hints="collect_list(struct(genre, prior, weight))"))
 
 
-def _word_counts(movies: DataFrame) -> DataFrame:
-    words = RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+").transform(movies)
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True).transform(words)
+def guess_genres(cues: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``predicted_genre`` of each ``id_movies``, from its whole ``overview``."""
+    words = movies.selectExpr("id_movies", f"explode({_WORDS}) AS word")
+    (max_words,) = movies.selectExpr("coalesce(sum(octet_length(overview) DIV 2 + 2), 0)").first()
+    scores = (
+        salted_join(words, cues, "word", spread_by="id_movies", max_rows=max_words)
+        .selectExpr("id_movies", "inline(hints)")
+        .groupBy("id_movies", "genre")
+        .agg(*named(score="max(prior) + sum(weight)"))
+    )
+    return keep_first(scores, ["id_movies"], ["-score", "genre"]).selectExpr("id_movies", "genre AS predicted_genre")
 
 
-def _array_of(genres: list[int]) -> str:
-    return f"array({', '.join(f'{genre}L' for genre in genres)})"
+def _log_odds(share: str) -> str:
+    return f"ln({share} / (1 - {share}))"

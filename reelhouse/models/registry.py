@@ -21,9 +21,14 @@ def save_model(model: MLWritable, quality: DataFrame, folder: str) -> None:
     """Save the model, then make it the folder's current one by publishing its one-row ``quality`` report."""
     name = f"model-{uuid.uuid4().hex}"
     model.write().save(f"{folder}/{name}")
-    report = publish_rows(quality.selectExpr(f"'{name}' AS model", "*"), folder)
+    report_quality(quality.selectExpr(f"'{name}' AS model", "*"), folder)
+
+
+def report_quality(quality: DataFrame, folder: str) -> None:
+    """Publish and log a model's one-row report."""
+    report = publish_rows(quality, folder)
     if logger.isEnabledFor(logging.INFO):
-        logger.info("saved %s: %s", folder, report.first().asDict())
+        logger.info("%s: %s", folder, report.first().asDict())
 
 
 def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.cells import null_if_missing, to_number
 from reelhouse.functions.dates import has_date_shape
 from reelhouse.functions.sql import named, struct_of
-from reelhouse.operators.sequences import in_sequence, previous
+from reelhouse.operators.sequences import in_sequence, initial, previous
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.merges import CHANGE_ORDER
 from reelhouse.sinks.published import publish_rows
@@ -41,8 +41,8 @@ def suspicious_updates(spark: SparkSession, data_dir: str, output: str | None =
 def describe_edits(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Each update once, with the kind of change that it makes to each cell.
 
-    A cell is compared with the movie's last two states, the first of which is its stored row, and
-    the milder change counts. So an update that undoes vandalism does not look like vandalism.
+    A cell is compared with the movie's last state and with its first, which is its stored row if it
+    has one. The milder change counts, so an update that undoes vandalism does not look like it.
     """
     cells = {
         **{cell: to_number(cell) for cell in _NUMBERS},
@@ -51,10 +51,15 @@ def describe_edits(updates: DataFrame, stored: DataFrame) -> DataFrame:
     }
     state = struct_of(f"{sql} AS {cell}" for cell, sql in cells.items())
     sent = with_valid_id(updates).selectExpr("id_movies", *CHANGE_ORDER, f"if(is_deleted, NULL, {state}) AS now")
-    initial = stored.selectExpr("id_movies", "timestamp(NULL)", "bigint(NULL)", struct_of(cells))
-    max_rows = updates.count() + stored.count()
-    states = in_sequence(sent.distinct().union(initial), ["id_movies"], CHANGE_ORDER, max_rows=max_rows, last=previous("now"))
-    states = in_sequence(states, ["id_movies"], CHANGE_ORDER, max_rows=max_rows, earlier=previous("last"))
+    before_feed = stored.selectExpr("id_movies", "timestamp(NULL)", "bigint(NULL)", struct_of(cells))
+    states = in_sequence(
+        sent.distinct().union(before_feed),
+        ["id_movies"],
+        CHANGE_ORDER,
+        max_rows=updates.count() + stored.count(),
+        last=previous("now"),
+        earlier=initial("now"),
+    )
     kinds = {
         # Amounts move in powers of ten, where 0 means unknown; votes in doublings; ratings in points.
         "revenue": _number_kind("revenue", "log10({})", drift=0.3, jump=1),

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from reelhouse.functions.record_lists import parse_records
+from reelhouse.functions.record_lists import has_plain_layout, parse_records
 from reelhouse.operators.columns import compute_once
 
 
 def with_records(rows: DataFrame, cell: str) -> DataFrame:
     """Add ``records``: the cell's ``(id, name)`` array, null if the cell is missing or unreadable."""
-    return compute_once(rows, "records", parse_records(cell))
+    examined = rows.selectExpr("*", f"{has_plain_layout(cell)} AS _is_plain")
+    return compute_once(examined, "records", parse_records(cell, "_is_plain")).drop("_is_plain")
 
 
 def explode_records(rows: DataFrame, cell: str, id_column: str, name_column: str) -> DataFrame:

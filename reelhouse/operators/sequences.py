@@ -1,17 +1,18 @@
 """Window functions over groups of any size, up to the whole table.
 
-A plain window sorts each group in one task. Here the rows are cut into consecutive slices of
-about equal size, each slice is windowed on its own, and a small table of slice summaries
+A plain window sorts each group in one task. Here a large group is cut into consecutive slices
+of about equal size, each slice is windowed on its own, and a small table of slice summaries
 carries counts, sums and neighbouring rows across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.sql import named, struct_of
+from reelhouse.operators.columns import compute_once
 from reelhouse.operators.skew import SAMPLES_PER_SLICE, fits_one_task, sample_for_slicing
 from reelhouse.storage import materialize
 
@@ -91,6 +92,17 @@ def following(value: str) -> SequenceFunction:
     return _neighbour(value, "lead", "min_by")
 
 
+def initial(value: str) -> SequenceFunction:
+    """The value in the group's first row."""
+    return SequenceFunction(
+        f"named_struct('value', {value})",
+        local=f"nth_value({{value}}, 1) OVER ({{window}} {_UP_TO_HERE})",
+        summary="min_by({value}, {position})",
+        carry=f"first({{summary}}) OVER ({{window}} {_UP_TO_HERE})",
+        result="coalesce({carry}, {local}).value",
+    )
+
+
 def in_sequence(
     rows: DataFrame,
     group: Sequence[str],
@@ -106,21 +118,21 @@ def in_sequence(
     for the number of rows, if one is cheaply known: a small input then needs no slicing.
     """
     if max_rows is not None and fits_one_task(rows.sparkSession, max_rows):
-        return _windowed(rows, group, order, functions, carry="NULL")
+        return _unsliced(rows, group, order, functions)
 
-    sliced = _with_slices(materialize(rows), group, order)
-    carries = _carries(sliced.where("_cut_group IS NOT NULL"), order, functions)
-    local = {
-        f"_local_{name}": function.local.format(value=function.value, window=_window([*group, "_slice"], order))
-        for name, function in functions.items()
-    }
-    results = {
-        name: function.result.format(local=f"_local_{name}", carry=f"_carry_{name}")
-        for name, function in functions.items()
-    }
-    # Only the first and the last group of a slice can cross a cut: two carries per slice at most.
-    joined = sliced.select("*", *named(**local)).join(F.broadcast(carries), ["_cut_group", "_slice"], "left")
-    return joined.select(*rows.columns, *named(**results))
+    rows = materialize(rows)
+    slices = _Slices(rows, group, order)
+    if not slices.n_cuts:
+        return _unsliced(rows, group, order, functions)
+
+    window = _window([*group, "_slice"], order)
+    local = {f"_local_{name}": f.local.format(value=f.value, window=window) for name, f in functions.items()}
+    results = {name: f.result.format(local=f"_local_{name}", carry=f"_carry_{name}") for name, f in functions.items()}
+    # There is one carry per slice of a large group, so at most two per cut.
+    carries = F.broadcast(_carries(slices.assign(rows.where(slices.in_large_group)), group, order, functions))
+    same_slice = F.expr(" AND ".join(["_slice = _of._slice", *(f"{name} <=> _of.{name}" for name in group)]))
+    windowed = slices.assign(rows).select("*", *named(**local))
+    return windowed.join(carries, same_slice, "left").select(*rows.columns, *named(**results))
 
 
 def runs_of(
@@ -158,6 +170,33 @@ def runs_of(
     )
 
 
+class _Slices:
+    """Evenly spaced cuts through the large groups, taken from a sample. Small groups stay whole."""
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
+        # Groups whose hashes collide merely share their cuts.
+        key = f"xxhash64({', '.join(group)})" if group else "0L"
+        self._position = f"struct({key} AS key, {_tuple_of(order)} AS place)"
+        sample = sample_for_slicing(rows, rows.count()).selectExpr(f"sort_array(collect_list({self._position})) AS s")
+        ends_full_slice = f"i % {SAMPLES_PER_SLICE} = 0 AND p.key = get(s, i - {SAMPLES_PER_SLICE}).key"
+        cuts = sample.selectExpr(f"filter(s, (p, i) -> {ends_full_slice}) AS cuts")
+
+        # As a constant of the plan, the cuts are the same for every stage and every retry.
+        text, keys = cuts.select(F.to_json("cuts", _MICROSECONDS), "cuts.key").first()
+        self._cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _MICROSECONDS)
+        self.n_cuts = len(keys)
+        self.in_large_group = f"{key} IN ({', '.join(f'{large}L' for large in sorted(set(keys)))})"
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of cuts up to the row, found by binary search; null in a small group."""
+        search = rows.select("*", self._cuts.alias("_cuts"), *named(_position=self._position))
+        below = f"if({self.in_large_group}, 0, NULL)"
+        for bit in reversed(range(self.n_cuts.bit_length())):
+            step = f"if(get(_cuts, {below} + {2**bit - 1}) <= _position, {2**bit}, 0)"
+            search, below = compute_once(search, f"_below{bit}", f"{below} + {step}"), f"_below{bit}"
+        return search.selectExpr(*rows.columns, f"{below} AS _slice")
+
+
 def _neighbour(value: str, offset_function: str, nearest: str) -> SequenceFunction:
     # The struct tells a neighbour whose value is null from no neighbour at all.
     return SequenceFunction(
@@ -174,53 +213,25 @@ def _window(group: Sequence[str], order: Sequence[str]) -> str:
     return f"{partitioning}ORDER BY {', '.join(order)}"
 
 
-def _windowed(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], functions: dict[str, SequenceFunction], carry: str
+def _unsliced(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], functions: Mapping[str, SequenceFunction]
 ) -> DataFrame:
     window = _window(group, order)
     results = {
-        name: function.result.format(local=function.local.format(value=function.value, window=window), carry=carry)
-        for name, function in functions.items()
+        name: f.result.format(local=f.local.format(value=f.value, window=window), carry="NULL")
+        for name, f in functions.items()
     }
     return rows.select("*", *named(**results))
 
 
-def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, and ``_cut_group``: the row's group if a cut falls within it, else null."""
-    key = _tuple_of(group or ["0"])
-    position = f"named_struct('key', {key}, 'place', {_tuple_of(order)})"
-    cuts, n_cuts = _cuts(rows, position)
-
-    # A binary search, unrolled so that it compiles, counts the cuts at or before the row.
-    sliced = rows.select("*", cuts.alias("_cuts"), *named(_position=position, _slice="0"))
-    for bit in reversed(range(n_cuts.bit_length())):
-        reached = f"get(_cuts, _slice + {2**bit - 1}) <= _position"
-        sliced = sliced.withColumn("_slice", F.expr(f"if({reached}, _slice + {2**bit}, _slice)"))
-    is_cut = "_position.key = get(_cuts, _slice - 1).key OR _position.key = get(_cuts, _slice).key"
-    return sliced.selectExpr("* EXCEPT (_cuts, _position)", f"if({is_cut}, _position.key, NULL) AS _cut_group")
-
-
-def _cuts(rows: DataFrame, position: str) -> tuple[Column, int]:
-    """A constant array of evenly spaced positions, one per slice, and its length."""
-    sample = sample_for_slicing(rows.selectExpr(f"{position} AS position"), rows.count())
-    spaced = f"filter(sort_array(collect_list(position)), (p, i) -> i % {SAMPLES_PER_SLICE} = 1)"
-    cuts = sample.agg(*named(cuts=spaced))
-    text, n_cuts = cuts.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _MICROSECONDS), n_cuts
-
-
-def _carries(cut_rows: DataFrame, order: Sequence[str], functions: dict[str, SequenceFunction]) -> DataFrame:
-    summaries = {
-        f"_summary_{name}": function.summary.format(value=function.value, position=_tuple_of(order))
-        for name, function in functions.items()
-    }
-    window = _window(["_cut_group"], ["_slice"])
-    carries = {
-        f"_carry_{name}": function.carry.format(summary=f"_summary_{name}", window=window)
-        for name, function in functions.items()
-    }
-    per_slice = cut_rows.groupBy("_cut_group", "_slice").agg(*named(**summaries))
-    return per_slice.select("_cut_group", "_slice", *named(**carries))
+def _carries(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], functions: Mapping[str, SequenceFunction]
+) -> DataFrame:
+    window, position = _window(group, ["_slice"]), _tuple_of(order)
+    summaries = {f"_summary_{name}": f.summary.format(value=f.value, position=position) for name, f in functions.items()}
+    carries = {f"_carry_{name}": f.carry.format(summary=f"_summary_{name}", window=window) for name, f in functions.items()}
+    per_slice = sliced.groupBy("_slice", *group).agg(*named(**summaries))
+    return per_slice.select(*named(_of=struct_of(["_slice", *group]), **carries))
 
 
 def _tuple_of(expressions: Sequence[str]) -> str:

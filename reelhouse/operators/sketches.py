@@ -47,7 +47,10 @@ def frequent_keys(rows: DataFrame, key: str, one_in: int) -> DataFrame:
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate({key}, {tracked})", n_rows="count(*)"))
     )
-    merged = partial.agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_rows="sum(n_rows)"))
+    # The constant key gives no row for an empty input, on which combining would fail.
+    merged = partial.groupBy(*named(everything="true")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_rows="sum(n_rows)")
+    )
     counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS ({key}, n_rows)", "total_rows")
     return counts.where(f"n_rows * {one_in} >= total_rows")
 

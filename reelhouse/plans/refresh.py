@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.columns import union_all
 from reelhouse.operators.constraints import LoadRejected
+from reelhouse.plans.database import qualified_name
 from reelhouse.plans.landing import RECORD_ORDER, land_files, read_landed_files
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, Load
 from reelhouse.plans.loads import curated_table, run_load, stage_load
 from reelhouse.plans.reports import genre_leaders
+from reelhouse.plans.snapshots import snapshot_files
 from reelhouse.session import side_by_side
+from reelhouse.sinks.database import replace_rows
+from reelhouse.sources.database import Database
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
 
@@ -39,6 +43,25 @@ def catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
         return published_leaders(spark, warehouse)
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    path: str | list[str],
+    warehouse: str,
+    *,
+    multi_line: bool = True,
+    strict: bool = False,
+    run_id: str | None = None,
+    database: Database | None = None,
+) -> None:
+    """Load both curated tables from delimited files, and then copy them to the database if one is given."""
+    with _stage("read files"):
+        snapshot = snapshot_files(spark, path, warehouse, multi_line)
+    refresh_tables(snapshot, warehouse, strict=strict, run_id=run_id)
+    for load in LOADS if database else ():
+        with _stage(f"copy {load.name} to the database"):
+            replace_rows(curated_table(spark, warehouse, load).read(), database, qualified_name(load), load.table)
+
+
 def refresh_tables(
     raw: DataFrame,
     warehouse: str,

@@ -131,8 +131,12 @@ def publish_reports(
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str = f"TABLE {DATABASE}.{SQL_NAMES['movies']}") -> DataFrame:
-    """The result of a Spark SQL statement on the catalog's two tables; by default, all movies."""
+    """The result of a Spark SQL statement on the catalog's two tables; by default, all movies.
+
+    The statement may call ``whole_dollars(lucro)`` to sort or filter by profit.
+    """
     register_catalogue(spark, data_dir)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION whole_dollars(text STRING) RETURN {whole_dollars('text')}")
     return spark.sql(statement)
 
 
@@ -140,7 +144,7 @@ def register_catalogue(spark: SparkSession, data_dir: str) -> None:
     """Make the stored tables known to SQL as ``moviesdb.tbl_movies`` and ``moviesdb.tbl_genres``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION {literal(output_folder(spark, None, DATABASE))}")
     for table in (MOVIES, GENRES):
-        location = table_path(data_dir, f"stored_{table.name}")
+        location = table_path(spark, data_dir, f"stored_{table.name}")
         expose_to_sql(spark, f"{DATABASE}.{SQL_NAMES[table.name]}", location, table.schema)
 
 

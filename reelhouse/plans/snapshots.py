@@ -13,12 +13,12 @@ from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
 
 
-def snapshot_files(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
+def snapshot_files(spark: SparkSession, path: str | list[str], warehouse: str, multi_line: bool = True) -> DataFrame:
     """Replace the raw snapshot by the loaded cells of the files that a path or glob names, and return it.
 
     The text is parsed once for both loads. If the files cannot be read, the old snapshot stays.
     """
-    return _publish_snapshot(read_delimited(spark, path), warehouse)
+    return _publish_snapshot(read_delimited(spark, path, multi_line), warehouse)
 
 
 def last_readable_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -26,6 +26,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A separate session with this one's settings, and the given ones where it has none."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that one's slow stage leaves no executor idle.
 

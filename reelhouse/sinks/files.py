@@ -6,13 +6,14 @@ import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from reelhouse.storage import Folder
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,7 +26,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     then renamed, so readers never see part of it and a repeated task does no harm.
     """
     receipts = files.drop("path", "body").selectExpr("*", "bigint(NULL) AS n_bytes", "string(NULL) AS sha256")
-    return files.mapInArrow(partial(_write_batches, folder), receipts.schema)
+    return files.mapInArrow(partial(_write_batches, Folder(files.sparkSession, folder).path), receipts.schema)
 
 
 def _write_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +56,6 @@ def _write_file(store: fs.FileSystem, path: str, content: pa.Buffer) -> pa.Buffe
 
 
 def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(folder).scheme in ("", "file"):
+    if folder.startswith("file:"):
         return fs.LocalFileSystem(), folder.removeprefix("file:")
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

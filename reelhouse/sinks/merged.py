@@ -43,6 +43,10 @@ class MergedTable:
         """The current rows."""
         return self._resolve(self.stored.current().rows).where("NOT is_deleted").drop("is_deleted")
 
+    def read_quarantine(self) -> DataFrame:
+        """The changes that were set aside, each once however often it came."""
+        return self.stored.read_quarantine().distinct()
+
     def compact(self) -> None:
         """Fold the change sets into one, and into the base once they are a fair share of it."""
         before = self.stored.current()

@@ -1,6 +1,7 @@
 """Reading semicolon-delimited text into all-text tables that remember the order of their records."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from reelhouse.functions.file_names import from_stored_uri
 from reelhouse.functions.sql import identifier, literal, matches
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS, STANDARD_HEADER, text_schema
 from reelhouse.operators.columns import drop_columns
+from reelhouse.session import with_defaults
 
 # Inner quotes are doubled, and a backslash is ordinary text.
 DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"'}
@@ -30,11 +32,26 @@ def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool
     position n gives the column ``_c<n>``. A file whose header differs from the others' raises
     ``ValueError``. Without ``multi_line``, cells cannot hold line breaks but large files are split.
     """
+    spark = for_small_files(spark)
     _require_one_header(spark.read.text(path, recursiveFileLookup=True))
-    cells = spark.read.csv(path, header=True, multiLine=multi_line, recursiveFileLookup=True, **DIALECT)
+    # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
+    line_end = "\n" if multi_line else None
+    cells = spark.read.csv(path, header=True, multiLine=multi_line, lineSep=line_end, recursiveFileLookup=True, **DIALECT)
+    names = [name.removesuffix("\r") or f"_c{place}" for place, name in enumerate(cells.columns)]
+    found = list(map(identifier, cells.columns))
+    is_blank_line = rf"{found[0]} <=> '\r' AND coalesce({', '.join([*found[1:], 'NULL'])}) IS NULL"
     position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_no)"
-    names = map(identifier, cells.columns)
-    return cells.selectExpr(f"{position} AS src_pos", *(f"{null_if_missing(name)} AS {name}" for name in names))
+    records = cells.where(f"NOT ({is_blank_line})").selectExpr(position, *map(_without_final_return, found))
+    return _with_nulls(records.toDF("src_pos", *names), names)
+
+
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session that lists and reads many files per task, where Spark's defaults expect few and large ones."""
+    defaults = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return with_defaults(spark, defaults)
 
 
 def read_bodies(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -87,5 +104,13 @@ def _require_one_header(lines: DataFrame) -> None:
 def _split_cells(records: DataFrame) -> DataFrame:
     others = [name for name in records.columns if name != "record"]
     parsed = records.select(*others, F.from_csv("record", text_schema(*RAW_CELLS), DIALECT).alias("cells"))
-    cells = drop_columns(parsed.selectExpr(*others, "cells.*"), *OVERFLOW_CELLS)
-    return cells.selectExpr(*others, *(f"{null_if_missing(cell)} AS {cell}" for cell in EXPORT_CELLS))
+    return _with_nulls(drop_columns(parsed.selectExpr(*others, "cells.*"), *OVERFLOW_CELLS), EXPORT_CELLS)
+
+
+def _with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
+    others = (name for name in records.columns if name not in cells)
+    return records.selectExpr(*others, *(f"{null_if_missing(cell)} AS {cell}" for cell in map(identifier, cells)))
+
+
+def _without_final_return(cell: str) -> str:
+    return rf"if(endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"

@@ -1,8 +1,14 @@
-"""The five input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The five input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
+
+A warehouse that the loads have filled serves as a data folder too: its published tables then
+stand for the stored ones, so every report runs on the result of a load.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.layout import GENRES, LOADED_CELLS, MOVIES, RAW_CELLS, text_schema
+from reelhouse.sinks.published import PublishedTable
+from reelhouse.storage import Folder
 
 SCHEMAS = {
     # One row per attempt to download an export file.
@@ -19,13 +25,20 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where the Parquet data of an input table lies."""
+    folder = Folder(spark, str(data_dir))
+    if table.startswith("stored_") and not folder.has(f"{table}.parquet"):
+        published = PublishedTable(spark, folder / table.removeprefix("stored_"), SCHEMAS[table])
+        if rows := published.current().rows:
+            (location,) = rows
+            return published.folder / location
+    return folder / f"{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, data_dir, table))
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,9 +10,11 @@ class Folder:
     """Metadata operations on one folder. Rows are read and written by Spark, never here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._new_path(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # In full, the path means the same on every machine and in the catalog.
+        self.path = self._files.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -57,6 +59,9 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._child(""))
+
     def _child(self, name: str):
         return self._new_path(self / name)
 
@@ -87,5 +92,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, output_folder(spark, None, "interim"))
     rows.write.parquet(folder.path)
-    folder._files.deleteOnExit(folder._child(""))
+    folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

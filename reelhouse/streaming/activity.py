@@ -9,15 +9,26 @@ from reelhouse.operators.sessions import SESSION_COLUMNS, session_changes, sessi
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.load_rules import MOVIES_LOAD
 from reelhouse.plans.merges import CHANGE_ORDER, assess_updates
+from reelhouse.session import with_defaults
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
+from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
-from reelhouse.streaming.inbox import Inbox, replay_table
+from reelhouse.streaming.inbox import Inbox, replay
 
 SESSION_GAP_SECONDS = 30 * 60
 
 _OUTCOMES = ("deletes", "accepted", "dropped", "quarantined")
 
+# The ids seen so far outgrow the executors' heaps, so they are kept on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_hourly_quality(
     spark: SparkSession, inbox: Inbox, warehouse: str, max_lateness: str | None = None
@@ -25,7 +36,7 @@ def start_hourly_quality(
     """Keep counts, per UTC hour of change, of what the movies load would do with the arriving updates."""
     outcome = f"""CASE WHEN is_deleted THEN 'deletes' WHEN reason IS NULL THEN 'accepted'
         WHEN {MOVIES_LOAD.is_fatal()} THEN 'quarantined' ELSE 'dropped' END"""
-    assessed = assess_updates(inbox.rows(spark, "movie_updates"), MOVIES_LOAD)
+    assessed = assess_updates(_arriving_updates(spark, inbox), MOVIES_LOAD)
     counts = (
         first_deliveries(assessed.selectExpr(*CHANGE_ORDER, f"{outcome} AS outcome"), max_lateness)
         .groupBy(*named(hour_start=utc_hour("changed_at")))
@@ -49,7 +60,7 @@ def start_edit_sessions(
         fragments = materialize(session_fragments(updates, "id_movies", *CHANGE_ORDER, SESSION_GAP_SECONDS))
         table.merge(session_changes(table.read(), fragments, "id_movies", SESSION_GAP_SECONDS), label)
 
-    edits = with_valid_id(inbox.rows(spark, "movie_updates")).selectExpr("id_movies", *CHANGE_ORDER)
+    edits = with_valid_id(_arriving_updates(spark, inbox)).selectExpr("id_movies", *CHANGE_ORDER)
     return inbox.consume(first_deliveries(edits, max_lateness), f"{warehouse}/checkpoints/edit_sessions", on_batch)
 
 
@@ -77,13 +88,19 @@ def edit_sessions_table(spark: SparkSession, warehouse: str) -> MergedTable:
 def stream_hourly_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The hourly counts of deletes and of accepted, dropped and quarantined updates, after the whole feed."""
     warehouse = output_folder(spark, output, "stream")
-    replay_table(spark, data_dir, "movie_updates", warehouse, lambda inbox: start_hourly_quality(spark, inbox, warehouse))
+    updates = read_table(spark, data_dir, "movie_updates").selectExpr(*CHANGE_ORDER, "is_deleted", *MOVIES_LOAD.cells)
+    replay(updates, warehouse, lambda inbox: start_hourly_quality(spark, inbox, warehouse))
     return hourly_quality_table(spark, warehouse).read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every movie's edit sessions after the whole feed, so that consumers reload it once per burst."""
     warehouse = output_folder(spark, output, "stream")
-    replay_table(spark, data_dir, "movie_updates", warehouse, lambda inbox: start_edit_sessions(spark, inbox, warehouse))
+    updates = read_table(spark, data_dir, "movie_updates").selectExpr(*CHANGE_ORDER, "id")
+    replay(updates, warehouse, lambda inbox: start_edit_sessions(spark, inbox, warehouse))
     sessions = edit_sessions_table(spark, warehouse).read()
     return sessions.withColumnsRenamed({"n_events": "n_updates", "last_event": "last_update_id"})
+
+
+def _arriving_updates(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    return inbox.rows(with_defaults(spark, _STATE_ON_DISK), "movie_updates")

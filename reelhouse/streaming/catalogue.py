@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
-from reelhouse.plans.merges import current_table, merge_updates, open_current_table
+from reelhouse.plans.merges import CHANGE_ORDER, current_table, merge_updates, open_current_table
 from reelhouse.plans.reports import COMMONEST_FIRST, genre_frequencies, genre_leaders
 from reelhouse.session import side_by_side
 from reelhouse.sinks.published import PublishedTable
+from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
-from reelhouse.streaming.inbox import Inbox, replay_table
+from reelhouse.streaming.inbox import Inbox, replay
 
 
 @dataclass(frozen=True)
@@ -56,17 +57,23 @@ def start_feed_merge(
     spark: SparkSession,
     inbox: Inbox,
     warehouse: str,
+    data_dir: str | None = None,
     loads: Sequence[Load] = LOADS,
     reports: Sequence[LiveReport] = (GENRE_COUNTS, GENRE_LEADERS),
 ) -> StreamingQuery:
-    """Merge each batch of arriving updates into the current tables of ``loads``, then publish the reports."""
+    """Merge each batch of arriving updates into the current tables of ``loads``, then publish the reports.
+
+    New tables start from the stored ones in ``data_dir``, or else empty.
+    """
+    if data_dir:
+        side_by_side(spark, lambda load: open_current_table(spark, data_dir, warehouse, load), loads)
+    tables = {load.name: current_table(spark, warehouse, load) for load in loads}
 
     def on_batch(updates: DataFrame, label: str) -> None:
-        side_by_side(spark, lambda load: merge_updates(updates, load, current_table(spark, warehouse, load), label), loads)
+        side_by_side(spark, lambda load: merge_updates(updates, load, tables[load.name], label), loads)
         side_by_side(spark, lambda report: report.publish(spark, warehouse), reports)
 
-    cells = dict.fromkeys(cell for load in loads for cell in load.cells)
-    updates = inbox.rows(spark, "movie_updates").selectExpr("update_id", "changed_at", "is_deleted", *cells)
+    updates = _needed_by(loads, inbox.rows(spark, "movie_updates"))
     checkpoint = f"{warehouse}/checkpoints/merge_{'_'.join(load.name for load in loads)}"
     return inbox.consume(updates, checkpoint, on_batch)
 
@@ -87,14 +94,17 @@ def stream_best_per_genre(spark: SparkSession, data_dir: str, output: str | None
     return _backfill_report(spark, data_dir, output, GENRE_LEADERS)
 
 
+def _needed_by(loads: Sequence[Load], updates: DataFrame) -> DataFrame:
+    cells = dict.fromkeys(cell for load in loads for cell in load.cells)
+    return updates.selectExpr(*CHANGE_ORDER, "is_deleted", *cells)
+
+
 def _backfill(
     spark: SparkSession, data_dir: str, output: str | None, loads: Sequence[Load], reports: Sequence[LiveReport]
 ) -> str:
     warehouse = output_folder(spark, output, "stream")
-    side_by_side(spark, lambda load: open_current_table(spark, data_dir, warehouse, load), loads)
-    replay_table(
-        spark, data_dir, "movie_updates", warehouse, lambda inbox: start_feed_merge(spark, inbox, warehouse, loads, reports)
-    )
+    updates = _needed_by(loads, read_table(spark, data_dir, "movie_updates"))
+    replay(updates, warehouse, lambda inbox: start_feed_merge(spark, inbox, warehouse, data_dir, loads, reports))
     return warehouse
 
 

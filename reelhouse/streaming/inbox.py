@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from reelhouse.sources.tables import SCHEMAS, read_table
+from reelhouse.sources.tables import SCHEMAS
 from reelhouse.storage import Folder
 
 N_DELIVERIES = 3
@@ -50,14 +50,11 @@ class Inbox:
         return writer.foreachBatch(labelled).start()
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, folder: str, start: Callable[[Inbox], StreamingQuery]
-) -> None:
-    """Backfill a streaming job with an input table, dealt out row by row into several deliveries."""
-    rows = read_table(spark, data_dir, table)
+def replay(rows: DataFrame, folder: str, start: Callable[[Inbox], StreamingQuery]) -> None:
+    """Backfill a streaming job with the rows of a table, dealt out one by one into several deliveries."""
     dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {N_DELIVERIES} AS delivery")
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    deliver_in_turn(spark, folder, start)
+    deliver_in_turn(rows.sparkSession, folder, start)
 
 
 def deliver_in_turn(spark: SparkSession, folder: str, start: Callable[[Inbox], StreamingQuery]) -> None:

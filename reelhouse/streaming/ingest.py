@@ -15,10 +15,10 @@ from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD, Load
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.delimited import read_bodies, split_exports
+from reelhouse.sources.delimited import for_small_files, read_bodies, split_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
-from reelhouse.streaming.inbox import N_DELIVERIES, Inbox, deliver_in_turn, replay_table
+from reelhouse.streaming.inbox import N_DELIVERIES, Inbox, deliver_in_turn, replay
 
 
 def start_export_ingest(spark: SparkSession, inbox: Inbox, warehouse: str) -> StreamingQuery:
@@ -26,7 +26,7 @@ def start_export_ingest(spark: SparkSession, inbox: Inbox, warehouse: str) -> St
 
     A file with another header than the standard one is noted in the table's quarantine.
     """
-    files = read_bodies(inbox.reader(spark), inbox.folder).selectExpr(
+    files = read_bodies(inbox.reader(for_small_files(spark)), inbox.folder).selectExpr(
         "try_cast(regexp_extract(file_name, '^(-?[0-9]+)-') AS BIGINT) AS fetch_id",
         "regexp_replace(file_name, '^-?[0-9]+-', '') AS file_name",
         "body",
@@ -87,7 +87,8 @@ def stream_load_genres(spark: SparkSession, data_dir: str, output: str | None =
 
 def _backfill_load(spark: SparkSession, data_dir: str, output: str | None, load: Load) -> DataFrame:
     warehouse = output_folder(spark, output, "stream")
-    replay_table(spark, data_dir, "movies_raw", warehouse, lambda inbox: start_load(spark, inbox, warehouse, load))
+    raw = read_table(spark, data_dir, "movies_raw").selectExpr("src_pos", *load.cells)
+    replay(raw, warehouse, lambda inbox: start_load(spark, inbox, warehouse, load))
     return streamed_table(spark, warehouse, load).read()
 
 
