@@ -121,8 +121,8 @@ def in_sequence(
         return _unsliced(rows, group, order, functions)
 
     rows = materialize(rows)
-    slices = _Slices(rows, group, order)
-    if not slices.n_cuts:
+    n_rows = rows.count()
+    if fits_one_task(rows.sparkSession, n_rows) or not (slices := _Slices(rows, n_rows, group, order)).n_cuts:
         return _unsliced(rows, group, order, functions)
 
     window = _window([*group, "_slice"], order)
@@ -173,11 +173,11 @@ def runs_of(
 class _Slices:
     """Evenly spaced cuts through the large groups, taken from a sample. Small groups stay whole."""
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, n_rows: int, group: Sequence[str], order: Sequence[str]):
         # Groups whose hashes collide merely share their cuts.
         key = f"xxhash64({', '.join(group)})" if group else "0L"
         self._position = f"struct({key} AS key, {_tuple_of(order)} AS place)"
-        sample = sample_for_slicing(rows, rows.count()).selectExpr(f"sort_array(collect_list({self._position})) AS s")
+        sample = sample_for_slicing(rows, n_rows).selectExpr(f"sort_array(collect_list({self._position})) AS s")
         ends_full_slice = f"i % {SAMPLES_PER_SLICE} = 0 AND p.key = get(s, i - {SAMPLES_PER_SLICE}).key"
         cuts = sample.selectExpr(f"filter(s, (p, i) -> {ends_full_slice}) AS cuts")
 

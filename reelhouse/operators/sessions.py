@@ -20,13 +20,12 @@ def session_fragments(events: DataFrame, key: str, time: str, event_id: str, gap
 
 
 def session_changes(sessions: DataFrame, fragments: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """What new fragments do to the known sessions, which are keyed by ``key`` and ``started_at``.
+    """What new fragments do to their keys' known sessions, each identified by ``key`` and ``started_at``.
 
     Returns the sessions that are new or have grown and, with ``is_deleted``, the keys of those
     that were absorbed. A pause of exactly the gap continues a session.
     """
-    affected = sessions.join(fragments, key, "left_semi").selectExpr("*", "false AS is_new")
-    spans = affected.unionByName(fragments.selectExpr("*", "true AS is_new"))
+    spans = sessions.selectExpr("*", "false AS is_new").unionByName(fragments.selectExpr("*", "true AS is_new"))
     along = f"PARTITION BY {key} ORDER BY started_at, is_new ROWS BETWEEN UNBOUNDED PRECEDING AND"
     pause = f"unix_micros(started_at) - unix_micros(max(ended_at) OVER ({along} 1 PRECEDING))"
     merged = (

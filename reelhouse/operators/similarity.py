@@ -58,16 +58,21 @@ def _through_subsets(seekers: DataFrame, finalists: DataFrame, k: int) -> DataFr
     offers = finalists.selectExpr("members AS other", "best", f"explode({_SUBSETS}) AS subset")
     candidates = offers.selectExpr("subset", "other", "inline(best)")
     index = top_k_per_group(candidates, ["subset"], ["size(other)", "merit"], k + 1)
-    found = seekers.selectExpr("members", f"explode({_SUBSETS}) AS subset").join(index, "subset")
+    found = seekers.selectExpr("members", f"explode({_SUBSETS}) AS subset").join(_never_broadcast(index), "subset")
     return _scored(found, once="size(shared) = size(subset)")
 
 
 def _through_members(seekers: DataFrame, finalists: DataFrame) -> DataFrame:
     offers = finalists.selectExpr("members AS other", "best", "explode(members) AS member")
-    found = seekers.selectExpr("members", "explode(members) AS member").join(offers, "member")
+    found = seekers.selectExpr("members", "explode(members) AS member").join(_never_broadcast(offers), "member")
     return _scored(found.selectExpr("* EXCEPT (best)", "inline(best)"), once="array_min(shared) = member")
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    # The optimizer takes exploded rows for as few as they were before.
+    return exploded.hint("merge")
+
+
 def _scored(found: DataFrame, once: str) -> DataFrame:
     """Similarities, keeping of the several ways to find a candidate the one that meets ``once``."""
     similarity = "size(shared) / (size(members) + size(other) - size(shared))"

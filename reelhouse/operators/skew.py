@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.sql import named
-from reelhouse.storage import materialize
+from reelhouse.storage import InterimTable, materialize
 
 TASK_ROWS_SETTING = "spark.reelhouse.taskRows"
 SAMPLES_PER_SLICE = 32
@@ -66,6 +66,15 @@ class Salting:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, max_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of ``rows``, where one key may be very common, to one lookup row per key."""
+    """An inner or left join of ``rows``, where one key may be very common, to one lookup row per key.
+
+    The lookup is measured first: one that is below the broadcast threshold needs no salt.
+    """
+    spark = rows.sparkSession
+    if fits_one_task(spark, max_rows):
+        return rows.join(lookup, key, how)
+    measured = InterimTable(lookup)
+    if measured.bytes_in() <= spark._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(measured.rows), key, how)
     salting = Salting(rows, key, max_rows)
-    return salting.spread(rows, spread_by).join(salting.copy(lookup), salting.join_on, how).drop("_salt")
+    return salting.spread(rows, spread_by).join(salting.copy(measured.rows), salting.join_on, how).drop("_salt")

@@ -12,7 +12,7 @@ from reelhouse.plans.load_rules import LOADS, Load
 from reelhouse.session import side_by_side
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.published import REJECTED, PublishedTable, publish_rows
-from reelhouse.sources.delimited import for_small_files, read_bodies, split_exports
+from reelhouse.sources.delimited import for_small_files, read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 
@@ -106,7 +106,7 @@ def land_files(fetches: DataFrame, warehouse: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the landing table by the records of the raw folder, and return it."""
-    records = split_exports(read_bodies(for_small_files(spark).read, raw_folder(warehouse)))
+    records = read_exports(for_small_files(spark).read, raw_folder(warehouse))
     return landing_table(spark, warehouse).replace(with_refusals(records, "file_name"))
 
 

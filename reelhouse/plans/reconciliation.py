@@ -15,7 +15,7 @@ from reelhouse.operators.skew import salted_join
 from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, REPEATED_ID, Load
 from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.tables import read_table
-from reelhouse.storage import materialize, output_folder
+from reelhouse.storage import output_folder
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     raw = read_table(spark, data_dir, "movies_raw")
     contests = (_contested_ids(raw, load) for load in LOADS)
-    winners = materialize(reduce(lambda left, right: left.join(right, "id_movies", "full"), contests))
+    winners = reduce(lambda left, right: left.join(right, "id_movies", "full"), contests)
     screened = _screen_for_all_loads(raw)
     records = salted_join(screened, winners, "id_movies", spread_by="src_pos", max_rows=raw.count(), how="left")
     outcomes = records.selectExpr("src_pos", *RAW_CELLS, f"inline(array({', '.join(map(_outcome, LOADS))}))")

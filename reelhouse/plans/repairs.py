@@ -8,6 +8,7 @@ from reelhouse.functions.cells import is_missing, to_id
 from reelhouse.functions.sql import struct_of
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS
 from reelhouse.operators.sequences import following, in_sequence
+from reelhouse.plans.load_rules import MOVIES_LOAD
 from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
@@ -33,6 +34,17 @@ def rejoin_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejoined.selectExpr("src_pos", f"{to_id('id')} AS id_movies", "tail_pos", "overview", *_LOADED_AFTER_OVERVIEW)
 
 
+def recovered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that the load would gain from both repairs, as table rows with the ``repair`` that saved each."""
+    raw = read_table(spark, data_dir, "movies_raw")
+    cells = ("src_pos", *MOVIES_LOAD.cells)
+    unshifted = unshift(raw).selectExpr(*cells, "if(shift_by > 0, 'unshifted', NULL) AS repair")
+    # The two halves of a split record stay beside it; the load drops them as it always did.
+    repaired = unshifted.union(rejoin(raw).selectExpr(*cells, "'rejoined' AS repair"))
+    winners = MOVIES_LOAD.table_rows(MOVIES_LOAD.assess(repaired), "repair").where("repair IS NOT NULL")
+    return winners.join(MOVIES_LOAD.build(raw), "id_movies", "left_anti")
+
+
 def unshift(raw: DataFrame) -> DataFrame:
     """The 24 named cells of each record, as they were before a delimiter cut up the overview.
 

@@ -2,6 +2,7 @@
 
 from reelhouse.functions.cells_sql import missing, valid_id
 from reelhouse.layout import RAW_CELLS
+from reelhouse.plans.loads_sql import LOADED_MOVIES, MOVIE_ROW, movie_outcomes
 
 _RECORDS = f"""(
     SELECT *, [{", ".join(RAW_CELLS)}] AS cells, {valid_id("id")} AS id_movies,
@@ -25,3 +26,12 @@ SELECT h.src_pos, h.id_movies, t.src_pos AS tail_pos, concat_ws(chr(10), h.overv
 FROM records h LEFT JOIN tails t ON t.src_pos = h.next_pos
 WHERE h.id_movies IS NOT NULL AND h.last_filled = 10
 """
+
+RECOVERED_MOVIES = f"""
+WITH rejoined AS (SELECT * EXCLUDE (id_movies), id_movies::TEXT AS id, 'rejoined' AS repair FROM ({REJOINED_RECORDS})),
+others AS (SELECT *, 'unshifted' AS repair FROM ({UNSHIFTED_RECORDS}) ANTI JOIN rejoined USING (src_pos)),
+repaired AS (
+    SELECT r.*, budget FROM (FROM rejoined UNION ALL BY NAME FROM others) r JOIN movies_raw USING (src_pos))
+SELECT {MOVIE_ROW}, repair FROM {movie_outcomes("repaired")} ANTI JOIN ({LOADED_MOVIES}) USING (id_movies)
+WHERE reason IS NULL
+"""

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.columns import union_all
-from reelhouse.sinks.published import PublishedTable
+from reelhouse.sinks.published import PublishedTable, Version
 
 _MAX_CHANGE_SETS = 8
 _MAX_CHANGE_SHARE = 0.25
@@ -39,9 +39,18 @@ class MergedTable:
         if len(self.stored.current().rows) > 1 + _MAX_CHANGE_SETS:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(self.stored.current().rows).where("NOT is_deleted").drop("is_deleted")
+    def read(self, version: Version | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows of the given version, by default the current one.
+
+        ``only`` holds key columns, and narrows the table to their values before anything is resolved.
+        """
+        rows = self._resolve((version or self.stored.current()).rows, only)
+        return rows.where("NOT is_deleted").drop("is_deleted")
+
+    def share_written_since(self, version: Version) -> float:
+        """The fraction of the table's bytes that an earlier version did not have."""
+        sizes = {name: self.stored.folder.bytes_in(name) for name in self.stored.current().rows}
+        return sum(size for name, size in sizes.items() if name not in version.rows) / max(sum(sizes.values()), 1)
 
     def read_quarantine(self) -> DataFrame:
         """The changes that were set aside, each once however often it came."""
@@ -57,16 +66,23 @@ class MergedTable:
         folded = self.stored.stage(self._resolve(before.rows[n_kept:]))
         self.stored.publish(replace(before, rows=before.rows[:n_kept] + folded.rows), before.label, after=before)
 
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
+    def _resolve(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
+
         if len(folders) < 2:
-            return self.stored.read_folders(folders)
+            return narrowed(self.stored.read_folders(folders))
         base, *change_sets = (
-            self.stored.read_folders([name]).selectExpr("*", f"{age} AS _age") for age, name in enumerate(folders)
+            self.stored.read_folders([name]).selectExpr("*", f"{batch} AS _batch") for batch, name in enumerate(folders)
         )
         changes = union_all(change_sets)
-        changed_keys = changes.select(*self._key)
-        contested = base.join(changed_keys, self._key, "left_semi").unionByName(changes)
-        window = f"PARTITION BY {', '.join(self._key)} ORDER BY {', '.join([*self._precedence, '_age DESC'])}"
-        winners = contested.selectExpr("*", f"rank() OVER ({window}) AS _rank").where("_rank = 1").drop("_rank")
-        untouched = base.join(changed_keys, self._key, "left_anti")
-        return untouched.unionByName(winners).select(*base.columns[:-1])
+        if only is not None:
+            return self._winners(narrowed(base.union(changes)))
+        # Most of the base has no change, and need not be ranked.
+        changed_keys = changes.selectExpr(*self._key)
+        contested = changes.unionByName(base.join(changed_keys, self._key, "left_semi"))
+        return self._winners(contested).unionByName(base.join(changed_keys, self._key, "left_anti").drop("_batch"))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        window = f"PARTITION BY {', '.join(self._key)} ORDER BY {', '.join([*self._precedence, '_batch DESC'])}"
+        return rows.selectExpr("*", f"rank() OVER ({window}) AS _rank").where("_rank = 1").drop("_rank", "_batch")

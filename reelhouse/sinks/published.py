@@ -136,6 +136,15 @@ class PublishedTable:
         written = [f"{staged}/{name}" for name in self.folder.names_in(staged) if name.startswith(f"{column}=")]
         return self.read(self.publish(Version(kept + written), after=before))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and stopped runs, for a retention policy to expire.
+
+        A running write's folder is among them, and older reports may still read others.
+        """
+        version = self.current()
+        used = {name.split("/")[0] for name in version.rows + version.quarantine}
+        return [self.folder / name for name in self.folder.names_in("") if name.startswith("data-") and name not in used]
+
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         rows.write.format(self._format).options(**self._options).partitionBy(*partition_by).save(self.folder / name)
 

@@ -16,6 +16,8 @@ from reelhouse.session import with_defaults
 
 # Inner quotes are doubled, and a backslash is ordinary text.
 DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"'}
+
+LARGE_FILE_BYTES = 8 * 2**20
 POSITION_TYPE = "struct<file_path: string, file_block_start: bigint, row_no: bigint>"
 
 # A quote protects delimiters and line breaks only where it opens a field.
@@ -54,10 +56,15 @@ def for_small_files(spark: SparkSession) -> SparkSession:
     return with_defaults(spark, defaults)
 
 
-def read_bodies(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One ``(file_name, body)`` row per file below the folder. Spark does not see empty files."""
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(f"{from_stored_uri('_metadata.file_path')} AS file_name", "value AS body")
+def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``split_exports`` of the files below a folder, with their ``file_name``. Spark sees no empty file."""
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        f"{from_stored_uri('_metadata.file_path')} AS file_name",
+        "value AS body",
+        f"_metadata.file_size > {LARGE_FILE_BYTES} AS is_large",
+    )
+    small, large = (files.where(size).drop("is_large") for size in ("NOT is_large", "is_large"))
+    return split_exports(small).union(split_exports(large, deal_out=True))
 
 
 def first_line(body: str) -> str:
@@ -70,21 +77,21 @@ def has_standard_header(body: str) -> str:
     return matches(body, _STANDARD_FIRST_LINE)
 
 
-def split_exports(files: DataFrame) -> DataFrame:
+def split_exports(files: DataFrame, deal_out: bool = False) -> DataFrame:
     """Replace each ``body`` by its records: ``record_no`` from 1, and the 24 named cells.
 
     A file without the standard header gives one row instead, in which ``refused_header`` holds
-    its first line. Records are numbered where they are read, without a shuffle.
+    its first line. Records are numbered where they are read, without a shuffle. With
+    ``deal_out`` they are then dealt to all tasks, so that no one task parses a large file.
     """
     others = [name for name in files.columns if name != "body"]
     checked = files.selectExpr("*", f"if({has_standard_header('body')}, NULL, {first_line('body')}) AS refused_header")
     records = f"if(refused_header IS NULL, regexp_extract_all(body, {literal(_RECORD)}, 0), NULL)"
     numbered = checked.selectExpr(*others, "refused_header", f"posexplode_outer({records}) AS (position, record)")
-    return _split_cells(
-        numbered.where("position IS DISTINCT FROM 0").selectExpr(
-            *others, "refused_header", "bigint(position) AS record_no", "record"
-        )
+    below_header = numbered.where("position IS DISTINCT FROM 0").selectExpr(
+        *others, "refused_header", "bigint(position) AS record_no", "record"
     )
+    return _split_cells(below_header.repartition("record_no") if deal_out else below_header)
 
 
 def _require_one_header(lines: DataFrame) -> None:

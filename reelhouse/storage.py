@@ -59,13 +59,32 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
-    def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._child(""))
-
     def _child(self, name: str):
         return self._new_path(self / name)
 
 
+class InterimTable(Folder):
+    """Rows computed once into a new folder on shared storage.
+
+    Reading ``rows`` from there cuts the lineage, outlives any executor and tells the optimizer
+    the true size. The folder is removed after a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        super().__init__(spark, output_folder(spark, None, "interim"))
+        rows.write.parquet(self.path)
+        self._files.deleteOnExit(self._child(""))
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._child(""), True)
+        self._files.cancelDeleteOnExit(self._child(""))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may leave it unset."""
     context = spark.sparkContext
@@ -84,13 +103,5 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table on shared storage, and read from there.
-
-    This cuts the lineage, outlives any executor and tells the optimizer the true size.
-    The table's folder is made here and removed when the application ends.
-    """
-    spark = rows.sparkSession
-    folder = Folder(spark, output_folder(spark, None, "interim"))
-    rows.write.parquet(folder.path)
-    folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    """The rows, computed once into an ``InterimTable`` and read from there."""
+    return InterimTable(rows).rows

@@ -13,7 +13,7 @@ from reelhouse.session import with_defaults
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.tables import read_table
-from reelhouse.storage import materialize, output_folder
+from reelhouse.storage import InterimTable, output_folder
 from reelhouse.streaming.inbox import Inbox, replay
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -57,8 +57,9 @@ def start_edit_sessions(
     table = edit_sessions_table(spark, warehouse)
 
     def on_batch(updates: DataFrame, label: str) -> None:
-        fragments = materialize(session_fragments(updates, "id_movies", *CHANGE_ORDER, SESSION_GAP_SECONDS))
-        table.merge(session_changes(table.read(), fragments, "id_movies", SESSION_GAP_SECONDS), label)
+        with InterimTable(session_fragments(updates, "id_movies", *CHANGE_ORDER, SESSION_GAP_SECONDS)) as fragments:
+            sessions = table.read(only=fragments.select("id_movies"))
+            table.merge(session_changes(sessions, fragments, "id_movies", SESSION_GAP_SECONDS), label)
 
     edits = with_valid_id(_arriving_updates(spark, inbox)).selectExpr("id_movies", *CHANGE_ORDER)
     return inbox.consume(first_deliveries(edits, max_lateness), f"{warehouse}/checkpoints/edit_sessions", on_batch)

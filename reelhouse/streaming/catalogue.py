@@ -4,53 +4,18 @@ The tables themselves are the state: they remember the update behind every row a
 deletion, so the streams need neither a state store nor a watermark.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
+from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, Load
 from reelhouse.plans.merges import CHANGE_ORDER, current_table, merge_updates, open_current_table
-from reelhouse.plans.reports import COMMONEST_FIRST, genre_frequencies, genre_leaders
 from reelhouse.session import side_by_side
-from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
 from reelhouse.streaming.inbox import Inbox, replay
-
-
-@dataclass(frozen=True)
-class LiveReport:
-    """A report that is published anew, from the current tables of ``loads``, after every batch."""
-
-    name: str
-    loads: Sequence[Load]
-    schema: str
-    compute: Callable[..., DataFrame]
-
-    def table(self, spark: SparkSession, warehouse: str) -> PublishedTable:
-        return PublishedTable(spark, f"{warehouse}/{self.name}", self.schema)
-
-    def publish(self, spark: SparkSession, warehouse: str) -> None:
-        inputs = (current_table(spark, warehouse, load).read() for load in self.loads)
-        self.table(spark, warehouse).replace(self.compute(*inputs))
-
-
-def _ranked_frequencies(genres: DataFrame) -> DataFrame:
-    place = f"row_number() OVER (ORDER BY {', '.join(COMMONEST_FIRST)})"
-    return genre_frequencies(genres).selectExpr("*", f"{place} AS place")
-
-
-GENRE_COUNTS = LiveReport(
-    "genre_counts", [GENRES_LOAD], "id_genres bigint, qtd_repete_genero bigint, place int", _ranked_frequencies
-)
-GENRE_LEADERS = LiveReport(
-    "genre_leaders",
-    LOADS,
-    "id_genres bigint, id_movies bigint, title string, vote_average double, vote_count int",
-    genre_leaders,
-)
+from reelhouse.streaming.live_reports import GENRE_COUNTS, GENRE_LEADERS, LiveReport
 
 
 def start_feed_merge(
@@ -70,8 +35,9 @@ def start_feed_merge(
     tables = {load.name: current_table(spark, warehouse, load) for load in loads}
 
     def on_batch(updates: DataFrame, label: str) -> None:
+        before = {name: table.stored.current() for name, table in tables.items()}
         side_by_side(spark, lambda load: merge_updates(updates, load, tables[load.name], label), loads)
-        side_by_side(spark, lambda report: report.publish(spark, warehouse), reports)
+        side_by_side(spark, lambda report: report.follow(spark, warehouse, updates, before), reports)
 
     updates = _needed_by(loads, inbox.rows(spark, "movie_updates"))
     checkpoint = f"{warehouse}/checkpoints/merge_{'_'.join(load.name for load in loads)}"

@@ -15,7 +15,7 @@ from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD, Load
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.delimited import for_small_files, read_bodies, split_exports
+from reelhouse.sources.delimited import for_small_files, read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 from reelhouse.streaming.inbox import N_DELIVERIES, Inbox, deliver_in_turn, replay
@@ -26,12 +26,12 @@ def start_export_ingest(spark: SparkSession, inbox: Inbox, warehouse: str) -> St
 
     A file with another header than the standard one is noted in the table's quarantine.
     """
-    files = read_bodies(inbox.reader(for_small_files(spark)), inbox.folder).selectExpr(
+    read = read_exports(inbox.reader(for_small_files(spark)), inbox.folder).selectExpr(
         "try_cast(regexp_extract(file_name, '^(-?[0-9]+)-') AS BIGINT) AS fetch_id",
         "regexp_replace(file_name, '^-?[0-9]+-', '') AS file_name",
-        "body",
+        "* EXCEPT (file_name)",
     )
-    records = with_refusals(split_exports(files), "fetch_id", "file_name")
+    records = with_refusals(read, "fetch_id", "file_name")
     return inbox.consume(records, f"{warehouse}/checkpoints/export_ingest", arrived_records(spark, warehouse).append)
 
 

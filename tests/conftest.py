@@ -46,6 +46,7 @@ def configure(spark):
 def as_if_large(configure) -> None:
     """Makes small inputs take the sliced and salted plans that large ones take."""
     configure(TASK_ROWS_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(scope="session")

@@ -195,6 +195,7 @@ def _odd_record(dice: random.Random, src_pos: int) -> dict:
         src_pos,
         7 if dice.random() < 1 / 3 else dice.randrange(260),
         title=dice.choice(["Twin", " twin ", "ÉTÉ", "été", "Other", f"Movie {src_pos}"]),
+        belongs_to_collection=record_list(src_pos % 30)[1 : -1 if src_pos % 7 else -2],
         external_id=f"x{dice.randrange(300)}",
         revenue=str(dice.choice([0, 100, 5000, 1234567])),
         release_date=f"0{dice.randint(1, 9)}/0{dice.randint(1, 3)}/2003",

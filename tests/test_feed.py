@@ -7,7 +7,7 @@ import pytest
 
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD
 from reelhouse.plans.merges import current_table, merge_genres, upsert_movies
-from reelhouse.streaming import activity, catalogue, ingest
+from reelhouse.streaming import activity, catalogue, ingest, live_reports
 from reelhouse.streaming.inbox import Inbox
 from tests.helpers import rows_of
 from tests.made_up_tables import START, export_text, record, record_list, stored_genre, stored_movie, update, write_tables
@@ -71,9 +71,14 @@ def test_a_genre_list_is_replaced_as_a_whole(spark, tmp_path, stored):
         assert rows_of(merged, "id_movies", "id_genres", "update_id") == [(2, 20, 2), (2, 30, 2), (3, 10, None)]
 
 
-def test_live_reports_follow_every_batch(spark, tmp_path, stored):
+@pytest.mark.parametrize("max_revised_share", [0, 1], ids=["recomputed", "revised"])
+def test_live_reports_follow_every_batch(spark, tmp_path, monkeypatch, stored, max_revised_share):
+    monkeypatch.setattr(live_reports, "MAX_REVISED_SHARE", max_revised_share)
     feed = Deliveries(spark, tmp_path, catalogue.start_feed_merge, data_dir=write_tables(tmp_path, **stored))
-    leaders, counts = (report.table(spark, feed.warehouse) for report in (catalogue.GENRE_LEADERS, catalogue.GENRE_COUNTS))
+    leaders = live_reports.GENRE_LEADERS.table(spark, feed.warehouse)
+    counts = live_reports.GENRE_COUNTS.table(spark, feed.warehouse)
+    feed.send("movie_updates", update(1, "no id", minute=0))
+    assert rows_of(leaders.read(), "id_genres", "id_movies") == [(10, 1), (20, 2)]
 
     feed.send("movie_updates", update(5, 1, minute=10, deleted=True))
     assert rows_of(leaders.read(), "id_genres", "id_movies") == [(10, 2), (20, 2)]
@@ -81,10 +86,14 @@ def test_live_reports_follow_every_batch(spark, tmp_path, stored):
 
     late = update(4, 1, minute=9, vote_average="10", genres=record_list(10))
     feed.send("movie_updates", late, update(6, 2, minute=11, vote_average="1", genres=record_list(10, 30)))
-    feed.repeat_last_batch()
     assert rows_of(leaders.read(), "id_genres", "id_movies") == [(10, 3), (30, 2)]
     assert rows_of(counts.read()) == [(10, 2, 1), (30, 1, 2)]
 
+    feed.send("movie_updates", update(7, 4, minute=12, vote_average="7", genres=record_list(30, 40)))
+    feed.repeat_last_batch()
+    assert rows_of(leaders.read(), "id_genres", "id_movies") == [(10, 3), (30, 4), (40, 4)]
+    assert rows_of(counts.read()) == [(10, 2, 1), (30, 2, 2), (40, 1, 3)]
+
 
 @pytest.mark.parametrize("load", LOADS, ids=lambda load: load.name)
 def test_an_earlier_record_wins_even_if_it_comes_last_and_is_quarantined(spark, tmp_path, load):

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from reelhouse.plans.landing import land_export, read_export, skipped_files
 from reelhouse.plans.snapshots import snapshot_files
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.delimited import read_delimited
+from reelhouse.sources.delimited import LARGE_FILE_BYTES, read_delimited
 from tests.helpers import rows_of
 from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, write_tables
 
@@ -37,6 +37,14 @@ def test_any_file_name_lands_inside_the_raw_folder_and_reads_back(spark, tmp_pat
     assert rows_of(skipped_files(spark, str(output))) == [("commas.csv", "id,title"), ("nothing.csv", "")]
 
 
+def test_a_large_file_keeps_its_record_order(spark, tmp_path):
+    body = export_text(record(0, number, overview="line;\n" * 100) for number in range(1, 13_001))
+    assert len(body) > LARGE_FILE_BYTES
+    fetches = [fetch(1, "large.csv", 0, body), fetch(2, "small.csv", 0, export_text([record(0, 1)]))]
+    records = read_export(spark, write_tables(tmp_path, source_fetches=fetches))
+    assert rows_of(records, "count(*)", "count_if(int(id) = record_no AND length(overview) = 600)") == [(13_001, 13_000)]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_delimited_cells_are_kept_as_written(spark, tmp_path, line_end):
     lines = ["\ufeffid;the.title;", '1;"a;""b""\r\nc\\";', "", "2; NA ;x;dropped", '3;"NA"', "4"]

@@ -15,7 +15,7 @@ from reelhouse.operators.graphs import connected_components, weighted_pagerank
 from reelhouse.operators.medians import exact_medians
 from reelhouse.operators.ranking import keep_first, keep_last
 from reelhouse.operators.similarity import most_similar
-from reelhouse.operators.skew import Salting, salted_join
+from reelhouse.operators.skew import TASK_ROWS_SETTING, Salting, salted_join
 from tests.helpers import rows_of
 
 
@@ -55,13 +55,13 @@ def test_kept_rows_are_whole_and_never_filled_from_others(skewed, skewed_rows):
 
 
 @pytest.mark.parametrize("group", [["key"], []], ids=["by key", "whole table"])
-@pytest.mark.parametrize("max_rows", [None, 6000], ids=["sliced", "small"])
-def test_sequence_functions(skewed, skewed_rows, group, max_rows):
+@pytest.mark.parametrize("task_rows", ["0", "6000"], ids=["sliced", "small"])
+def test_sequence_functions(skewed, skewed_rows, configure, group, task_rows):
+    configure(TASK_ROWS_SETTING, task_rows)
     result = sequences.in_sequence(
         skewed_rows,
         group,
         ["place"],
-        max_rows=max_rows,
         number=sequences.row_number(),
         so_far=sequences.running_sum("place"),
         lowest=sequences.running_min("coalesce(value, 0)"),
@@ -79,14 +79,14 @@ def test_sequence_functions(skewed, skewed_rows, group, max_rows):
     assert rows_of(result, "place", "number", "so_far", "lowest", "before", "after", "total", "first") == sorted(expected)
 
 
-def test_no_task_sorts_a_whole_large_group(skewed_rows, configure):
+def test_no_task_sorts_a_whole_large_group(skewed_rows, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = sequences.in_sequence(skewed_rows, [], ["place"], number=sequences.row_number())
     tasks = Counter(task for task, _ in rows_of(numbered, "spark_partition_id()", "number"))
     assert max(tasks.values()) < 0.3 * tasks.total()
 
 
-def test_runs_cross_the_cuts(skewed, skewed_rows):
+def test_runs_cross_the_cuts(skewed, skewed_rows, as_if_large):
     expected = []
     for rows in by_key(skewed).values():
         runs = [[place for place, _ in run] for _, run in groupby(rows, key=lambda row: row[1])]

@@ -25,7 +25,8 @@ def test_a_table_is_created_once_and_empty(table):
 
 def test_staged_and_failed_writes_stay_invisible(spark, table):
     table.replace(spark.range(2))
-    table.stage(spark.range(5))
+    (abandoned,) = table.stage(spark.range(5)).rows
+    assert table.unused_folders() == [table.folder / abandoned]
     with pytest.raises(SparkRuntimeException):
         table.replace(spark.range(100).selectExpr("if(id = 99, raise_error('disk full'), id) AS id"))
     assert rows_of(table.read()) == [(0,), (1,)]
