@@ -48,7 +48,7 @@ MAX_GENRE_NAME = 255
 
 # The names under which SQL users know the curated tables.
 DATABASE = "moviesdb"
-SQL_NAMES = {"movies": "tbl_movies", "genres": "tbl_genres"}
+SQL_NAMES = {"movies": "moviesdb.tbl_movies", "genres": "moviesdb.tbl_genres"}
 
 MOVIES = TableSpec(
     name="movies",

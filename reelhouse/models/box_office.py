@@ -38,11 +38,16 @@ def predict_missing_revenue(spark: SparkSession, data_dir: str, output: str | No
     """
     movies, genres = read_catalogue(spark, data_dir)
     examples = _examples(
-        movies.where("budget > 0"), genres, data_role=f"if(revenue > 0, {TRAIN_OR_TEST}, 'unknown')", label="ln(revenue)"
+        movies.where("budget > 0"),
+        genres,
+        data_role=f"if(revenue > 0, {TRAIN_OR_TEST}, 'unknown')",
+        label="ln(revenue)",
     )
     train = examples.where("data_role = 'train'")
     n_train, slope, intercept = train.selectExpr(
-        "count(*)", "coalesce(regr_slope(label, log_budget), 0)", "coalesce(regr_intercept(label, log_budget), avg(label))"
+        "count(*)",
+        "coalesce(regr_slope(label, log_budget), 0)",
+        "coalesce(regr_intercept(label, log_budget), avg(label))",
     ).first()
     if not n_train:
         return examples.selectExpr("id_movies", "data_role", "exp(log_budget) AS predicted_revenue")

@@ -18,7 +18,7 @@ from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 
-# A cue beats chance by this many standard deviations, and is judged as if it also stood in this many average movies.
+# A cue beats chance by this many standard deviations, and is weighed as if it also stood in this many average movies.
 _MIN_SIGNIFICANCE = 2
 _SHRINKAGE_MOVIES = 3
 
@@ -72,16 +72,18 @@ def learn_cues(movies: DataFrame) -> DataFrame:
     mentions = movies.selectExpr(f"explode({_WORDS}) AS word", "array_append(genre_ids, NULL) AS genres")
     counts = materialize(mentions.selectExpr("word", "explode(genres) AS genre").groupBy("word", "genre").count())
     shares = counts.selectExpr("*", "max(count) OVER (PARTITION BY word) AS n_movies").where("genre IS NOT NULL")
-    genres = materialize(shares.where(f"word = {_ANY_TEXT}").selectExpr("genre", "(count + 0.5D) / (n_movies + 1) AS base"))
+    overall = shares.where(f"word = {_ANY_TEXT}")
+    genres = materialize(overall.selectExpr("genre", "(count + 0.5D) / (n_movies + 1) AS base"))
 
     significance = "(count - n_movies * base) / sqrt(n_movies * base * (1 - base) + 1)"
     share = f"((count + {_SHRINKAGE_MOVIES} * base) / (n_movies + {_SHRINKAGE_MOVIES}))"
+    prior = _log_odds("base")
     telling = (
         shares.join(genres, "genre")
         .where(f"{significance} > {_MIN_SIGNIFICANCE}")
-        .selectExpr("word", "genre", f"{_log_odds('base')} AS prior", f"{_log_odds(share)} - {_log_odds('base')} AS weight")
+        .selectExpr("word", "genre", f"{prior} AS prior", f"{_log_odds(share)} - {prior} AS weight")
     )
-    fallback = top_k(genres, ["base DESC", "genre"], 1).selectExpr(_ANY_TEXT, "genre", _log_odds("base"), "0D")
+    fallback = top_k(genres, ["base DESC", "genre"], 1).selectExpr(_ANY_TEXT, "genre", prior, "0D")
     return telling.union(fallback).groupBy("word").agg(*named(hints="collect_list(struct(genre, prior, weight))"))
 
 

@@ -29,10 +29,12 @@ def movie_segments(spark: SparkSession, data_dir: str, output: str | None = None
     else:
         assigned = points.selectExpr("*", "0 AS segment")
 
-    means = assigned.groupBy("segment").agg(*named(n_movies="count(*)", **{f"mean_{axis}": f"avg({axis})" for axis in _AXES}))
+    mean_point = {f"mean_{axis}": f"avg({axis})" for axis in _AXES}
+    means = assigned.groupBy("segment").agg(*named(n_movies="count(*)", **mean_point))
     segments = publish_rows(means, f"{output_folder(spark, output, 'models')}/segments")
     squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in _AXES)
-    return assigned.join(F.broadcast(segments), "segment").selectExpr("id_movies", "segment", f"sqrt({squares}) AS distance")
+    located = assigned.join(F.broadcast(segments), "segment")
+    return located.selectExpr("id_movies", "segment", f"sqrt({squares}) AS distance")
 
 
 def _standardised(points: DataFrame) -> tuple[DataFrame, int]:

@@ -228,8 +228,10 @@ def _carries(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], functions: Mapping[str, SequenceFunction]
 ) -> DataFrame:
     window, position = _window(group, ["_slice"]), _tuple_of(order)
-    summaries = {f"_summary_{name}": f.summary.format(value=f.value, position=position) for name, f in functions.items()}
-    carries = {f"_carry_{name}": f.carry.format(summary=f"_summary_{name}", window=window) for name, f in functions.items()}
+    summaries, carries = {}, {}
+    for name, function in functions.items():
+        summaries[f"_summary_{name}"] = function.summary.format(value=function.value, position=position)
+        carries[f"_carry_{name}"] = function.carry.format(summary=f"_summary_{name}", window=window)
     per_slice = sliced.groupBy("_slice", *group).agg(*named(**summaries))
     return per_slice.select(*named(_of=struct_of(["_slice", *group]), **carries))
 

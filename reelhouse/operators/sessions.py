@@ -45,5 +45,12 @@ def session_changes(sessions: DataFrame, fragments: DataFrame, key: str, gap_sec
     return (
         merged.where("has_changed")
         .selectExpr("*", "explode(array_union(array(first_start), known_starts)) AS started_at")
-        .selectExpr(key, "started_at", "last.ended_at", "n_events", "last.last_event", "started_at != first_start AS is_deleted")
+        .selectExpr(
+            key,
+            "started_at",
+            "last.ended_at",
+            "n_events",
+            "last.last_event",
+            "started_at != first_start AS is_deleted",
+        )
     )

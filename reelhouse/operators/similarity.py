@@ -15,7 +15,9 @@ from reelhouse.operators.skew import salted_join
 from reelhouse.storage import materialize
 
 _SUBSETS = """slice(
-    aggregate(members, array(slice(members, 1, 0)), (sets, x) -> concat(sets, transform(sets, s -> concat(s, array(x))))),
+    aggregate(
+        members, array(slice(members, 1, 0)),
+        (sets, member) -> concat(sets, transform(sets, subset -> concat(subset, array(member))))),
     2, shiftleft(1, size(members)))"""
 
 

@@ -23,7 +23,8 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1st, 25th, 50th, 75th and 99th percentile of profit in each genre, to 0.1% of rank."""
     fractions = ", ".join(str(pct / 100) for pct in PERCENTILES)
     profits = f"percentile_approx(revenue - budget, array({fractions}), {_QUANTILE_ACCURACY})"
-    spreads = by_genre(*read_catalogue(spark, data_dir)).groupBy("id_genres").agg(*named(n_movies="count(*)", profits=profits))
+    matched = by_genre(*read_catalogue(spark, data_dir))
+    spreads = matched.groupBy("id_genres").agg(*named(n_movies="count(*)", profits=profits))
     listed = spreads.selectExpr("*", f"inline(arrays_zip(array{PERCENTILES}, profits)) AS (pct, profit)")
     return listed.selectExpr("id_genres", "pct", "n_movies", "profit")
 

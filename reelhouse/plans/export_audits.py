@@ -65,7 +65,8 @@ def explode_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of the export, how many cells are missing, distinct, numeric or shaped like a date."""
     pairs = ", ".join(f"{literal(cell)}, {cell}" for cell in RAW_CELLS)
-    cells = read_table(spark, data_dir, "movies_raw").selectExpr(f"stack({len(RAW_CELLS)}, {pairs}) AS (column_name, cell)")
+    raw = read_table(spark, data_dir, "movies_raw")
+    cells = raw.selectExpr(f"stack({len(RAW_CELLS)}, {pairs}) AS (column_name, cell)")
     # Each distinct text is examined once. The zero rows keep every column in an empty export's profile.
     texts = cells.groupBy("column_name", "cell").agg(*named(n="count(*)"))
     zeros = spark.sql(f"SELECT explode(array({', '.join(map(literal, RAW_CELLS))})), string(NULL), 0L")

@@ -2,7 +2,8 @@
 
 from reelhouse.functions.cells_sql import number, present, valid_id
 
-DELIVERIES = f"(SELECT *, {valid_id('id')} AS id_movies, make_timestamp(epoch_us(changed_at)) AS utc FROM movie_updates)"
+DELIVERIES = f"""(
+    SELECT *, {valid_id("id")} AS id_movies, make_timestamp(epoch_us(changed_at)) AS utc FROM movie_updates)"""
 UPDATES = f"(SELECT DISTINCT * FROM {DELIVERIES} WHERE id_movies IS NOT NULL)"
 ALONG_MOVIE = "PARTITION BY id_movies ORDER BY changed_at, update_id"
 

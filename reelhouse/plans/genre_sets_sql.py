@@ -14,7 +14,8 @@ FREQUENT_GENRE_SETS = f"""
 WITH RECURSIVE subsets(id_movies, ids) AS (
     SELECT id_movies, [id_genres] FROM stored_genres
     UNION ALL
-    SELECT id_movies, list_append(ids, id_genres) FROM subsets JOIN stored_genres USING (id_movies) WHERE id_genres > ids[-1])
+    SELECT id_movies, list_append(ids, id_genres)
+    FROM subsets JOIN stored_genres USING (id_movies) WHERE id_genres > ids[-1])
 SELECT array_to_string(ids, ',') AS genre_set, len(ids)::INT AS set_size, count(*) AS n_movies,
     count(*) / {_N_MOVIES} AS support
 FROM subsets GROUP BY ids HAVING count(*) >= 2 AND 1000 * count(*) >= {_N_MOVIES}

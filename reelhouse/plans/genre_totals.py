@@ -17,7 +17,8 @@ def genre_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The money figures cover only the priced movies: those whose budget and revenue are both known.
     """
     movies, genres = read_catalogue(spark, data_dir)
-    matched = by_genre(movies.selectExpr("*", "if(revenue > 0 AND budget > 0, revenue - budget, NULL) AS profit"), genres)
+    profits = movies.selectExpr("*", "if(revenue > 0 AND budget > 0, revenue - budget, NULL) AS profit")
+    matched = by_genre(profits, genres)
     priced, voted = "FILTER (WHERE profit IS NOT NULL)", "FILTER (WHERE vote_count > 0)"
     totals = matched.groupBy("id_genres").agg(
         *named(

@@ -15,7 +15,8 @@ GROUP BY id_genres
 GENRE_DECADE_TOTALS = f"""
 WITH genre_labels AS (
     SELECT id_movies, 'all' AS genre_label FROM stored_movies
-    UNION ALL SELECT id_movies, coalesce(id_genres::TEXT, 'none') FROM stored_movies LEFT JOIN stored_genres USING (id_movies)),
+    UNION ALL
+    SELECT id_movies, coalesce(id_genres::TEXT, 'none') FROM stored_movies LEFT JOIN stored_genres USING (id_movies)),
 decade_labels AS (
     SELECT *, unnest(['all', coalesce(({year_of("release_date")} // 10 * 10)::TEXT, 'unknown')]) AS decade_label
     FROM stored_movies)

@@ -98,7 +98,8 @@ def land_files(fetches: DataFrame, warehouse: str) -> DataFrame:
     else:
         known = ledger.read(before)
         stored = known.selectExpr("file_name", "struct(fetched_at, fetch_id) AS stored")
-        newer = newest.join(stored, "file_name", "left").where("stored IS NULL OR struct(fetched_at, fetch_id) > stored")
+        compared = newest.join(stored, "file_name", "left")
+        newer = compared.where("stored IS NULL OR struct(fetched_at, fetch_id) > stored")
         receipts = write_files(newer.drop("stored"), raw_folder(warehouse))
         entries = keep_last(known.unionByName(receipts), ["file_name"], FETCH_ORDER)
     return ledger.read(ledger.publish(ledger.stage(entries), after=before))

@@ -49,7 +49,8 @@ STRICT_LOAD_OUTCOMES = f"""
 WITH landed AS MATERIALIZED ({LANDED_RECORDS}),
 outcomes AS (
     SELECT file_name, 'movies' AS target, reason, 1 AS n FROM {movie_outcomes("landed", "record_no", "file_name")}
-    UNION ALL SELECT file_name, 'genres', reason, len(records) FROM {genre_outcomes("landed", "record_no", "file_name")}),
+    UNION ALL
+    SELECT file_name, 'genres', reason, len(records) FROM {genre_outcomes("landed", "record_no", "file_name")}),
 totals AS (
     SELECT file_name, target, if(is_standard, count(*) FILTER ({FATAL}), NULL) AS fatal_rows,
         coalesce(sum(n) FILTER (reason IS NULL), 0)::BIGINT AS n

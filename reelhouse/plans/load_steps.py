@@ -65,7 +65,8 @@ def typed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's revenue, budget and rating as doubles, null where the cell is no number."""
-    return _converted(spark, data_dir, "revenue_value AS revenue", "budget_value AS budget", "rating_value AS vote_average")
+    amounts = ("revenue_value AS revenue", "budget_value AS budget", "rating_value AS vote_average")
+    return _converted(spark, data_dir, *amounts)
 
 
 def typed_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,10 @@ def genre_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_genre_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parallel arrays of genre ids and names, beside the id of the record's movie."""
     return with_records(GENRES_LOAD.convert(_cells(spark, data_dir, GENRES_LOAD)), "genres").selectExpr(
-        "src_pos", "id_movies", "coalesce(records.id, array()) AS id_genres", "coalesce(records.name, array()) AS name_genres"
+        "src_pos",
+        "id_movies",
+        "coalesce(records.id, array()) AS id_genres",
+        "coalesce(records.name, array()) AS name_genres",
     )
 
 

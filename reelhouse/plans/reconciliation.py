@@ -93,7 +93,8 @@ def _funnel(raw: DataFrame, load: Load) -> DataFrame:
     groups = load.check(keep_first(grouped, ["contested_id", "reason"], ["src_pos"], n_rows="count(*)"))
     removed = {reason: f"if(reason = '{reason}', if(contested_id IS NULL, n_rows, 1), 0)" for reason in load.reasons}
     removed[REPEATED_ID] = "if(contested_id IS NULL, 0, n_rows - 1)"
-    totals = groups.agg(*named(**{name: f"coalesce(sum({n}), 0)" for name, n in {"n_raw": "n_rows", **removed}.items()}))
+    sums = {reason: f"coalesce(sum({n}), 0)" for reason, n in removed.items()}
+    totals = groups.agg(*named(n_raw="coalesce(sum(n_rows), 0)", **sums))
 
     stages, left = ["0, 'raw', 0L, n_raw"], "n_raw"
     for stage_no, reason in enumerate(load.reasons, start=1):

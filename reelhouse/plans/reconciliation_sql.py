@@ -32,7 +32,8 @@ FROM {_OUTCOMES} QUALIFY reason IS NOT NULL
 REPEATED_ID_CONFLICTS = f"""
 WITH repeated AS (
     SELECT {valid_id("id")} AS id_movies, count(*) AS n_rows, min(src_pos) AS first_pos,
-        count(DISTINCT [{", ".join(_COMPARED_CELLS)}]) AS n_versions, concat_ws(',', {", ".join(_CONFLICTS)}) AS conflicts
+        count(DISTINCT [{", ".join(_COMPARED_CELLS)}]) AS n_versions,
+        concat_ws(',', {", ".join(_CONFLICTS)}) AS conflicts
     FROM movies_raw WHERE id_movies IS NOT NULL GROUP BY id_movies HAVING n_rows > 1),
 split AS (SELECT id_movies FROM {_OUTCOMES} WHERE reason IS NULL GROUP BY id_movies HAVING count(DISTINCT src_pos) = 2)
 SELECT *, id_movies IN (FROM split) AS split_source FROM repeated

@@ -6,9 +6,9 @@ from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.layout import SQL_NAMES
 from reelhouse.operators.columns import union_all
 from reelhouse.operators.constraints import LoadRejected
-from reelhouse.plans.database import qualified_name
 from reelhouse.plans.landing import RECORD_ORDER, land_files, read_landed_files
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, Load
 from reelhouse.plans.loads import curated_table, run_load, stage_load
@@ -59,7 +59,7 @@ def refresh_from_files(
     refresh_tables(snapshot, warehouse, strict=strict, run_id=run_id)
     for load in LOADS if database else ():
         with _stage(f"copy {load.name} to the database"):
-            replace_rows(curated_table(spark, warehouse, load).read(), database, qualified_name(load), load.table)
+            replace_rows(curated_table(spark, warehouse, load).read(), database, SQL_NAMES[load.name], load.table)
 
 
 def refresh_tables(

@@ -31,7 +31,8 @@ def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None =
 def rejoin_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that ends within its overview, completed from the next record if that is its other half."""
     rejoined = rejoin(read_table(spark, data_dir, "movies_raw"))
-    return rejoined.selectExpr("src_pos", f"{to_id('id')} AS id_movies", "tail_pos", "overview", *_LOADED_AFTER_OVERVIEW)
+    movie = f"{to_id('id')} AS id_movies"
+    return rejoined.selectExpr("src_pos", movie, "tail_pos", "overview", *_LOADED_AFTER_OVERVIEW)
 
 
 def recovered_movies(spark: SparkSession, data_dir: str) -> DataFrame:

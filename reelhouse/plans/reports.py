@@ -120,7 +120,7 @@ def publish_reports(
 
     def save(name: str) -> DataFrame:
         report = REPORTS[name]
-        rows = report.run(lambda table: spark.table(f"{DATABASE}.{SQL_NAMES[table]}"))
+        rows = report.run(lambda table: spark.table(SQL_NAMES[table]))
         numbered = rows.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(report.order)}) AS place")
         saved = publish_rows(numbered, f"{folder}/{name}")
         listed = {"id_genres": "bigint", "id_movies": "bigint", "title": "string", "qtd_repete_genero": "bigint"}
@@ -130,7 +130,7 @@ def publish_reports(
     return union_all(side_by_side(spark, save, names))
 
 
-def run_sql(spark: SparkSession, data_dir: str, statement: str = f"TABLE {DATABASE}.{SQL_NAMES['movies']}") -> DataFrame:
+def run_sql(spark: SparkSession, data_dir: str, statement: str = f"TABLE {SQL_NAMES['movies']}") -> DataFrame:
     """The result of a Spark SQL statement on the catalog's two tables; by default, all movies.
 
     The statement may call ``whole_dollars(lucro)`` to sort or filter by profit.
@@ -145,7 +145,7 @@ def register_catalogue(spark: SparkSession, data_dir: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION {literal(output_folder(spark, None, DATABASE))}")
     for table in (MOVIES, GENRES):
         location = table_path(spark, data_dir, f"stored_{table.name}")
-        expose_to_sql(spark, f"{DATABASE}.{SQL_NAMES[table.name]}", location, table.schema)
+        expose_to_sql(spark, SQL_NAMES[table.name], location, table.schema)
 
 
 def _on_stored_tables(name: str, spark: SparkSession, data_dir: str) -> DataFrame:

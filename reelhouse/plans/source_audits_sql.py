@@ -27,7 +27,8 @@ LEFT JOIN attempts later ON later.ok AND later.file_name = runs.file_name AND la
 
 VERSION_CHANGES = f"""
 WITH versions AS (
-    SELECT fetch_id, file_name, lag(fetch_id) OVER (PARTITION BY file_name ORDER BY fetched_at, fetch_id) AS previous_fetch_id
+    SELECT fetch_id, file_name,
+        lag(fetch_id) OVER (PARTITION BY file_name ORDER BY fetched_at, fetch_id) AS previous_fetch_id
     FROM {FETCHES} WHERE ok AND is_standard),
 movies AS MATERIALIZED (
     SELECT fetch_id, {valid_id("id")} AS id_movies,

@@ -36,7 +36,8 @@ def parse_profit_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The text was made before the amounts were stored, so drift shows the precision lost since.
     """
-    plain = read_table(spark, data_dir, "stored_movies").selectExpr("*", f"{strip_dollar_marks('lucro')} AS profit_text")
+    movies = read_table(spark, data_dir, "stored_movies")
+    plain = movies.selectExpr("*", f"{strip_dollar_marks('lucro')} AS profit_text")
     return plain.selectExpr("*", f"{leading_integer('profit_text')} AS whole_profit").selectExpr(
         "id_movies", "profit_text", "whole_profit", f"whole_profit - {truncate('revenue - budget')} AS drift"
     )

@@ -143,7 +143,8 @@ class PublishedTable:
         """
         version = self.current()
         used = {name.split("/")[0] for name in version.rows + version.quarantine}
-        return [self.folder / name for name in self.folder.names_in("") if name.startswith("data-") and name not in used]
+        written = (name for name in self.folder.names_in("") if name.startswith("data-"))
+        return [self.folder / name for name in written if name not in used]
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         rows.write.format(self._format).options(**self._options).partitionBy(*partition_by).save(self.folder / name)
@@ -156,7 +157,8 @@ def publish_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 def expose_to_sql(spark: SparkSession, qualified_name: str, location: str, schema: str) -> None:
     """Point an external catalog table at Parquet data, creating the table if it is absent."""
-    if spark.catalog.tableExists(qualified_name):
-        spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION {literal(location)}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified_name} ({schema}) USING parquet LOCATION {literal(location)}")
+    # Dropping a managed table deletes its files, so none is ever pointed at data that it does not own.
+    if spark.catalog.tableExists(qualified_name) and spark.catalog.getTable(qualified_name).tableType != "EXTERNAL":
+        raise ValueError(f"{qualified_name} exists and is not an external table")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified_name} ({schema}) USING parquet LOCATION {literal(location)}")
+    spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION {literal(location)}")

@@ -14,15 +14,17 @@ from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS,
 from reelhouse.operators.columns import drop_columns
 from reelhouse.session import with_defaults
 
-# Inner quotes are doubled, and a backslash is ordinary text.
-DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"'}
+# Inner quotes are doubled. Nothing else escapes: a backslash and a NUL are ordinary text.
+DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 LARGE_FILE_BYTES = 8 * 2**20
 POSITION_TYPE = "struct<file_path: string, file_block_start: bigint, row_no: bigint>"
 
 # A quote protects delimiters and line breaks only where it opens a field.
 _FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+")?+[^{DELIMITER}\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:{DELIMITER}{_FIELD})*+"
+_NEXT_FIELD = f"(?:{DELIMITER}{_FIELD})"
+# The group leaves out the surplus fields of an over-long record.
+_RECORD = rf"(?=[^\r\n])({_FIELD}{_NEXT_FIELD}{{0,{len(RAW_CELLS) - 1}}}+){_NEXT_FIELD}*+"
 _FIRST_LINE = r"^\uFEFF?+([^\n]*?)(?:\r?\n|\z)"
 _STANDARD_FIRST_LINE = rf"^\uFEFF?+{re.escape(STANDARD_HEADER)}(?:\r?\n|\z)"
 
@@ -38,7 +40,8 @@ def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool
     _require_one_header(spark.read.text(path, recursiveFileLookup=True))
     # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
     line_end = "\n" if multi_line else None
-    cells = spark.read.csv(path, header=True, multiLine=multi_line, lineSep=line_end, recursiveFileLookup=True, **DIALECT)
+    reader = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT)
+    cells = reader.csv(path, multiLine=multi_line, lineSep=line_end)
     names = [name.removesuffix("\r") or f"_c{place}" for place, name in enumerate(cells.columns)]
     found = list(map(identifier, cells.columns))
     is_blank_line = rf"{found[0]} <=> '\r' AND coalesce({', '.join([*found[1:], 'NULL'])}) IS NULL"
@@ -86,7 +89,7 @@ def split_exports(files: DataFrame, deal_out: bool = False) -> DataFrame:
     """
     others = [name for name in files.columns if name != "body"]
     checked = files.selectExpr("*", f"if({has_standard_header('body')}, NULL, {first_line('body')}) AS refused_header")
-    records = f"if(refused_header IS NULL, regexp_extract_all(body, {literal(_RECORD)}, 0), NULL)"
+    records = f"if(refused_header IS NULL, regexp_extract_all(body, {literal(_RECORD)}), NULL)"
     numbered = checked.selectExpr(*others, "refused_header", f"posexplode_outer({records}) AS (position, record)")
     below_header = numbered.where("position IS DISTINCT FROM 0").selectExpr(
         *others, "refused_header", "bigint(position) AS record_no", "record"

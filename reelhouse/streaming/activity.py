@@ -104,4 +104,6 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _arriving_updates(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    return inbox.rows(with_defaults(spark, _STATE_ON_DISK), "movie_updates")
+    # Partitions of state are never coalesced, so by default there is one for each core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return inbox.rows(with_defaults(spark, {**_STATE_ON_DISK, **partitions}), "movie_updates")

@@ -65,7 +65,8 @@ def stream_read_exports(spark: SparkSession, data_dir: str, output: str | None =
     deliver_in_turn(spark, warehouse, lambda inbox: start_export_ingest(spark, inbox, warehouse))
 
     table = arrived_records(spark, warehouse)
-    counts = table.read().groupBy("fetch_id").agg(*named(n_records="count(*)", n_movies=f"count(DISTINCT {to_id('id')})"))
+    per_file = named(n_records="count(*)", n_movies=f"count(DISTINCT {to_id('id')})")
+    counts = table.read().groupBy("fetch_id").agg(*per_file)
     refused = table.read_quarantine(fields="fetch_id bigint").selectExpr("fetch_id", "true AS refused")
     return (
         arrived.join(counts, "fetch_id", "left")

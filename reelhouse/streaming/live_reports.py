@@ -60,7 +60,10 @@ class LiveReport:
             self.publish(spark, warehouse)
             return
         with InterimTable(with_valid_id(updates).select("id_movies").distinct()) as touched:
-            effects = (Effect(table.read(old, touched), table.read(only=touched), table.read()) for table, old in inputs)
+            effects = (
+                Effect(before=table.read(old, touched), after=table.read(only=touched), whole=table.read())
+                for table, old in inputs
+            )
             self.publish(spark, warehouse, self.revise(report.read(), touched, *effects))
 
 
@@ -78,7 +81,8 @@ def _revised_counts(counts: DataFrame, touched: DataFrame, genres: Effect) -> Da
         .union(genres.after.selectExpr("id_genres", "1L"))
         .union(genres.before.selectExpr("id_genres", "-1L"))
     )
-    return _with_places(terms.groupBy("id_genres").agg(*named(qtd_repete_genero="sum(n)")).where("qtd_repete_genero > 0"))
+    totals = terms.groupBy("id_genres").agg(*named(qtd_repete_genero="sum(n)"))
+    return _with_places(totals.where("qtd_repete_genero > 0"))
 
 
 def _revised_leaders(leaders: DataFrame, touched: DataFrame, movies: Effect, genres: Effect) -> DataFrame:

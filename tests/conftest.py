@@ -7,8 +7,8 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from reelhouse.operators.skew import TASK_ROWS_SETTING
 from reelhouse.session import build_session
+from tests.helpers import AS_IF_LARGE
 from tests.made_up_tables import odd_tables, write_tables
 
 # Each example is a whole batch of values and costs a Spark job.
@@ -19,7 +19,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     warehouse = tmp_path_factory.mktemp("catalog")
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(warehouse)})
+    local = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(warehouse)}
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -45,8 +46,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Makes small inputs take the sliced and salted plans that large ones take."""
-    configure(TASK_ROWS_SETTING, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,11 @@ from datetime import datetime
 import duckdb
 from pyspark.sql import DataFrame
 
+from reelhouse.operators.skew import TASK_ROWS_SETTING
 from reelhouse.sources.tables import SCHEMAS
 
+AS_IF_LARGE = {TASK_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, of the given columns or all, in a repeatable order with nulls first."""

@@ -54,7 +54,8 @@ ODD_FILE_NAMES = [
     "..",
     "映" * 120 + ".csv",
 ]
-_ODD_NUMBERS = ["0", " 12 ", "12.", ".5", "1.5E+07", "-3", "+4", "7,5", "$5", "inf", "1e999", "1d", "\t1", "1e20", "1e36"]
+_NON_NUMBERS = ["7,5", "$5", "inf", "1e999", "1d", "\t1"]
+_ODD_NUMBERS = ["0", " 12 ", "12.", ".5", "1.5E+07", "-3", "+4", *_NON_NUMBERS, "1e20", "1e36"]
 _ODD_CELLS = {
     "id": ["[]", "007", "-4", "4.0", " 4", "4\n", "４", "20/08/1997", "2147483647", "2147483648", "9" * 19, "0"],
     "title": ODD_TITLES,
@@ -218,7 +219,8 @@ def _odd_export(dice: random.Random, n_records: int) -> list[dict]:
         row = _odd_record(dice, number)
         cells, damage = [row.get(cell) for cell in EXPORT_CELLS], dice.random()
         if damage < 0.05:
-            lines.append(cells[:overview] + dice.choices([" more", None, "NA"], k=dice.randint(1, 3)) + cells[overview:])
+            pieces = dice.choices([" more", None, "NA"], k=dice.randint(1, 3))
+            lines.append(cells[:overview] + pieces + cells[overview:])
         elif damage < 0.15:
             lines.append(cells[:overview])
             lines.extend([["the rest", *cells[overview:]]] * dice.choice([0, 1, 1, 2]))
@@ -244,9 +246,11 @@ def _odd_fetches(dice: random.Random) -> list[dict]:
     def body() -> str | None:
         if dice.random() < 0.25:
             other_headers = [STANDARD_HEADER[:-1], STANDARD_HEADER + ";", STANDARD_HEADER.replace("title", "name")]
-            return dice.choice([None, "", "\n", STANDARD_HEADER, "id,title\n1,A\n", *(f"{h}\n1;2\n" for h in other_headers)])
+            other_files = (f"{header}\n1;2\n" for header in other_headers)
+            return dice.choice([None, "", "\n", STANDARD_HEADER, "id,title\n1,A\n", *other_files])
         records = _odd_export(dice, dice.randint(0, 12))
-        lines = [_line(([row.get(cell) for cell in RAW_CELLS] + ["x"] * 3)[: dice.choice([27] * 6 + [21, 30])]) for row in records]
+        padded = ([row.get(cell) for cell in RAW_CELLS] + ["x"] * 3 for row in records)
+        lines = [_line(cells[: dice.choice([27] * 6 + [21, 30])]) for cells in padded]
         lines.insert(dice.randint(0, len(lines)), dice.choice(["", " ", '""', ";", "#note"]))
         line_end = dice.choice(["\n", "\r\n"])
         return dice.choice(["", "\ufeff"]) + line_end.join([STANDARD_HEADER, *lines]) + dice.choice(["", line_end])
@@ -260,15 +264,17 @@ def _odd_fetches(dice: random.Random) -> list[dict]:
 
 
 def _odd_stored_movie(dice: random.Random, movie: int) -> dict:
+    real_days = [f"13/02/{year}" for year in (1989, 1990, 1991, 1993)]
+    profit_texts = ["$-12.99", "$-12.01", "$-0.50", "$1,234.50", " $ +7", "n/a", "", f"${movie:,}.00"]
     return stored_movie(
         movie,
         title=dice.choice([*ODD_TITLES, "NA", "", "lone\rreturn", "\ttab"]),
         revenue=dice.choice([0.0, 0.1, 100.0, 2.5e6, 1e7, 1e22, dice.uniform(0, 1e8)]),
         budget=dice.choice([0.0, 3.0, 1e6, 1e6, 1e7, 1e12, dice.uniform(0, 1e7)]),
-        release_date=dice.choice(_ODD_CELLS["release_date"] + [f"13/02/{year}" for year in (1989, 1990, 1991, 1993)] * 5),
+        release_date=dice.choice(_ODD_CELLS["release_date"] + real_days * 5),
         vote_average=dice.choice([0.0, 5.5, 7.25, 10.0]),
         vote_count=dice.choice([0, 1, 2, 50, 50, -(2**31), 2**31 - 1]),
-        lucro=dice.choice(["$-12.99", "$-12.01", "$-0.50", "$1,234.50", " $ +7", "n/a", "", f"${movie:,}.00"] * 3 + ["$" + "9" * 20, "$-" + "9" * 20]),
+        lucro=dice.choice(profit_texts * 3 + ["$" + "9" * 20, "$-" + "9" * 20]),
     )
 
 

@@ -48,8 +48,8 @@ def test_order_repeats_and_leading_zeros_leave_the_estimates_alone(spark, tmp_pa
     plain = [update(movie, movie, minute=movie / 20) for movie in range(40_000)]
     noisy = [{**row, "id": "00" + row["id"]} for row in plain[::-1] + plain[::3]]
     first, second = (
-        rows_of(estimates.approx_changed_movies(spark, write_tables(tmp_path / name, movie_updates=rows)).drop("n_rows"))
-        for name, rows in [("plain", plain), ("noisy", noisy)]
+        rows_of(estimates.approx_changed_movies(spark, write_tables(folder, movie_updates=rows)).drop("n_rows"))
+        for folder, rows in [(tmp_path / "plain", plain), (tmp_path / "noisy", noisy)]
     )
     assert first == second
     assert [n for kind, _, n in first if kind == "total"] == [pytest.approx(40_000, rel=0.05)]
@@ -66,14 +66,18 @@ def test_hot_movies_have_close_counts(spark, data):
 
 def test_frequent_keys_hold_their_bounds_when_the_sketch_overflows(spark):
     # Of two million rows, key 0 has 600,000, a hundred keys have 200, a hundred have 99, and the rest one.
-    key = "CASE WHEN id < 600000 THEN 0 WHEN id < 620000 THEN 1 + id % 100 WHEN id < 629900 THEN 200 + id % 100 ELSE id END"
-    counts = dict(rows_of(frequent_keys(spark.range(2_000_000).selectExpr(f"{key} AS key"), "key", 10_000), "key", "n_rows"))
+    rows = spark.range(2_000_000).selectExpr(
+        """CASE WHEN id < 600000 THEN 0 WHEN id < 620000 THEN 1 + id % 100
+        WHEN id < 629900 THEN 200 + id % 100 ELSE id END AS key"""
+    )
+    counts = dict(rows_of(frequent_keys(rows, "key", 10_000), "key", "n_rows"))
     assert counts == pytest.approx({0: 600_000, **dict.fromkeys(range(1, 101), 200)}, abs=100)
 
 
 def test_the_screen_never_calls_a_stored_movie_new(spark, data):
     known = "id_movies IN (SELECT id_movies FROM stored_movies)"
-    _, exact = run_sql(data, f"SELECT id_movies, count(DISTINCT update_id), {known} FROM {VALID_ROWS} GROUP BY 1 ORDER BY 1")
+    sql = f"SELECT id_movies, count(DISTINCT update_id), {known} FROM {VALID_ROWS} GROUP BY 1 ORDER BY 1"
+    _, exact = run_sql(data, sql)
     rows = rows_of(estimates.approx_new_id_screen(spark, data))
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
     outcomes = Counter((true[2], screened[2]) for true, screened in zip(exact, rows))

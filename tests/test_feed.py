@@ -10,7 +10,16 @@ from reelhouse.plans.merges import current_table, merge_genres, upsert_movies
 from reelhouse.streaming import activity, catalogue, ingest, live_reports
 from reelhouse.streaming.inbox import Inbox
 from tests.helpers import rows_of
-from tests.made_up_tables import START, export_text, record, record_list, stored_genre, stored_movie, update, write_tables
+from tests.made_up_tables import (
+    START,
+    export_text,
+    record,
+    record_list,
+    stored_genre,
+    stored_movie,
+    update,
+    write_tables,
+)
 
 
 class Deliveries:
@@ -58,7 +67,8 @@ def test_late_updates_neither_overwrite_nor_revive(spark, tmp_path, stored):
     data, output = write_tables(tmp_path, movie_updates=updates * 2, **stored), str(tmp_path / "warehouse")
     for cutoffs in ([START + timedelta(minutes=minutes) for minutes in (700, 100)], []):
         merged = upsert_movies(spark, data, output, cutoffs)
-        assert rows_of(merged, "id_movies", "title", "update_id") == [(2, "Newer", 3), (3, "Stored 3", None), (4, "Back", 7)]
+        expected = [(2, "Newer", 3), (3, "Stored 3", None), (4, "Back", 7)]
+        assert rows_of(merged, "id_movies", "title", "update_id") == expected
         set_aside = current_table(spark, output, MOVIES_LOAD).read_quarantine()
         assert rows_of(set_aside, "update_id", "reason", "budget") == [(5, "bad_number", "lots")]
 

@@ -1,12 +1,17 @@
 """Landing downloads as files, and reading delimited files. All file contents are made up."""
 
+from itertools import batched
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from reelhouse.layout import EXPORT_CELLS, STANDARD_HEADER
 from reelhouse.plans.landing import land_export, read_export, skipped_files
 from reelhouse.plans.snapshots import snapshot_files
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.delimited import LARGE_FILE_BYTES, read_delimited
+from reelhouse.sources.delimited import LARGE_FILE_BYTES, read_delimited, split_exports
 from tests.helpers import rows_of
 from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, write_tables
 
@@ -42,7 +47,22 @@ def test_a_large_file_keeps_its_record_order(spark, tmp_path):
     assert len(body) > LARGE_FILE_BYTES
     fetches = [fetch(1, "large.csv", 0, body), fetch(2, "small.csv", 0, export_text([record(0, 1)]))]
     records = read_export(spark, write_tables(tmp_path, source_fetches=fetches))
-    assert rows_of(records, "count(*)", "count_if(int(id) = record_no AND length(overview) = 600)") == [(13_001, 13_000)]
+    intact = "count_if(int(id) = record_no AND length(overview) = 600)"
+    assert rows_of(records, "count(*)", intact) == [(13_001, 13_000)]
+
+
+@given(cells=st.lists(st.text('a;"\n\r\\ \t#,é🎬\x00', max_size=6), min_size=72, max_size=72), crlf=st.booleans())
+def test_any_cells_written_by_pythons_csv_module_read_back(spark, cells, crlf):
+    records = [dict(zip(EXPORT_CELLS, row)) for row in batched(cells, len(EXPORT_CELLS))]
+    files = spark.createDataFrame([(export_text(records, "\r\n" if crlf else "\n"),)], "body string")
+    expected = [(number, *(cell or None for cell in row.values())) for number, row in enumerate(records, start=1)]
+    assert rows_of(split_exports(files), "record_no", *EXPORT_CELLS) == expected
+
+
+def test_broken_records_stop_nothing_and_spare_the_next(spark):
+    broken = ['"never closed;x', 'a"b;"c"d;e', "x;" * 50_000, '"' + '""' * 50_000 + '"']
+    files = spark.createDataFrame([(f"{STANDARD_HEADER}\n{line}\nsound\n",) for line in broken], "body string")
+    assert rows_of(split_exports(files), "record_no", "adult")[len(broken) :] == [(2, "sound")] * len(broken)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -62,7 +82,8 @@ def test_delimited_cells_are_kept_as_written(spark, tmp_path, line_end):
 def test_positions_follow_file_order_across_files_and_splits(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "4096")
     for part in range(3):
-        (tmp_path / f"part-{part}.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000 * part, 5000 * (part + 1))))
+        numbers = range(5000 * part, 5000 * (part + 1))
+        (tmp_path / f"part-{part}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
     records = read_delimited(spark, f"{tmp_path}/part-*.csv", multi_line=False)
     assert [int(n) for _, n in rows_of(records)] == list(range(15_000))
 

@@ -100,9 +100,11 @@ def test_known_cases(spark, configure, function, ansi):
 
 def test_dollars_are_exact_at_every_magnitude_and_on_ties(spark):
     dice = random.Random(1)
-    ties = [whole + thousandths / 1000 for whole in (0, 2, 999, 10**9, 10**12, 10**14) for thousandths in range(5, 1000, 10)]
+    wholes = (0, 2, 999, 10**9, 10**12, 10**14)
+    ties = [whole + thousandths / 1000 for whole in wholes for thousandths in range(5, 1000, 10)]
     spread = [dice.uniform(1, 10) * 10.0**power for power in range(-5, 36) for _ in range(40)]
-    edges = [math.nextafter(edge, to) for edge in (0.005, 1e13, 1e18, 2.0**60, 2.0**63, 1e23) for to in (0, edge, math.inf)]
+    thresholds = (0.005, 1e13, 1e18, 2.0**60, 2.0**63, 1e23)
+    edges = [math.nextafter(edge, toward) for edge in thresholds for toward in (0, edge, math.inf)]
     amounts = [sign * amount for amount in ties + spread + edges for sign in (1, -1)]
     assert evaluate(spark, format_dollars, amounts, "double") == [f"${amount:,.2f}" for amount in amounts]
 

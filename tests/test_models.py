@@ -47,7 +47,8 @@ def test_revenue_beats_the_line_on_budget(spark, sample_data, tmp_path):
     assert ((movies.data_role == "unknown") == (movies.revenue <= 0)).all()
     train, test = (movies[movies.data_role == role] for role in ("train", "test"))
     line = np.polyval(np.polyfit(np.log(train.budget), np.log(train.revenue), 1), np.log(test.budget))
-    error, baseline = (np.sqrt(np.mean((guess - np.log(test.revenue)) ** 2)) for guess in (np.log(test.predicted_revenue), line))
+    guesses = (np.log(test.predicted_revenue), line)
+    error, baseline = (np.sqrt(np.mean((guess - np.log(test.revenue)) ** 2)) for guess in guesses)
     assert error < 0.9 * baseline
     assert reported(spark, tmp_path / "revenue", "log_rmse", "baseline_log_rmse") == pytest.approx((error, baseline))
 
@@ -74,7 +75,8 @@ def test_odd_movies_get_predictions_that_ignore_held_out_revenue(spark, odd_data
     tables = odd_tables()
     for movie in tables["stored_movies"]:
         movie.update(lucro="$1.00", revenue=movie["revenue"] * (1000 if movie["id_movies"] % 5 == 0 else 1))
-    original, altered = ([row[-1] for row in rows_of(job(spark, data))] for data in (odd_data, write_tables(tmp_path, **tables)))
+    folders = (odd_data, write_tables(tmp_path, **tables))
+    original, altered = ([row[-1] for row in rows_of(job(spark, data))] for data in folders)
     assert all(low <= value <= high for value in original)
     assert altered == pytest.approx(original, rel=1e-9)
 
@@ -85,10 +87,13 @@ def test_genre_guesses_beat_the_commonest_genre(spark, sample_data, tmp_path):
     rows = rows_of(genre_guess.predict_missing_genres(spark, sample_data, str(tmp_path)))
     roles = {movie: ("train" if movie % 5 else "test") if genres else "unknown" for movie, genres in lists.items()}
     assert {movie: role for movie, role, _ in rows} == roles
-    ((commonest, _),) = Counter(g for movie in lists if roles[movie] == "train" for g in set(lists[movie])).most_common(1)
-    hits, baseline = np.mean([(guess in lists[m], commonest in lists[m]) for m, role, guess in rows if role == "test"], axis=0)
+    frequencies = Counter(genre for movie in lists if roles[movie] == "train" for genre in set(lists[movie]))
+    ((commonest, _),) = frequencies.most_common(1)
+    outcomes = [(guess in lists[movie], commonest in lists[movie]) for movie, role, guess in rows if role == "test"]
+    hits, baseline = np.mean(outcomes, axis=0)
     assert hits > baseline + 0.2
-    assert reported(spark, tmp_path / "genre_quality", "hit_rate", "baseline_hit_rate") == pytest.approx((hits, baseline))
+    saved = reported(spark, tmp_path / "genre_quality", "hit_rate", "baseline_hit_rate")
+    assert saved == pytest.approx((hits, baseline))
 
 
 def test_genre_guesses_come_from_training_movies_alone_and_from_the_saved_model(spark, tmp_path):
@@ -139,7 +144,7 @@ def test_planted_faults_rank_first_and_their_repairs_do_not(spark, tmp_path):
         700: ({"revenue": "9"}, "revenue: plunges"),
         909: ({"budget": "lots"}, "budget: unusable"),
     }
-    updates = [update(100 * movie + n, movie, minute=n, vote_count=str(10 + n)) for movie in range(20) for n in range(10)]
+    updates = [update(100 * movie + n, movie, n, vote_count=str(10 + n)) for movie in range(20) for n in range(10)]
     for row in updates:
         row.update(planted.get(row["update_id"], [{}])[0])
     stored = [stored_movie(movie, title=f"Movie {movie}", vote_average=6.4) for movie in range(10)]

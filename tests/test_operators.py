@@ -51,7 +51,8 @@ def test_kept_rows_are_whole_and_never_filled_from_others(skewed, skewed_rows):
     groups = by_key(skewed)
     first = keep_first(skewed_rows, ["key"], ["place"], n="count(*)")
     assert set(rows_of(first)) == {(key, *rows[0], len(rows)) for key, rows in groups.items()}
-    assert set(rows_of(keep_last(skewed_rows, ["key"], ["place"]))) == {(key, *rows[-1]) for key, rows in groups.items()}
+    last = keep_last(skewed_rows, ["key"], ["place"])
+    assert set(rows_of(last)) == {(key, *rows[-1]) for key, rows in groups.items()}
 
 
 @pytest.mark.parametrize("group", [["key"], []], ids=["by key", "whole table"])
@@ -76,7 +77,8 @@ def test_sequence_functions(skewed, skewed_rows, configure, group, task_rows):
         lowest = accumulate((value or 0 for value in values), min)
         columns = zip(places, range(1, len(rows) + 1), accumulate(places), lowest, (None, *values), (*values[1:], None))
         expected.extend((*row, sum(places), values[0]) for row in columns)
-    assert rows_of(result, "place", "number", "so_far", "lowest", "before", "after", "total", "first") == sorted(expected)
+    actual = rows_of(result, "place", "number", "so_far", "lowest", "before", "after", "total", "first")
+    assert actual == sorted(expected)
 
 
 def test_no_task_sorts_a_whole_large_group(skewed_rows, as_if_large, configure):
@@ -91,7 +93,8 @@ def test_runs_cross_the_cuts(skewed, skewed_rows, as_if_large):
     for rows in by_key(skewed).values():
         runs = [[place for place, _ in run] for _, run in groupby(rows, key=lambda row: row[1])]
         padded = [[None], *runs, [None]]
-        expected.extend((run[0], len(run), before[-1], after[0]) for before, run, after in zip(padded, runs, padded[2:]))
+        for before, run, after in zip(padded, runs, padded[2:]):
+            expected.append((run[0], len(run), before[-1], after[0]))
     result = sequences.runs_of(skewed_rows, ["key"], ["place"], "value")
     assert rows_of(result, "place", "run_length", "before.place", "after.place") == sorted(expected)
 
@@ -146,8 +149,9 @@ def test_most_similar_equals_comparing_all_pairs(spark, max_indexed_size):
     merits = dice.sample(range(len(sets)), len(sets))
     expected = []
     for item, own in enumerate(sets):
-        others = [(-Fraction(len(own & s), len(own | s)), merits[i], i) for i, s in enumerate(sets) if i != item and own & s]
-        expected.extend((item, place, i, float(-score)) for place, (score, _, i) in enumerate(sorted(others)[:3], start=1))
+        scores = {i: Fraction(len(own & other), len(own | other)) for i, other in enumerate(sets) if own & other}
+        best = sorted(scores.keys() - {item}, key=lambda i: (-scores[i], merits[i]))[:3]
+        expected.extend((item, place, i, float(scores[i])) for place, i in enumerate(best, start=1))
     items = spark.createDataFrame(
         list(zip(range(len(sets)), map(sorted, sets), merits)), "item long, members array<long>, merit int"
     )

@@ -1,11 +1,13 @@
 """Published and merged tables: what readers see after success, failure and repetition."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from reelhouse.plans.extracts import export_delimited, movie_documents
+from reelhouse.sinks.delimited import delimited_table
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
 from tests.helpers import rows_of
@@ -102,3 +104,10 @@ def test_a_delimited_export_quotes_where_needed_and_replaces_the_last(spark, tmp
         "id_movies;title;revenue;budget;release_date;vote_average;vote_count;lucro;genres",
         '1;"A;""B""";900.0;100.0;13/02/2003;5.0;10;$800.00;' + r"[{'id': 3, 'name': 'Kid\'s'}]",
     ]
+
+
+def test_every_short_text_of_awkward_characters_survives_a_delimited_table(spark, tmp_path):
+    texts = ["".join(text) for length in range(1, 5) for text in product('a;"\n\r\\ \x00', repeat=length)]
+    rows = [(number, text, text) for number, text in enumerate(texts)]
+    table = delimited_table(spark, str(tmp_path), "number int, middle string, last string")
+    assert rows_of(table.replace(spark.createDataFrame(rows, table.schema))) == rows
