@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(action=_load_files)
     load.add_argument("files", nargs="+", help="files, folders or globs")
     load.add_argument("--output", required=True, help="the warehouse folder")
-    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, which saves a pass")
     load.add_argument("--run-id", help="a restart under the same id skips what is already published")
 
     watch = commands.add_parser("watch", help="run a streaming job on an inbox folder")

@@ -89,7 +89,8 @@ def learn_cues(movies: DataFrame) -> DataFrame:
 
 def guess_genres(cues: DataFrame, movies: DataFrame) -> DataFrame:
     """The ``predicted_genre`` of each ``id_movies``, from its whole ``overview``."""
-    words = movies.selectExpr("id_movies", f"explode({_WORDS}) AS word")
+    # If the cues are broadcast, this one shuffle of texts serves both aggregations of their words.
+    words = movies.repartition("id_movies").selectExpr("id_movies", f"explode({_WORDS}) AS word")
     (max_words,) = movies.selectExpr("coalesce(sum(octet_length(overview) DIV 2 + 2), 0)").first()
     scores = (
         salted_join(words, cues, "word", spread_by="id_movies", max_rows=max_words)

@@ -5,6 +5,8 @@ teaches how common each kind is, and an update scores the summed surprise of its
 histogram-based outlier score of Goldstein and Dengel (2012). No labels are needed.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,19 @@ from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 
-_NUMBERS = ("revenue", "budget", "vote_average", "vote_count")
+
+class _Gauge(NamedTuple):
+    """The scale on which a number moves, and the sizes from which a move is a drift and a jump."""
+
+    scale: str
+    drift: float
+    jump: float
+
+
+# Amounts move in powers of ten, on which the 0 of an unknown amount has no place; ratings move in points.
+_AMOUNT = _Gauge("log10({})", drift=0.3, jump=1)
+_GAUGES = {"revenue": _AMOUNT, "budget": _AMOUNT, "vote_average": _Gauge("{}", drift=1, jump=2.5)}
+_NUMBERS = (*_GAUGES, "vote_count")
 _TEXTS = ("title", "release_date")
 _SIGNALS = (*_NUMBERS, *_TEXTS, "listing")
 
@@ -34,8 +48,8 @@ def suspicious_updates(spark: SparkSession, data_dir: str, output: str | None =
     edits = materialize(describe_edits(updates, stored))
     patterns = publish_rows(learn_patterns(edits), f"{output_folder(spark, output, 'models')}/edit_patterns")
     # A signal has at most six kinds, which bounds the patterns at some twenty thousand.
-    scored = edits.join(F.broadcast(patterns), list(_SIGNALS))
-    return scored.selectExpr("update_id", "id_movies", "changed_at", "score", "place", "reason")
+    ranked = edits.join(F.broadcast(patterns), list(_SIGNALS)).orderBy("place", "update_id")
+    return ranked.selectExpr("update_id", "id_movies", "changed_at", "score", "place", "reason")
 
 
 def describe_edits(updates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,18 +72,17 @@ def describe_edits(updates: DataFrame, stored: DataFrame) -> DataFrame:
         CHANGE_ORDER,
         max_rows=updates.count() + stored.count(),
         last=previous("now"),
-        earlier=initial("now"),
+        first=initial("now"),
     )
+    moves = {f"{cell}_move": _move(cell, gauge.scale) for cell, gauge in _GAUGES.items()}
     kinds = {
-        # Amounts move in powers of ten, where 0 means unknown; votes in doublings; ratings in points.
-        "revenue": _number_kind("revenue", "log10({})", drift=0.3, jump=1),
-        "budget": _number_kind("budget", "log10({})", drift=0.3, jump=1),
-        "vote_count": _number_kind("vote_count", "log2({} + 20)", drift=0.5, jump=3),
-        "vote_average": _number_kind("vote_average", "{}", drift=1, jump=2.5),
+        **{cell: _move_kind(cell, gauge) for cell, gauge in _GAUGES.items()},
+        "vote_count": _tally_kind("vote_count"),
         **{cell: _text_kind(cell) for cell in _TEXTS},
         "listing": "if(now IS NULL, 'withdrawn', 'steady')",
     }
-    return states.where("update_id IS NOT NULL").select("id_movies", *CHANGE_ORDER, *named(**kinds))
+    measured = states.where("update_id IS NOT NULL").select("*", *named(**moves))
+    return measured.select("id_movies", *CHANGE_ORDER, *named(**kinds))
 
 
 def learn_patterns(edits: DataFrame) -> DataFrame:
@@ -92,20 +105,37 @@ def learn_patterns(edits: DataFrame) -> DataFrame:
     return scored.selectExpr("*", f"{outscored_by} + 1 AS place")
 
 
-def _number_kind(cell: str, scale: str, drift: float, jump: float) -> str:
-    now, last, earlier = (scale.format(f"{state}.{cell}") for state in ("now", "last", "earlier"))
-    size = f"least(abs({now} - {last}), abs({now} - {earlier}))"
-    rose = f"{now} > coalesce({last}, {earlier})"
+def _move(cell: str, scale: str) -> str:
+    """How far the cell has left the range between its first and its last value; negative if downward."""
+    now, last, first = (scale.format(f"{state}.{cell}") for state in ("now", "last", "first"))
+    return f"{now} - least(greatest({now}, least({last}, {first})), greatest({last}, {first}))"
+
+
+def _move_kind(cell: str, gauge: _Gauge) -> str:
     return f"""CASE WHEN now IS NOT NULL AND (now.{cell} >= 0) IS NOT TRUE THEN 'unusable'
-        WHEN {size} >= {jump} THEN if({rose}, 'jumps', 'plunges')
-        WHEN {size} >= {drift} THEN if({rose}, 'rises', 'falls')
+        WHEN abs({cell}_move) >= {gauge.jump} THEN if({cell}_move > 0, 'jumps', 'plunges')
+        WHEN abs({cell}_move) >= {gauge.drift} THEN if({cell}_move > 0, 'rises', 'falls')
+        ELSE 'steady' END"""
+
+
+def _tally_kind(cell: str) -> str:
+    """A tally only grows, so any fall is notable unless it takes back a jump."""
+    now, first, last = f"now.{cell}", f"first.{cell}", f"coalesce(last.{cell}, first.{cell})"
+
+    def dwarfs(larger: str, smaller: str) -> str:
+        return f"{larger} > 8 * {smaller} + 100"
+
+    return f"""CASE WHEN now IS NOT NULL AND ({now} >= 0) IS NOT TRUE THEN 'unusable'
+        WHEN {dwarfs(now, f"greatest({last}, {first})")} THEN 'jumps'
+        WHEN {dwarfs(last, now)} THEN if({now} >= {first}, 'steady', 'plunges')
+        WHEN {now} < 0.95 * {last} THEN 'falls'
         ELSE 'steady' END"""
 
 
 def _text_kind(cell: str) -> str:
-    now, known = f"now.{cell}", f"coalesce(last.{cell}, earlier.{cell})"
+    now, known = f"now.{cell}", f"coalesce(last.{cell}, first.{cell})"
     return f"""CASE WHEN now IS NOT NULL AND {now} IS NULL THEN 'unusable'
-        WHEN now IS NULL OR {known} IS NULL OR {now} IN (last.{cell}, earlier.{cell}) THEN 'steady'
+        WHEN now IS NULL OR {known} IS NULL OR {now} IN (last.{cell}, first.{cell}) THEN 'steady'
         WHEN (contains({now}, {known}) OR contains({known}, {now})) AND abs(length({now}) - length({known})) <= 30
             THEN 'amended'
         ELSE 'replaced' END"""

@@ -35,15 +35,19 @@ def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> Data
     nodes = edges.groupBy("node").agg(*named(**profile))
     n_nodes, n_edges = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(degree), 0)").first()
     salting = Salting(edges, "source", n_edges)
-    outgoing = salting.spread(edges, by="node")
+    # Partitioned once and kept, the edges stay in place while only the ranks move.
+    outgoing = salting.spread(edges, by="node").repartition(*salting.join_on).persist()
     gathered = named(**profile, rank=f"{(1 - damping) / n_nodes}D + {damping}D * sum(weight * share)")
 
     ranks = nodes.selectExpr("*", f"{1 / n_nodes}D AS rank")
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-        shares = salting.copy(ranks.selectExpr("node AS source", "rank / strength AS share"))
-        ranks = outgoing.join(shares, salting.join_on).groupBy("node").agg(*gathered)
+    try:
+        for iteration in range(1, iterations + 1):
+            shares = salting.copy(ranks.selectExpr("node AS source", "rank / strength AS share"))
+            ranks = outgoing.join(shares.hint("shuffle_hash"), salting.join_on).groupBy("node").agg(*gathered)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                ranks = materialize(ranks)
+    finally:
+        outgoing.unpersist()
     return ranks.drop("strength")
 
 

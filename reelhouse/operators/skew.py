@@ -34,7 +34,7 @@ class Salting:
     """How to deal out the rows of hot keys for a join with one lookup row per key.
 
     A hot key's rows get several salts, and its lookup row is copied to each. ``max_rows`` is an
-    upper bound for the number of ``rows``; a small input is left as it is.
+    upper bound for the number of ``rows``; a small or even input is left as it is.
     """
 
     def __init__(self, rows: DataFrame, key: str, max_rows: int):
@@ -44,9 +44,11 @@ class Salting:
         if not fits_one_task(rows.sparkSession, max_rows):
             sampled = sample_for_slicing(rows.select(key), max_rows)
             shares = sampled.groupBy(key).agg(*named(_n_salts=f"count(*) DIV {SAMPLES_PER_SLICE}"))
-            # A hot key fills two slices or more, so there are fewer hot keys than slices.
-            self._hot = F.broadcast(materialize(shares.where("_n_salts > 1")))
-            self.join_on = [key, "_salt"]
+            hot = materialize(shares.where("_n_salts > 1"))
+            if not hot.isEmpty():
+                # A hot key fills two slices or more, so there are fewer hot keys than slices.
+                self._hot = F.broadcast(hot)
+                self.join_on = [key, "_salt"]
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """The large side, salted by a hash of ``by``. Null keys match nothing and go anywhere."""

@@ -133,7 +133,7 @@ def publish_reports(
 def run_sql(spark: SparkSession, data_dir: str, statement: str = f"TABLE {SQL_NAMES['movies']}") -> DataFrame:
     """The result of a Spark SQL statement on the catalog's two tables; by default, all movies.
 
-    The statement may call ``whole_dollars(lucro)`` to sort or filter by profit.
+    The statement may call ``whole_dollars(lucro)`` to select or filter by profit, and sort by its alias.
     """
     register_catalogue(spark, data_dir)
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION whole_dollars(text STRING) RETURN {whole_dollars('text')}")

@@ -13,6 +13,7 @@ from reelhouse.functions.sql import identifier, literal, matches
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS, STANDARD_HEADER, text_schema
 from reelhouse.operators.columns import drop_columns
 from reelhouse.session import with_defaults
+from reelhouse.sources.split_files import read_split_records
 
 # Inner quotes are doubled. Nothing else escapes: a backslash and a NUL are ordinary text.
 DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -34,19 +35,19 @@ def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool
 
     ``src_pos`` is a struct that sorts by file and then by place in the file. A blank header at
     position n gives the column ``_c<n>``. A file whose header differs from the others' raises
-    ``ValueError``. Without ``multi_line``, cells cannot hold line breaks but large files are split.
+    ``ValueError``. Large files are read by many tasks; that is cheaper without ``multi_line``,
+    which allows line breaks in quoted cells.
     """
     spark = for_small_files(spark)
-    _require_one_header(spark.read.text(path, recursiveFileLookup=True))
+    has_large_file = _inspect_files(spark.read.text(path, recursiveFileLookup=True))
     # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
-    line_end = "\n" if multi_line else None
     reader = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT)
-    cells = reader.csv(path, multiLine=multi_line, lineSep=line_end)
-    names = [name.removesuffix("\r") or f"_c{place}" for place, name in enumerate(cells.columns)]
-    found = list(map(identifier, cells.columns))
-    is_blank_line = rf"{found[0]} <=> '\r' AND coalesce({', '.join([*found[1:], 'NULL'])}) IS NULL"
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_no)"
-    records = cells.where(f"NOT ({is_blank_line})").selectExpr(position, *map(_without_final_return, found))
+    native = reader.csv(path, multiLine=multi_line, lineSep="\n" if multi_line else None)
+    names = [name.removesuffix("\r") or f"_c{place}" for place, name in enumerate(native.columns)]
+    if multi_line and has_large_file:
+        records = _parse_split_records(read_split_records(spark, path), native.schema.toDDL())
+    else:
+        records = _with_positions(native)
     return _with_nulls(records.toDF("src_pos", *names), names)
 
 
@@ -97,18 +98,33 @@ def split_exports(files: DataFrame, deal_out: bool = False) -> DataFrame:
     return _split_cells(below_header.repartition("record_no") if deal_out else below_header)
 
 
-def _require_one_header(lines: DataFrame) -> None:
+def _inspect_files(lines: DataFrame) -> bool:
+    """Check that all files have one header, and say whether any is larger than a task's share."""
     # Spark's own header check cannot be used, since it fails on blank names.
-    starts = lines.where("_metadata.file_block_start = 0").selectExpr(
-        "_metadata.file_path", r"trim(LEADING '\uFEFF' FROM value) AS line"
-    )
-    first = starts.first()
+    about_file = (f"_metadata.{field}" for field in ("file_path", "file_size", "file_block_start"))
+    lines = lines.selectExpr(*about_file, r"trim(LEADING '\uFEFF' FROM value) AS line")
+    first = lines.where("file_block_start = 0").first()
     if first is None:
         raise ValueError("the files are empty")
-    checked = starts.groupBy("file_path").agg(F.bool_or(starts.line == first.line).alias("has_header"))
-    other = checked.where("NOT has_header").first()
+    files = lines.groupBy("file_path").agg(
+        F.bool_or(lines.line == first.line).alias("has_header"), F.max("file_size").alias("n_bytes")
+    )
+    other, largest = files.selectExpr("min(if(has_header, NULL, file_path))", "max(n_bytes)").first()
     if other:
-        raise ValueError(f"{other.file_path} does not have the header of {first.file_path}")
+        raise ValueError(f"{other} does not have the header of {first.file_path}")
+    return largest > lines.sparkSession._jconf.filesMaxPartitionBytes()
+
+
+def _with_positions(parsed: DataFrame) -> DataFrame:
+    cells = list(map(identifier, parsed.columns))
+    is_blank_line = rf"{cells[0]} <=> '\r' AND coalesce({', '.join([*cells[1:], 'NULL'])}) IS NULL"
+    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_no)"
+    return parsed.where(f"NOT ({is_blank_line})").selectExpr(position, *map(_without_final_return, cells))
+
+
+def _parse_split_records(records: DataFrame, schema: str) -> DataFrame:
+    texts = records.selectExpr("src_pos", f"{_without_final_return('record')} AS record").where("record != ''")
+    return texts.select("src_pos", F.from_csv("record", schema, DIALECT).alias("cells")).select("src_pos", "cells.*")
 
 
 def _split_cells(records: DataFrame) -> DataFrame:

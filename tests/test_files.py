@@ -1,11 +1,13 @@
 """Landing downloads as files, and reading delimited files. All file contents are made up."""
 
+import csv
+import random
 from itertools import batched
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from reelhouse.layout import EXPORT_CELLS, STANDARD_HEADER
 from reelhouse.plans.landing import land_export, read_export, skipped_files
@@ -66,7 +68,9 @@ def test_broken_records_stop_nothing_and_spare_the_next(spark):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_delimited_cells_are_kept_as_written(spark, tmp_path, line_end):
+@pytest.mark.parametrize("split_bytes", ["128m", "16"], ids=["whole", "split"])
+def test_delimited_cells_are_kept_as_written(spark, configure, tmp_path, line_end, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     lines = ["\ufeffid;the.title;", '1;"a;""b""\r\nc\\";', "", "2; NA ;x;dropped", '3;"NA"', "4"]
     (tmp_path / "export.csv").write_bytes(line_end.join([*lines, ""]).encode())
     records = read_delimited(spark, str(tmp_path))
@@ -79,6 +83,28 @@ def test_delimited_cells_are_kept_as_written(spark, tmp_path, line_end):
     ]
 
 
+def test_a_split_file_gives_the_records_of_reading_it_from_the_start(spark, configure, as_if_large, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    dice = random.Random(0)
+    # Cells that start or end with these make lines that could be either the start or the rest of a record.
+    rows = [[str(n), *("".join(dice.choices('a;"\n', k=dice.randint(1, 5))) for _ in "ab")] for n in range(3000)]
+    for name, part in [("a.csv", rows[:2000]), ("b.csv", rows[2000:])]:
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, delimiter=";").writerows([["a", "b", "n"], *([*row[1:], row[0]] for row in part)])
+    with open(tmp_path / "b.csv", "a") as file:
+        file.write('5" disk;x;3000\nlast;y;3001')
+    expected = [*rows, ["3000", '5" disk', "x"], ["3001", "last", "y"]]
+    records = rows_of(read_delimited(spark, str(tmp_path)), "src_pos", "n", "a", "b")
+    assert [list(row[1:]) for row in records] == expected
+
+
+def test_an_unclosed_quote_in_a_split_file_is_reported_with_its_line(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "8")
+    (tmp_path / "export.csv").write_text('a;b\n1;2\n3;"open\n4;5\n')
+    with pytest.raises(SparkRuntimeException, match="unclosed quote in line 3"):
+        read_delimited(spark, str(tmp_path))
+
+
 def test_positions_follow_file_order_across_files_and_splits(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "4096")
     for part in range(3):
