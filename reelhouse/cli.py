@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import models, plans, streaming
 from reelhouse.operators.constraints import LoadRejected
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
+from reelhouse.plans.merges import promote_current_tables
 from reelhouse.plans.refresh import refresh_from_files
 from reelhouse.plans.reports import REPORTS
-from reelhouse.session import build_session
+from reelhouse.session import MANY_SMALL_FILES, build_session, default_settings
 from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.database import Database
 from reelhouse.streaming.activity import start_edit_sessions, start_hourly_quality
@@ -97,7 +98,13 @@ def _watch(arguments: argparse.Namespace) -> None:
     start = STREAMS[arguments.stream]
     options = _options_for(start, max_lateness=arguments.max_lateness, data_dir=arguments.data)
     inbox = Inbox(arguments.inbox, arguments.interval, arguments.max_files)
-    start(_session(arguments), inbox, arguments.output, **options).awaitTermination()
+    spark = _session(arguments)
+    with default_settings(spark, MANY_SMALL_FILES):
+        start(spark, inbox, arguments.output, **options).awaitTermination()
+
+
+def _promote(arguments: argparse.Namespace) -> None:
+    promote_current_tables(_session(arguments), arguments.warehouse)
 
 
 def _is_job(member: object) -> bool:
@@ -171,4 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help='keep running, with a batch every "1 minute", say')
     watch.add_argument("--max-files", type=int, help="files per batch")
     watch.add_argument("--max-lateness", help='forget updates after "30 days", say')
+
+    promote = commands.add_parser("promote", help="let the reports see what has been merged from the feed")
+    promote.set_defaults(action=_promote)
+    promote.add_argument("warehouse", help="the output folder of the merges")
     return parser

@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.sinks.published import PublishedTable, publish_rows
+from reelhouse.sinks.published import publish_rows, read_published
 
 logger = logging.getLogger(__name__)
 
@@ -33,5 +33,5 @@ def report_quality(quality: DataFrame, folder: str) -> None:
 
 def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:
     """The folder's current model."""
-    (name,) = PublishedTable(spark, folder, "model string").read().first()
+    (name,) = read_published(spark, folder).select("model").first()
     return kind.load(f"{folder}/{name}")

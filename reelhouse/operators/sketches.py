@@ -11,8 +11,6 @@ _KEYS_PER_BLOCK = 14
 _SPARE_BLOCKS = 256
 _MERGE_GROUPS = 256
 
-BLOOM_SCHEMA = f"n_blocks bigint, block bigint, {', '.join(f'word{word} bigint' for word in _WORDS)}"
-
 
 def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
     """A blocked Bloom filter of the keys: under 3 bytes per key for about 0.1% false positives.

@@ -9,10 +9,10 @@ from reelhouse.operators.columns import union_all
 from reelhouse.operators.ranking import keep_last
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans.load_rules import LOADS, Load
-from reelhouse.session import side_by_side
+from reelhouse.session import MANY_SMALL_FILES, default_settings, side_by_side
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.published import REJECTED, PublishedTable, publish_rows
-from reelhouse.sources.delimited import for_small_files, read_exports
+from reelhouse.sources.delimited import read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 
@@ -107,8 +107,9 @@ def land_files(fetches: DataFrame, warehouse: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the landing table by the records of the raw folder, and return it."""
-    records = read_exports(for_small_files(spark).read, raw_folder(warehouse))
-    return landing_table(spark, warehouse).replace(with_refusals(records, "file_name"))
+    with default_settings(spark, MANY_SMALL_FILES):
+        records = read_exports(spark.read, raw_folder(warehouse))
+        return landing_table(spark, warehouse).replace(with_refusals(records, "file_name"))
 
 
 def skipped_files(spark: SparkSession, warehouse: str) -> DataFrame:

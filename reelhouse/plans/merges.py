@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.record_lists import EMPTY_LIST
 from reelhouse.operators.ranking import keep_last
-from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD, Load
+from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
+from reelhouse.plans.loads import curated_table
+from reelhouse.session import side_by_side
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
@@ -46,6 +48,17 @@ def merge_genres(spark: SparkSession, data_dir: str, output: str | None = None)
     return table.read().drop("changed_at")
 
 
+def promote_current_tables(spark: SparkSession, warehouse: str) -> None:
+    """Publish the tables that follow the feed as the warehouse's curated tables, which all reports read."""
+
+    def promote(load: Load) -> None:
+        merged = current_table(spark, warehouse, load)
+        if merged.stored.exists():
+            curated_table(spark, warehouse, load).replace(merged.read().selectExpr(*load.table.columns))
+
+    side_by_side(spark, promote, LOADS)
+
+
 def current_table(spark: SparkSession, warehouse: str, load: Load) -> MergedTable:
     """The table that follows the feed: the load's columns, and the update that wrote each row."""
     schema = f"{load.table.schema}, changed_at timestamp, update_id bigint"

@@ -7,6 +7,7 @@ from reelhouse.functions.sql import named
 from reelhouse.layout import LOADED_CELLS, text_schema
 from reelhouse.operators.columns import require_columns
 from reelhouse.plans.landing import land_files, raw_folder
+from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.delimited import POSITION_TYPE, has_standard_header, read_delimited
 from reelhouse.sources.tables import read_table
@@ -33,7 +34,8 @@ def last_readable_records(spark: SparkSession, data_dir: str, output: str | None
 def snapshot_last_readable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``last_readable_records`` as the raw snapshot, and count its records by file."""
     warehouse = output_folder(spark, output, "fallback")
-    snapshot = _publish_snapshot(_read_last_readable(spark, data_dir, warehouse), warehouse)
+    with default_settings(spark, MANY_SMALL_FILES):
+        snapshot = _publish_snapshot(_read_last_readable(spark, data_dir, warehouse), warehouse)
     counts = snapshot.groupBy("src_pos.file_path").agg(*named(n_records="count(*)"))
     return counts.selectExpr(f"{from_stored_uri('file_path')} AS file_name", "n_records")
 

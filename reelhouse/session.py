@@ -1,7 +1,8 @@
 """Starting a session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spark's defaults expect few and large files: a task reads at most 32, and looks up only one.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,14 +34,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A separate session with this one's settings, and the given ones where it has none."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has the given settings wherever the caller has chosen none."""
+    added = defaults.keys() - spark.conf.getAll.keys()
+    for name in added:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -28,6 +28,7 @@ class Version:
     rows: list[str] = field(default_factory=list)
     quarantine: list[str] = field(default_factory=list)
     quarantine_type: str = "struct<reason: string>"
+    schema: str = ""
     label: str | None = None
     number: int = 0
 
@@ -108,7 +109,7 @@ class PublishedTable:
         Give ``after`` if the version was derived from an earlier one: publishing then fails
         if another writer has published in the meantime.
         """
-        published = replace(version, label=label, number=(after or self.current()).number + 1)
+        published = replace(version, schema=self.schema, label=label, number=(after or self.current()).number + 1)
         self.folder.create_text(f"_version-{published.number:010d}.json", json.dumps(asdict(published)))
         return published
 
@@ -155,6 +156,15 @@ def publish_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return PublishedTable(rows.sparkSession, folder, rows.schema.toDDL()).replace(rows, partition_by)
 
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the Parquet table in ``folder``, under the schema that they were published with."""
+    table = PublishedTable(spark, folder, schema="")
+    version = table.current()
+    if not version.number:
+        raise FileNotFoundError(f"no table is published in {folder}")
+    return table.read_folders(version.rows, version.schema)
+
+
 def expose_to_sql(spark: SparkSession, qualified_name: str, location: str, schema: str) -> None:
     """Point an external catalog table at Parquet data, creating the table if it is absent."""
     # Dropping a managed table deletes its files, so none is ever pointed at data that it does not own.

@@ -12,7 +12,6 @@ from reelhouse.functions.file_names import from_stored_uri
 from reelhouse.functions.sql import identifier, literal, matches
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS, STANDARD_HEADER, text_schema
 from reelhouse.operators.columns import drop_columns
-from reelhouse.session import with_defaults
 from reelhouse.sources.split_files import read_split_records
 
 # Inner quotes are doubled. Nothing else escapes: a backslash and a NUL are ordinary text.
@@ -38,7 +37,6 @@ def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool
     ``ValueError``. Large files are read by many tasks; that is cheaper without ``multi_line``,
     which allows line breaks in quoted cells.
     """
-    spark = for_small_files(spark)
     has_large_file = _inspect_files(spark.read.text(path, recursiveFileLookup=True))
     # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
     reader = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT)
@@ -51,15 +49,6 @@ def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool
     return _with_nulls(records.toDF("src_pos", *names), names)
 
 
-def for_small_files(spark: SparkSession) -> SparkSession:
-    """A session that lists and reads many files per task, where Spark's defaults expect few and large ones."""
-    defaults = {
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    return with_defaults(spark, defaults)
-
-
 def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The ``split_exports`` of the files below a folder, with their ``file_name``. Spark sees no empty file."""
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(

@@ -1,7 +1,7 @@
 """The five input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
 
-A warehouse that the loads have filled serves as a data folder too: its published tables then
-stand for the stored ones, so every report runs on the result of a load.
+One job's output folder can be the next one's data folder: a repaired export stands for the raw
+one, and the tables that the loads published for the stored ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,14 @@ SCHEMAS = {
     "stored_genres": GENRES.schema,
 }
 
+_PUBLISHED_AS = {"movies_raw": "repaired_export", "stored_movies": MOVIES.name, "stored_genres": GENRES.name}
+
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where the Parquet data of an input table lies."""
     folder = Folder(spark, str(data_dir))
-    if table.startswith("stored_") and not folder.has(f"{table}.parquet"):
-        published = PublishedTable(spark, folder / table.removeprefix("stored_"), SCHEMAS[table])
+    if table in _PUBLISHED_AS and not folder.has(f"{table}.parquet"):
+        published = PublishedTable(spark, folder / _PUBLISHED_AS[table], SCHEMAS[table])
         if rows := published.current().rows:
             (location,) = rows
             return published.folder / location

@@ -9,16 +9,17 @@ from reelhouse.operators.sessions import SESSION_COLUMNS, session_changes, sessi
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.load_rules import MOVIES_LOAD
 from reelhouse.plans.merges import CHANGE_ORDER, assess_updates
-from reelhouse.session import with_defaults
+from reelhouse.session import default_settings
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import InterimTable, output_folder
-from reelhouse.streaming.inbox import Inbox, replay
+from reelhouse.streaming.inbox import BatchHandler, Inbox, replay
 
 SESSION_GAP_SECONDS = 30 * 60
 
 _OUTCOMES = ("deletes", "accepted", "dropped", "quarantined")
+_COUNTS = tuple(f"n_{name}" for name in ("updates", *_OUTCOMES))
 
 # The ids seen so far outgrow the executors' heaps, so they are kept on disk.
 _STATE_ON_DISK = {
@@ -36,15 +37,19 @@ def start_hourly_quality(
     """Keep counts, per UTC hour of change, of what the movies load would do with the arriving updates."""
     outcome = f"""CASE WHEN is_deleted THEN 'deletes' WHEN reason IS NULL THEN 'accepted'
         WHEN {MOVIES_LOAD.is_fatal()} THEN 'quarantined' ELSE 'dropped' END"""
-    assessed = assess_updates(_arriving_updates(spark, inbox), MOVIES_LOAD)
-    counts = (
-        first_deliveries(assessed.selectExpr(*CHANGE_ORDER, f"{outcome} AS outcome"), max_lateness)
-        .groupBy(*named(hour_start=utc_hour("changed_at")))
-        .agg(*named(n_updates="count(*)", **{f"n_{name}": f"count_if(outcome = '{name}')" for name in _OUTCOMES}))
-    )
+    assessed = assess_updates(inbox.rows(spark, "movie_updates"), MOVIES_LOAD)
     table = hourly_quality_table(spark, warehouse)
-    checkpoint = f"{warehouse}/checkpoints/hourly_quality"
-    return inbox.consume(counts, checkpoint, lambda hours, label: table.replace(hours), mode="complete")
+
+    def on_batch(updates: DataFrame, label: str) -> None:
+        before = table.current()
+        flags = (f"bigint(outcome = '{name}')" for name in _OUTCOMES)
+        terms = table.read(before).union(updates.selectExpr(utc_hour("changed_at"), "1L", *flags))
+        staged = table.stage(terms.groupBy("hour_start").agg(*named(**{n: f"sum({n})" for n in _COUNTS})))
+        if label != before.label:
+            table.publish(staged, label, after=before)
+
+    outcomes = assessed.selectExpr(*CHANGE_ORDER, f"{outcome} AS outcome")
+    return consume_first_deliveries(inbox, outcomes, f"{warehouse}/checkpoints/hourly_quality", on_batch, max_lateness)
 
 
 def start_edit_sessions(
@@ -61,23 +66,39 @@ def start_edit_sessions(
             sessions = table.read(only=fragments.select("id_movies"))
             table.merge(session_changes(sessions, fragments, "id_movies", SESSION_GAP_SECONDS), label)
 
-    edits = with_valid_id(_arriving_updates(spark, inbox)).selectExpr("id_movies", *CHANGE_ORDER)
-    return inbox.consume(first_deliveries(edits, max_lateness), f"{warehouse}/checkpoints/edit_sessions", on_batch)
+    edits = with_valid_id(inbox.rows(spark, "movie_updates")).selectExpr("id_movies", *CHANGE_ORDER)
+    return consume_first_deliveries(inbox, edits, f"{warehouse}/checkpoints/edit_sessions", on_batch, max_lateness)
 
 
-def first_deliveries(updates: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Each update of a stream once.
+def consume_first_deliveries(
+    inbox: Inbox, updates: DataFrame, checkpoint: str, on_batch: BatchHandler, max_lateness: str | None
+) -> StreamingQuery:
+    """Hand each update to ``on_batch`` once, in the batch that first brings it.
 
-    By default every update is remembered, since none is too late. A ``max_lateness`` such as
-    "30 days" bounds that state, at the price of ignoring what comes later still.
+    ``on_batch`` must compute every batch, even a repeated one, since that is what saves the state.
+    By default all updates are remembered, so none is too late. A ``max_lateness`` such as
+    "30 days" bounds the state, at the price of ignoring what comes later still.
     """
+    spark = updates.sparkSession
     if max_lateness:
         updates = updates.withWatermark("changed_at", max_lateness)
-    return updates.dropDuplicates(list(CHANGE_ORDER))
+    # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. In a stream
+    # the current time is the batch's own, so an update is new while it has been seen at one time only.
+    new = (
+        updates.selectExpr("*", "current_timestamp() AS seen_at")
+        .groupBy(*updates.columns)
+        .agg(*named(is_new="min(seen_at) = max(seen_at)"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    # Partitions of state are never coalesced, so by default there is one for each core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, {**_STATE_ON_DISK, **partitions}):
+        return inbox.consume(new, checkpoint, on_batch, mode="update")
 
 
 def hourly_quality_table(spark: SparkSession, warehouse: str) -> PublishedTable:
-    counts = ", ".join(f"n_{name} bigint" for name in ("updates", *_OUTCOMES))
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     return PublishedTable(spark, f"{warehouse}/hourly_quality", f"hour_start timestamp, {counts}")
 
 
@@ -101,9 +122,3 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str, output: str | None
     replay(updates, warehouse, lambda inbox: start_edit_sessions(spark, inbox, warehouse))
     sessions = edit_sessions_table(spark, warehouse).read()
     return sessions.withColumnsRenamed({"n_events": "n_updates", "last_event": "last_update_id"})
-
-
-def _arriving_updates(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    # Partitions of state are never coalesced, so by default there is one for each core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return inbox.rows(with_defaults(spark, {**_STATE_ON_DISK, **partitions}), "movie_updates")

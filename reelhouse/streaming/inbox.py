@@ -11,6 +11,8 @@ from reelhouse.storage import Folder
 
 N_DELIVERIES = 3
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -33,7 +35,7 @@ class Inbox:
         return self.reader(spark).schema(SCHEMAS[table]).parquet(self.folder, recursiveFileLookup=True)
 
     def consume(
-        self, stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, str], object], mode: str = "append"
+        self, stream: DataFrame, checkpoint: str, on_batch: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
         """Start calling ``on_batch`` with each batch and its label.
 

@@ -12,10 +12,11 @@ from reelhouse.functions.file_names import to_stored_path
 from reelhouse.functions.sql import named, one_of
 from reelhouse.plans.landing import LANDING_SCHEMA, SUCCEEDED, with_refusals
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD, Load
+from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.delimited import for_small_files, read_exports
+from reelhouse.sources.delimited import read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 from reelhouse.streaming.inbox import N_DELIVERIES, Inbox, deliver_in_turn, replay
@@ -26,7 +27,7 @@ def start_export_ingest(spark: SparkSession, inbox: Inbox, warehouse: str) -> St
 
     A file with another header than the standard one is noted in the table's quarantine.
     """
-    read = read_exports(inbox.reader(for_small_files(spark)), inbox.folder).selectExpr(
+    read = read_exports(inbox.reader(spark), inbox.folder).selectExpr(
         "try_cast(regexp_extract(file_name, '^(-?[0-9]+)-') AS BIGINT) AS fetch_id",
         "regexp_replace(file_name, '^-?[0-9]+-', '') AS file_name",
         "* EXCEPT (file_name)",
@@ -62,7 +63,8 @@ def stream_read_exports(spark: SparkSession, data_dir: str, output: str | None =
     downloads = read_table(spark, data_dir, "source_fetches").where(SUCCEEDED)
     files = downloads.selectExpr("fetch_id", "file_name", "body", f"{path} AS path")
     arrived = materialize(write_files(files, f"{warehouse}/waiting"))
-    deliver_in_turn(spark, warehouse, lambda inbox: start_export_ingest(spark, inbox, warehouse))
+    with default_settings(spark, MANY_SMALL_FILES):
+        deliver_in_turn(spark, warehouse, lambda inbox: start_export_ingest(spark, inbox, warehouse))
 
     table = arrived_records(spark, warehouse)
     per_file = named(n_records="count(*)", n_movies=f"count(DISTINCT {to_id('id')})")

@@ -3,10 +3,12 @@
 import pytest
 
 from reelhouse.cli import main
-from reelhouse.sinks.published import PublishedTable
+from reelhouse.layout import EXPORT_CELLS, RAW_CELLS
+from reelhouse.plans.reports import preview_movies
+from reelhouse.sinks.published import read_published
 from reelhouse.streaming.ingest import arrived_records
 from tests.helpers import rows_of
-from tests.made_up_tables import export_text, record
+from tests.made_up_tables import export_text, record, update, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -24,7 +26,23 @@ def test_load_then_report_then_fail_strictly(spark, tmp_path, capsys):
     assert main(["load-files", str(export), "--output", warehouse, "--strict"]) == 1
     assert main(["run", "best_per_genre", "--data", warehouse, "--save", saved]) == 0
     assert "Movie 1" in capsys.readouterr().out
-    assert rows_of(PublishedTable(spark, saved, "id_movies bigint").read()) == [(1,)]
+    assert rows_of(read_published(spark, saved), "id_movies") == [(1,)]
+
+
+def test_each_jobs_output_feeds_the_next(spark, tmp_path):
+    cells = [record(1, 1).get(cell) for cell in EXPORT_CELLS]
+    cells.insert(EXPORT_CELLS.index("overview") + 1, " and more")
+    repaired, warehouse = str(tmp_path / "repaired"), tmp_path / "warehouse"
+    shifted = {"src_pos": 1, **dict(zip(RAW_CELLS, cells))}
+    data = write_tables(tmp_path, movies_raw=[shifted], movie_updates=[update(1, 2, minute=0)])
+
+    main(["run", "repair_shifted_rows", "--data", data, "--output", repaired])
+    main(["run", "load_movies", "--data", repaired, "--output", str(warehouse)])
+    (tmp_path / "movie_updates.parquet").rename(warehouse / "movie_updates.parquet")
+    main(["run", "upsert_movies", "--data", str(warehouse), "--output", str(warehouse), "--cutoff", "2024-02-01"])
+    assert rows_of(preview_movies(spark, str(warehouse)), "title") == [("Movie 1",)]
+    main(["promote", str(warehouse)])
+    assert rows_of(preview_movies(spark, str(warehouse)), "title") == [("Movie 1",), ("Movie 2",)]
 
 
 def test_watching_an_inbox_until_it_is_empty(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from reelhouse.operators.sketches import bloom_filter, frequent_keys, might_contain
 from reelhouse.plans import estimates
 from reelhouse.plans.feed_sql import DELIVERIES
-from reelhouse.sinks.published import publish_rows
+from reelhouse.sinks.published import publish_rows, read_published
 from tests.helpers import rows_of, run_sql
 from tests.made_up_tables import update, write_tables
 
@@ -55,6 +55,17 @@ def test_order_repeats_and_leading_zeros_leave_the_estimates_alone(spark, tmp_pa
     assert [n for kind, _, n in first if kind == "total"] == [pytest.approx(40_000, rel=0.05)]
 
 
+def test_sketches_saved_by_separate_runs_combine(spark, tmp_path):
+    saved = []
+    for day, movies in enumerate([(1, 2, 3), (3, 4)]):
+        updates = [update(10 * day + movie, movie, minute=1440 * day) for movie in movies]
+        folder = write_tables(tmp_path / str(day), movie_updates=updates)
+        estimates.approx_changed_movies(spark, folder, output=folder)
+        saved.append(read_published(spark, f"{folder}/changed_movies"))
+    combined = estimates.changed_movies_by_period(saved[0].union(saved[1]))
+    assert rows_of(combined.where("period_kind = 'week'"), "n_rows", "n_movies") == [(5, 4)]
+
+
 def test_hot_movies_have_close_counts(spark, data):
     exact = Counter(dict(run_sql(data, f"SELECT id_movies, count(*) FROM {VALID_ROWS} GROUP BY 1")[1]))
     rows, total = rows_of(estimates.approx_hot_movies(spark, data)), exact.total()

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from reelhouse.layout import EXPORT_CELLS, STANDARD_HEADER
 from reelhouse.plans.landing import land_export, read_export, skipped_files
 from reelhouse.plans.snapshots import snapshot_files
-from reelhouse.sinks.published import PublishedTable
+from reelhouse.sinks.published import read_published
 from reelhouse.sources.delimited import LARGE_FILE_BYTES, read_delimited, split_exports
 from tests.helpers import rows_of
 from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, write_tables
@@ -127,4 +127,4 @@ def test_unreadable_files_leave_the_old_snapshot(spark, tmp_path):
         snapshot_files(spark, str(files / "b.csv"), output)
     with pytest.raises(AnalysisException):
         snapshot_files(spark, str(files / "absent.csv"), output)
-    assert rows_of(PublishedTable(spark, f"{output}/snapshot", "id string").read()) == [("1",)]
+    assert rows_of(read_published(spark, f"{output}/snapshot"), "id") == [("1",)]

@@ -17,7 +17,7 @@ from reelhouse.models.suspicion import suspicious_updates
 from reelhouse.plans.feed_sql import UPDATES
 from reelhouse.plans.identity import first_records
 from reelhouse.plans.identity_sql import FIRST_RECORDS
-from reelhouse.sinks.published import PublishedTable
+from reelhouse.sinks.published import read_published
 from reelhouse.sources.tables import read_catalogue, read_table
 from tests.helpers import rows_of, run_sql
 from tests.made_up_tables import odd_tables, record, record_list, stored_movie, update, write_tables
@@ -36,7 +36,7 @@ def with_stored_columns(result, data_dir: str) -> pd.DataFrame:
 
 
 def reported(spark, folder, *figures: str) -> tuple:
-    (row,) = rows_of(PublishedTable(spark, str(folder), ", ".join(f"{name} double" for name in figures)).read())
+    (row,) = rows_of(read_published(spark, str(folder)), *figures)
     return row
 
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelhouse.session import with_defaults
+from reelhouse.session import default_settings
 from reelhouse.sinks.published import expose_to_sql
 from reelhouse.storage import InterimTable, shared_root
 
@@ -29,11 +29,14 @@ def test_an_interim_table_lies_in_the_shared_folder_and_removes_only_itself(spar
     assert not folder.exists() and folder.parent.exists()
 
 
-def test_defaults_yield_to_the_callers_settings_and_stay_out_of_their_session(spark, configure):
+def test_defaults_yield_to_the_callers_settings_and_end_with_their_block(spark, configure):
+    def in_force() -> list:
+        return [spark.conf.get(name, None) for name in ("example.chosen", "example.open")]
+
     configure("example.chosen", "by the caller")
-    session = with_defaults(spark, {"example.chosen": "default", "example.open": "default"})
-    assert [session.conf.get(f"example.{name}") for name in ("chosen", "open")] == ["by the caller", "default"]
-    assert spark.conf.get("example.open", None) is None
+    with default_settings(spark, {"example.chosen": "default", "example.open": "default"}):
+        assert in_force() == ["by the caller", "default"]
+    assert in_force() == ["by the caller", None]
 
 
 def test_a_managed_table_is_never_pointed_at_published_data(spark, tmp_path):
