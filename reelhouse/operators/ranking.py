@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reelhouse.functions.sql import identifier, named, struct_of
 
@@ -23,7 +22,11 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measu
 
 def top_k(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows in order. An entry of ``order`` is an expression, perhaps with ``DESC``."""
-    return rows.orderBy(*map(_sort_key, order)).limit(k)
+    # Spark would evaluate a sort expression anew for every comparison, so the keys become columns.
+    keys = {f"_key{i}": entry for i, entry in enumerate(order)}
+    keyed = rows.selectExpr("*", *(f"{entry.removesuffix(' DESC')} AS {key}" for key, entry in keys.items()))
+    ordered = keyed.orderBy(list(keys), ascending=[not entry.endswith(" DESC") for entry in order])
+    return ordered.selectExpr(f"* EXCEPT ({', '.join(keys)})").limit(k)
 
 
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
@@ -42,7 +45,3 @@ def _keep_one(
     position = order[0] if len(order) == 1 else struct_of(order)
     kept = rows.groupBy(*key).agg(*named(_kept=f"{pick}({others}, {position})", **measures))
     return kept.selectExpr(*key, "_kept.*", *measures)
-
-
-def _sort_key(entry: str) -> Column:
-    return F.expr(entry.removesuffix(" DESC")).desc() if entry.endswith(" DESC") else F.expr(entry)

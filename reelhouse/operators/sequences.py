@@ -122,17 +122,9 @@ def in_sequence(
 
     rows = materialize(rows)
     n_rows = rows.count()
-    if fits_one_task(rows.sparkSession, n_rows) or not (slices := _Slices(rows, n_rows, group, order)).n_cuts:
+    if fits_one_task(rows.sparkSession, n_rows):
         return _unsliced(rows, group, order, functions)
-
-    window = _window([*group, "_slice"], order)
-    local = {f"_local_{name}": f.local.format(value=f.value, window=window) for name, f in functions.items()}
-    results = {name: f.result.format(local=f"_local_{name}", carry=f"_carry_{name}") for name, f in functions.items()}
-    # There is one carry per slice of a large group, so at most two per cut.
-    carries = F.broadcast(_carries(slices.assign(rows.where(slices.in_large_group)), group, order, functions))
-    same_slice = F.expr(" AND ".join(["_slice = _of._slice", *(f"{name} <=> _of.{name}" for name in group)]))
-    windowed = slices.assign(rows).select("*", *named(**local))
-    return windowed.join(carries, same_slice, "left").select(*rows.columns, *named(**results))
+    return _sliced(rows, n_rows, group, order, functions)
 
 
 def runs_of(
@@ -224,6 +216,26 @@ def _unsliced(
     return rows.select("*", *named(**results))
 
 
+def _sliced(
+    rows: DataFrame, n_rows: int, group: Sequence[str], order: Sequence[str], functions: Mapping[str, SequenceFunction]
+) -> DataFrame:
+    slices = _Slices(rows, n_rows, group, order)
+    if not slices.n_cuts:
+        return _unsliced(rows, group, order, functions)
+
+    window = _window([*group, "_slice"], order)
+    local, results = {}, {}
+    for name, function in functions.items():
+        local[f"_local_{name}"] = function.local.format(value=function.value, window=window)
+        results[name] = function.result.format(local=f"_local_{name}", carry=f"_carry_{name}")
+    windowed = slices.assign(rows).select("*", *named(**local))
+
+    # There is one carry per slice of a large group, so at most two per cut.
+    carries = F.broadcast(_carries(slices.assign(rows.where(slices.in_large_group)), group, order, functions))
+    same_slice = F.expr(" AND ".join(["_slice = _of._slice", *(f"{name} <=> _of.{name}" for name in group)]))
+    return windowed.join(carries, same_slice, "left").select(*rows.columns, *named(**results))
+
+
 def _carries(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], functions: Mapping[str, SequenceFunction]
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from reelhouse.operators.ranking import top_k_per_group
 from reelhouse.operators.skew import salted_join
 from reelhouse.storage import materialize
 
+_NEAREST_FIRST = ("similarity DESC", "merit")
+# Every subset of the members but the empty one.
 _SUBSETS = """slice(
     aggregate(
         members, array(slice(members, 1, 0)),
@@ -33,19 +35,19 @@ def most_similar(items: DataFrame, k: int, max_indexed_size: int = 10) -> DataFr
     finalists = materialize(
         top_k_per_group(items, ["members"], ["merit"], k + 1)
         .groupBy("members")
-        .agg(*named(best="collect_list(struct(merit, item AS neighbour))"))
+        .agg(*named(set_id="min(item)", best="collect_list(struct(merit, item AS neighbour))"))
     )
     # A set that has k + 1 items of its own need look no further.
     matches = finalists.where(f"size(best) > {k}").selectExpr("members", "1D AS similarity", "inline(best)")
-    seekers = finalists.where(f"size(best) <= {k}").select("members")
+    seekers = finalists.where(f"size(best) <= {k}").select("set_id", "members")
     small, large = f"size(members) <= {max_indexed_size}", f"size(members) > {max_indexed_size}"
     matches = matches.union(_through_subsets(seekers.where(small), finalists.where(small), k))
     if largest > max_indexed_size:
-        matches = matches.union(_through_members(seekers.where(large), finalists))
-        matches = matches.union(_through_members(seekers.where(small), finalists.where(large)))
+        matches = matches.union(_through_members(seekers.where(large), finalists, k))
+        matches = matches.union(_through_members(seekers.where(small), finalists.where(large), k))
 
     nearest = (
-        top_k_per_group(matches, ["members"], ["similarity DESC", "merit"], k + 1)
+        top_k_per_group(matches, ["members"], _NEAREST_FIRST, k + 1)
         .groupBy("members")
         .agg(*named(nearest="sort_array(collect_list(struct(place, neighbour, similarity)))"))
     )
@@ -60,23 +62,22 @@ def _through_subsets(seekers: DataFrame, finalists: DataFrame, k: int) -> DataFr
     offers = finalists.selectExpr("members AS other", "best", f"explode({_SUBSETS}) AS subset")
     candidates = offers.selectExpr("subset", "other", "inline(best)")
     index = top_k_per_group(candidates, ["subset"], ["size(other)", "merit"], k + 1)
-    found = seekers.selectExpr("members", f"explode({_SUBSETS}) AS subset").join(_never_broadcast(index), "subset")
-    return _scored(found, once="size(shared) = size(subset)")
+    wanted = seekers.selectExpr("members", f"explode({_SUBSETS}) AS subset")
+    # A candidate turns up under every subset that it shares; only the largest counts.
+    found = wanted.join(_never_broadcast(index), "subset").where("size(array_intersect(members, other)) = size(subset)")
+    similarity = "size(subset) / (size(members) + size(other) - size(subset))"
+    return found.selectExpr("members", f"{similarity} AS similarity", "merit", "neighbour")
 
 
-def _through_members(seekers: DataFrame, finalists: DataFrame) -> DataFrame:
-    offers = finalists.selectExpr("members AS other", "best", "explode(members) AS member")
-    found = seekers.selectExpr("members", "explode(members) AS member").join(_never_broadcast(offers), "member")
-    return _scored(found.selectExpr("* EXCEPT (best)", "inline(best)"), once="array_min(shared) = member")
+def _through_members(seekers: DataFrame, finalists: DataFrame, k: int) -> DataFrame:
+    wanted = seekers.selectExpr("set_id", "size(members) AS n_own", "explode(members) AS member")
+    offers = finalists.selectExpr("best", "size(members) AS n_other", "explode(members) AS member")
+    overlaps = wanted.join(_never_broadcast(offers), "member").groupBy("set_id", "n_own", "best", "n_other").count()
+    scored = overlaps.selectExpr("set_id", "count / (n_own + n_other - count) AS similarity", "inline(best)")
+    nearest = top_k_per_group(scored, ["set_id"], _NEAREST_FIRST, k + 1)
+    return seekers.join(nearest, "set_id").select("members", "similarity", "merit", "neighbour")
 
 
 def _never_broadcast(exploded: DataFrame) -> DataFrame:
     # The optimizer takes exploded rows for as few as they were before.
     return exploded.hint("merge")
-
-
-def _scored(found: DataFrame, once: str) -> DataFrame:
-    """Similarities, keeping of the several ways to find a candidate the one that meets ``once``."""
-    similarity = "size(shared) / (size(members) + size(other) - size(shared))"
-    overlaps = found.selectExpr("*", "array_intersect(members, other) AS shared").where(once)
-    return overlaps.selectExpr("members", f"{similarity} AS similarity", "merit", "neighbour")

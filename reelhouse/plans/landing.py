@@ -12,7 +12,7 @@ from reelhouse.plans.load_rules import LOADS, Load
 from reelhouse.session import MANY_SMALL_FILES, default_settings, side_by_side
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.published import REJECTED, PublishedTable, publish_rows
-from reelhouse.sources.delimited import read_exports
+from reelhouse.sources.exports import read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 

@@ -34,6 +34,16 @@ def load_genres(spark: SparkSession, data_dir: str, output: str | None = None, s
     return run_load(read_table(spark, data_dir, "movies_raw"), GENRES_LOAD, table, strict=strict)
 
 
+def dry_run_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the movies load would publish, without writing anything."""
+    return MOVIES_LOAD.build(read_table(spark, data_dir, "movies_raw"))
+
+
+def dry_run_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the genres load would publish, without writing anything."""
+    return GENRES_LOAD.build(read_table(spark, data_dir, "movies_raw"))
+
+
 def prepare_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create each curated table that the warehouse lacks, with the stored rows as its first content.
 

@@ -9,7 +9,8 @@ from reelhouse.operators.columns import require_columns
 from reelhouse.plans.landing import land_files, raw_folder
 from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.delimited import POSITION_TYPE, has_standard_header, read_delimited
+from reelhouse.sources.delimited import POSITION_TYPE, read_delimited
+from reelhouse.sources.exports import has_standard_header
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
 

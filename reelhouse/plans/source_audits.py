@@ -7,7 +7,13 @@ from reelhouse.layout import DELIMITER, EXPORT_CELLS, LOADED_CELLS, MOVIE_CELLS
 from reelhouse.operators.sequences import following, in_sequence, previous, runs_of
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.landing import FETCH_ORDER, SUCCEEDED
-from reelhouse.sources.delimited import first_line, has_standard_header, split_exports
+from reelhouse.sources.exports import (
+    LARGE_FILE_BYTES,
+    first_line,
+    has_standard_header,
+    split_exports,
+    split_exports_by_size,
+)
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize
 
@@ -53,7 +59,7 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = fetches.where(f"{SUCCEEDED} AND {has_standard_header('body')}")
     versions = materialize(
         in_sequence(
-            readable.select("file_name", *FETCH_ORDER),
+            readable.selectExpr("file_name", *FETCH_ORDER, f"octet_length(body) > {LARGE_FILE_BYTES} AS is_large"),
             ["file_name"],
             FETCH_ORDER,
             max_rows=fetches.count(),
@@ -61,8 +67,9 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             next_fetch_id=following("fetch_id"),
         )
     )
-    bodies = readable.select("fetch_id", "body").join(versions.select("fetch_id", "next_fetch_id"), "fetch_id")
-    records = with_valid_id(split_exports(bodies))
+    bodies = readable.select("fetch_id", "body").join(versions, "fetch_id")
+    split = split_exports if versions.where("is_large").isEmpty() else split_exports_by_size
+    records = with_valid_id(split(bodies))
 
     # A record is the new side of its own version's comparison and the old side of the next one's.
     sides = records.selectExpr(

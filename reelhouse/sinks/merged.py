@@ -1,16 +1,12 @@
 """Keyed tables that take changes without being rewritten for every batch."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.columns import union_all
 from reelhouse.sinks.published import PublishedTable, Version
 
-_MAX_CHANGE_SETS = 8
-_MAX_CHANGE_SHARE = 0.25
-
 
 class MergedTable:
     """A base and the change sets since, resolved on reading and folded together now and then.
@@ -35,9 +31,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Publish a change set that holds one change per key. The cost follows its size."""
-        self.stored.append(changes, label)
-        if len(self.stored.current().rows) > 1 + _MAX_CHANGE_SETS:
-            self.compact()
+        self.stored.append(changes, label, self._resolve)
 
     def read(self, version: Version | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of the given version, by default the current one.
@@ -57,14 +51,8 @@ class MergedTable:
         return self.stored.read_quarantine().distinct()
 
     def compact(self) -> None:
-        """Fold the change sets into one, and into the base once they are a fair share of it."""
-        before = self.stored.current()
-        if len(before.rows) < 2:
-            return
-        base_bytes, *change_bytes = map(self.stored.folder.bytes_in, before.rows)
-        n_kept = 0 if sum(change_bytes) > _MAX_CHANGE_SHARE * base_bytes else 1
-        folded = self.stored.stage(self._resolve(before.rows[n_kept:]))
-        self.stored.publish(replace(before, rows=before.rows[:n_kept] + folded.rows), before.label, after=before)
+        """Fold the latest change sets into one, and into the base once they are a fair share of it."""
+        self.stored.compact(self._resolve)
 
     def _resolve(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         def narrowed(rows: DataFrame) -> DataFrame:
@@ -76,7 +64,7 @@ class MergedTable:
             self.stored.read_folders([name]).selectExpr("*", f"{batch} AS _batch") for batch, name in enumerate(folders)
         )
         changes = union_all(change_sets)
-        if only is not None:
+        if only is not None or not self.stored.is_mostly_in_first(folders):
             return self._winners(narrowed(base.union(changes)))
         # Most of the base has no change, and need not be ranked.
         changed_keys = changes.selectExpr(*self._key)

@@ -7,8 +7,9 @@ Nothing is overwritten or deleted: a report that is still running keeps its inpu
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,11 @@ from reelhouse.storage import Folder
 
 REJECTED = "rejected"
 
+Combine = Callable[[Sequence[str]], DataFrame]
+
+_MAX_FOLDERS = 9
+_SIZE_STEP = 4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -92,12 +98,9 @@ class PublishedTable:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write the rows to a new folder that no reader sees yet."""
-        name = f"data-{uuid.uuid4().hex}"
         if REJECTED not in rows.columns:
-            self._write(rows, name, partition_by)
-            return Version([name])
-        flagged = rows.selectExpr("*", f"{REJECTED} IS NULL AS accepted")
-        self._write(flagged, name, ["accepted", *partition_by])
+            return Version([self._write(rows, partition_by)])
+        name = self._write(rows.selectExpr("*", f"{REJECTED} IS NULL AS accepted"), ["accepted", *partition_by])
         accepted, quarantined = f"{name}/accepted=true", f"{name}/accepted=false"
         self.folder.make(accepted)
         quarantine = [quarantined] if self.folder.has(quarantined) else []
@@ -117,11 +120,30 @@ class PublishedTable:
         """Replace all rows, and return them as read back."""
         return self.read(self.publish(self.stage(rows, partition_by)))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. Repeating the latest append under the same label adds nothing."""
+    def append(self, rows: DataFrame, label: str | None = None, combine: Combine | None = None) -> None:
+        """Add rows, and ``compact`` when folders pile up. Repeating the latest label adds nothing."""
+        before = self.current()
+        if label is not None and label == before.label:
+            return
+        after = self.publish(before.extended_by(self.stage(rows)), label, after=before)
+        if max(len(after.rows), len(after.quarantine)) > _MAX_FOLDERS:
+            self.compact(combine)
+
+    def compact(self, combine: Combine | None = None) -> None:
+        """Fold the newest folders into one, as ``combine`` reads them; by default all their rows are kept.
+
+        Folders that are much larger stay as they are, so a row is rewritten only a few times in its life.
+        """
         before = self.current()
-        if label is None or label != before.label:
-            self.publish(before.extended_by(self.stage(rows)), label, after=before)
+        rows = self._fold(before.rows, combine or self.read_folders)
+        entries = partial(self.read_folders, schema=f"{REJECTED} {before.quarantine_type}")
+        quarantine = self._fold(before.quarantine, entries)
+        self.publish(replace(before, rows=rows, quarantine=quarantine), before.label, after=before)
+
+    def is_mostly_in_first(self, names: Sequence[str]) -> bool:
+        """Whether the first of the folders is several times as large as all the others together."""
+        first, *others = map(self.folder.bytes_in, names)
+        return first > _SIZE_STEP * sum(others)
 
     def replace_partitions(self, rows: DataFrame, column: str, only: Iterable[str] | None = None) -> DataFrame:
         """Store one folder per value of ``column``, and return the table as read back.
@@ -147,8 +169,18 @@ class PublishedTable:
         written = (name for name in self.folder.names_in("") if name.startswith("data-"))
         return [self.folder / name for name in written if name not in used]
 
-    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+    def _fold(self, names: list[str], combine: Combine) -> list[str]:
+        if len(names) < 2:
+            return names
+        n_kept = len(names) - 2
+        while n_kept and not self.is_mostly_in_first(names[n_kept - 1 :]):
+            n_kept -= 1
+        return [*names[:n_kept], self._write(combine(names[n_kept:]))]
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        name = f"data-{uuid.uuid4().hex}"
         rows.write.format(self._format).options(**self._options).partitionBy(*partition_by).save(self.folder / name)
+        return name
 
 
 def publish_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

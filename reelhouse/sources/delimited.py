@@ -1,33 +1,20 @@
 """Reading semicolon-delimited text into all-text tables that remember the order of their records."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from reelhouse.functions.cells import null_if_missing
-from reelhouse.functions.file_names import from_stored_uri
-from reelhouse.functions.sql import identifier, literal, matches
-from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS, STANDARD_HEADER, text_schema
-from reelhouse.operators.columns import drop_columns
+from reelhouse.functions.sql import identifier
+from reelhouse.layout import DELIMITER
 from reelhouse.sources.split_files import read_split_records
 
 # Inner quotes are doubled. Nothing else escapes: a backslash and a NUL are ordinary text.
 DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-LARGE_FILE_BYTES = 8 * 2**20
 POSITION_TYPE = "struct<file_path: string, file_block_start: bigint, row_no: bigint>"
 
-# A quote protects delimiters and line breaks only where it opens a field.
-_FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+")?+[^{DELIMITER}\r\n]*+'
-_NEXT_FIELD = f"(?:{DELIMITER}{_FIELD})"
-# The group leaves out the surplus fields of an over-long record.
-_RECORD = rf"(?=[^\r\n])({_FIELD}{_NEXT_FIELD}{{0,{len(RAW_CELLS) - 1}}}+){_NEXT_FIELD}*+"
-_FIRST_LINE = r"^\uFEFF?+([^\n]*?)(?:\r?\n|\z)"
-_STANDARD_FIRST_LINE = rf"^\uFEFF?+{re.escape(STANDARD_HEADER)}(?:\r?\n|\z)"
-
 
 def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """Headed files of any one layout, with the header's column names and missing cells as null.
@@ -38,53 +25,21 @@ def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool
     which allows line breaks in quoted cells.
     """
     has_large_file = _inspect_files(spark.read.text(path, recursiveFileLookup=True))
-    # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
     reader = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT)
+    # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
     native = reader.csv(path, multiLine=multi_line, lineSep="\n" if multi_line else None)
     names = [name.removesuffix("\r") or f"_c{place}" for place, name in enumerate(native.columns)]
     if multi_line and has_large_file:
         records = _parse_split_records(read_split_records(spark, path), native.schema.toDDL())
     else:
         records = _with_positions(native)
-    return _with_nulls(records.toDF("src_pos", *names), names)
-
-
-def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``split_exports`` of the files below a folder, with their ``file_name``. Spark sees no empty file."""
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"{from_stored_uri('_metadata.file_path')} AS file_name",
-        "value AS body",
-        f"_metadata.file_size > {LARGE_FILE_BYTES} AS is_large",
-    )
-    small, large = (files.where(size).drop("is_large") for size in ("NOT is_large", "is_large"))
-    return split_exports(small).union(split_exports(large, deal_out=True))
-
-
-def first_line(body: str) -> str:
-    """The first line of a file's text, without byte order mark and line end."""
-    return f"regexp_extract({body}, {literal(_FIRST_LINE)})"
-
-
-def has_standard_header(body: str) -> str:
-    """Whether a file's text starts with exactly the header of the export."""
-    return matches(body, _STANDARD_FIRST_LINE)
-
+    return with_nulls(records.toDF("src_pos", *names), names)
 
-def split_exports(files: DataFrame, deal_out: bool = False) -> DataFrame:
-    """Replace each ``body`` by its records: ``record_no`` from 1, and the 24 named cells.
 
-    A file without the standard header gives one row instead, in which ``refused_header`` holds
-    its first line. Records are numbered where they are read, without a shuffle. With
-    ``deal_out`` they are then dealt to all tasks, so that no one task parses a large file.
-    """
-    others = [name for name in files.columns if name != "body"]
-    checked = files.selectExpr("*", f"if({has_standard_header('body')}, NULL, {first_line('body')}) AS refused_header")
-    records = f"if(refused_header IS NULL, regexp_extract_all(body, {literal(_RECORD)}), NULL)"
-    numbered = checked.selectExpr(*others, "refused_header", f"posexplode_outer({records}) AS (position, record)")
-    below_header = numbered.where("position IS DISTINCT FROM 0").selectExpr(
-        *others, "refused_header", "bigint(position) AS record_no", "record"
-    )
-    return _split_cells(below_header.repartition("record_no") if deal_out else below_header)
+def with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The records with null in place of every missing value among the given cells."""
+    others = (name for name in records.columns if name not in cells)
+    return records.selectExpr(*others, *(f"{null_if_missing(cell)} AS {cell}" for cell in map(identifier, cells)))
 
 
 def _inspect_files(lines: DataFrame) -> bool:
@@ -116,16 +71,5 @@ def _parse_split_records(records: DataFrame, schema: str) -> DataFrame:
     return texts.select("src_pos", F.from_csv("record", schema, DIALECT).alias("cells")).select("src_pos", "cells.*")
 
 
-def _split_cells(records: DataFrame) -> DataFrame:
-    others = [name for name in records.columns if name != "record"]
-    parsed = records.select(*others, F.from_csv("record", text_schema(*RAW_CELLS), DIALECT).alias("cells"))
-    return _with_nulls(drop_columns(parsed.selectExpr(*others, "cells.*"), *OVERFLOW_CELLS), EXPORT_CELLS)
-
-
-def _with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
-    others = (name for name in records.columns if name not in cells)
-    return records.selectExpr(*others, *(f"{null_if_missing(cell)} AS {cell}" for cell in map(identifier, cells)))
-
-
 def _without_final_return(cell: str) -> str:
     return rf"if(endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"

@@ -16,7 +16,7 @@ from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.delimited import read_exports
+from reelhouse.sources.exports import read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 from reelhouse.streaming.inbox import N_DELIVERIES, Inbox, deliver_in_turn, replay

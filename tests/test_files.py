@@ -12,8 +12,10 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from reelhouse.layout import EXPORT_CELLS, STANDARD_HEADER
 from reelhouse.plans.landing import land_export, read_export, skipped_files
 from reelhouse.plans.snapshots import snapshot_files
+from reelhouse.plans.source_audits import export_version_diff
 from reelhouse.sinks.published import read_published
-from reelhouse.sources.delimited import LARGE_FILE_BYTES, read_delimited, split_exports
+from reelhouse.sources.delimited import read_delimited
+from reelhouse.sources.exports import LARGE_FILE_BYTES, split_exports
 from tests.helpers import rows_of
 from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, write_tables
 
@@ -34,6 +36,15 @@ def test_only_a_newer_successful_download_replaces_a_file(spark, tmp_path):
     assert {path.name for path in stored.parent.iterdir()} == {"movies.csv", "_ledger"}
 
 
+def test_a_file_left_half_written_by_a_lost_task_is_never_read(spark, tmp_path):
+    body, raw = export_text([record(0, 1), record(0, 2)]), tmp_path / "warehouse" / "raw"
+    raw.mkdir(parents=True)
+    (raw / ".draft-of-a-lost-task").write_text(body[:-20])
+    data = write_tables(tmp_path, source_fetches=[fetch(1, "movies.csv", 0, body)])
+    for _ in range(2):
+        assert rows_of(read_export(spark, data, str(raw.parent)), "record_no", "id") == [(1, "1"), (2, "2")]
+
+
 def test_any_file_name_lands_inside_the_raw_folder_and_reads_back(spark, tmp_path):
     fetches = [fetch(number, name, 0, export_text([record(0, number)])) for number, name in enumerate(ODD_FILE_NAMES)]
     refused = [fetch(100, "commas.csv", 0, "id,title\r\n1,A\r\n"), fetch(101, "nothing.csv", 0, "")]
@@ -48,7 +59,9 @@ def test_a_large_file_keeps_its_record_order(spark, tmp_path):
     body = export_text(record(0, number, overview="line;\n" * 100) for number in range(1, 13_001))
     assert len(body) > LARGE_FILE_BYTES
     fetches = [fetch(1, "large.csv", 0, body), fetch(2, "small.csv", 0, export_text([record(0, 1)]))]
-    records = read_export(spark, write_tables(tmp_path, source_fetches=fetches))
+    data = write_tables(tmp_path, source_fetches=fetches)
+    assert rows_of(export_version_diff(spark, data), "fetch_id", "n_added") == [(1, 13_000), (2, 1)]
+    records = read_export(spark, data)
     intact = "count_if(int(id) = record_no AND length(overview) = 600)"
     assert rows_of(records, "count(*)", intact) == [(13_001, 13_000)]
 

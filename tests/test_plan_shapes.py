@@ -6,7 +6,7 @@ import pytest
 
 from reelhouse.plans import feed, load_steps, rankings, reports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
-from reelhouse.sources.delimited import split_exports
+from reelhouse.sources.exports import split_exports
 from reelhouse.sources.tables import read_table
 
 

@@ -46,6 +46,16 @@ def test_a_repeated_batch_is_appended_once(spark, table):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_many_appends_keep_few_folders_and_all_rows_and_quarantine(spark, table):
+    for batch in [*range(10), 9]:
+        rows = spark.range(2 * batch, 2 * batch + 2, numPartitions=1)
+        table.append(rows.selectExpr("id", "if(id % 2 = 1, struct(id), NULL) AS rejected"), f"batch {batch}")
+    version = table.current()
+    assert (len(version.rows), len(version.quarantine)) == (1, 1)
+    assert rows_of(table.read()) == [(even,) for even in range(0, 20, 2)]
+    assert rows_of(table.read_quarantine()) == [(odd,) for odd in range(1, 20, 2)]
+
+
 def test_a_writer_that_was_overtaken_fails(spark, table):
     table.replace(spark.range(1))
     seen = table.current()
