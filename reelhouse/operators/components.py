@@ -1,13 +1,11 @@
-"""Connected components and PageRank as joins and aggregations, with hubs spread over tasks."""
+"""Connected components as joins and aggregations, with hubs spread over tasks."""
 
 from pyspark.sql import DataFrame
 
 from reelhouse.functions.sql import named
-from reelhouse.operators.skew import Salting, salted_join
+from reelhouse.operators.skew import salted_join
 from reelhouse.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected ``(a, b)`` edges, one ``(node, root)`` row per node that is not its component's lowest.
@@ -24,33 +22,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links, n_links), n_links)
 
 
-def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``(node, degree, rank)`` of every node after a fixed number of iterations from equal ranks.
-
-    ``edges`` holds each undirected edge in both directions, as ``(source, node, weight)``.
-    """
-    edges = materialize(edges)
-    # By symmetry a node's incoming weight is also its outgoing weight, so no join has to fetch it.
-    profile = {"degree": "count(*)", "strength": "sum(weight)"}
-    nodes = edges.groupBy("node").agg(*named(**profile))
-    n_nodes, n_edges = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(degree), 0)").first()
-    salting = Salting(edges, "source", n_edges)
-    # Partitioned once and kept, the edges stay in place while only the ranks move.
-    outgoing = salting.spread(edges, by="node").repartition(*salting.join_on).persist()
-    gathered = named(**profile, rank=f"{(1 - damping) / n_nodes}D + {damping}D * sum(weight * share)")
-
-    ranks = nodes.selectExpr("*", f"{1 / n_nodes}D AS rank")
-    try:
-        for iteration in range(1, iterations + 1):
-            shares = salting.copy(ranks.selectExpr("node AS source", "rank / strength AS share"))
-            ranks = outgoing.join(shares.hint("shuffle_hash"), salting.join_on).groupBy("node").agg(*gathered)
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                ranks = materialize(ranks)
-    finally:
-        outgoing.unpersist()
-    return ranks.drop("strength")
-
-
 def _progress(links: DataFrame) -> tuple[int, int]:
     """The number of links, and of nodes that have two roots or both have one and are one."""
     ends = links.selectExpr("stack(2, node, 1, root, 0) AS (id, points_down)")

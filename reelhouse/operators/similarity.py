@@ -5,8 +5,13 @@ anyone's neighbour, so the search runs over distinct sets. Among the candidates
 exactly the subset S with a set, the smallest are the most similar. It is therefore enough to
 keep, for every subset, the ``k + 1`` smallest and best items that contain it: whichever is left
 out is beaten by that many others. Each set then looks up its own subsets.
+
+A large set has too many subsets, and enters that index with only some of its members. What it
+finds there sets a bar, and a second search covers the few set sizes that could still reach the bar.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from reelhouse.functions.sql import named
@@ -15,39 +20,43 @@ from reelhouse.operators.skew import salted_join
 from reelhouse.storage import materialize
 
 _NEAREST_FIRST = ("similarity DESC", "merit")
-# Every subset of the members but the empty one.
+_SALTS_PER_MEMBER = 16
+# Every subset of the indexed members but the empty one.
 _SUBSETS = """slice(
     aggregate(
-        members, array(slice(members, 1, 0)),
+        indexed, array(slice(indexed, 1, 0)),
         (sets, member) -> concat(sets, transform(sets, subset -> concat(subset, array(member))))),
-    2, shiftleft(1, size(members)))"""
+    2, shiftleft(1, size(indexed)))"""
 
 
 def most_similar(items: DataFrame, k: int, max_indexed_size: int = 10) -> DataFrame:
     """The ``k`` nearest other items of each item, as ``(item, place, neighbour, similarity)``.
 
     ``items`` has a unique ``item``, ``members`` (a sorted array, not empty and without repeats)
-    and a unique ``merit`` that sorts the better of two equally similar items first. Sets larger
-    than ``max_indexed_size`` have too many subsets and are matched through their members instead.
+    and a unique ``merit`` that sorts the better of two equally similar items first. A set with
+    more than ``max_indexed_size`` members counts as large; the result does not depend on that.
     """
     items = materialize(items)
-    n_items, largest = items.selectExpr("count(*)", "coalesce(max(size(members)), 0)").first()
+    n_items, set_sizes = items.selectExpr("count(*)", "collect_set(size(members))").first()
     finalists = materialize(
         top_k_per_group(items, ["members"], ["merit"], k + 1)
         .groupBy("members")
         .agg(*named(set_id="min(item)", best="collect_list(struct(merit, item AS neighbour))"))
+        .selectExpr("*", f"slice(members, 1, {max_indexed_size}) AS indexed")
     )
     # A set that has k + 1 items of its own need look no further.
-    matches = finalists.where(f"size(best) > {k}").selectExpr("members", "1D AS similarity", "inline(best)")
-    seekers = finalists.where(f"size(best) <= {k}").select("set_id", "members")
-    small, large = f"size(members) <= {max_indexed_size}", f"size(members) > {max_indexed_size}"
-    matches = matches.union(_through_subsets(seekers.where(small), finalists.where(small), k))
-    if largest > max_indexed_size:
-        matches = matches.union(_through_members(seekers.where(large), finalists, k))
-        matches = matches.union(_through_members(seekers.where(small), finalists.where(large), k))
+    settled = finalists.where(f"size(best) > {k}").selectExpr("members", "1D AS similarity", "inline(best)")
+    seekers = finalists.where(f"size(best) <= {k}").drop("best")
+    found = _through_subsets(seekers, finalists, k)
+    if max(set_sizes, default=0) > max_indexed_size:
+        found = materialize(top_k_per_group(found, ["members"], _NEAREST_FIRST, k + 1))
+        bars = found.groupBy("members").agg(*named(bar=f"if(count(*) > {k}, min(similarity), 0)"))
+        unsure = _sizes_within_reach(seekers.join(bars, "members"), set_sizes, max_indexed_size)
+        further = seekers.join(_through_members(unsure, finalists, k), "set_id")
+        found = found.select(settled.columns).union(further.select(settled.columns)).distinct()
 
     nearest = (
-        top_k_per_group(matches, ["members"], _NEAREST_FIRST, k + 1)
+        top_k_per_group(settled.union(found), ["members"], _NEAREST_FIRST, k + 1)
         .groupBy("members")
         .agg(*named(nearest="sort_array(collect_list(struct(place, neighbour, similarity)))"))
     )
@@ -59,23 +68,49 @@ def most_similar(items: DataFrame, k: int, max_indexed_size: int = 10) -> DataFr
 
 
 def _through_subsets(seekers: DataFrame, finalists: DataFrame, k: int) -> DataFrame:
-    offers = finalists.selectExpr("members AS other", "best", f"explode({_SUBSETS}) AS subset")
-    candidates = offers.selectExpr("subset", "other", "inline(best)")
+    offers = finalists.selectExpr(
+        "members AS other", "indexed AS other_indexed", "best", f"explode({_SUBSETS}) AS subset"
+    )
+    candidates = offers.selectExpr("* EXCEPT (best)", "inline(best)")
     index = top_k_per_group(candidates, ["subset"], ["size(other)", "merit"], k + 1)
-    wanted = seekers.selectExpr("members", f"explode({_SUBSETS}) AS subset")
-    # A candidate turns up under every subset that it shares; only the largest counts.
-    found = wanted.join(_never_broadcast(index), "subset").where("size(array_intersect(members, other)) = size(subset)")
-    similarity = "size(subset) / (size(members) + size(other) - size(subset))"
-    return found.selectExpr("members", f"{similarity} AS similarity", "merit", "neighbour")
+    wanted = seekers.selectExpr("members", "indexed", f"explode({_SUBSETS}) AS subset")
+    similarity = "size(array_intersect(members, other)) / size(array_union(members, other))"
+    return (
+        wanted.join(_never_broadcast(index), "subset")
+        # A candidate turns up under every subset that it shares; only the largest counts.
+        .where("size(array_intersect(indexed, other_indexed)) = size(subset)")
+        .selectExpr("members", f"{similarity} AS similarity", "merit", "neighbour")
+    )
+
+
+def _sizes_within_reach(seekers: DataFrame, set_sizes: Sequence[int], max_indexed_size: int) -> DataFrame:
+    """Each seeker once for every size ``n_other`` that the index does not cover and that could reach its ``bar``."""
+    sized = seekers.selectExpr(
+        "*", "size(members) AS n_own", f"explode(array({', '.join(map(str, set_sizes))})) AS n_other"
+    )
+    # Two sets are most similar if one holds the other.
+    at_best = "least(n_own, n_other) / greatest(n_own, n_other)"
+    return sized.where(f"greatest(n_own, n_other) > {max_indexed_size} AND {at_best} >= bar")
 
 
 def _through_members(seekers: DataFrame, finalists: DataFrame, k: int) -> DataFrame:
-    wanted = seekers.selectExpr("set_id", "size(members) AS n_own", "explode(members) AS member")
-    offers = finalists.selectExpr("best", "size(members) AS n_other", "explode(members) AS member")
-    overlaps = wanted.join(_never_broadcast(offers), "member").groupBy("set_id", "n_own", "best", "n_other").count()
-    scored = overlaps.selectExpr("set_id", "count / (n_own + n_other - count) AS similarity", "inline(best)")
-    nearest = top_k_per_group(scored, ["set_id"], _NEAREST_FIRST, k + 1)
-    return seekers.join(nearest, "set_id").select("members", "similarity", "merit", "neighbour")
+    """The nearest items of each ``set_id`` among the sets of the sizes that it asks for."""
+    wanted = seekers.selectExpr("set_id", "n_own", "n_other", "explode(members) AS member").selectExpr(
+        "*", f"explode(sequence(0L, {_SALTS_PER_MEMBER - 1})) AS salt"
+    )
+    offers = finalists.selectExpr(
+        "best",
+        "size(members) AS n_other",
+        f"pmod(xxhash64(set_id), {_SALTS_PER_MEMBER}) AS salt",
+        "explode(members) AS member",
+    )
+    scored = (
+        wanted.join(_never_broadcast(offers), ["member", "n_other", "salt"])
+        .groupBy("set_id", "n_own", "best", "n_other")
+        .agg(*named(n_shared="count(*)"))
+        .selectExpr("set_id", "n_shared / (n_own + n_other - n_shared) AS similarity", "inline(best)")
+    )
+    return top_k_per_group(scored, ["set_id"], _NEAREST_FIRST, k + 1)
 
 
 def _never_broadcast(exploded: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.sql import named
-from reelhouse.operators.graphs import weighted_pagerank
 from reelhouse.operators.nesting import with_records
+from reelhouse.operators.pagerank import team_pagerank
 from reelhouse.plans.identity import first_records
 from reelhouse.plans.load_rules import MOVIES_LOAD, PROFIT
 from reelhouse.sources.tables import read_table
@@ -42,17 +42,10 @@ def company_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = first_records(read_table(spark, data_dir, "movies_raw"), "production_companies")
     teams = (
         with_records(movies, "production_companies")
-        .selectExpr("sort_array(array_distinct(records.id)) AS team")
-        .where("size(team) > 1")
-        .groupBy("team")
-        .count()
+        .selectExpr("id_movies", "sort_array(array_distinct(records.id)) AS members")
+        .where("size(members) > 1")
+        .groupBy("members")
+        .agg(*named(team="min(id_movies)", weight="count(*)"))
     )
-    # A team is one cell's list, and each distinct team is expanded once however many movies it made.
-    partnerships = (
-        teams.selectExpr("*", "explode(team) AS source")
-        .selectExpr("source", "count", "explode(array_remove(team, source)) AS node")
-        .groupBy("source", "node")
-        .agg(*named(weight="sum(count)"))
-    )
-    ranks = weighted_pagerank(partnerships, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
+    ranks = team_pagerank(teams, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
     return ranks.toDF("id_company", "n_partners", "influence")

@@ -6,7 +6,7 @@ from reelhouse.functions.cells import is_missing, to_id
 from reelhouse.functions.dates import has_date_shape
 from reelhouse.functions.sql import named
 from reelhouse.operators.columns import compute_once
-from reelhouse.operators.graphs import connected_components
+from reelhouse.operators.components import connected_components
 from reelhouse.operators.ranking import keep_first
 from reelhouse.operators.skew import salted_join
 from reelhouse.sources.tables import read_table

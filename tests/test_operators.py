@@ -4,15 +4,16 @@ import random
 import statistics
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby, pairwise, permutations
 
 import numpy as np
 import pytest
 
 from reelhouse.operators import sequences
 from reelhouse.operators.columns import drop_columns, rename_columns
-from reelhouse.operators.graphs import connected_components, weighted_pagerank
+from reelhouse.operators.components import connected_components
 from reelhouse.operators.medians import exact_medians
+from reelhouse.operators.pagerank import team_pagerank, weighted_pagerank
 from reelhouse.operators.ranking import keep_first, keep_last
 from reelhouse.operators.similarity import most_similar
 from reelhouse.operators.skew import TASK_ROWS_SETTING, Salting, salted_join
@@ -141,6 +142,35 @@ def test_pagerank_with_a_hub_equals_the_matrix_iteration(spark, as_if_large):
     assert [rank for _, _, rank in rows_of(ranks)] == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("max_paired_size", [4, 1], ids=["large teams pooled", "all teams pooled"])
+def test_pooled_teams_rank_as_if_all_their_members_were_paired(spark, as_if_large, max_paired_size):
+    dice = random.Random(0)
+    nodes = [-(2**63), *range(-70, 78), 2**63 - 1]
+    teams = [list(range(100)), list(range(60, 140)), *([0, node] for node in range(90, 150))]
+    teams += [dice.sample(range(150), dice.randint(2, 7)) for _ in range(40)]
+    rows, weights = [], np.zeros((150, 150))
+    for team, members in enumerate(teams):
+        rows.append((team, [nodes[member] for member in members], dice.randint(1, 5)))
+        for pair in permutations(members, 2):
+            weights[pair] += rows[-1][2]
+    expected = np.full(150, 1 / 150)
+    for _ in range(3):
+        expected = 0.2 / 150 + 0.8 * weights @ (expected / weights.sum(axis=1))
+
+    network = spark.createDataFrame(rows, "team long, members array<long>, weight long")
+    found, degrees, ranks = zip(*rows_of(team_pagerank(network, 3, 0.8, max_paired_size)))
+    assert (list(found), list(degrees)) == (nodes, list(np.count_nonzero(weights, axis=1)))
+    assert ranks == pytest.approx(expected, rel=1e-12)
+
+
+def test_teams_with_billions_of_pairs_are_ranked(spark):
+    # Two teams of 100,000 share half their members.
+    teams = spark.range(0, 50_001, 50_000).selectExpr("id AS team", "sequence(id, id + 99999) AS members", "1 AS weight")
+    ranks = team_pagerank(teams, 2, 0.85)
+    assert rows_of(ranks.groupBy("degree").count()) == [(99_999, 100_000), (149_999, 50_000)]
+    assert rows_of(ranks, "sum(rank)") == [(pytest.approx(1),)]
+
+
 @pytest.mark.parametrize("max_indexed_size", [10, 3])
 def test_most_similar_equals_comparing_all_pairs(spark, max_indexed_size):
     dice = random.Random(0)
