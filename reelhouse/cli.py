@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -74,7 +74,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
-    names = ("output", "strict", "names", "decades", "cutoffs", "statement")
+    names = ("output", "strict", "max_shrink", "names", "decades", "cutoffs", "as_of", "statement")
     options = _options_for(job, database=_database(arguments), **{name: getattr(arguments, name) for name in names})
     result = job(_session(arguments), arguments.data, **options)
     if arguments.save:
@@ -83,15 +83,15 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _load_files(arguments: argparse.Namespace) -> None:
-    refresh_from_files(
-        _session(arguments),
-        arguments.files,
-        arguments.output,
-        multi_line=not arguments.single_line,
+    options = _options_for(
+        refresh_from_files,
         strict=arguments.strict,
+        max_shrink=arguments.max_shrink,
         run_id=arguments.run_id,
         database=_database(arguments),
     )
+    spark = _session(arguments)
+    refresh_from_files(spark, arguments.files, arguments.output, multi_line=not arguments.single_line, **options)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -116,7 +116,7 @@ def _is_job(member: object) -> bool:
 
 
 def _options_for(job: Callable, **options: object) -> dict[str, object]:
-    given = {name: value for name, value in options.items() if value}
+    given = {name: value for name, value in options.items() if value is not None and value is not False}
     unused = sorted(given.keys() - inspect.signature(job).parameters.keys())
     if unused:
         raise UsageError(f"this job does not take: {', '.join(unused)}")
@@ -127,6 +127,18 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 
 
+def _moment(text: str) -> datetime:
+    """An ISO date or time. Without an offset it is UTC, like the tables' times, wherever the command runs."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _fraction(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError("must lie from 0 to 1")
+    return float(text)
+
+
 def _database(arguments: argparse.Namespace) -> Database | None:
     if not arguments.jdbc_url:
         return None
@@ -142,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--strict", action="store_true", help="fail a load instead of quarantining records")
+    loading.add_argument("--max-shrink", type=_fraction, help="fail a load that loses more of its table, such as 0.1")
     loading.add_argument("--jdbc-url", help="the database that holds the curated tables")
     loading.add_argument("--jdbc-properties", type=Path, help="file of name=value lines, such as user and password")
     loading.add_argument("--jdbc-connections", type=int, default=Database.max_connections, help="connections per table")
@@ -155,9 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the tables, files or models that the job writes")
     run.add_argument("--report", dest="names", action="append", choices=REPORTS, help="publish only this report")
     run.add_argument("--decade", dest="decades", action="append", help="rewrite only this decade's documents")
-    run.add_argument(
-        "--cutoff", dest="cutoffs", action="append", type=datetime.fromisoformat, help="start a new merge at this time"
-    )
+    run.add_argument("--cutoff", dest="cutoffs", action="append", type=_moment, help="start a new merge at this time")
+    run.add_argument("--as-of", type=_moment, help="the time for movies_as_of")
     run.add_argument("--sql", dest="statement", help="the statement for run_sql")
     run.add_argument("--save", help="publish the returned rows as a table in this folder")
     run.add_argument("--show", type=int, default=30, help="how many of the returned rows to print")

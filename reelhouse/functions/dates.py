@@ -45,6 +45,11 @@ def utc_day(timestamp: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
 
 
+def utc_midnight(timestamp: str) -> str:
+    """The start of the UTC day that holds a timestamp."""
+    return f"timestamp_seconds(floor(unix_seconds({timestamp}) / 86400) * 86400)"
+
+
 def utc_hour(timestamp: str) -> str:
     """The start of the UTC hour that holds a timestamp."""
     return f"timestamp_seconds(floor(unix_seconds({timestamp}) / 3600) * 3600)"

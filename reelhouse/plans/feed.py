@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.cells import null_if_missing, to_id, to_number
 from reelhouse.functions.dates import monday_of, utc_day
-from reelhouse.functions.sql import named
+from reelhouse.functions.sql import named, names_where, struct_of
 from reelhouse.operators.columns import compute_once
 from reelhouse.operators.ranking import keep_first, keep_last, top_k_per_group
-from reelhouse.operators.sequences import in_sequence, running_min, running_sum, runs_of
+from reelhouse.operators.sequences import (
+    SequenceFunction,
+    following,
+    in_sequence,
+    previous,
+    running_min,
+    running_sum,
+    runs_of,
+)
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.merges import CHANGE_ORDER
 from reelhouse.sinks.published import publish_rows
@@ -15,6 +23,10 @@ from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
 
 LATE_AFTER_SECONDS = 3600
+REVERTED_WITHIN_SECONDS = 24 * 3600
+
+# What the history keeps of a movie.
+_STATE = {"title": null_if_missing("title"), "revenue": to_number("revenue"), "budget": to_number("budget")}
 
 
 def movie_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -23,17 +35,7 @@ def movie_history(spark: SparkSession, data_dir: str, output: str | None = None)
     ``valid_to`` is null for the state that still holds. A movie has no period while it is withdrawn.
     """
     updates = read_table(spark, data_dir, "movie_updates")
-    state = f"""struct(
-        {null_if_missing("title")} AS title, {to_number("revenue")} AS revenue, {to_number("budget")} AS budget)"""
-    states = with_valid_id(updates).selectExpr("id_movies", *CHANGE_ORDER, f"if(is_deleted, NULL, {state}) AS state")
-    runs = runs_of(
-        states.distinct(),
-        ["id_movies"],
-        CHANGE_ORDER,
-        "state",
-        max_rows=updates.count(),
-        version_no=running_sum("int(state IS NOT NULL)"),
-    )
+    runs = _runs_of_states(updates, version_no=running_sum("int(state IS NOT NULL)"))
     history = runs.where("state IS NOT NULL").selectExpr(
         "id_movies",
         "int(version_no) AS version_no",
@@ -45,6 +47,25 @@ def movie_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return publish_rows(history, f"{output_folder(spark, output, 'warehouse')}/movie_history")
 
 
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The withdrawals and the changes of title, revenue or budget that the source took back within a day.
+
+    They are its own admissions of mistakes and vandalism, and tell when reports showed wrong values.
+    """
+    updates = read_table(spark, data_dir, "movie_updates")
+    runs = _runs_of_states(updates, earlier=previous("state"), later=following("state"))
+    lasted = "(unix_micros(after.changed_at) - unix_micros(changed_at)) / 1e6"
+    changed = names_where({cell: f"NOT state.{cell} <=> earlier.{cell}" for cell in _STATE})
+    return runs.where(f"earlier = later AND {lasted} <= {REVERTED_WITHIN_SECONDS}").selectExpr(
+        "update_id",
+        "id_movies",
+        "changed_at",
+        f"if(state IS NULL, 'is_deleted', {changed}) AS changed_cells",
+        "after.update_id AS reverted_by",
+        "after.changed_at AS reverted_at",
+    )
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, late and overtaken updates per day, which tell how far back an incremental load must reach.
 
@@ -99,3 +120,10 @@ def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     gains = closings.join(stored, "id_movies", "left").selectExpr("*", f"closing_votes - {opening} AS gain")
     leaders = top_k_per_group(gains.where("gain > 0"), ["week_start"], ["gain DESC", "id_movies"], 10)
     return leaders.selectExpr("week_start", "place", "id_movies", "closing_votes", "gain")
+
+
+def _runs_of_states(updates: DataFrame, **functions: SequenceFunction) -> DataFrame:
+    """The ``runs_of`` each movie's updates, taken once each, that share a ``state``; it is null for deletes."""
+    state = struct_of(f"{value} AS {cell}" for cell, value in _STATE.items())
+    states = with_valid_id(updates).selectExpr("id_movies", *CHANGE_ORDER, f"if(is_deleted, NULL, {state}) AS state")
+    return runs_of(states.distinct(), ["id_movies"], CHANGE_ORDER, "state", max_rows=updates.count(), **functions)

@@ -13,21 +13,40 @@ FROM {DELIVERIES} WHERE id_movies IS NOT NULL AND NOT is_deleted
 QUALIFY row_number() OVER (PARTITION BY id_movies ORDER BY sent_at, update_id) = 1
 """
 
-MOVIE_HISTORY = f"""
-WITH states AS (
+_ISLANDS = f"""
+states AS (
     SELECT *, if(is_deleted, NULL,
         {{'title': {present("title")}, 'revenue': {number("revenue")}, 'budget': {number("budget")}}}) AS state
     FROM {UPDATES}),
 islands AS (
     SELECT *, lead(changed_at) OVER ({ALONG_MOVIE}) AS next_at, row_number() OVER ({ALONG_MOVIE}) AS i,
         i - row_number() OVER (PARTITION BY id_movies, state ORDER BY changed_at, update_id) AS island
-    FROM states)
+    FROM states)"""
+
+MOVIE_HISTORY = f"""
+WITH {_ISLANDS}
 SELECT id_movies, row_number() OVER (PARTITION BY id_movies ORDER BY min(i))::INT AS version_no,
     state.title, state.revenue, state.budget, min(changed_at) AS valid_from, last(next_at ORDER BY i) AS valid_to,
     count(*) AS n_updates
 FROM islands WHERE NOT is_deleted GROUP BY id_movies, state, island
 """
 
+REVERTED_EDITS = f"""
+WITH {_ISLANDS},
+starts AS (FROM islands QUALIFY i = min(i) OVER (PARTITION BY id_movies, state, island)),
+runs AS MATERIALIZED (SELECT *, row_number() OVER ({ALONG_MOVIE}) AS run FROM starts)
+SELECT b.update_id, b.id_movies, b.changed_at, if(b.is_deleted, 'is_deleted', concat_ws(',',
+        if(a.state.title IS DISTINCT FROM b.state.title, 'title', NULL),
+        if(a.state.revenue IS DISTINCT FROM b.state.revenue, 'revenue', NULL),
+        if(a.state.budget IS DISTINCT FROM b.state.budget, 'budget', NULL))) AS changed_cells,
+    c.update_id AS reverted_by, c.changed_at AS reverted_at
+FROM runs a
+JOIN runs b ON b.id_movies = a.id_movies AND b.run = a.run + 1
+JOIN runs c ON c.id_movies = a.id_movies AND c.run = a.run + 2
+WHERE NOT a.is_deleted AND a.state IS NOT DISTINCT FROM c.state
+    AND epoch_us(c.changed_at) - epoch_us(b.changed_at) <= 86400e6
+"""
+
 FEED_LATENESS = f"""
 WITH updates AS (
     SELECT id_movies, update_id, utc, sent_at, count(*) AS n_copies, (epoch_us(sent_at) - epoch_us(utc)) / 1e6 AS delay,

@@ -1,5 +1,7 @@
 """From download attempts to raw files, and from raw files to the all-text landing table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.file_names import to_stored_path
@@ -16,6 +18,8 @@ from reelhouse.sources.exports import read_exports
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 SUCCEEDED = "(http_status <=> 200 AND body IS NOT NULL)"
 FETCH_ORDER = ("fetched_at", "fetch_id")
 RECORD_ORDER = ("file_name", "record_no")
@@ -107,9 +111,13 @@ def land_files(fetches: DataFrame, warehouse: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the landing table by the records of the raw folder, and return it."""
+    table = landing_table(spark, warehouse)
     with default_settings(spark, MANY_SMALL_FILES):
         records = read_exports(spark.read, raw_folder(warehouse))
-        return landing_table(spark, warehouse).replace(with_refusals(records, "file_name"))
+        published = table.publish(table.stage(with_refusals(records, "file_name")))
+    if published.quarantine:
+        logger.warning("files with another header were skipped; the quarantine of %s lists them", table.folder.path)
+    return table.read(published)
 
 
 def skipped_files(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -125,10 +133,12 @@ def with_refusals(records: DataFrame, *origin: str) -> DataFrame:
 
 
 def raw_folder(warehouse: str) -> str:
+    """Where the landed files lie, byte for byte as they were downloaded."""
     return f"{warehouse}/raw"
 
 
 def landing_table(spark: SparkSession, warehouse: str) -> PublishedTable:
+    """The all-text records of the landed files; its quarantine lists the files that were refused."""
     return PublishedTable(spark, f"{warehouse}/landing", LANDING_SCHEMA)
 
 

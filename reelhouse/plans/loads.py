@@ -14,24 +14,30 @@ from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
 
 
-def load_movies(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def load_movies(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, max_shrink: float = 1.0
+) -> DataFrame:
     """Clean, type and deduplicate the export, add the profit as text, and replace the movies table.
 
     Records with unreadable numbers or values too large for the table are quarantined, or with
-    ``strict`` fail the load. Returns the published table.
+    ``strict`` fail the load. So does losing more than the fraction ``max_shrink`` of the table's
+    rows. Returns the published table.
     """
     table = curated_table(spark, output_folder(spark, output, "warehouse"), MOVIES_LOAD)
-    return run_load(read_table(spark, data_dir, "movies_raw"), MOVIES_LOAD, table, strict=strict)
+    return run_load(read_table(spark, data_dir, "movies_raw"), MOVIES_LOAD, table, strict=strict, max_shrink=max_shrink)
 
 
-def load_genres(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def load_genres(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, max_shrink: float = 1.0
+) -> DataFrame:
     """Unnest each movie's genre list and replace the bridge table of genres and movies.
 
     A movie whose list is unreadable, repeats a genre or is too large for the table is
-    quarantined, or with ``strict`` fails the load. Returns the published table.
+    quarantined, or with ``strict`` fails the load. So does losing more than the fraction
+    ``max_shrink`` of the table's rows. Returns the published table.
     """
     table = curated_table(spark, output_folder(spark, output, "warehouse"), GENRES_LOAD)
-    return run_load(read_table(spark, data_dir, "movies_raw"), GENRES_LOAD, table, strict=strict)
+    return run_load(read_table(spark, data_dir, "movies_raw"), GENRES_LOAD, table, strict=strict, max_shrink=max_shrink)
 
 
 def dry_run_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +72,26 @@ def curated_table(spark: SparkSession, warehouse: str, load: Load) -> PublishedT
 
 
 def run_load(
-    raw: DataFrame, load: Load, table: PublishedTable, order: Sequence[str] = ("src_pos",), strict: bool = False
+    raw: DataFrame, load: Load, table: PublishedTable, *, strict: bool = False, max_shrink: float = 1.0
 ) -> DataFrame:
     """Replace the table by what the raw records give, and return it as read back."""
-    return table.read(table.publish(stage_load(raw, load, table, order, strict)))
+    return table.read(table.publish(stage_load(raw, load, table, strict=strict, max_shrink=max_shrink)))
 
 
 def stage_load(
-    raw: DataFrame, load: Load, table: PublishedTable, order: Sequence[str] = ("src_pos",), strict: bool = False
+    raw: DataFrame,
+    load: Load,
+    table: PublishedTable,
+    *,
+    order: Sequence[str] = ("src_pos",),
+    strict: bool = False,
+    max_shrink: float = 1.0,
 ) -> Version:
     """Write and validate the table's next version without publishing it.
 
     Raises ``LoadRejected`` if it must not be published. A strict load that fails leaves the
-    offending records in the table's quarantine, beside the old rows.
+    offending records in the table's quarantine, beside the old rows. An export that was cut off
+    breaks no rule and would empty the table; ``max_shrink`` is the guard against that.
     """
     table.create_if_absent()
     assessed = load.assess(raw.selectExpr(*order, *load.cells), order)
@@ -88,4 +101,9 @@ def stage_load(
         table.publish(replace(staged, rows=before.rows), before.label, after=before)
         raise LoadRejected(load.name, dict(table.read_quarantine(staged).groupBy("reason").count().collect()))
     enforce(table.read(staged), load.table)
+    if max_shrink < 1:
+        n_before = table.read().count()
+        n_lost = n_before - table.read(staged).count()
+        if n_lost > max_shrink * n_before:
+            raise LoadRejected(load.name, {"rows_lost": n_lost})
     return staged

@@ -80,6 +80,11 @@ def merge_updates(updates: DataFrame, load: Load, table: MergedTable, label: str
     table.merge(load.staged_rows(latest, CHANGE_ORDER, *CHANGE_ORDER, "is_deleted"), label)
 
 
+def usable_updates(updates: DataFrame, load: Load) -> DataFrame:
+    """The updates that a merge into the load's table would take, with their typed values."""
+    return assess_updates(updates, load).where("reason IS NULL").drop("reason")
+
+
 def assess_updates(updates: DataFrame, load: Load) -> DataFrame:
     """Add ``reason``: why the load cannot use an update, taken as its only record; null if it can.
 

@@ -6,18 +6,19 @@ _EACH_ALONE = ("(SELECT DISTINCT * FROM movie_updates)", "update_id", "update_id
 _IS_LATEST = "row_number() OVER (PARTITION BY id_movies ORDER BY changed_at DESC, update_id DESC) = 1"
 
 UPDATE_OUTCOMES = movie_outcomes(*_EACH_ALONE)
+USABLE_MOVIES = f"(FROM {UPDATE_OUTCOMES} WHERE id_movies IS NOT NULL AND (is_deleted OR reason IS NULL))"
+USABLE_LISTS = f"""(
+    FROM {genre_outcomes(*_EACH_ALONE)}
+    WHERE id_movies IS NOT NULL AND (is_deleted OR genres = '[]' OR reason IS NULL))"""
 
 MERGED_MOVIES = f"""
-WITH deciding AS MATERIALIZED (
-    FROM {UPDATE_OUTCOMES} WHERE id_movies IS NOT NULL AND (is_deleted OR reason IS NULL) QUALIFY {_IS_LATEST})
+WITH deciding AS MATERIALIZED (FROM {USABLE_MOVIES} QUALIFY {_IS_LATEST})
 SELECT {MOVIE_ROW}, update_id FROM deciding WHERE NOT is_deleted
 UNION ALL SELECT *, NULL FROM stored_movies ANTI JOIN deciding USING (id_movies)
 """
 
 MERGED_GENRES = f"""
-WITH deciding AS MATERIALIZED (
-    FROM {genre_outcomes(*_EACH_ALONE)}
-    WHERE id_movies IS NOT NULL AND (is_deleted OR genres = '[]' OR reason IS NULL) QUALIFY {_IS_LATEST})
+WITH deciding AS MATERIALIZED (FROM {USABLE_LISTS} QUALIFY {_IS_LATEST})
 SELECT {GENRE_ROW}, update_id FROM deciding WHERE NOT is_deleted
 UNION ALL SELECT *, NULL FROM stored_genres ANTI JOIN deciding USING (id_movies)
 """

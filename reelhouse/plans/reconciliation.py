@@ -13,9 +13,11 @@ from reelhouse.operators.ranking import keep_first
 from reelhouse.operators.rules import first_broken
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, REPEATED_ID, Load
+from reelhouse.plans.reports import REPORTS, index_entries
+from reelhouse.session import side_by_side
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.tables import read_table
-from reelhouse.storage import output_folder
+from reelhouse.sources.tables import read_catalogue, read_table
+from reelhouse.storage import materialize, output_folder
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,31 @@ def refresh_diff(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def refresh_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that would enter, leave or move within each standing report if today's export were loaded.
+
+    Nothing is published, so a surprising result can be looked into before anyone sees it.
+    """
+    raw = read_table(spark, data_dir, "movies_raw")
+    loaded = side_by_side(spark, lambda load: materialize(load.build(raw)), LOADS)
+    before = _report_entries(*read_catalogue(spark, data_dir)).selectExpr("*", "false AS is_new")
+    after = _report_entries(*loaded).selectExpr("*", "true AS is_new")
+    places = {"old_place": "max(place) FILTER (WHERE NOT is_new)", "new_place": "max(place) FILTER (WHERE is_new)"}
+    change = "CASE WHEN old_place IS NULL THEN 'enters' WHEN new_place IS NULL THEN 'leaves' ELSE 'moves' END"
+    return (
+        before.union(after)
+        .groupBy("report", "id_genres", "id_movies")
+        .agg(*named(title="max_by(title, is_new)", **places))
+        .where("NOT old_place <=> new_place")
+        .selectExpr("*", f"{change} AS change_kind")
+    )
+
+
+def _report_entries(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    tables = {"movies": movies, "genres": genres}
+    return union_all(index_entries(name, report.run_numbered(tables.get)) for name, report in REPORTS.items())
+
+
 def _funnel(raw: DataFrame, load: Load) -> DataFrame:
     screened = load.screen(raw.selectExpr("src_pos", *load.cells))
     # Records that passed compete by id; the others are only counted by reason.

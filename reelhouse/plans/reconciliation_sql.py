@@ -2,7 +2,8 @@
 
 from reelhouse.functions.cells_sql import present, valid_id
 from reelhouse.layout import MOVIE_CELLS, MOVIES
-from reelhouse.plans.loads_sql import FATAL, LOADED_MOVIES, genre_outcomes, movie_outcomes
+from reelhouse.plans.loads_sql import FATAL, LOADED_GENRES, LOADED_MOVIES, genre_outcomes, movie_outcomes
+from reelhouse.plans.reports_sql import SAVED_REPORT_ROWS
 
 _OUTCOMES = f"""(
     SELECT 'movies' AS target, src_pos, id, id_movies, early, reason FROM {movie_outcomes()}
@@ -46,3 +47,18 @@ SELECT id_movies,
 FROM stored_movies o FULL JOIN ({LOADED_MOVIES}) n USING (id_movies)
 WHERE change_kind <> 'update' OR changed_columns IS NOT NULL
 """
+
+REPORT_CHANGES = f"""
+WITH o AS MATERIALIZED ({SAVED_REPORT_ROWS}),
+n AS MATERIALIZED (
+    WITH stored_movies AS MATERIALIZED ({LOADED_MOVIES}), stored_genres AS MATERIALIZED ({LOADED_GENRES})
+    {SAVED_REPORT_ROWS})
+SELECT coalesce(n.report, o.report) AS report, coalesce(n.id_genres, o.id_genres) AS id_genres,
+    coalesce(n.id_movies, o.id_movies) AS id_movies, coalesce(n.title, o.title) AS title,
+    o.place AS old_place, n.place AS new_place,
+    if(o.place IS NULL, 'enters', if(n.place IS NULL, 'leaves', 'moves')) AS change_kind
+FROM o FULL JOIN n
+    ON o.report = n.report AND o.id_genres IS NOT DISTINCT FROM n.id_genres
+    AND o.id_movies IS NOT DISTINCT FROM n.id_movies
+WHERE o.place IS DISTINCT FROM n.place
+"""

@@ -16,6 +16,7 @@ from reelhouse.plans.reports import genre_leaders
 from reelhouse.plans.snapshots import snapshot_files
 from reelhouse.session import side_by_side
 from reelhouse.sinks.database import replace_rows
+from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.database import Database
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
@@ -27,20 +28,22 @@ class RefreshStopped(Exception):
     """Raised by a ``before_publish`` hook to stop a refresh before a table becomes visible."""
 
 
-def catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def catalog_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, max_shrink: float = 1.0
+) -> DataFrame:
     """Run the whole flow: land the downloads, read them, load both tables and report.
 
-    Returns the best movie and the number of movies of each genre. Every stage logs its
-    outcome, and an error names the stage that it came from.
+    Saves and returns the best movie and the number of movies of each genre. Every stage logs
+    its outcome, and an error names the stage that it came from.
     """
     warehouse = output_folder(spark, output, "warehouse")
     with _stage("land files"):
         land_files(read_table(spark, data_dir, "source_fetches"), warehouse)
     with _stage("read files"):
         records = read_landed_files(spark, warehouse)
-    refresh_tables(records, warehouse, order=RECORD_ORDER, strict=strict)
+    refresh_tables(records, warehouse, order=RECORD_ORDER, strict=strict, max_shrink=max_shrink)
     with _stage("report"):
-        return published_leaders(spark, warehouse)
+        return publish_rows(published_leaders(spark, warehouse), f"{warehouse}/genre_report")
 
 
 def refresh_from_files(
@@ -50,13 +53,14 @@ def refresh_from_files(
     *,
     multi_line: bool = True,
     strict: bool = False,
+    max_shrink: float = 1.0,
     run_id: str | None = None,
     database: Database | None = None,
 ) -> None:
     """Load both curated tables from delimited files, and then copy them to the database if one is given."""
     with _stage("read files"):
         snapshot = snapshot_files(spark, path, warehouse, multi_line)
-    refresh_tables(snapshot, warehouse, strict=strict, run_id=run_id)
+    refresh_tables(snapshot, warehouse, strict=strict, max_shrink=max_shrink, run_id=run_id)
     for load in LOADS if database else ():
         with _stage(f"copy {load.name} to the database"):
             replace_rows(curated_table(spark, warehouse, load).read(), database, SQL_NAMES[load.name], load.table)
@@ -68,6 +72,7 @@ def refresh_tables(
     *,
     order: Sequence[str] = ("src_pos",),
     strict: bool = False,
+    max_shrink: float = 1.0,
     run_id: str | None = None,
     before_publish: Callable[[Load, DataFrame], None] | None = None,
 ) -> None:
@@ -84,7 +89,7 @@ def refresh_tables(
             logger.info("%s already published by run %s", load.name, run_id)
             return
         with _stage(f"load {load.name}"):
-            staged = stage_load(raw, load, table, order, strict)
+            staged = stage_load(raw, load, table, order=order, strict=strict, max_shrink=max_shrink)
             if before_publish:
                 before_publish(load, table.read(staged))
             table.publish(staged, run_id)

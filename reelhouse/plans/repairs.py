@@ -1,10 +1,14 @@
-"""Recovering records that an unquoted delimiter or line break in the overview has damaged."""
+"""Recovering records that the loads would lose: shifted or split by their overview, or merely misspelled.
+
+A job that saves a repaired export can take another's output as its data folder, and so can the loads.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.cells import is_missing, to_id
+from reelhouse.functions.spelling import respell_amount, respell_date, respell_id, respell_rating, respell_votes
 from reelhouse.functions.sql import struct_of
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS
 from reelhouse.operators.sequences import following, in_sequence
@@ -16,6 +20,14 @@ from reelhouse.storage import output_folder
 _OVERVIEW = RAW_CELLS.index("overview")
 _BEFORE_OVERVIEW, _AFTER_OVERVIEW = EXPORT_CELLS[:_OVERVIEW], EXPORT_CELLS[_OVERVIEW + 1 :]
 _LOADED_AFTER_OVERVIEW = ("release_date", "revenue", "title", "vote_average", "vote_count")
+_RESPELLINGS = {
+    "id": respell_id,
+    "revenue": respell_amount,
+    "budget": respell_amount,
+    "release_date": respell_date,
+    "vote_average": respell_rating,
+    "vote_count": respell_votes,
+}
 
 
 def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,6 +40,17 @@ def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None =
     return saved.selectExpr("src_pos", "shift_by", "id", "overview", *_LOADED_AFTER_OVERVIEW)
 
 
+def repair_misspelled_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the export with cells such as ``$1,250,000``, ``7,5`` or ``1999-05-06`` spelled as the loads expect.
+
+    Only spellings with one possible meaning are changed. Returns every change, which the saved
+    records also keep in their column ``respelled``.
+    """
+    repaired = respell(read_table(spark, data_dir, "movies_raw"))
+    saved = publish_rows(repaired, f"{output_folder(spark, output, 'repair')}/repaired_export")
+    return saved.selectExpr("src_pos", "inline(respelled)")
+
+
 def rejoin_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that ends within its overview, completed from the next record if that is its other half."""
     rejoined = rejoin(read_table(spark, data_dir, "movies_raw"))
@@ -46,6 +69,17 @@ def recovered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.join(MOVIES_LOAD.build(raw), "id_movies", "left_anti")
 
 
+def respell(raw: DataFrame) -> DataFrame:
+    """The records with misspelled cells corrected, and ``respelled``: a list of the corrections made to each."""
+    corrected = raw.selectExpr("*", *(f"{correct(cell)} AS new_{cell}" for cell, correct in _RESPELLINGS.items()))
+    cells = (f"new_{cell} AS {cell}" if cell in _RESPELLINGS else cell for cell in RAW_CELLS)
+    notes = (
+        f"if(new_{cell} != {cell}, struct('{cell}' AS column_name, {cell} AS found, new_{cell} AS corrected), NULL)"
+        for cell in _RESPELLINGS
+    )
+    return corrected.selectExpr("src_pos", *cells, f"array_compact(array({', '.join(notes)})) AS respelled")
+
+
 def unshift(raw: DataFrame) -> DataFrame:
     """The 24 named cells of each record, as they were before a delimiter cut up the overview.
 

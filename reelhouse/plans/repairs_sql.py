@@ -1,6 +1,6 @@
 """DuckDB SQL for the repairs of damaged records."""
 
-from reelhouse.functions.cells_sql import missing, valid_id
+from reelhouse.functions.cells_sql import missing, real_day, valid_id
 from reelhouse.layout import RAW_CELLS
 from reelhouse.plans.loads_sql import LOADED_MOVIES, MOVIE_ROW, movie_outcomes
 
@@ -27,6 +27,22 @@ FROM records h LEFT JOIN tails t ON t.src_pos = h.next_pos
 WHERE h.id_movies IS NOT NULL AND h.last_filled = 10
 """
 
+RESPELLED_CELLS = rf"""
+WITH cells AS (
+    UNPIVOT (SELECT src_pos, id, revenue, budget, release_date, vote_average, vote_count FROM movies_raw)
+    ON COLUMNS(* EXCLUDE (src_pos)) INTO NAME column_name VALUE found)
+SELECT src_pos, column_name, found, CASE
+    WHEN column_name = 'id' AND regexp_full_match(found, ' *[0-9]+(\.0+)? *') THEN split_part(trim(found), '.', 1)
+    WHEN column_name IN ('revenue', 'budget') AND regexp_full_match(found, '\$?(\d+|\d\d?\d?(,\d\d\d)+)(\.\d+)?')
+        THEN translate(found, '$,', '')
+    WHEN column_name = 'vote_average' AND regexp_full_match(found, '\d\d?,\d\d?') THEN replace(found, ',', '.')
+    WHEN column_name = 'vote_count' AND regexp_full_match(found, '\d+ votes?') THEN split_part(found, ' ', 1)
+    WHEN column_name = 'release_date' THEN strftime(
+        if(regexp_full_match(found[11:], ' \d\d:\d\d:\d\d'), {real_day("found[:10]")}, {real_day("found", "%Y-%m-%d")}),
+        '%d/%m/%Y') END AS corrected
+FROM cells WHERE corrected <> found
+"""
+
 RECOVERED_MOVIES = f"""
 WITH rejoined AS (SELECT * EXCLUDE (id_movies), id_movies::TEXT AS id, 'rejoined' AS repair FROM ({REJOINED_RECORDS})),
 others AS (SELECT *, 'unshifted' AS repair FROM ({UNSHIFTED_RECORDS}) ANTI JOIN rejoined USING (src_pos)),

@@ -55,6 +55,10 @@ class Report:
         rows = self.select(*map(read, self.tables))
         return rows if self.limit is None else top_k(rows, self.order, self.limit)
 
+    def run_numbered(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        """Like ``run``, with each row's ``place``. The window sees only the report's few rows."""
+        return self.run(read).selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(self.order)}) AS place")
+
 
 REPORTS = {
     "least_profitable": Report(["movies"], [whole_dollars("lucro"), "id_movies"], 10),
@@ -119,17 +123,19 @@ def publish_reports(
     register_catalogue(spark, data_dir)
 
     def save(name: str) -> DataFrame:
-        report = REPORTS[name]
-        rows = report.run(lambda table: spark.table(SQL_NAMES[table]))
-        numbered = rows.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(report.order)}) AS place")
-        saved = publish_rows(numbered, f"{folder}/{name}")
-        listed = {"id_genres": "bigint", "id_movies": "bigint", "title": "string", "qtd_repete_genero": "bigint"}
-        columns = (column if column in rows.columns else f"{kind}(NULL) AS {column}" for column, kind in listed.items())
-        return saved.selectExpr(f"'{name}' AS report", "place", *columns)
+        rows = REPORTS[name].run_numbered(lambda table: spark.table(SQL_NAMES[table]))
+        return index_entries(name, publish_rows(rows, f"{folder}/{name}"))
 
     return union_all(side_by_side(spark, save, names))
 
 
+def index_entries(name: str, rows: DataFrame) -> DataFrame:
+    """The numbered rows of the named report in the columns that all reports share, null where it has none."""
+    shared = {"id_genres": "bigint", "id_movies": "bigint", "title": "string", "qtd_repete_genero": "bigint"}
+    columns = (column if column in rows.columns else f"{kind}(NULL) AS {column}" for column, kind in shared.items())
+    return rows.selectExpr(f"'{name}' AS report", "place", *columns)
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str = f"TABLE {SQL_NAMES['movies']}") -> DataFrame:
     """The result of a Spark SQL statement on the catalog's two tables; by default, all movies.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.sql import named, names_where, one_of, struct_of
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, LOADED_CELLS, MOVIE_CELLS
-from reelhouse.operators.sequences import following, in_sequence, previous, runs_of
+from reelhouse.operators.ranking import keep_last
+from reelhouse.operators.sequences import following, in_sequence, initial, previous, runs_of
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.landing import FETCH_ORDER, SUCCEEDED
 from reelhouse.sources.exports import (
@@ -17,6 +18,8 @@ from reelhouse.sources.exports import (
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize
 
+_IS_LARGE = f"octet_length(body) > {LARGE_FILE_BYTES} AS is_large"
+
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every successful download, how its header differs from the one that the loads expect."""
@@ -59,7 +62,7 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = fetches.where(f"{SUCCEEDED} AND {has_standard_header('body')}")
     versions = materialize(
         in_sequence(
-            readable.selectExpr("file_name", *FETCH_ORDER, f"octet_length(body) > {LARGE_FILE_BYTES} AS is_large"),
+            readable.selectExpr("file_name", *FETCH_ORDER, _IS_LARGE),
             ["file_name"],
             FETCH_ORDER,
             max_rows=fetches.count(),
@@ -67,12 +70,9 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             next_fetch_id=following("fetch_id"),
         )
     )
-    bodies = readable.select("fetch_id", "body").join(versions, "fetch_id")
-    split = split_exports if versions.where("is_large").isEmpty() else split_exports_by_size
-    records = with_valid_id(split(bodies))
 
     # A record is the new side of its own version's comparison and the old side of the next one's.
-    sides = records.selectExpr(
+    sides = _records_of(versions, fetches).selectExpr(
         "id_movies",
         f"struct(record_no, {struct_of(MOVIE_CELLS)} AS cells) AS record",
         "stack(2, fetch_id, true, next_fetch_id, false) AS (fetch_id, is_new)",
@@ -91,3 +91,39 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = movies.groupBy("fetch_id").agg(*named(**changes))
     compared = versions.select("fetch_id", "file_name", "previous_fetch_id").join(counts, "fetch_id", "left")
     return compared.fillna(0, list(changes))
+
+
+def vanished_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies of earlier downloads that no landed file holds, and that a full refresh would therefore delete.
+
+    Each comes with the last download that had it. ``cause`` is "refused_file" if the landed copy of
+    that file has a header that the loads refuse, and "removed" if the source left the movie out.
+    """
+    fetches = read_table(spark, data_dir, "source_fetches")
+    downloads = fetches.where(SUCCEEDED).selectExpr(
+        "file_name", *FETCH_ORDER, _IS_LARGE, f"{has_standard_header('body')} AS is_readable"
+    )
+    newest_first = ["-unix_micros(fetched_at)", "~fetch_id"]
+    landed = initial("struct(fetch_id, is_readable)")
+    versions = in_sequence(downloads, ["file_name"], newest_first, max_rows=fetches.count(), landed=landed)
+    sightings = _records_of(materialize(versions.where("is_readable")), fetches)
+    last_seen = keep_last(
+        sightings.select("id_movies", "file_name", *FETCH_ORDER, "landed"),
+        ["id_movies"],
+        FETCH_ORDER,
+        is_landed="bool_or(fetch_id = landed.fetch_id)",
+    )
+    return last_seen.where("NOT is_landed").selectExpr(
+        "id_movies",
+        "file_name",
+        "fetch_id AS last_fetch_id",
+        "fetched_at AS last_seen_at",
+        "if(landed.is_readable, 'removed', 'refused_file') AS cause",
+    )
+
+
+def _records_of(versions: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The records with a valid id in the downloads that ``versions`` lists, each with its version's columns."""
+    bodies = fetches.where(SUCCEEDED).select("fetch_id", "body").join(versions, "fetch_id")
+    split = split_exports if versions.where("is_large").isEmpty() else split_exports_by_size
+    return with_valid_id(split(bodies))

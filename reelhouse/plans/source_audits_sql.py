@@ -46,3 +46,17 @@ SELECT fetch_id, file_name, previous_fetch_id, n_new - n_both AS n_added,
     n_both - n_same AS n_changed, n_same
 FROM kept
 """
+
+VANISHED_MOVIES = f"""
+WITH downloads AS MATERIALIZED (
+    SELECT * EXCLUDE (body), row_number() OVER newest_first = 1 AS is_landed,
+        first(is_standard) OVER newest_first AS landed_is_standard
+    FROM {FETCHES} WHERE ok WINDOW newest_first AS (PARTITION BY file_name ORDER BY fetched_at DESC, fetch_id DESC)),
+sightings AS MATERIALIZED (
+    FROM (SELECT fetch_id, {valid_id("id")} AS id_movies FROM {records_of(FETCHES)}) JOIN downloads USING (fetch_id)
+    WHERE id_movies IS NOT NULL)
+SELECT id_movies, file_name, fetch_id AS last_fetch_id, fetched_at AS last_seen_at,
+    if(landed_is_standard, 'removed', 'refused_file') AS cause
+FROM sightings WHERE id_movies NOT IN (SELECT id_movies FROM sightings WHERE is_landed)
+QUALIFY row_number() OVER (PARTITION BY id_movies ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""

@@ -98,11 +98,13 @@ def consume_first_deliveries(
 
 
 def hourly_quality_table(spark: SparkSession, warehouse: str) -> PublishedTable:
+    """The table that ``start_hourly_quality`` keeps, with one row per hour."""
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     return PublishedTable(spark, f"{warehouse}/hourly_quality", f"hour_start timestamp, {counts}")
 
 
 def edit_sessions_table(spark: SparkSession, warehouse: str) -> MergedTable:
+    """The table that ``start_edit_sessions`` keeps, with one row per movie and start of a session."""
     schema = f"id_movies bigint, {SESSION_COLUMNS}"
     return MergedTable(spark, f"{warehouse}/edit_sessions", schema, ["id_movies", "started_at"])
 

@@ -47,10 +47,12 @@ def start_load(spark: SparkSession, inbox: Inbox, warehouse: str, load: Load) ->
 
 
 def arrived_records(spark: SparkSession, warehouse: str) -> PublishedTable:
+    """The table that ``start_export_ingest`` appends to."""
     return PublishedTable(spark, f"{warehouse}/arrived_records", f"fetch_id bigint, {LANDING_SCHEMA}")
 
 
 def streamed_table(spark: SparkSession, warehouse: str, load: Load) -> MergedTable:
+    """The table that ``start_load`` keeps, in which a movie's record with the lowest position is current."""
     schema = f"{load.table.schema}, src_pos bigint"
     return MergedTable(spark, f"{warehouse}/streamed_{load.name}", schema, ["id_movies"], ["src_pos"])
 
