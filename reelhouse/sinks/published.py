@@ -63,11 +63,16 @@ class PublishedTable:
         self.schema = schema
         self._format = file_format
         self._options = dict(options or {})
+        self._last_seen: Version | None = None
 
     def current(self) -> Version:
         """The published version; number 0, without rows, if the table does not exist."""
-        name = self.folder.last_match("_version-*.json")
-        return Version(**json.loads(self.folder.read_text(name))) if name else Version()
+        # A stream adds a version with every batch, so the folder is listed only the first time.
+        version = self._last_seen or self._read_version(self.folder.last_match("_version-*.json"))
+        while self.folder.has(_version_file(version.number + 1)):
+            version = self._read_version(_version_file(version.number + 1))
+        self._last_seen = version
+        return version
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -90,6 +95,7 @@ class PublishedTable:
         return self.read_folders(version.quarantine, f"{REJECTED} {entry_type}").select(f"{REJECTED}.*")
 
     def read_folders(self, names: Sequence[str], schema: str | None = None) -> DataFrame:
+        """The rows in some of the table's folders, by default under its declared schema."""
         schema = schema or self.schema
         if not names:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))")
@@ -113,7 +119,7 @@ class PublishedTable:
         if another writer has published in the meantime.
         """
         published = replace(version, schema=self.schema, label=label, number=(after or self.current()).number + 1)
-        self.folder.create_text(f"_version-{published.number:010d}.json", json.dumps(asdict(published)))
+        self.folder.create_text(_version_file(published.number), json.dumps(asdict(published)))
         return published
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -169,6 +175,9 @@ class PublishedTable:
         written = (name for name in self.folder.names_in("") if name.startswith("data-"))
         return [self.folder / name for name in written if name not in used]
 
+    def _read_version(self, file_name: str | None) -> Version:
+        return Version(**json.loads(self.folder.read_text(file_name))) if file_name else Version()
+
     def _fold(self, names: list[str], combine: Combine) -> list[str]:
         if len(names) < 2:
             return names
@@ -204,3 +213,7 @@ def expose_to_sql(spark: SparkSession, qualified_name: str, location: str, schem
         raise ValueError(f"{qualified_name} exists and is not an external table")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified_name} ({schema}) USING parquet LOCATION {literal(location)}")
     spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION {literal(location)}")
+
+
+def _version_file(number: int) -> str:
+    return f"_version-{number:010d}.json"

@@ -1,5 +1,7 @@
 """Watching the change feed itself: the quality of its updates, and the bursts in which they come."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +14,9 @@ from reelhouse.plans.merges import CHANGE_ORDER, assess_updates
 from reelhouse.session import default_settings
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.sources.tables import read_table
 from reelhouse.storage import InterimTable, output_folder
-from reelhouse.streaming.inbox import BatchHandler, Inbox, replay
+from reelhouse.streaming.backfill import backfill
+from reelhouse.streaming.inbox import BatchHandler, Inbox
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -112,15 +114,16 @@ def edit_sessions_table(spark: SparkSession, warehouse: str) -> MergedTable:
 def stream_hourly_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The hourly counts of deletes and of accepted, dropped and quarantined updates, after the whole feed."""
     warehouse = output_folder(spark, output, "stream")
-    updates = read_table(spark, data_dir, "movie_updates").selectExpr(*CHANGE_ORDER, "is_deleted", *MOVIES_LOAD.cells)
-    replay(updates, warehouse, lambda inbox: start_hourly_quality(spark, inbox, warehouse))
+    columns = [*CHANGE_ORDER, "is_deleted", *MOVIES_LOAD.cells]
+    start = partial(start_hourly_quality, spark, warehouse=warehouse)
+    backfill(spark, data_dir, "movie_updates", columns, f"{warehouse}/backfills/hourly_quality", start)
     return hourly_quality_table(spark, warehouse).read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every movie's edit sessions after the whole feed, so that consumers reload it once per burst."""
     warehouse = output_folder(spark, output, "stream")
-    updates = read_table(spark, data_dir, "movie_updates").selectExpr(*CHANGE_ORDER, "id")
-    replay(updates, warehouse, lambda inbox: start_edit_sessions(spark, inbox, warehouse))
+    start = partial(start_edit_sessions, spark, warehouse=warehouse)
+    backfill(spark, data_dir, "movie_updates", [*CHANGE_ORDER, "id"], f"{warehouse}/backfills/edit_sessions", start)
     sessions = edit_sessions_table(spark, warehouse).read()
     return sessions.withColumnsRenamed({"n_events": "n_updates", "last_event": "last_update_id"})

@@ -5,6 +5,7 @@ deletion, so the streams need neither a state store nor a watermark.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, Load
 from reelhouse.plans.merges import CHANGE_ORDER, current_table, merge_updates, open_current_table
 from reelhouse.session import side_by_side
-from reelhouse.sources.tables import read_table
 from reelhouse.storage import output_folder
-from reelhouse.streaming.inbox import Inbox, replay
-from reelhouse.streaming.live_reports import GENRE_COUNTS, GENRE_LEADERS, LiveReport
+from reelhouse.streaming.backfill import backfill
+from reelhouse.streaming.inbox import Inbox
+from reelhouse.streaming.live_reports import GENRE_COUNTS, GENRE_LEADERS, LiveReport, ReportKeeper
 
 
 def start_feed_merge(
@@ -33,15 +34,15 @@ def start_feed_merge(
     if data_dir:
         side_by_side(spark, lambda load: open_current_table(spark, data_dir, warehouse, load), loads)
     tables = {load.name: current_table(spark, warehouse, load) for load in loads}
+    keepers = [ReportKeeper(report, report.table(spark, warehouse), tables) for report in reports]
 
     def on_batch(updates: DataFrame, label: str) -> None:
         before = {name: table.stored.current() for name, table in tables.items()}
         side_by_side(spark, lambda load: merge_updates(updates, load, tables[load.name], label), loads)
-        side_by_side(spark, lambda report: report.follow(spark, warehouse, updates, before), reports)
+        side_by_side(spark, lambda keeper: keeper.follow(updates, before), keepers)
 
-    updates = _needed_by(loads, inbox.rows(spark, "movie_updates"))
-    checkpoint = f"{warehouse}/checkpoints/merge_{'_'.join(load.name for load in loads)}"
-    return inbox.consume(updates, checkpoint, on_batch)
+    updates = inbox.rows(spark, "movie_updates").selectExpr(*_columns_read_by(loads))
+    return inbox.consume(updates, f"{warehouse}/checkpoints/{_job_name(loads)}", on_batch)
 
 
 def stream_upsert_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,17 +61,22 @@ def stream_best_per_genre(spark: SparkSession, data_dir: str, output: str | None
     return _backfill_report(spark, data_dir, output, GENRE_LEADERS)
 
 
-def _needed_by(loads: Sequence[Load], updates: DataFrame) -> DataFrame:
+def _columns_read_by(loads: Sequence[Load]) -> list[str]:
     cells = dict.fromkeys(cell for load in loads for cell in load.cells)
-    return updates.selectExpr(*CHANGE_ORDER, "is_deleted", *cells)
+    return [*CHANGE_ORDER, "is_deleted", *cells]
+
+
+def _job_name(loads: Sequence[Load]) -> str:
+    return "_".join(["merge", *(load.name for load in loads)])
 
 
 def _backfill(
     spark: SparkSession, data_dir: str, output: str | None, loads: Sequence[Load], reports: Sequence[LiveReport]
 ) -> str:
     warehouse = output_folder(spark, output, "stream")
-    updates = _needed_by(loads, read_table(spark, data_dir, "movie_updates"))
-    replay(updates, warehouse, lambda inbox: start_feed_merge(spark, inbox, warehouse, data_dir, loads, reports))
+    start = partial(start_feed_merge, spark, warehouse=warehouse, data_dir=data_dir, loads=loads, reports=reports)
+    folder = f"{warehouse}/backfills/{_job_name(loads)}"
+    backfill(spark, data_dir, "movie_updates", _columns_read_by(loads), folder, start)
     return warehouse
 
 
@@ -79,5 +85,5 @@ def _backfill_report(spark: SparkSession, data_dir: str, output: str | None, rep
     table = report.table(spark, warehouse)
     # An empty feed brings no batch.
     if not table.exists():
-        report.publish(spark, warehouse)
+        table.replace(report.compute(*(current_table(spark, warehouse, load).read() for load in report.loads)))
     return table.read()

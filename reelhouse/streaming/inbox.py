@@ -1,4 +1,4 @@
-"""Watching a folder for new files, and replaying a table through a streaming job."""
+"""Watching a folder for new files."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,32 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelhouse.sources.tables import SCHEMAS
-from reelhouse.storage import Folder
-
-N_DELIVERIES = 3
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# A moved file keeps its date, and by default Spark silently skips one that is a week older than the newest.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder into which complete files are moved, and the pace at which a job takes them.
 
     Without an ``interval`` such as "1 minute", a job stops once it has caught up; started again,
-    it goes on from its checkpoint.
+    it goes on from its checkpoint. Subfolders may have any names, unless the folder ``is_table``:
+    they are then read as its partitions.
     """
 
     folder: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    is_table: bool = False
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader that takes every file of the folder once, in any format."""
         limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        return spark.readStream.options(**limit)
+        return spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=not self.is_table, **limit)
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of Parquet files that have the schema of an input table."""
-        return self.reader(spark).schema(SCHEMAS[table]).parquet(self.folder, recursiveFileLookup=True)
+        return self.reader(spark).schema(SCHEMAS[table]).parquet(self.folder)
 
     def consume(
         self, stream: DataFrame, checkpoint: str, on_batch: BatchHandler, mode: str = "append"
@@ -50,20 +53,3 @@ class Inbox:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**pace)
         return writer.foreachBatch(labelled).start()
-
-
-def replay(rows: DataFrame, folder: str, start: Callable[[Inbox], StreamingQuery]) -> None:
-    """Backfill a streaming job with the rows of a table, dealt out one by one into several deliveries."""
-    dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {N_DELIVERIES} AS delivery")
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    deliver_in_turn(rows.sparkSession, folder, start)
-
-
-def deliver_in_turn(spark: SparkSession, folder: str, start: Callable[[Inbox], StreamingQuery]) -> None:
-    """Move each ``waiting/delivery=<n>`` of the folder into its inbox, and restart the job to take it."""
-    files = Folder(spark, folder)
-    files.make("inbox")
-    for delivery in range(N_DELIVERIES):
-        if files.has(f"waiting/delivery={delivery}"):
-            files.move(f"waiting/delivery={delivery}", f"inbox/delivery-{delivery}")
-        start(Inbox(files / "inbox")).awaitTermination()

@@ -1,9 +1,11 @@
 """The landing table and the two loads, kept up to date while files and raw records arrive.
 
 Each ``start_*`` function starts a job on an inbox. Each ``stream_*`` function backfills that job
-from the input tables, restarting it between deliveries, and returns the final result.
+from the input tables in several batches, and returns the final result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,11 +17,12 @@ from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD, Load
 from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.merged import MergedTable
-from reelhouse.sinks.published import PublishedTable
+from reelhouse.sinks.published import PublishedTable, publish_rows, read_published
 from reelhouse.sources.exports import read_exports
 from reelhouse.sources.tables import read_table
-from reelhouse.storage import materialize, output_folder
-from reelhouse.streaming.inbox import N_DELIVERIES, Inbox, deliver_in_turn, replay
+from reelhouse.storage import output_folder
+from reelhouse.streaming.backfill import N_DELIVERIES, backfill, deliver_in_turn
+from reelhouse.streaming.inbox import Inbox
 
 
 def start_export_ingest(spark: SparkSession, inbox: Inbox, warehouse: str) -> StreamingQuery:
@@ -64,16 +67,21 @@ def stream_read_exports(spark: SparkSession, data_dir: str, output: str | None =
     path = f"concat('delivery=', pmod(fetch_id, {N_DELIVERIES}), '/', {name})"
     downloads = read_table(spark, data_dir, "source_fetches").where(SUCCEEDED)
     files = downloads.selectExpr("fetch_id", "file_name", "body", f"{path} AS path")
-    arrived = materialize(write_files(files, f"{warehouse}/waiting"))
+
+    def write_downloads(waiting: str) -> None:
+        publish_rows(write_files(files, waiting), f"{warehouse}/arrived_files")
+
     with default_settings(spark, MANY_SMALL_FILES):
-        deliver_in_turn(spark, warehouse, lambda inbox: start_export_ingest(spark, inbox, warehouse))
+        start = partial(start_export_ingest, spark, warehouse=warehouse)
+        deliver_in_turn(spark, f"{warehouse}/backfills/export_ingest", write_downloads, start)
 
     table = arrived_records(spark, warehouse)
     per_file = named(n_records="count(*)", n_movies=f"count(DISTINCT {to_id('id')})")
     counts = table.read().groupBy("fetch_id").agg(*per_file)
     refused = table.read_quarantine(fields="fetch_id bigint").selectExpr("fetch_id", "true AS refused")
     return (
-        arrived.join(counts, "fetch_id", "left")
+        read_published(spark, f"{warehouse}/arrived_files")
+        .join(counts, "fetch_id", "left")
         .join(refused, "fetch_id", "left")
         .selectExpr("fetch_id", "file_name", "refused IS NULL AND n_bytes > 0 AS accepted", "n_records", "n_movies")
         .fillna(0, ["n_records", "n_movies"])
@@ -92,8 +100,8 @@ def stream_load_genres(spark: SparkSession, data_dir: str, output: str | None =
 
 def _backfill_load(spark: SparkSession, data_dir: str, output: str | None, load: Load) -> DataFrame:
     warehouse = output_folder(spark, output, "stream")
-    raw = read_table(spark, data_dir, "movies_raw").selectExpr("src_pos", *load.cells)
-    replay(raw, warehouse, lambda inbox: start_load(spark, inbox, warehouse, load))
+    start = partial(start_load, spark, warehouse=warehouse, load=load)
+    backfill(spark, data_dir, "movies_raw", ["src_pos", *load.cells], f"{warehouse}/backfills/load_{load.name}", start)
     return streamed_table(spark, warehouse, load).read()
 
 

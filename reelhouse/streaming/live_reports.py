@@ -9,8 +9,8 @@ from reelhouse.functions.sql import named, struct_of
 from reelhouse.operators.ranking import keep_first
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, Load
-from reelhouse.plans.merges import current_table
 from reelhouse.plans.reports import BEST_FIRST, COMMONEST_FIRST, genre_frequencies, genre_leaders
+from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable, Version
 from reelhouse.storage import InterimTable
 
@@ -42,29 +42,39 @@ class LiveReport:
     revise: Callable[..., DataFrame]
 
     def table(self, spark: SparkSession, warehouse: str) -> PublishedTable:
+        """Where the report is published."""
         return PublishedTable(spark, f"{warehouse}/{self.name}", self.schema)
 
-    def publish(self, spark: SparkSession, warehouse: str, rows: DataFrame | None = None) -> None:
-        """Publish the report, computed afresh unless given, under the version numbers of its inputs."""
-        inputs = [current_table(spark, warehouse, load) for load in self.loads]
-        report = self.table(spark, warehouse)
-        staged = report.stage(self.compute(*(table.read() for table in inputs)) if rows is None else rows)
-        report.publish(staged, _label([table.stored.current() for table in inputs]))
 
-    def follow(self, spark: SparkSession, warehouse: str, updates: DataFrame, before: Mapping[str, Version]) -> None:
+class ReportKeeper:
+    """Keeps a report's published ``table`` in step with the ``merged`` tables, which are given by load name.
+
+    Each version of the report is labelled with the version numbers of its inputs. A report that
+    has missed a batch, after a crash for instance, is thus recognised and computed afresh.
+    """
+
+    def __init__(self, report: LiveReport, table: PublishedTable, merged: Mapping[str, MergedTable]):
+        self._report = report
+        self._table = table
+        self._inputs = {load.name: merged[load.name] for load in report.loads}
+
+    def follow(self, updates: DataFrame, before: Mapping[str, Version]) -> None:
         """Catch up after ``updates`` were merged into tables whose versions had been ``before``."""
-        inputs = [(current_table(spark, warehouse, load), before[load.name]) for load in self.loads]
-        report = self.table(spark, warehouse)
-        was_current = report.current().label == _label([version for _, version in inputs])
+        inputs = [(table, before[name]) for name, table in self._inputs.items()]
+        was_current = self._table.current().label == _label([version for _, version in inputs])
         if not was_current or any(table.share_written_since(old) > MAX_REVISED_SHARE for table, old in inputs):
-            self.publish(spark, warehouse)
+            self._publish(self._report.compute(*(table.read() for table, _ in inputs)))
             return
         with InterimTable(with_valid_id(updates).select("id_movies").distinct()) as touched:
             effects = (
                 Effect(before=table.read(old, touched), after=table.read(only=touched), whole=table.read())
                 for table, old in inputs
             )
-            self.publish(spark, warehouse, self.revise(report.read(), touched, *effects))
+            self._publish(self._report.revise(self._table.read(), touched, *effects))
+
+    def _publish(self, rows: DataFrame) -> None:
+        label = _label([table.stored.current() for table in self._inputs.values()])
+        self._table.publish(self._table.stage(rows), label)
 
 
 def _label(versions: Sequence[Version]) -> str:

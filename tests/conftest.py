@@ -20,7 +20,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     warehouse = tmp_path_factory.mktemp("catalog")
     local = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(warehouse)}
-    session = build_session("local[*]", local)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

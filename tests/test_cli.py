@@ -58,3 +58,21 @@ def test_an_option_that_the_job_ignores_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["run", "best_rated", "--data", str(tmp_path), "--strict"])
     assert "does not take: strict" in capsys.readouterr().err
+
+
+def test_a_truncated_export_is_refused_if_the_table_may_not_shrink_that_far(spark, tmp_path):
+    export, warehouse = tmp_path / "export.csv", str(tmp_path / "warehouse")
+
+    def load(n_records: int, max_shrink: str) -> tuple[int, int]:
+        export.write_text(export_text(record(0, movie) for movie in range(n_records)))
+        status = main(["load-files", str(export), "--output", warehouse, "--max-shrink", max_shrink])
+        return status, preview_movies(spark, warehouse).count()
+
+    assert [load(4, "0"), load(3, "0"), load(3, "0.25")] == [(0, 4), (1, 4), (0, 3)]
+
+
+@pytest.mark.parametrize("moment", ["2024-01-01T02:00", "2024-01-01T07:30+05:30"])
+def test_the_movies_as_of_a_moment(tmp_path, capsys, moment):
+    updates = [update(1, 1, minute=119, title="Before"), update(2, 1, minute=120, title="After")]
+    main(["run", "movies_as_of", "--data", write_tables(tmp_path, movie_updates=updates), "--as-of", moment])
+    assert "Before" in capsys.readouterr().out

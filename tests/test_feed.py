@@ -1,15 +1,19 @@
 """Merges and streams under late, repeated and interrupted deliveries. All updates are made up."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD
 from reelhouse.plans.merges import current_table, merge_genres, upsert_movies
-from reelhouse.streaming import activity, catalogue, ingest, live_reports
+from reelhouse.sinks.published import PublishedTable
+from reelhouse.sources.tables import read_table
+from reelhouse.streaming import activity, activity_sql, catalogue, ingest, ingest_sql, live_reports
 from reelhouse.streaming.inbox import Inbox
-from tests.helpers import rows_of
+from tests.helpers import assert_matches_sql, rows_of
 from tests.made_up_tables import (
     START,
     export_text,
@@ -150,3 +154,52 @@ def test_hourly_counts_take_late_updates_unless_told_otherwise(spark, tmp_path,
     feed.repeat_last_batch()
     hours = activity.hourly_quality_table(spark, feed.warehouse).read()
     assert [n_updates for _, n_updates in rows_of(hours, "hour_start", "n_updates")] == counts
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (activity.stream_hourly_quality, activity_sql.HOURLY_QUALITY),
+        (ingest.stream_read_exports, ingest_sql.ARRIVED_FILES),
+    ],
+    ids=["rows", "files"],
+)
+def test_a_backfill_that_crashed_is_resumed_by_running_it_again(spark, odd_data, tmp_path, monkeypatch, job, sql):
+    publish = PublishedTable.publish
+
+    def crash_after_second_batch(table, version, label=None, after=None):
+        published = publish(table, version, label, after)
+        if label and label.endswith("/1"):
+            raise OSError("made-up crash")
+        return published
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(PublishedTable, "publish", crash_after_second_batch)
+        job(spark, odd_data, str(tmp_path))
+    assert_matches_sql(job(spark, odd_data, str(tmp_path)), odd_data, sql)
+
+
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, odd_data, tmp_path):
+    raw = read_table(spark, odd_data, "movies_raw")
+    raw.repartition(5).write.parquet(str(tmp_path / "movies_raw.parquet"))
+    output = tmp_path / "warehouse"
+    streamed = ingest.stream_load_movies(spark, str(tmp_path), str(output))
+    assert_matches_sql(streamed, odd_data, ingest_sql.STREAMED_MOVIES)
+    assert ingest.streamed_table(spark, str(output), MOVIES_LOAD).stored.current().number == 3
+    assert not (output / "backfills").exists()
+
+
+def test_a_partitioned_table_is_streamed_with_its_partition_column(spark, odd_data, tmp_path):
+    updates = read_table(spark, odd_data, "movie_updates")
+    updates.repartition(2).write.partitionBy("is_deleted").parquet(str(tmp_path / "movie_updates.parquet"))
+    assert_matches_sql(activity.stream_hourly_quality(spark, str(tmp_path)), odd_data, activity_sql.HOURLY_QUALITY)
+
+
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, tmp_path):
+    files = Deliveries(spark, tmp_path, ingest.start_export_ingest)
+    (files.inbox / "1-new.csv").write_text(export_text([record(0, 1)]))
+    files.run()
+    (files.inbox / "2-old.csv").write_text(export_text([record(0, 2)]))
+    os.utime(files.inbox / "2-old.csv", (START.timestamp(),) * 2)
+    files.run()
+    assert rows_of(ingest.arrived_records(spark, files.warehouse).read(), "id") == [("1",), ("2",)]

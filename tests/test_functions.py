@@ -12,9 +12,15 @@ from reelhouse.functions.cells import is_missing, to_count, to_id, to_number
 from reelhouse.functions.dates import day_first_date, has_date_shape, iso_date, month_first_date, release_decade
 from reelhouse.functions.money import format_dollars, whole_dollars
 from reelhouse.functions.record_lists import RECORDS_TYPE, format_records
+from reelhouse.functions.spelling import respell_amount, respell_date, respell_id, respell_rating, respell_votes
 from reelhouse.operators.nesting import with_records
 from tests.helpers import evaluate, rows_of
 
+
+def unchanged(*cells: str | None) -> dict:
+    return dict(zip(cells, cells))
+
+
 CASES = {
     is_missing: {None: True, "": True, "NA": True, "#N/A N/A": True, "-1.#QNAN": True, "na": False, " ": False},
     to_id: {
@@ -50,6 +56,15 @@ CASES = {
         "$" + "9" * 30: 2**63 - 1,
         "$-" + "9" * 30: -(2**63),
     },
+    respell_id: {" 12 ": "12", "12.00": "12", **unchanged("12.5", "-12", "1 2", "12\n", None)},
+    respell_amount: {"$5": "5", "1,250,000.50": "1250000.50", **unchanged("7,5", "1,25,000", "$", "5$", None)},
+    respell_rating: {"7,5": "7.5", "10,00": "10.00", **unchanged("1,250", "7.5", ",5", None)},
+    respell_votes: {"1 vote": "1", "12 votes": "12", **unchanged("votes", "1.2k votes", None)},
+    respell_date: {
+        "1999-05-06": "06/05/1999",
+        "13/02/2003 10:00:00": "13/02/2003",
+        **unchanged("1999-02-30", "1999", "02/13/2003 10:00:00", "13/02/2003 (TV)", None),
+    },
 }
 
 RECORD_LISTS = {
