@@ -1,4 +1,4 @@
-"""The command line: list and run the jobs, load delimited files, and watch an inbox."""
+"""The command line: list and run the jobs, download and load delimited files, and watch an inbox."""
 
 import argparse
 import importlib
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import models, plans, streaming
 from reelhouse.operators.constraints import LoadRejected
+from reelhouse.plans.landing import fetch_exports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
 from reelhouse.plans.merges import promote_current_tables
 from reelhouse.plans.refresh import refresh_from_files
@@ -82,6 +83,11 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(arguments.show, truncate=60)
 
 
+def _fetch(arguments: argparse.Namespace) -> None:
+    wanted = _session(arguments).read.csv(arguments.addresses, "file_name string, url string", sep=";", mode="FAILFAST")
+    fetch_exports(wanted, arguments.data, arguments.connections).groupBy("http_status").count().show()
+
+
 def _load_files(arguments: argparse.Namespace) -> None:
     options = _options_for(
         refresh_from_files,
@@ -174,6 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="publish the returned rows as a table in this folder")
     run.add_argument("--show", type=int, default=30, help="how many of the returned rows to print")
 
+    fetch = commands.add_parser("fetch", help="download export files into the log that catalog_refresh reads")
+    fetch.set_defaults(action=_fetch)
+    fetch.add_argument("addresses", help="text files with one line 'file name;URL' for each export file")
+    fetch.add_argument("--data", required=True, help="folder of the input tables")
+    fetch.add_argument("--connections", type=int, default=8, help="downloads at a time")
+
     load = commands.add_parser("load-files", parents=[loading], help="load both tables from delimited files")
     load.set_defaults(action=_load_files)
     load.add_argument("files", nargs="+", help="files, folders or globs")

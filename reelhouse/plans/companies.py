@@ -20,8 +20,11 @@ def company_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "movies_raw").selectExpr("src_pos", *MOVIES_LOAD.cells, "production_companies")
     movies = with_records(MOVIES_LOAD.assess(raw).where("reason IS NULL"), "production_companies")
-    credits = movies.selectExpr("*", "posexplode(records) AS (position, company)").selectExpr(
-        "*", "company.id AS id_company", "array_position(records.id, company.id) = position + 1 AS is_first"
+    # In a sorted list, a company that is listed twice follows itself.
+    credits = (
+        movies.selectExpr("*", "sort_array(records) AS companies")
+        .selectExpr("*", "posexplode(companies) AS (position, company)")
+        .selectExpr("*", "company.id AS id_company", "NOT company.id <=> get(companies, position - 1).id AS is_first")
     )
     return credits.groupBy("id_company").agg(
         *named(

@@ -11,12 +11,12 @@ from reelhouse.functions.sql import literal, named, names_where
 from reelhouse.layout import GENRES, MOVIES, RAW_CELLS
 from reelhouse.operators.constraints import count_violations
 from reelhouse.operators.nesting import explode_records, with_records
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_spread, read_table
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the export, loaded without cleaning, would break each rule of the two tables."""
-    raw = read_table(spark, data_dir, "movies_raw").selectExpr("*", f"{to_id('id')} AS id_movies")
+    raw = read_spread(spark, data_dir, "movies_raw").selectExpr("*", f"{to_id('id')} AS id_movies")
     movies = raw.selectExpr("id_movies", "title", "release_date", f"{to_number('vote_count')} AS vote_count")
     lists = raw.where(f"NOT {is_missing('genres')} AND genres != '{EMPTY_LIST}'").select("id_movies", "genres")
     genres = explode_records(lists, "genres", "id_genres", "name_genres")
@@ -65,7 +65,7 @@ def explode_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of the export, how many cells are missing, distinct, numeric or shaped like a date."""
     pairs = ", ".join(f"{literal(cell)}, {cell}" for cell in RAW_CELLS)
-    raw = read_table(spark, data_dir, "movies_raw")
+    raw = read_spread(spark, data_dir, "movies_raw")
     cells = raw.selectExpr(f"stack({len(RAW_CELLS)}, {pairs}) AS (column_name, cell)")
     # Each distinct text is examined once. The zero rows keep every column in an empty export's profile.
     texts = cells.groupBy("column_name", "cell").agg(*named(n="count(*)"))

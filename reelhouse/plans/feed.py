@@ -19,7 +19,7 @@ from reelhouse.operators.sequences import (
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.merges import CHANGE_ORDER
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import output_folder
 
 LATE_AFTER_SECONDS = 3600
@@ -102,7 +102,7 @@ def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A gain is measured from the movie's last earlier week in the feed, or else from its stored count.
     """
-    edits = with_valid_id(read_table(spark, data_dir, "movie_updates").where("NOT is_deleted"))
+    edits = with_valid_id(read_spread(spark, data_dir, "movie_updates").where("NOT is_deleted"))
     counts = (
         compute_once(edits, "votes", to_number("vote_count"))
         .where(f"votes BETWEEN 0 AND {2**31 - 1}")

@@ -1,4 +1,4 @@
-"""From download attempts to raw files, and from raw files to the all-text landing table."""
+"""From addresses to download attempts, from those to raw files, and from raw files to the all-text landing table."""
 
 import logging
 
@@ -14,8 +14,9 @@ from reelhouse.plans.load_rules import LOADS, Load
 from reelhouse.session import MANY_SMALL_FILES, default_settings, side_by_side
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.published import REJECTED, PublishedTable, publish_rows
+from reelhouse.sources.downloads import download
 from reelhouse.sources.exports import read_exports
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, table_path
 from reelhouse.storage import materialize, output_folder
 
 logger = logging.getLogger(__name__)
@@ -88,6 +89,16 @@ def strict_load_verdicts(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def fetch_exports(wanted: DataFrame, data_dir: str, max_connections: int = 8) -> DataFrame:
+    """Download each ``(file_name, url)`` and add the attempts, failed ones too, to the data folder's log.
+
+    Returns the new attempts without their bodies.
+    """
+    attempts = materialize(download(wanted, max_connections))
+    attempts.write.mode("append").parquet(table_path(wanted.sparkSession, data_dir, "source_fetches"))
+    return attempts.drop("body")
+
+
 def land_files(fetches: DataFrame, warehouse: str) -> DataFrame:
     """Bring the raw folder up to date with the fetches, and return its ledger of stored files.
 

@@ -10,7 +10,7 @@ from reelhouse.operators.constraints import LoadRejected, enforce
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
 from reelhouse.session import side_by_side
 from reelhouse.sinks.published import PublishedTable, Version
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import output_folder
 
 
@@ -24,7 +24,8 @@ def load_movies(
     rows. Returns the published table.
     """
     table = curated_table(spark, output_folder(spark, output, "warehouse"), MOVIES_LOAD)
-    return run_load(read_table(spark, data_dir, "movies_raw"), MOVIES_LOAD, table, strict=strict, max_shrink=max_shrink)
+    raw = read_spread(spark, data_dir, "movies_raw")
+    return run_load(raw, MOVIES_LOAD, table, strict=strict, max_shrink=max_shrink)
 
 
 def load_genres(
@@ -37,12 +38,13 @@ def load_genres(
     ``max_shrink`` of the table's rows. Returns the published table.
     """
     table = curated_table(spark, output_folder(spark, output, "warehouse"), GENRES_LOAD)
-    return run_load(read_table(spark, data_dir, "movies_raw"), GENRES_LOAD, table, strict=strict, max_shrink=max_shrink)
+    raw = read_table(spark, data_dir, "movies_raw")
+    return run_load(raw, GENRES_LOAD, table, strict=strict, max_shrink=max_shrink)
 
 
 def dry_run_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the movies load would publish, without writing anything."""
-    return MOVIES_LOAD.build(read_table(spark, data_dir, "movies_raw"))
+    return MOVIES_LOAD.build(read_spread(spark, data_dir, "movies_raw"))
 
 
 def dry_run_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
 from reelhouse.plans.loads import curated_table
 from reelhouse.session import side_by_side
 from reelhouse.sinks.merged import MergedTable
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import output_folder
 
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -31,7 +31,7 @@ def upsert_movies(
     There is one run for each period of ``sent_at`` between the ``cutoffs``; by default the feed
     is merged in two halves. ``update_id`` is the update that decided a movie, null if none did.
     """
-    updates = read_table(spark, data_dir, "movie_updates")
+    updates = read_spread(spark, data_dir, "movie_updates")
     table = open_current_table(spark, data_dir, output_folder(spark, output, "warehouse"), MOVIES_LOAD)
     for sent_in_period in _periods(updates, cutoffs):
         merge_updates(updates.where(sent_in_period), MOVIES_LOAD, table)
@@ -44,7 +44,7 @@ def merge_genres(spark: SparkSession, data_dir: str, output: str | None = None)
     A delete or an empty list removes the movie's rows.
     """
     table = open_current_table(spark, data_dir, output_folder(spark, output, "warehouse"), GENRES_LOAD)
-    merge_updates(read_table(spark, data_dir, "movie_updates"), GENRES_LOAD, table)
+    merge_updates(read_spread(spark, data_dir, "movie_updates"), GENRES_LOAD, table)
     return table.read().drop("changed_at")
 
 

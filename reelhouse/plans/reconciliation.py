@@ -16,13 +16,13 @@ from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, REPEATED_ID, Load
 from reelhouse.plans.reports import REPORTS, index_entries
 from reelhouse.session import side_by_side
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.tables import read_catalogue, read_table
+from reelhouse.sources.tables import read_catalogue, read_spread, read_table
 from reelhouse.storage import materialize, output_folder
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load and each of its rules in turn, how many records the rule removes and how many remain."""
-    raw = read_table(spark, data_dir, "movies_raw")
+    raw = read_spread(spark, data_dir, "movies_raw")
     return union_all(_funnel(raw, load) for load in LOADS)
 
 
@@ -32,7 +32,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     Returns the saved records' reasons. ``fatal`` marks those that would fail a strict load, and
     ``kept_pos`` is the position of the record that a repeated id lost to.
     """
-    raw = read_table(spark, data_dir, "movies_raw")
+    raw = read_spread(spark, data_dir, "movies_raw")
     contests = (_contested_ids(raw, load) for load in LOADS)
     winners = reduce(lambda left, right: left.join(right, "id_movies", "full"), contests)
     screened = _screen_for_all_loads(raw)
@@ -81,7 +81,7 @@ def refresh_diff(spark: SparkSession, data_dir: str, output: str | None = None)
     The saved change set holds the full old and new rows; returned is a summary of each change.
     """
     old = read_table(spark, data_dir, "stored_movies")
-    new = MOVIES_LOAD.build(read_table(spark, data_dir, "movies_raw"))
+    new = MOVIES_LOAD.build(read_spread(spark, data_dir, "movies_raw"))
     saved = publish_rows(compare_by_key(old, new, MOVIES.key), f"{output_folder(spark, output, 'audit')}/movie_changes")
     return saved.selectExpr(
         "id_movies", "change_kind", "changed_columns", "old.lucro AS old_lucro", "new.lucro AS new_lucro"

@@ -14,7 +14,7 @@ from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS
 from reelhouse.operators.sequences import following, in_sequence
 from reelhouse.plans.load_rules import MOVIES_LOAD
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import output_folder
 
 _OVERVIEW = RAW_CELLS.index("overview")
@@ -35,7 +35,7 @@ def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None =
 
     Returns the saved records' overview and loaded cells; ``shift_by`` is how far they had slid.
     """
-    repaired = unshift(read_table(spark, data_dir, "movies_raw"))
+    repaired = unshift(read_spread(spark, data_dir, "movies_raw"))
     saved = publish_rows(repaired, f"{output_folder(spark, output, 'repair')}/repaired_export")
     return saved.selectExpr("src_pos", "shift_by", "id", "overview", *_LOADED_AFTER_OVERVIEW)
 
@@ -46,7 +46,7 @@ def repair_misspelled_cells(spark: SparkSession, data_dir: str, output: str | No
     Only spellings with one possible meaning are changed. Returns every change, which the saved
     records also keep in their column ``respelled``.
     """
-    repaired = respell(read_table(spark, data_dir, "movies_raw"))
+    repaired = respell(read_spread(spark, data_dir, "movies_raw"))
     saved = publish_rows(repaired, f"{output_folder(spark, output, 'repair')}/repaired_export")
     return saved.selectExpr("src_pos", "inline(respelled)")
 

@@ -17,7 +17,7 @@ from reelhouse.plans.genre_sets import genres_by_movie
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
 from reelhouse.plans.merges import CHANGE_ORDER, usable_updates
 from reelhouse.plans.reports import BEST_FIRST, RATING_COLUMNS
-from reelhouse.sources.tables import read_catalogue, read_table
+from reelhouse.sources.tables import read_catalogue, read_spread, read_table
 
 _WEEK = monday_of(utc_day("changed_at"))
 
@@ -28,7 +28,7 @@ def movies_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = No
     By default that is the start of the feed's last UTC day. ``update_id`` is the update that
     decided a movie, null if none did.
     """
-    updates, stored = read_table(spark, data_dir, "movie_updates"), read_table(spark, data_dir, "stored_movies")
+    updates, stored = read_spread(spark, data_dir, "movie_updates"), read_table(spark, data_dir, "stored_movies")
     moment = F.lit(as_of) if as_of else updates.selectExpr(utc_midnight("max(changed_at)")).scalar()
     earlier = usable_updates(updates.where(F.col("changed_at") < moment), MOVIES_LOAD)
     latest = keep_last(earlier, ["id_movies"], CHANGE_ORDER).selectExpr(*MOVIES_LOAD.output, "update_id", "is_deleted")
@@ -49,7 +49,7 @@ def catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = read_table(spark, data_dir, "stored_movies")
     closings = (
-        usable_updates(read_table(spark, data_dir, "movie_updates"), MOVIES_LOAD)
+        usable_updates(read_spread(spark, data_dir, "movie_updates"), MOVIES_LOAD)
         .groupBy("id_movies", *named(change_day=utc_day("changed_at")))
         .agg(*named(is_listed=f"max_by(NOT is_deleted, {struct_of(CHANGE_ORDER)})"))
     )
@@ -76,7 +76,7 @@ def weekly_genre_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     Movies that stay unchanged over the same span of weeks compete once for the whole span, so the
     catalogue is never copied for each week.
     """
-    updates = read_table(spark, data_dir, "movie_updates")
+    updates = read_spread(spark, data_dir, "movie_updates")
     entrants = _unchanged_spans(*read_catalogue(spark, data_dir), updates).selectExpr(
         "explode(genre_ids) AS id_genres", "since", "until", *RATING_COLUMNS
     )

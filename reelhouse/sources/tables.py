@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.layout import GENRES, LOADED_CELLS, MOVIES, RAW_CELLS, text_schema
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.storage import Folder
+from reelhouse.storage import Folder, parquet_extent
 
 SCHEMAS = {
     # One row per attempt to download an export file.
@@ -25,6 +25,8 @@ SCHEMAS = {
 }
 
 _PUBLISHED_AS = {"movies_raw": "repaired_export", "stored_movies": MOVIES.name, "stored_genres": GENRES.name}
+# Below this, one task is done with the rows before they could be dealt out.
+_MIN_ROWS_TO_SPREAD = 50_000
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -43,6 +45,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, data_dir, table))
 
 
+def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``read_table``, for jobs that work hard on every row.
+
+    A row group is read by one task, so a table that is a single file of few row groups would leave
+    most cores idle. Only such a table is dealt out; any other is not shuffled.
+    """
+    rows = read_table(spark, data_dir, table)
+    files = rows.inputFiles()
+    if len(files) != 1:
+        return rows
+    n_rows, n_row_groups = parquet_extent(spark, files[0])
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if n_rows >= _MIN_ROWS_TO_SPREAD and 2 * n_row_groups < n_cores else rows
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored movies and the stored genre bridge."""
     return read_table(spark, data_dir, "stored_movies"), read_table(spark, data_dir, "stored_genres")

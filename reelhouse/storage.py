@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,20 +38,14 @@ class Folder:
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all; it must not exist yet."""
         draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(draft), False)
-        try:
+        with closing(self._files.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
@@ -85,6 +80,15 @@ class InterimTable(Folder):
         self._files.cancelDeleteOnExit(self._child(""))
 
 
+def parquet_extent(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The numbers of rows and of row groups in a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount(), reader.getRowGroups().size()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.sources.tables import read_table, table_path
+from reelhouse.sources.tables import read_spread, table_path
 from reelhouse.storage import Folder
 from reelhouse.streaming.inbox import Inbox
 
@@ -27,7 +27,7 @@ def backfill(
     A table of many files is streamed where it lies. One with too few files for several batches
     is first dealt out row by row into deliveries, in a ``folder`` that is the job's own.
     """
-    rows = read_table(spark, data_dir, table)
+    rows = read_spread(spark, data_dir, table)
     n_files = len(rows.inputFiles())
     if n_files >= N_DELIVERIES:
         per_batch = math.ceil(n_files / N_DELIVERIES)

@@ -4,6 +4,7 @@ import pytest
 
 from reelhouse.cli import main
 from reelhouse.layout import EXPORT_CELLS, RAW_CELLS
+from reelhouse.plans.landing import land_export
 from reelhouse.plans.reports import preview_movies
 from reelhouse.sinks.published import read_published
 from reelhouse.streaming.ingest import arrived_records
@@ -76,3 +77,17 @@ def test_the_movies_as_of_a_moment(tmp_path, capsys, moment):
     updates = [update(1, 1, minute=119, title="Before"), update(2, 1, minute=120, title="After")]
     main(["run", "movies_as_of", "--data", write_tables(tmp_path, movie_updates=updates), "--as-of", moment])
     assert "Before" in capsys.readouterr().out
+
+
+def test_from_addresses_to_the_report_and_a_failed_download_keeps_the_last_copy(spark, tmp_path):
+    export, addresses = tmp_path / "export.csv", tmp_path / "addresses.txt"
+    data, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
+    addresses.write_text(f"movies.csv;{export.as_uri()}\n")
+    export.write_text(export_text([record(0, 1, title="Été")]))
+    main(["fetch", str(addresses), "--data", data])
+    export.unlink()
+    main(["fetch", str(addresses), "--data", data])
+
+    assert rows_of(land_export(spark, data, warehouse), "file_name", "failed_since") == [("movies.csv", 1)]
+    assert main(["run", "catalog_refresh", "--data", data, "--output", warehouse]) == 0
+    assert rows_of(read_published(spark, f"{warehouse}/genre_report"), "title") == [("Été",)]

@@ -15,11 +15,25 @@ from reelhouse.plans.snapshots import snapshot_files
 from reelhouse.plans.source_audits import export_version_diff
 from reelhouse.sinks.published import read_published
 from reelhouse.sources.delimited import read_delimited
+from reelhouse.sources.downloads import download
 from reelhouse.sources.exports import LARGE_FILE_BYTES, split_exports
 from tests.helpers import rows_of
 from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, write_tables
 
 
+def test_a_download_is_decoded_as_declared_and_no_failure_stops_the_others(spark):
+    wanted = [
+        ("declared.csv", "data:text/csv;charset=latin-1,%E9%0D%0A"),
+        ("garbled.csv", "data:text/csv,%E9"),
+        ("nowhere.csv", "not an address"),
+        ("plain.csv", "data:text/csv,%C3%A9"),
+    ]
+    attempts = download(spark.createDataFrame(wanted * 2, "file_name string, url string"), max_connections=2)
+    rows = rows_of(attempts, "file_name", "if(http_status = 200, body, NULL)", "fetch_id")
+    assert [body for _, body, _ in rows] == ["é\r\n", None, None, "é"]
+    assert len({fetch_id for _, _, fetch_id in rows}) == 4
+
+
 def test_only_a_newer_successful_download_replaces_a_file(spark, tmp_path):
     output = tmp_path / "warehouse"
     stored = output / "raw" / "movies.csv"

@@ -14,6 +14,7 @@ from reelhouse.models import box_office, genre_guess
 from reelhouse.models.registry import load_model
 from reelhouse.models.segments import movie_segments
 from reelhouse.models.suspicion import suspicious_updates
+from reelhouse.plans.feed import reverted_edits
 from reelhouse.plans.feed_sql import UPDATES
 from reelhouse.plans.identity import first_records
 from reelhouse.plans.identity_sql import FIRST_RECORDS
@@ -154,6 +155,13 @@ def test_planted_faults_rank_first_and_their_repairs_do_not(spark, tmp_path):
     assert len(rows) == 200 and {(place, reason, score) for place, _, reason, score in rows[5:]} == {(6, None, 0.0)}
 
 
+def test_edits_that_the_source_took_back_gather_at_the_top(spark, sample_data):
+    reverted = {update_id for (update_id,) in rows_of(reverted_edits(spark, sample_data), "update_id")}
+    ranking = rows_of(suspicious_updates(spark, sample_data), "place", "update_id")
+    was_reverted = np.array([update_id in reverted for _, update_id in ranking])
+    assert was_reverted[: len(ranking) // 20].mean() > 2 * was_reverted.mean()
+
+
 def test_every_odd_update_is_ranked_once(spark, odd_data, as_if_large):
     rows = rows_of(suspicious_updates(spark, odd_data), "update_id", "score", "place")
     assert [row[:1] for row in rows] == run_sql(odd_data, f"SELECT update_id FROM {UPDATES} ORDER BY 1")[1]

@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reelhouse.plans import feed, load_steps, rankings, reports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
 from reelhouse.sources.exports import split_exports
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_spread, read_table
 
 
 @pytest.fixture
@@ -79,3 +81,16 @@ def test_a_peek_returns_stored_rows_without_sorting(spark, sample_data, plan_of)
     peek = load_steps.peek_at_movies(spark, sample_data)
     assert "CollectLimit 5" in plan_of(peek)
     assert len(set(peek.collect()) & set(read_table(spark, sample_data, "stored_movies").collect())) == 5
+
+
+@pytest.mark.parametrize(("n_row_groups", "n_shuffles"), [(1, 1), (500, 0)])
+def test_only_a_file_that_tasks_cannot_share_is_dealt_out(spark, tmp_path, plan_of, n_row_groups, n_shuffles):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("too few cores to gain from dealing rows out")
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    positions = pa.table({"src_pos": range(100_000)})
+    pq.write_table(positions, folder / "movies_raw.parquet", row_group_size=100_000 // n_row_groups)
+    plan = plan_of(read_spread(spark, str(folder), "movies_raw").where("src_pos > 5").select("id"))
+    assert plan.count("Exchange") == n_shuffles
+    assert columns_read(plan) == {"src_pos", "id"} and "GreaterThan(src_pos,5)" in plan
