@@ -75,7 +75,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
-    names = ("output", "strict", "max_shrink", "names", "decades", "cutoffs", "as_of", "statement")
+    names = ("output", "strict", "max_shrink", "names", "decades", "cutoffs", "as_of", "n_buckets", "statement")
     options = _options_for(job, database=_database(arguments), **{name: getattr(arguments, name) for name in names})
     result = job(_session(arguments), arguments.data, **options)
     if arguments.save:
@@ -176,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--decade", dest="decades", action="append", help="rewrite only this decade's documents")
     run.add_argument("--cutoff", dest="cutoffs", action="append", type=_moment, help="start a new merge at this time")
     run.add_argument("--as-of", type=_moment, help="the time for movies_as_of")
+    run.add_argument("--buckets", dest="n_buckets", type=int, help="the number of buckets for bucket_catalogue")
     run.add_argument("--sql", dest="statement", help="the statement for run_sql")
     run.add_argument("--save", help="publish the returned rows as a table in this folder")
     run.add_argument("--show", type=int, default=30, help="how many of the returned rows to print")

@@ -1,5 +1,6 @@
 """The two full loads: from raw export records to the published movies table and genre bridge."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,6 +14,8 @@ from reelhouse.sinks.published import PublishedTable, Version
 from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 def load_movies(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, max_shrink: float = 1.0
@@ -108,4 +111,7 @@ def stage_load(
         n_lost = n_before - table.read(staged).count()
         if n_lost > max_shrink * n_before:
             raise LoadRejected(load.name, {"rows_lost": n_lost})
+    if logger.isEnabledFor(logging.INFO):
+        counts = table.read(staged).count(), table.read_quarantine(staged).count()
+        logger.info("%s: %d rows passed validation, %d records are in quarantine", load.name, *counts)
     return staged

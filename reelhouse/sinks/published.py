@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.sql import literal
+from reelhouse.sinks.buckets import read_bucketed, write_bucketed
 from reelhouse.storage import Folder
 
 REJECTED = "rejected"
@@ -29,16 +30,20 @@ class Version:
     """The folders that hold a table's rows and its quarantine, relative to the table's folder.
 
     ``label`` names the run or batch that made the version, so that a retry can recognise it.
+    With a ``bucket_key``, the rows are one folder of ``n_buckets`` buckets.
     """
 
     rows: list[str] = field(default_factory=list)
     quarantine: list[str] = field(default_factory=list)
     quarantine_type: str = "struct<reason: string>"
     schema: str = ""
+    bucket_key: str | None = None
+    n_buckets: int = 0
     label: str | None = None
     number: int = 0
 
     def extended_by(self, newer: "Version") -> "Version":
+        """This version's folders followed by those of a staged one."""
         return replace(newer, rows=self.rows + newer.rows, quarantine=self.quarantine + newer.quarantine)
 
 
@@ -86,7 +91,11 @@ class PublishedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the given version, by default the published one."""
-        return self.read_folders((version or self.current()).rows)
+        version = version or self.current()
+        if version.bucket_key:
+            (name,) = version.rows
+            return read_bucketed(self.spark, self.folder / name, self.schema, version.bucket_key, version.n_buckets)
+        return self.read_folders(version.rows)
 
     def read_quarantine(self, version: Version | None = None, fields: str | None = None) -> DataFrame:
         """The quarantine of the given version, by default the published one, or just some typed ``fields``."""
@@ -126,6 +135,16 @@ class PublishedTable:
         """Replace all rows, and return them as read back."""
         return self.read(self.publish(self.stage(rows, partition_by)))
 
+    def replace_bucketed(self, rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """Like ``replace``, in Parquet buckets that readers make use of until the next change.
+
+        This is meant for laying out rows anew, so the table keeps its quarantine and its label.
+        """
+        before, name = self.current(), _new_data_folder()
+        write_bucketed(rows, self.folder / name, key, n_buckets)
+        bucketed = replace(before, rows=[name], bucket_key=key, n_buckets=n_buckets)
+        return self.read(self.publish(bucketed, before.label, after=before))
+
     def append(self, rows: DataFrame, label: str | None = None, combine: Combine | None = None) -> None:
         """Add rows, and ``compact`` when folders pile up. Repeating the latest label adds nothing."""
         before = self.current()
@@ -187,7 +206,7 @@ class PublishedTable:
         return [*names[:n_kept], self._write(combine(names[n_kept:]))]
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = f"data-{uuid.uuid4().hex}"
+        name = _new_data_folder()
         rows.write.format(self._format).options(**self._options).partitionBy(*partition_by).save(self.folder / name)
         return name
 
@@ -217,3 +236,7 @@ def expose_to_sql(spark: SparkSession, qualified_name: str, location: str, schem
 
 def _version_file(number: int) -> str:
     return f"_version-{number:010d}.json"
+
+
+def _new_data_folder() -> str:
+    return f"data-{uuid.uuid4().hex}"

@@ -32,17 +32,18 @@ _MIN_ROWS_TO_SPREAD = 50_000
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where the Parquet data of an input table lies."""
     folder = Folder(spark, str(data_dir))
-    if table in _PUBLISHED_AS and not folder.has(f"{table}.parquet"):
-        published = PublishedTable(spark, folder / _PUBLISHED_AS[table], SCHEMAS[table])
-        if rows := published.current().rows:
-            (location,) = rows
-            return published.folder / location
+    if published := _published_in_place_of(spark, folder, table):
+        (location,) = published.current().rows
+        return published.folder / location
     return folder / f"{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, data_dir, table))
+    folder = Folder(spark, str(data_dir))
+    if published := _published_in_place_of(spark, folder, table):
+        return published.read()
+    return spark.read.schema(SCHEMAS[table]).parquet(folder / f"{table}.parquet")
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,3 +64,11 @@ def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored movies and the stored genre bridge."""
     return read_table(spark, data_dir, "stored_movies"), read_table(spark, data_dir, "stored_genres")
+
+
+def _published_in_place_of(spark: SparkSession, folder: Folder, table: str) -> PublishedTable | None:
+    """The output of an earlier job that stands for an input table which the folder lacks, if there is any."""
+    if table not in _PUBLISHED_AS or folder.has(f"{table}.parquet"):
+        return None
+    published = PublishedTable(spark, folder / _PUBLISHED_AS[table], SCHEMAS[table])
+    return published if published.current().rows else None
