@@ -5,13 +5,14 @@ of a large team pay into one pool instead, and each draws the pool less its own
 the same ranks for n rows.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from reelhouse.functions.sql import named
 from reelhouse.operators.columns import union_all
-from reelhouse.operators.skew import Salting, salted_join
+from reelhouse.operators.skew import Salting, fits_one_task, salted_join, shuffle_partitions
 from reelhouse.storage import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -56,16 +57,20 @@ def team_pagerank(teams: DataFrame, iterations: int, damping: float, max_paired_
 class _Channel:
     """Links along which a ``node`` receives ``inflow``, an expression of the ``share`` that their ``source`` sends.
 
-    The links are partitioned once and kept, so they stay in place while only the shares move.
+    Many links are partitioned once and cached, so they stay in place while only the shares move.
+    Fewer are not, since a cache would keep all its nearly empty partitions through every iteration.
     """
 
     def __init__(self, links: DataFrame, inflow: str):
+        spark, n_links = links.sparkSession, links.count()
         self._inflow = inflow
-        self._salting = Salting(links, "source", links.count())
-        spread = self._salting.spread(links, by=", ".join(links.columns))
-        self.links = spread.repartition(*self._salting.join_on).persist()
+        self._salting = Salting(links, "source", n_links)
+        self.links = self._salting.spread(links, by=", ".join(links.columns))
+        if not fits_one_task(spark, math.ceil(n_links / shuffle_partitions(spark))):
+            self.links = self.links.repartition(*self._salting.join_on).persist()
 
     def carry(self, shares: DataFrame) -> DataFrame:
+        """One ``(node, weight, inflow)`` row for each link."""
         sent = self.links.join(self._salting.copy(shares).hint("shuffle_hash"), self._salting.join_on)
         return sent.selectExpr("node", "weight", f"{self._inflow} AS inflow")
 

@@ -15,18 +15,25 @@ SAMPLES_PER_SLICE = 32
 
 _DEFAULT_TASK_ROWS = 200_000
 _SLICES_PER_PARTITION = 8
+_MAX_SLICES_PER_TASK = 32
 _MAX_SLICES = 2**15
 
 
 def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     """Whether an input is so small that even a key holding all of it is not worth splitting."""
-    return n_rows <= int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    return n_rows <= _task_rows(spark)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sample_for_slicing(rows: DataFrame, n_rows: int) -> DataFrame:
     """A sample in which ``SAMPLES_PER_SLICE`` rows stand for a slice, a fraction of a task's share."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    spark = rows.sparkSession
+    smallest_slice = max(_task_rows(spark) // _MAX_SLICES_PER_TASK, 1)
+    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), n_rows // smallest_slice, _MAX_SLICES)
     return rows.sample(min(1.0, SAMPLES_PER_SLICE * n_slices / max(n_rows, 1)), seed=0)
 
 
@@ -80,3 +87,7 @@ def salted_join(
         return rows.join(F.broadcast(measured.rows), key, how)
     salting = Salting(rows, key, max_rows)
     return salting.spread(rows, spread_by).join(salting.copy(measured.rows), salting.join_on, how).drop("_salt")
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.sql import named
 from reelhouse.operators.columns import union_all
+from reelhouse.operators.skew import shuffle_partitions
 from reelhouse.plans.load_rules import LOADS, Load
 from reelhouse.plans.loads import curated_table
 from reelhouse.session import side_by_side
@@ -21,7 +22,7 @@ def bucket_catalogue(
     Returns each table's number of rows as read back, and that of its fullest bucket.
     """
     warehouse = output_folder(spark, output, "warehouse")
-    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = n_buckets or shuffle_partitions(spark)
 
     def rewrite(load: Load) -> DataFrame:
         stored = read_table(spark, data_dir, f"stored_{load.name}")

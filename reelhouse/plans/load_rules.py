@@ -51,6 +51,7 @@ class Load:
         return [*(rule.reason for rule in self.record_rules), REPEATED_ID, *(rule.reason for rule in self.winner_rules)]
 
     def rule(self, reason: str) -> Rule:
+        """The rule that leaves records out under this reason."""
         return {rule.reason: rule for rule in (*self.record_rules, *self.winner_rules)}[reason]
 
     def is_fatal(self, reason: str = "reason") -> str:

@@ -80,6 +80,7 @@ class PublishedTable:
         return version
 
     def exists(self) -> bool:
+        """Whether any version has been published, even one without rows."""
         return self.current().number > 0
 
     def create_if_absent(self) -> bool:

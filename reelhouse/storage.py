@@ -21,12 +21,15 @@ class Folder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether a file or subfolder of that relative name exists."""
         return self._files.exists(self._child(name))
 
     def make(self, name: str = "") -> None:
+        """Create the subfolder, or the folder itself, unless it exists."""
         self._files.mkdirs(self._child(name))
 
     def names_in(self, name: str) -> list[str]:
+        """The names of a subfolder's entries, in order."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
     def last_match(self, pattern: str) -> str | None:
@@ -35,9 +38,11 @@ class Folder:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def bytes_in(self, name: str = "") -> int:
+        """The total size of the files below a subfolder, or below the folder itself."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -49,6 +54,7 @@ class Folder:
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder, never in place of another."""
         if self.has(new_name):
             raise FileExistsError(self / new_name)
         if not self._files.rename(self._child(name), self._child(new_name)):

@@ -14,7 +14,7 @@ from reelhouse.plans.merges import CHANGE_ORDER, assess_updates
 from reelhouse.session import default_settings
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
-from reelhouse.storage import InterimTable, output_folder
+from reelhouse.storage import InterimTable, is_local, output_folder
 from reelhouse.streaming.backfill import backfill
 from reelhouse.streaming.inbox import BatchHandler, Inbox
 
@@ -93,9 +93,10 @@ def consume_first_deliveries(
         .where("is_new")
         .drop("is_new")
     )
-    # Partitions of state are never coalesced, so by default there is one for each core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**_STATE_ON_DISK, **partitions}):
+    # Partitions of state are never coalesced, so a single machine gets one for each core by default.
+    # A cluster may start with few executors, and the checkpoint would keep their number for good.
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with default_settings(spark, {**_STATE_ON_DISK, **per_core}):
         return inbox.consume(new, checkpoint, on_batch, mode="update")
 
 

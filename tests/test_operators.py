@@ -165,7 +165,8 @@ def test_pooled_teams_rank_as_if_all_their_members_were_paired(spark, as_if_larg
 
 def test_teams_with_billions_of_pairs_are_ranked(spark):
     # Two teams of 100,000 share half their members.
-    teams = spark.range(0, 50_001, 50_000).selectExpr("id AS team", "sequence(id, id + 99999) AS members", "1 AS weight")
+    firsts = spark.range(0, 100_000, 50_000)
+    teams = firsts.selectExpr("id AS team", "sequence(id, id + 99999) AS members", "1 AS weight")
     ranks = team_pagerank(teams, 2, 0.85)
     assert rows_of(ranks.groupBy("degree").count()) == [(99_999, 100_000), (149_999, 50_000)]
     assert rows_of(ranks, "sum(rank)") == [(pytest.approx(1),)]
