@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.cells import is_missing, to_id
 from reelhouse.functions.spelling import respell_amount, respell_date, respell_id, respell_rating, respell_votes
-from reelhouse.functions.sql import struct_of
+from reelhouse.functions.sql import names_where, struct_of
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS
 from reelhouse.operators.sequences import following, in_sequence
 from reelhouse.plans.load_rules import MOVIES_LOAD
 from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.tables import read_spread, read_table
-from reelhouse.storage import output_folder
+from reelhouse.storage import materialize, output_folder
 
 _OVERVIEW = RAW_CELLS.index("overview")
 _BEFORE_OVERVIEW, _AFTER_OVERVIEW = EXPORT_CELLS[:_OVERVIEW], EXPORT_CELLS[_OVERVIEW + 1 :]
@@ -30,6 +30,24 @@ _RESPELLINGS = {
 }
 
 
+def repair_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the export with shifted cells moved back, split records joined and misspelled cells corrected.
+
+    Returns the position and title of every record that changed, with the ``repairs`` that it took.
+    """
+    raw = read_table(spark, data_dir, "movies_raw")
+    rejoined = materialize(rejoin(raw).where("tail_pos IS NOT NULL"))
+    halves = rejoined.selectExpr("explode(array(src_pos, tail_pos)) AS src_pos")
+    # Neither half reaches as far as the title, so records that have one need not take part in the join.
+    untitled = is_missing("title")
+    others = raw.where(f"NOT {untitled}").union(raw.where(untitled).join(halves, "src_pos", "left_anti"))
+    repaired = respell(unshift(others).unionByName(rejoined, allowMissingColumns=True))
+
+    saved = publish_rows(repaired, f"{output_folder(spark, output, 'repair')}/repaired_export")
+    taken = {"unshifted": "shift_by > 0", "rejoined": "tail_pos IS NOT NULL", "respelled": "size(respelled) > 0"}
+    return saved.selectExpr("src_pos", "title", f"{names_where(taken)} AS repairs").where("repairs != ''")
+
+
 def repair_shifted_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the export with every cell that slid to the right moved back, ready for the loads.
 
@@ -59,7 +77,7 @@ def rejoin_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recovered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that the load would gain from both repairs, as table rows with the ``repair`` that saved each."""
+    """The movies that the load would gain from unshifting and rejoining, with the ``repair`` that saved each."""
     raw = read_table(spark, data_dir, "movies_raw")
     cells = ("src_pos", *MOVIES_LOAD.cells)
     unshifted = unshift(raw).selectExpr(*cells, "if(shift_by > 0, 'unshifted', NULL) AS repair")
@@ -72,12 +90,12 @@ def recovered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def respell(raw: DataFrame) -> DataFrame:
     """The records with misspelled cells corrected, and ``respelled``: a list of the corrections made to each."""
     corrected = raw.selectExpr("*", *(f"{correct(cell)} AS new_{cell}" for cell, correct in _RESPELLINGS.items()))
-    cells = (f"new_{cell} AS {cell}" if cell in _RESPELLINGS else cell for cell in RAW_CELLS)
+    cells = (f"new_{cell} AS {cell}" if cell in _RESPELLINGS else cell for cell in raw.columns)
     notes = (
         f"if(new_{cell} != {cell}, struct('{cell}' AS column_name, {cell} AS found, new_{cell} AS corrected), NULL)"
         for cell in _RESPELLINGS
     )
-    return corrected.selectExpr("src_pos", *cells, f"array_compact(array({', '.join(notes)})) AS respelled")
+    return corrected.selectExpr(*cells, f"array_compact(array({', '.join(notes)})) AS respelled")
 
 
 def unshift(raw: DataFrame) -> DataFrame:

@@ -43,6 +43,18 @@ SELECT src_pos, column_name, found, CASE
 FROM cells WHERE corrected <> found
 """
 
+REPAIRED_RECORDS = f"""
+WITH rejoined AS MATERIALIZED (FROM ({REJOINED_RECORDS}) WHERE tail_pos IS NOT NULL),
+others AS (FROM ({UNSHIFTED_RECORDS}) WHERE src_pos NOT IN (SELECT unnest([src_pos, tail_pos]) FROM rejoined)),
+whole AS MATERIALIZED (
+    SELECT r.* EXCLUDE (id), m.id, m.budget
+    FROM (FROM rejoined UNION ALL BY NAME FROM others) r JOIN movies_raw m USING (src_pos)),
+respelled AS (WITH movies_raw AS (FROM whole) SELECT src_pos FROM ({RESPELLED_CELLS}))
+SELECT src_pos, title, concat_ws(',', if(shift_by > 0, 'unshifted', NULL), if(tail_pos IS NULL, NULL, 'rejoined'),
+    if(src_pos IN (FROM respelled), 'respelled', NULL)) AS repairs
+FROM whole WHERE repairs <> ''
+"""
+
 RECOVERED_MOVIES = f"""
 WITH rejoined AS (SELECT * EXCLUDE (id_movies), id_movies::TEXT AS id, 'rejoined' AS repair FROM ({REJOINED_RECORDS})),
 others AS (SELECT *, 'unshifted' AS repair FROM ({UNSHIFTED_RECORDS}) ANTI JOIN rejoined USING (src_pos)),

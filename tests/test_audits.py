@@ -1,9 +1,11 @@
 """What a refresh would lose or change, and what a repair wins back. All records and files are made up."""
 
+from reelhouse.layout import EXPORT_CELLS, RAW_CELLS
 from reelhouse.plans.loads import dry_run_movies
 from reelhouse.plans.reconciliation import refresh_report_impact
-from reelhouse.plans.repairs import repair_misspelled_cells
+from reelhouse.plans.repairs import repair_export, repair_misspelled_cells
 from reelhouse.plans.source_audits import vanished_movies
+from reelhouse.sources.tables import read_table
 from tests.helpers import rows_of
 from tests.made_up_tables import export_text, fetch, record, stored_genre, stored_movie, write_tables
 
@@ -35,6 +37,20 @@ def test_the_load_takes_a_record_once_it_is_respelled(spark, tmp_path):
     ]
 
 
+def test_a_repaired_export_loads_like_one_that_was_never_damaged(spark, tmp_path):
+    sound, cut = [record(movie, movie) for movie in (1, 2, 3)], EXPORT_CELLS.index("overview") + 1
+    first, second, third = ([{**row, "vote_average": "6,5"}.get(cell) for cell in EXPORT_CELLS] for row in sound)
+    lines = [first[:cut], ["the rest", *first[cut:]], [*second[:cut], " and more", *second[cut:]], third]
+    damaged = [{"src_pos": 10 * place, **dict(zip(RAW_CELLS, cells))} for place, cells in enumerate(lines)]
+
+    output = str(tmp_path / "repaired")
+    changed = repair_export(spark, write_tables(tmp_path / "damaged", movies_raw=damaged), output)
+    assert rows_of(changed.drop("title")) == [(0, "rejoined,respelled"), (20, "unshifted,respelled"), (30, "respelled")]
+    assert read_table(spark, output, "movies_raw").count() == 3
+    expected = dry_run_movies(spark, write_tables(tmp_path / "sound", movies_raw=sound))
+    assert rows_of(dry_run_movies(spark, output)) == rows_of(expected)
+
+
 def test_the_impact_of_a_refresh_lists_only_entries_that_change(spark, tmp_path):
     data = write_tables(
         tmp_path,
