@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions.sql import named
 from reelhouse.operators.skew import salted_join
-from reelhouse.storage import materialize
+from reelhouse.storage import InterimTable, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected ``(a, b)`` edges, one ``(node, root)`` row per node that is not its component's lowest.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014). They never add
-    edges, and they shorten a chain by a constant factor in each pass.
+    edges, and they shorten a chain by a constant factor in each pass. Only the last pass stays on disk.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = InterimTable(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while True:
-        links = materialize(links.distinct())
-        n_links, n_unsettled = _progress(links)
+        n_links, n_unsettled = _progress(links.rows)
         if not n_unsettled:
-            return links
-        links = _small_star(_large_star(links, n_links), n_links)
+            return links.rows
+        with links as superseded:
+            links = settle(_contract, superseded, n_links)
+
+
+def _contract(links: DataFrame, n_links: int) -> DataFrame:
+    return _small_star(_large_star(links, n_links), n_links).distinct()
 
 
 def _progress(links: DataFrame) -> tuple[int, int]:

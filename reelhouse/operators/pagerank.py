@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from reelhouse.functions.sql import named
 from reelhouse.operators.columns import union_all
 from reelhouse.operators.skew import Salting, fits_one_task, salted_join, shuffle_partitions
-from reelhouse.storage import materialize
+from reelhouse.storage import InterimTable, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -95,11 +95,15 @@ def _iterate(channels: Sequence[_Channel], iterations: int, damping: float) -> D
         gathered = named(strength="sum(weight)", rank=f"{(1 - damping) * equal_rank}D + {damping}D * sum(inflow)")
 
         ranks = nodes.selectExpr("*", f"{equal_rank}D AS rank")
+        saved = None
         for iteration in range(1, iterations + 1):
             shares = ranks.selectExpr("node AS source", "rank / strength AS share")
             ranks = union_all(channel.carry(shares) for channel in channels).groupBy("node").agg(*gathered)
             if iteration % per_checkpoint == 0 or iteration == iterations:
-                ranks = materialize(ranks)
+                superseded, saved = saved, InterimTable(ranks)
+                ranks = saved.rows
+                if superseded:
+                    superseded.free()
         return ranks.drop("strength")
     finally:
         for channel in channels:

@@ -37,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, the session has the given settings wherever the caller has chosen none."""
-    added = defaults.keys() - spark.conf.getAll.keys()
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, defaults[name])
     try:

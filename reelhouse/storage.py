@@ -2,10 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.session import default_settings
+
+# Spark otherwise keeps a query's shuffle files until the garbage collector happens to run.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_made_on_the_way: ContextVar[list["InterimTable"]] = ContextVar("made_on_the_way")
+
 
 class Folder:
     """Metadata operations on one folder. Rows are read and written by Spark, never here."""
@@ -68,20 +77,27 @@ class InterimTable(Folder):
     """Rows computed once into a new folder on shared storage.
 
     Reading ``rows`` from there cuts the lineage, outlives any executor and tells the optimizer
-    the true size. The folder is removed after a ``with`` block, or else when the application ends.
+    the true size. The folder is removed by ``free`` or after a ``with`` block, or else when the
+    application ends.
     """
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         super().__init__(spark, output_folder(spark, None, "interim"))
-        rows.write.parquet(self.path)
+        with default_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(self.path)
         self._files.deleteOnExit(self._child(""))
+        _made_on_the_way.get([]).append(self)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def __enter__(self) -> DataFrame:
         return self.rows
 
     def __exit__(self, *error: object) -> None:
+        self.free()
+
+    def free(self) -> None:
+        """Remove the folder, once nothing will read ``rows`` again."""
         self._files.delete(self._child(""), True)
         self._files.cancelDeleteOnExit(self._child(""))
 
@@ -120,3 +136,18 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """The rows, computed once into an ``InterimTable`` and read from there."""
     return InterimTable(rows).rows
+
+
+def settle(step: Callable[..., DataFrame], *arguments: object) -> InterimTable:
+    """Store the rows of ``step(*arguments)``, and free all interim tables that the step made on its way there."""
+    made: list[InterimTable] = []
+    token = _made_on_the_way.set(made)
+    try:
+        result = InterimTable(step(*arguments))
+        made.remove(result)
+    finally:
+        _made_on_the_way.reset(token)
+        for table in made:
+            table.free()
+    _made_on_the_way.get([]).append(result)
+    return result
