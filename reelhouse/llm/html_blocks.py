@@ -24,6 +24,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_BOXES = frozenset("div form main section td".split())
 _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
 # Words by which a class, an id or a role says that an element is not, or is, the article.
@@ -54,6 +55,7 @@ class _Element:
     tag: str
     parent: "_Element | None"
     depth: int = 0
+    attributes: str = ""
     is_furniture: bool = False
     is_named_article: bool = False
     in_article: bool = False
@@ -64,7 +66,8 @@ class _Element:
 def blocks_of(page: str, stop_words: frozenset[str]) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed; none is empty."""
     walk = _Walk(page)
-    _mark_regions(walk.elements)
+    _mark_furniture(walk.elements)
+    _mark_article(walk.elements)
     blocks = []
     for text, n_linked, gap, element in walk.blocks:
         words = text.lower().replace(",", "").replace(".", "").split(" ")
@@ -120,7 +123,8 @@ class _Walk:
         while self._current.tag == "p" or self._current.tag in _ENDED_BY_NEXT.get(tag, ()):
             self._close()
         if tag not in _VOID:
-            self._current = _Element(tag, self._current, self._current.depth + 1, *_marks(tag, attributes))
+            depth = self._current.depth + 1
+            self._current = _Element(tag, self._current, depth, attributes, *_marks(tag, attributes))
             self.elements.append(self._current)
             self._n_open[tag] += 1
 
@@ -150,33 +154,59 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
     return is_furniture, tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
 
 
-def _mark_regions(elements: list[_Element]) -> None:
-    """Hand the furniture marks down the tree, and choose the element that holds the article, if any does."""
+def _mark_furniture(elements: list[_Element]) -> None:
+    """Hand the furniture marks down the tree, and sum up each element's text and title outside furniture."""
     own = [(element.n_chars, element.has_title) for element in elements]
     _sum_upwards(elements)
-    n_page_chars = elements[0].n_chars
-    for element, (n_chars, has_title) in zip(elements, own):
+    for element in elements[1:]:
         # A form or a "with-sidebar" around the title and most of the text is a wrapper.
-        is_wrapper = element.has_title and 2 * element.n_chars > n_page_chars and element.tag != "header"
-        heads_article = element.has_title and element.parent is not None and element.parent.is_named_article
-        in_furniture = element.parent is not None and element.parent.is_furniture
-        element.is_furniture = in_furniture or (element.is_furniture and not is_wrapper and not heads_article)
-        element.n_chars, element.has_title = (0, False) if element.is_furniture else (n_chars, has_title)
+        is_wrapper = element.has_title and 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
+        heads_article = element.has_title and element.parent.is_named_article
+        element.is_furniture = element.parent.is_furniture or element.is_furniture and not (is_wrapper or heads_article)
+    for element, measures in zip(elements, own):
+        element.n_chars, element.has_title = (0, False) if element.is_furniture else measures
     _sum_upwards(elements)
 
+
+def _mark_article(elements: list[_Element]) -> None:
+    """Mark the innermost box with the title and much of the text, or with most of the text, if there is any.
+
+    A box that stands beside a paragraph or beside another of its kind is only a part of the article.
+    """
+    filled = [element for element in elements[1:] if element.n_chars]
+    kinds = Counter((element.parent, element.tag, element.attributes) for element in filled)
+    beside_paragraphs = {element.parent for element in filled if element.tag == "p"}
+
     def holds_article(element: _Element) -> bool:
-        is_large = 3 * element.n_chars > elements[0].n_chars
-        if element.is_named_article:
-            return is_large or (element.has_title and element.tag in ("article", "main"))
-        return is_large and element.has_title and element.tag not in ("", "body", "h1")
+        share = element.n_chars / elements[0].n_chars
+        if element.tag in ("article", "main"):
+            return element.has_title or share > 1 / 2
+        if element.tag not in _BOXES or kinds[element.parent, element.tag, element.attributes] > 1:
+            return False
+        if element.has_title:
+            return share > 1 / 3
+        is_in_article = element.parent.tag != "body" and element.parent in beside_paragraphs
+        return not is_in_article and share > (1 / 2 if element.is_named_article else 2 / 3)
 
-    # The innermost wins, so that a wrapper does not bring along what stands beside the article.
     def rank(element: _Element) -> tuple:
-        return element.has_title, element.tag == "article", element.is_named_article, element.depth
-
-    article = max(filter(holds_article, elements), key=rank, default=None)
-    for element in elements[1:]:
-        element.in_article = element is article or element.parent.in_article
+        return element.tag == "article", element.tag == "article" and element.has_title, element.depth
+
+    candidates = list(filter(holds_article, filled))
+    if titled := [element for element in candidates if element.has_title]:
+        candidates = _within(max(titled, key=rank), elements).intersection(candidates)
+    if article := max(candidates, key=rank, default=None):
+        for element in _within(article, elements):
+            element.in_article = True
+        for element in filled:
+            element.in_article |= element.tag == "h1" and element.parent is article.parent and not article.has_title
+
+
+def _within(outer: _Element, elements: list[_Element]) -> set[_Element]:
+    found = {outer}
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _sum_upwards(elements: list[_Element]) -> None:

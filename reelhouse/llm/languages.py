@@ -63,7 +63,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
                 cells = list(sizes).index(language.as_py()) * counts.size + found
                 yield pa.record_batch({"cell": cells, "count": counts.ravel()[found]})
 
-    cells = rows.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").agg(*named(count="sum(count)")).toArrow()
+    by_batch = rows.mapInArrow(count, "cell bigint, count bigint")
+    cells = by_batch.groupBy("cell").agg(*named(count="sum(count)")).toArrow()
     counts = np.zeros((len(sizes), len(_GRAM_SIZES), 2**_FEATURE_BITS), np.float32)
     counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     own = counts * 2**_FEATURE_BITS / np.maximum(counts.sum(axis=2, keepdims=True), 1)
@@ -139,7 +140,8 @@ def _select(likelihoods: np.ndarray, bounds: np.ndarray, priors: np.ndarray, pen
     ranked = np.argsort(-free_shares, axis=0, kind="stable")
     shares = np.zeros_like(free_shares)
     shares[ranked[0], texts] = 1
-    reached = np.add.reduceat(np.log(likelihoods[np.repeat(ranked[0], n_stretches), np.arange(bounds[-1])]), bounds[:-1])
+    in_largest = likelihoods[np.repeat(ranked[0], n_stretches), np.arange(bounds[-1])]
+    reached = np.add.reduceat(np.log(in_largest), bounds[:-1])
     price = penalty + np.log(n_stretches) / 2
     for candidates in ranked[1:]:
         tried = np.flatnonzero(best_possible - reached > price)
@@ -155,7 +157,7 @@ def _select(likelihoods: np.ndarray, bounds: np.ndarray, priors: np.ndarray, pen
 
 
 def _identify(texts: Texts, model: LanguageModel, penalty: float) -> pa.StructArray:
-    has_letter = pc.match_substring_regex(texts.to_arrow().view(pa.large_string()), r"\pL").to_numpy(zero_copy_only=False)
+    has_letter = np.array(pc.match_substring_regex(texts.to_arrow().view(pa.large_string()), r"\pL"))
     if not model.languages:
         has_letter = np.zeros_like(has_letter)
         model = LanguageModel([UNDETERMINED], np.ones(1), np.zeros((1, *model.weights.shape[1:]), np.float32))

@@ -72,10 +72,12 @@ def _first_pass(blocks: str, rules: BlockRules) -> str:
     is_likely = f"b.in_article OR {is_prose} AND length(b.text) >= {rules.likely_length}"
 
     def judged(some: str) -> str:
-        return f"transform({some}, b -> struct(b.text, b.tag, b.depth, b.gap, {is_likely} AS is_likely, {is_good} AS is_good))"
+        labels = f"{is_likely} AS is_likely, {is_good} AS is_good"
+        return f"transform({some}, b -> struct(b.text, b.tag, b.depth, b.gap, {labels}))"
 
     def between_ends(some: str, gap: str, are_good: bool) -> str:
-        end = f"array(struct('' AS text, '' AS tag, 0 AS depth, end_gap AS gap, false AS is_likely, {are_good} AS is_good))"
+        labels = f"false AS is_likely, {are_good} AS is_good"
+        end = f"array(struct('' AS text, '' AS tag, 0 AS depth, end_gap AS gap, {labels}))"
         restarted = "struct(b.text, b.tag, b.depth, if(i = 0, end_gap, b.gap) AS gap, b.is_likely, b.is_good)"
         return let(f"concat({end}, transform({some}, (b, i) -> {restarted}), {end})", end_gap=gap)
 

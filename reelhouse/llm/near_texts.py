@@ -67,7 +67,7 @@ def _linked(texts: DataFrame, shingle_words: int, min_percent: int, seed: int) -
     sets = sketched.where("id IS NOT NULL AND n_shingles > 0").groupBy("fingerprint")
     classes = materialize(sets.agg(*named(id="min(id)", bands="first(bands)", sketch="first(sketch)")))
     families = settle(_families, classes, max_bits).rows
-    roots = _components(families, texts, shingle_words, min_percent, max_bits).toDF("id", "root")
+    roots = _confirmed(families, texts, shingle_words, min_percent, max_bits).toDF("id", "root")
     labels = materialize(classes.join(roots, "id", "left").selectExpr("fingerprint", "coalesce(root, id) AS root"))
     return sketched.join(labels, "fingerprint", "left").selectExpr(
         "id AS doc_id",
@@ -112,14 +112,15 @@ def _families(classes: DataFrame, max_bits: int) -> DataFrame:
         return _forest(rows, spanning_roots(_sketches_agree(rows, n_first, max_bits), len(rows)))
 
     shared = materialize(buckets.where("size > 1").join(sketches.toDF("leader", "leader_sketch"), "leader"))
-    members = materialize(entries.join(shared, "group").join(sketches, "id").selectExpr("* EXCEPT (leader_sketch)", clique))
+    beside_leader = entries.join(shared, "group").join(sketches, "id")
+    members = materialize(beside_leader.selectExpr("* EXCEPT (leader_sketch)", clique))
     roots = connected_components(_links(members.withColumn("load", F.lit(1 / _BLOCK_ROWS)), compare))
     centrality = members.groupBy("id").agg(*named(centrality="sum(size)"))
     grouped = roots.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
     return grouped.join(centrality, "id").join(sketches, "id")
 
 
-def _components(families: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, max_bits: int) -> DataFrame:
+def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, max_bits: int) -> DataFrame:
     def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
         return (shingles for chunk in chunks_of(column) for shingles in shingle_sets(chunk, shingle_words).each())
 

@@ -29,6 +29,7 @@ from reelhouse.storage import InterimTable, materialize
 _LEAF_BITS = 44
 _MIN_FLOOD_SAMPLES = 8
 _ROWS_PER_STEP = 1024
+_PAIRS_PER_STEP = 2**16
 _LINK_COUNTS = "id bigint, n_links bigint, reaches bigint"
 
 
@@ -122,13 +123,15 @@ def _links_in_leaves(routed: DataFrame, forest: Broadcast, width: int, threshold
         ids, units = rows["id"].to_numpy(), unit_rows(rows["embedding"], width)
         first, second = sides_of(len(rows), n_first)
         is_link = units[first] @ units[second].T >= threshold
-        one, other = np.nonzero(is_link)
-        one, other = one[one < other + second.start], other[one < other + second.start] + second.start
-        one, other = _met_first_in(rows["group"][0].as_py(), forest.value, units, one, other)
-
-        is_link[:] = False
-        is_link[one, other - second.start] = True
-        n_links = np.bincount(np.concatenate([one, other]), minlength=len(rows))
+        is_link = np.triu(is_link, 1) if first == second else is_link
+        pairs = np.argwhere(is_link)
+        for at in range(0, len(pairs), _PAIRS_PER_STEP):
+            step = pairs[at : at + _PAIRS_PER_STEP]
+            is_link[*step.T] = _meet_first_in(rows["group"][0].as_py(), forest.value, units, step + [0, second.start])
+
+        n_links = np.zeros(len(rows), np.int64)
+        n_links[first] += is_link.sum(axis=1)
+        n_links[second] += is_link.sum(axis=0)
         reaches = lowest_ids(ids, spanning_roots(is_link, len(rows)))
         return {"id": ids[n_links > 0], "n_links": n_links[n_links > 0], "reaches": reaches[n_links > 0]}
 
@@ -137,16 +140,14 @@ def _links_in_leaves(routed: DataFrame, forest: Broadcast, width: int, threshold
     return map_tiles(members, compare, _LINK_COUNTS)
 
 
-def _met_first_in(
-    leaf: int, trees: list[tuple], units: np.ndarray, one: np.ndarray, other: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no leaf with a lower number than this one."""
+def _meet_first_in(leaf: int, trees: list[tuple], units: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows shares no leaf with a lower number than this one."""
+    is_first = np.ones(len(pairs), bool)
     for number in range((leaf >> _LEAF_BITS) + 1):
-        if len(one):
-            pairs, shared = Tree(*trees[number]).shared_leaves(units, one, other)
-            met_before = pairs[(number << _LEAF_BITS | shared) < leaf]
-            one, other = np.delete(one, met_before), np.delete(other, met_before)
-    return one, other
+        if len(left := np.flatnonzero(is_first)):
+            together, shared = Tree(*trees[number]).shared_leaves(units, *pairs[left].T)
+            is_first[left[together[(number << _LEAF_BITS | shared) < leaf]]] = False
+    return is_first
 
 
 def _links_in_cliques(routed: DataFrame) -> DataFrame:

@@ -93,7 +93,8 @@ def context_trie(gram_counts: DataFrame, order: int) -> DataFrame:
         f"explode(sequence(0, {order})) AS level", "term", f"int(shiftright(term, {8 * order})) AS symbol", "count"
     ).selectExpr("*", f"shiftright(term & {256**order - 1}, 8 * ({order} - level)) AS context")
     summed = edges.groupBy("level", "context", "symbol").agg(*named(count="sum(count)"))
-    return summed.groupBy("level", "context").agg(*named(counts="map_from_entries(collect_list(struct(symbol, count)))"))
+    by_symbol = "map_from_entries(collect_list(struct(symbol, count)))"
+    return summed.groupBy("level", "context").agg(*named(counts=by_symbol))
 
 
 def log_probabilities(trie: DataFrame, order: int) -> DataFrame:

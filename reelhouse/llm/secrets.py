@@ -38,8 +38,10 @@ class CharacterClass:
     min_entropy: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Form("assign", _ASSIGNMENT, group=2, min_length=8),
     Form("access", "AKIA[A-Z0-9]{12,}"),
     Form("hex", "[0-9a-f]{32,}"),
 )
@@ -92,10 +94,11 @@ def find_secrets(
 
 
 def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of ``text`` that the spans in ``secrets`` cover by ``mask``; other texts stay as they are."""
+    """Replace each stretch of ``text`` that the spans in ``secrets`` cover by ``mask``; the rest stays as it is."""
     kept = "array_join(slice(characters, int({start}) + 1, int({end} - {start})), '')"
     reached = "coalesce(get(covered, i - 1), 0)"
-    before_span = f"if(i = 0 OR s.start > {reached}, {kept.format(start=reached, end='s.start')} || {literal(mask)}, '')"
+    gap = kept.format(start=reached, end="s.start")
+    before_span = f"if(i = 0 OR s.start > {reached}, {gap} || {literal(mask)}, '')"
     rest = kept.format(start="element_at(covered, -1)", end="size(characters)")
     masked = let(
         f"array_join(transform(secrets, (s, i) -> {before_span}), '') || {rest}",
@@ -122,7 +125,8 @@ def peak_entropy(run: str, kind: CharacterClass) -> str:
     lowest = f"if(step.i < {kind.window}, {total}, least(w.lowest, {total}))"
     empty = f"struct(array_repeat(0, {len(kind.alphabet)}) AS counts, 0D AS total, 0D AS lowest)"
     slide = f"(w, step) -> struct({counts} AS counts, {total} AS total, {lowest} AS lowest)"
-    return let(f"aggregate({steps}, {empty}, {slide}, w -> log2({kind.window}) - w.lowest / {kind.window})", codes=codes)
+    finish = f"w -> log2({kind.window}) - w.lowest / {kind.window}"
+    return let(f"aggregate({steps}, {empty}, {slide}, {finish})", codes=codes)
 
 
 def _known_spans(form: Form) -> str:

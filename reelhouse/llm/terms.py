@@ -110,4 +110,5 @@ def _sums(terms: pa.Array, bounds: np.ndarray, common: pa.Table) -> pa.StructArr
     names = common.column_names[1:]
     sums = [pa.array(sums_of(np.append(common[name].to_numpy(), 0.0).take(places), bounds)) for name in names]
     rare = np.flatnonzero(places == len(common))
-    return pa.StructArray.from_arrays([*sums, lists_of(terms.take(rare), np.searchsorted(rare, bounds))], [*names, "rare"])
+    rare_terms = lists_of(terms.take(rare), np.searchsorted(rare, bounds))
+    return pa.StructArray.from_arrays([*sums, rare_terms], [*names, "rare"])

@@ -11,12 +11,12 @@ from tests.helpers import rows_of
 from tests.llm.helpers import documents, plan_of, with_clashing_columns
 
 # Three languages made up for the tests.
-SYLLABLES = {"ka": "ka ki ku ra mo shi na".split(), "ul": "ull ber gor an dra ö na".split(), "ру": "ру да ко не ли".split()}
+SYLLABLES = {"ka": "ka ki ku ra mo shi na", "ul": "ull ber gor an dra ö na", "ру": "ру да ко не ли"}
 
 
 def prose(language: str, n_chars: int, seed: int = 0) -> str:
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(n_chars // 3))[:n_chars]
+    rng, syllables = random.Random(seed), SYLLABLES[language].split()
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n_chars // 3))[:n_chars]
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +75,10 @@ def test_filtering_on_the_result_identifies_only_once(spark, model):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
-    predicted = document_languages(spark, sample_data).join(spark.read.parquet(f"{sample_data}/documents.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_data}/documents.parquet")
+    predicted = document_languages(spark, sample_data).join(labels, "doc_id")
     rows = rows_of(predicted, "doc_id", "held_out", "lang_pred = lang", "score")
-    assert all(held_out == (zlib.crc32(str(id).encode()) % 4 == 2) and 0 <= score <= 1 for id, held_out, _, score in rows)
+    for doc_id, held_out, _, score in rows:
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and 0 <= score <= 1
     hits = [is_right for _, held_out, is_right, _ in rows if held_out]
     assert sum(hits) >= 0.99 * len(hits) > 0

@@ -33,8 +33,10 @@ def test_marked_furniture_goes_even_if_it_reads_like_prose(spark):
 
 
 def test_without_marks_short_blocks_inherit_from_their_nearest_decided_neighbours(spark):
-    flat = f"{LINKS}<div>Log in</div>{LINKS}<h2>Title</h2><div>{PROSE}</div><div>Yes.</div><div>{PROSE}</div>{LINKS}<div>© 2020"
-    nested = f"<div>{LINKS}<p>Menu</div><div><div>First.</div><div>{PROSE}</div><div>Last.</div></div><div><p>Imprint</div>"
+    body = f"<h2>Title</h2><div>{PROSE}</div><div>Yes.</div><div>{PROSE}</div>"
+    flat = f"{LINKS}<div>Log in</div>{LINKS}{body}{LINKS}<div>© 2020"
+    box = f"<div><div>First.</div><div>{PROSE}</div><div>Last.</div></div>"
+    nested = f"<div>{LINKS}<p>Menu</div>{box}<div><p>Imprint</div>"
     assert lines_of(spark, flat, nested) == [["Title", PROSE, "Yes.", PROSE], ["First.", PROSE, "Last."]]
 
 
@@ -47,10 +49,18 @@ def test_length_stop_words_and_links_each_decide(spark):
 def test_the_title_shows_the_article_among_unnamed_boxes(spark):
     story = f"<div class=b2><h1>Title</h1><p>{PROSE}<p>{PROSE}</div>"
     boxes = f"<form><div class=b1>{story}<div class=b3><h3>Ann wrote</h3><p>{PROSE}</div></div></form>"
-    in_parts = f"<div class=content><h1>Title</h1><div class=post-part>{PROSE}</div><div class=post-part>{PROSE}</div></div>"
+    in_parts = f"<div class=content><h1>Title</h1>{f'<div class=post-part>{PROSE}</div>' * 2}</div>"
     assert lines_of(spark, boxes, in_parts) == [["Title", PROSE, PROSE]] * 2
 
 
+def test_a_site_name_in_a_heading_does_not_pull_in_the_whole_page(spark):
+    story, rest = f"<h2>Title</h2>{f'<p>{PROSE}' * 3}", f"<div class=c>{PROSE}</div>"
+    site = "<div class=a><h1>Site</h1></div>"
+    pages = [f"<div>{site}<{box}>{story}</{box}>{rest}</div>" for box in ("article", "section")]
+    title_apart = f"<div><h1>Title</h1><div class=entry-content>{f'<p>{PROSE}' * 3}</div>{rest}</div>"
+    assert lines_of(spark, *pages, title_apart) == [["Title", PROSE, PROSE, PROSE]] * 3
+
+
 def test_references_and_white_space(spark):
     page = "<ARTICLE><P> a&amp;b &lt;p&gt;&#x1F600;&eacute;\n\t<b>bo</b>ld<br>1 < 2&nbsp;&amp;lt; <p>next"
     assert lines_of(spark, page) == [["a&b <p>😀é bold 1 < 2 &lt;", "next"]]

@@ -39,7 +39,8 @@ def test_named_weights_and_a_budget_that_cannot_be_met(spark):
 
 
 def test_the_partial_epoch_follows_quality_on_any_partitioning(spark, as_if_large, configure):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "'hot' AS source", "1L AS size", "if(id % 2 = 0, .8, .2) AS quality")
+    quality = "if(id % 2 = 0, 0.8, 0.2) AS quality"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'hot' AS source", "1L AS size", quality)
     taken = rows_of(mix_sources(docs, [1], share=0.05).where("copies = 1"), "doc_id")
     assert len(taken) == 1000
     assert sum(id % 2 == 0 for (id,) in taken) == pytest.approx(795, abs=45)
@@ -49,7 +50,7 @@ def test_the_partial_epoch_follows_quality_on_any_partitioning(spark, as_if_larg
 
 
 def test_noise_and_repetition_lower_the_quality(spark):
-    texts = ["four plain little words", "spam spam spam spam", "a# b# c# d##", None, " ", "a b\x0bc", "w " * 10**6]
+    texts = ["four plain little words", "spam spam spam spam", "a# b# c# d##", None, " ", "a\xa0b\x0bc", "w " * 10**6]
     found = rows_of(with_size_and_quality(documents(spark, texts)), "doc_id", "size", "round(quality, 2)")
     assert [row[1:] for row in found] == [(4, 1), (4, 0.25), (4, 0.58), (0, 0), (0, 0), (2, 0.8), (10**6, 0)]
 

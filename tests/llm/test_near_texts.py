@@ -59,7 +59,9 @@ def test_floods_chains_and_borderline_copies_in_divided_groups(spark, monkeypatc
     monkeypatch.setattr(near_texts, "_BLOCK_ROWS", 16)
     rng, original, passage = random.Random(0), invented_words(120, 1), invented_words(80, 2)
     flood = [edited(original, rng.randint(0, 5), rng) for _ in range(150)]
-    chain = list(itertools.accumulate(range(25), lambda words, _: edited(words, 2, rng), initial=invented_words(120, 3)))
+    chain = [invented_words(120, 3)]
+    for _ in range(25):
+        chain.append(edited(chain[-1], 2, rng))
     sharing_a_passage = [passage + invented_words(rng.randint(5, 25), 100 + seed) for seed in range(60)]
     texts = [" ".join(words) for words in flood + chain + sharing_a_passage]
     rng.shuffle(texts)

@@ -18,7 +18,8 @@ from reelhouse.llm.tokenizing import BatchTokenizer, read_tokenizer
 from tests.helpers import rows_of
 from tests.llm.helpers import documents, invented_words, with_clashing_columns
 
-PARTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "the", "é", "à", "語", "😀", "'s", "'", "1", "!", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\u2029", "\x85", "\x1c"]
+PARTS = [*SPACES, "the", "é", "à", "語", "😀", "'s", "'", "1", "!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,8 @@ def test_the_curve_visits_every_cell_once_by_unit_steps(dimensions, bits):
 def test_odd_documents_survive_the_round_trip_through_sequences(spark, tokenizer):
     texts = [None, "", "same text", "same text", "twice", "twice", "no id", " ".join(invented_words(9000, 1))]
     ids = [1, 2, 3, 4, 5, 5, None, 7]
-    pieces = pack_documents(with_clashing_columns(documents(spark, texts, ids=ids), "ids", "length"), sequence_length=100)
+    docs = with_clashing_columns(documents(spark, texts, ids=ids), "ids", "length")
+    pieces = pack_documents(docs, sequence_length=100)
     sequences = rows_of(assemble_sequences(pieces, sequence_length=100), "sequence_id", "ids", "n_tokens")
     order = [doc_id for _, _, doc_id in rows_of(pieces.where("start = 0"), "sequence_id", "offset", "doc_id")]
     expected = [id for doc_id in order for id in ids_of(tokenizer, texts[ids.index(doc_id)]) + [1]]

@@ -19,8 +19,8 @@ def folder(spark, tmp_path_factory):
     rng, vocabulary = random.Random(0), invented_words(80, 0)
     clean = [" ".join(rng.choices(vocabulary, k=100)) for _ in range(30)]
     # The password is made up for the test.
-    planted = {30: clean[0], 31: f"{clean[1]} again", 32: f"{' '.join(vocabulary)} password=Tr0ub4dor3", 33: None, 34: "12 ?"}
-    texts, ids = [*clean, *planted.values(), clean[2], " ".join(vocabulary[::-1])], [*range(35), 2, None]
+    planted = [clean[0], f"{clean[1]} again", f"{' '.join(vocabulary)} password=Tr0ub4dor3", None, "12 ?"]
+    texts, ids = [*clean, *planted, clean[2], " ".join(vocabulary[::-1])], [*range(35), 2, None]
     docs = documents(spark, texts, ids=ids, langs=[None] + ["en"] * 36, sources=["a"] * 10 + [None] * 27)
     data = tmp_path_factory.mktemp("corpus")
     with_clashing_columns(docs, "language", "secrets").write.parquet(str(data / "documents.parquet"))
@@ -62,7 +62,8 @@ def test_the_mix_has_its_weights_and_is_packed_whole(spark, folder):
 
 def test_a_second_run_repeats_no_finished_stage(spark, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGE_NAMES])
-    assert corpus_pipeline.run(spark, str(folder), str(folder / "out")).count() == result_of(spark, folder, "packing").count()
+    again = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
+    assert again.count() == result_of(spark, folder, "packing").count()
 
 
 def test_without_labels_every_text_with_a_letter_stays(spark):

@@ -54,7 +54,7 @@ def test_scores_are_exact_however_few_terms_are_broadcast(spark, order, max_broa
     texts = [None, None, "", " ", "ÉÉ é The THE", "語\x00😀", "x" * 100, "x" * 100, "long and dull " * 200_000]
     texts += [" ".join(rng.choices(vocabulary, k=20)) for _ in range(12)]
     docs = with_clashing_columns(documents(spark, texts), "score", "is_training")
-    scored = score_documents(docs, "doc_id % 2 = 0", order=order, max_broadcast=max_broadcast).orderBy("doc_id").collect()
+    scored = sorted(score_documents(docs, "doc_id % 2 = 0", order=order, max_broadcast=max_broadcast).collect())
     assert [row.held_out for row in scored] == [id % 2 == 1 for id in range(len(texts))]
     assert [row.score for row in scored] == pytest.approx(plain_scores(texts[::2], texts, order))
     assert [tuple(row)[2:6] for row in scored] == plain_baseline(texts[::2], texts)
@@ -64,7 +64,8 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark):
     counts = Counter(context + bytes([symbol]) for context, symbol in events("abracadabra, a cadaver", 3))
     contexts = [b"abr", b"xra", b"xxa", b"xxx"]
     counts.update({context + bytes([symbol]): 0 for context in contexts for symbol in range(256)})
-    grams = spark.createDataFrame([(int.from_bytes(g, "little"), n) for g, n in counts.items()], "term long, count long")
+    terms = [(int.from_bytes(gram, "little"), n) for gram, n in counts.items()]
+    grams = spark.createDataFrame(terms, "term long, count long")
     sums = Counter()
     for term, score in log_probabilities(context_trie(grams, 3), 3).collect():
         sums[term.to_bytes(4, "little")[:3]] += 10**score
@@ -88,5 +89,6 @@ def test_the_sample_corpus(spark, sample_data):
     training = [row["text"] for row, is_out in zip(table, held_out) if not is_out]
     scored = document_scores(spark, sample_data).orderBy("doc_id").collect()
     assert [row.held_out for row in scored] == held_out
-    assert [tuple(row)[2:6] for row in scored] == plain_baseline(training, [row["text"] for row in table])
-    assert [row.score for row in scored[:50]] == pytest.approx(plain_scores(training, [r["text"] for r in table[:50]], 4))
+    texts = [row["text"] for row in table]
+    assert [tuple(row)[2:6] for row in scored] == plain_baseline(training, texts)
+    assert [row.score for row in scored[:50]] == pytest.approx(plain_scores(training, texts[:50], 4))

@@ -23,8 +23,10 @@ HEX_KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
 
 
 def known_spans(text: str | None) -> list[tuple]:
-    matches = [(m.span(group), kind, least) for kind, rx, group, least in KNOWN_FORMS for m in re.finditer(rx, text or "")]
-    return sorted([(*span, kind) for span, kind, least in matches if span[1] - span[0] >= least], key=lambda s: s[0])
+    spans = []
+    for kind, pattern, group, least in KNOWN_FORMS:
+        spans += [(*m.span(group), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+    return sorted(spans, key=lambda span: span[0])
 
 
 def scan(spark, texts: list, **options) -> list[list[tuple]]:
@@ -33,7 +35,8 @@ def scan(spark, texts: list, **options) -> list[list[tuple]]:
 
 
 def test_known_forms_in_random_company(spark):
-    parts = ["token", "Api_Key", "secret", "PASSWD", "toKen", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀é", "AKIA", "ABCDEF123"]
+    names = ["token", "Api_Key", "secret", "PASSWD", "to\u212aen", "\u017fecret"]
+    parts = [*names, "=", ": ", '"', "'", " ", "\n", "😀é", "AKIA", "ABCDEF123"]
     rng = random.Random(0)
     texts = ["".join(rng.choices([*parts, "0123abcd" * 2, "short"], k=40)) for _ in range(400)]
     texts += [None, "", HEX_KEY, "token=secret: longenough"]
@@ -46,7 +49,8 @@ def test_the_sliding_entropy_is_that_of_the_best_window(spark, kind):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     rng = random.Random(1)
-    runs = ["".join(rng.choices(kind.alphabet[-rng.randint(1, 70) :], k=rng.randint(kind.window, 70))) for _ in range(60)]
+    alphabets = [kind.alphabet[-rng.randint(1, 70) :] for _ in range(60)]
+    runs = ["".join(rng.choices(alphabet, k=rng.randint(kind.window, 70))) for alphabet in alphabets]
     expected = [max(entropy(run[at : at + kind.window]) for at in range(len(run) - kind.window + 1)) for run in runs]
     assert evaluate(spark, lambda run: peak_entropy(run, kind), runs) == pytest.approx(expected, abs=1e-9)
 
@@ -67,7 +71,7 @@ def test_allow_listed_and_dull_runs_are_left_alone(spark):
         "thequickbrownfoxjumpsoverlazydogs",
         "QuickBrownFoxJumpsOverLazyDog2",
         "/docs/how-to-fix-a-squeaky-bed-2024/index",
-        "MAX_QUEUED_JOBS_BY_WORKER",
+        "MAX_QUICK_JOBS_PER_WINDOW",
         "3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a",
         "sha256-q7Zr2LmX9vKd4TnB8wYcq7Zr2LmX9vKd",
         "58203974615820397461",

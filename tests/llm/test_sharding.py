@@ -44,7 +44,8 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
 
 
 def test_no_documents_give_none(spark, tmp_path):
-    assert write_shards(assign_shards(documents(spark, []), ["a"], table_size=7), str(tmp_path / "shards")).collect() == []
+    assigned = assign_shards(documents(spark, []), ["a"], table_size=7)
+    assert write_shards(assigned, str(tmp_path / "shards")).collect() == []
 
 
 def test_the_sample_corpus_is_spread_evenly(spark, sample_data):

@@ -10,7 +10,7 @@ from reelhouse.llm.text import chunks_of, hashes_of
 from tests.helpers import rows_of
 from tests.llm.helpers import words_of
 
-TEXTS = st.lists(st.none() | st.text("aAbZ \t\n\r\x0b\x00é 😀", max_size=30), min_size=1, max_size=8)
+TEXTS = st.lists(st.none() | st.text("aAbZ \t\n\r\x0b\x00é\xa0😀", max_size=30), min_size=1, max_size=8)
 
 
 @settings(max_examples=200)
@@ -43,7 +43,8 @@ def test_hashes_are_equal_just_for_equal_texts():
 
 
 def test_prefix_sums_cut_through_a_value_that_holds_most_rows(spark):
-    rows = spark.range(3000).selectExpr("CASE WHEN id % 10 > 1 THEN 'hot' WHEN id % 10 = 1 THEN 'é\"' END AS kind", "id")
+    kind = "CASE WHEN id % 10 > 1 THEN 'hot' WHEN id % 10 = 1 THEN 'é\"' END AS kind"
+    rows = spark.range(3000).selectExpr(kind, "id")
     summed = with_prefix_sum(rows, ["kind", "id"], "id % 7", "before")
     found = rows_of(summed)
     assert [before for *_, before in found] == np.cumsum([0] + [id % 7 for _, id, _ in found])[:-1].tolist()

@@ -1,5 +1,7 @@
 """The threshold algorithm against scoring everything."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -13,7 +15,7 @@ from tests.llm.helpers import assert_matches_sql, with_clashing_columns
 def by_scoring_all(vectors: list[list[int]], query_ids, k: int) -> list[tuple]:
     found = []
     for query in query_ids:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], other)), id) for id, other in enumerate(vectors) if id != query]
+        scores = [(-math.sumprod(vectors[query], other), id) for id, other in enumerate(vectors) if id != query]
         found += [(query, rank, id, -score) for rank, (score, id) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -36,7 +38,8 @@ def test_the_search_stops_early_where_the_bound_allows():
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0]), (1, [1.0]), (2, []), (3, None), (4, [1.0, None]), (5, [float("inf"), 0.0])]
-    table = spark.createDataFrame([*rows, (6, [float("nan"), 1.0]), (None, [9.0, 9.0])], "vec_id int, embedding array<float>")
+    rows += [(6, [float("nan"), 1.0]), (None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id int, embedding array<float>")
     vectors = quantize(with_clashing_columns(table, "score", "shard"))
     assert rows_of(top_matches(vectors.where("vec_id IN (0, 3)"), vectors, 5)) == [(0, 1, 1, 128 * 256), (0, 2, 2, 0)]
     assert top_matches(vectors, vectors.limit(0), 5).collect() == []
