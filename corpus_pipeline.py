@@ -18,7 +18,7 @@ from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.queries import SOURCE_WEIGHTS
 from reelhouse.llm.secrets import find_secrets, mask_secrets
 from reelhouse.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from reelhouse.storage import Folder, output_folder
+from reelhouse.storage import Folder, interim_scope, output_folder
 
 MIN_LANGUAGE_SCORE = 0.25
 
@@ -89,7 +89,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         if not folder.has(name):
             draft = f".{name}-{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(folder / draft)
+            with interim_scope():
+                stage(spark, docs, sf_dir).write.parquet(folder / draft)
             folder.move(draft, name)
         docs = spark.read.parquet(folder / name)
     return docs
