@@ -1,11 +1,21 @@
 """Dollar amounts as display text, and back."""
 
+# The groups of three digits in the largest double.
+_MAX_GROUPS = 103
+
 
 def format_dollars(amount: str) -> str:
-    """A double as ``$-1,234.50``, with cents taken half to even from its exact value.
+    """Any finite double as ``$-1,234.50``, with cents taken half to even from its exact value; else null."""
+    size = f"abs({amount})"
+    huge = f"concat(if({amount} < 0, '$-', '$'), {_grouped_digits(size)}, '.00')"
+    return f"coalesce({format_decimal_dollars(amount)}, if({size} < double('inf'), {huge}, NULL))"
+
+
+def format_decimal_dollars(amount: str) -> str:
+    """Like ``format_dollars`` below 10^37, where decimals end, and null from there on. This stays in generated code.
 
     ``format_number`` prints no more digits of a double than are needed to identify it, so
-    large amounts are first expanded to a decimal. From 10^37 on, where decimals end, the text is null.
+    large amounts are first expanded to a decimal.
     """
     amount = f"({amount})"
     fraction = f"CAST({amount} % 1 AS DECIMAL(9, 9))"
@@ -43,3 +53,13 @@ def truncate(amount: str) -> str:
 
 def _as_decimal(amount: str) -> str:
     return f"CAST(try_cast({amount} AS BIGINT) AS DECIMAL(19, 0))"
+
+
+def _grouped_digits(size: str) -> str:
+    """All digits of a double above 2^60: its leading bits in groups of three digits, doubled as often as needed."""
+    n_doublings = f"int(log2({size})) - 60"
+    leading = f"transform(split(format_number(bigint({size} / pow(2, {n_doublings})), 0), ','), g -> int(g))"
+    groups = f"concat(array_repeat(0, {_MAX_GROUPS}), {leading})"
+    doubled = "transform(digits, (g, i) -> 2 * g % 1000 + if(get(digits, i + 1) >= 500, 1, 0))"
+    product = f"aggregate(sequence(1, {n_doublings}), {groups}, (digits, step) -> {doubled})"
+    return f"trim(LEADING '0,' FROM array_join(transform({product}, g -> lpad(string(g), 3, '0')), ','))"

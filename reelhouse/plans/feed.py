@@ -51,9 +51,10 @@ def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The withdrawals and the changes of title, revenue or budget that the source took back within a day.
 
     They are its own admissions of mistakes and vandalism, and tell when reports showed wrong values.
+    A movie's stored row is its state before the feed.
     """
-    updates = read_table(spark, data_dir, "movie_updates")
-    runs = _runs_of_states(updates, earlier=previous("state"), later=following("state"))
+    updates, stored = (read_table(spark, data_dir, table) for table in ("movie_updates", "stored_movies"))
+    runs = _runs_of_states(updates, stored, earlier=previous("state"), later=following("state"))
     lasted = "(unix_micros(after.changed_at) - unix_micros(changed_at)) / 1e6"
     changed = names_where({cell: f"NOT state.{cell} <=> earlier.{cell}" for cell in _STATE})
     return runs.where(f"earlier = later AND {lasted} <= {REVERTED_WITHIN_SECONDS}").selectExpr(
@@ -122,8 +123,15 @@ def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.selectExpr("week_start", "place", "id_movies", "closing_votes", "gain")
 
 
-def _runs_of_states(updates: DataFrame, **functions: SequenceFunction) -> DataFrame:
-    """The ``runs_of`` each movie's updates, taken once each, that share a ``state``; it is null for deletes."""
+def _runs_of_states(updates: DataFrame, stored: DataFrame | None = None, **functions: SequenceFunction) -> DataFrame:
+    """The ``runs_of`` each movie's updates, taken once each, that share a ``state``; it is null for deletes.
+
+    Any ``stored`` movies come first, as updates without a time or an id.
+    """
     state = struct_of(f"{value} AS {cell}" for cell, value in _STATE.items())
-    states = with_valid_id(updates).selectExpr("id_movies", *CHANGE_ORDER, f"if(is_deleted, NULL, {state}) AS state")
-    return runs_of(states.distinct(), ["id_movies"], CHANGE_ORDER, "state", max_rows=updates.count(), **functions)
+    sent = with_valid_id(updates).selectExpr("id_movies", *CHANGE_ORDER, f"if(is_deleted, NULL, {state}) AS state")
+    states, n_rows = sent.distinct(), updates.count()
+    if stored is not None:
+        before_feed = stored.selectExpr("id_movies", f"{struct_of(_STATE)} AS state")
+        states, n_rows = states.unionByName(before_feed, allowMissingColumns=True), n_rows + stored.count()
+    return runs_of(states, ["id_movies"], CHANGE_ORDER, "state", max_rows=n_rows, **functions)

@@ -33,8 +33,12 @@ FROM islands WHERE NOT is_deleted GROUP BY id_movies, state, island
 
 REVERTED_EDITS = f"""
 WITH {_ISLANDS},
-starts AS (FROM islands QUALIFY i = min(i) OVER (PARTITION BY id_movies, state, island)),
-runs AS MATERIALIZED (SELECT *, row_number() OVER ({ALONG_MOVIE}) AS run FROM starts)
+since_stored AS (
+    SELECT id_movies, i, update_id, changed_at, is_deleted, state FROM islands
+    UNION ALL
+    SELECT id_movies, 0, NULL, NULL, false, struct_pack(title, revenue, budget) FROM stored_movies),
+starts AS (FROM since_stored QUALIFY lag([state]) OVER (PARTITION BY id_movies ORDER BY i) IS DISTINCT FROM [state]),
+runs AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY id_movies ORDER BY i) AS run FROM starts)
 SELECT b.update_id, b.id_movies, b.changed_at, if(b.is_deleted, 'is_deleted', concat_ws(',',
         if(a.state.title IS DISTINCT FROM b.state.title, 'title', NULL),
         if(a.state.revenue IS DISTINCT FROM b.state.revenue, 'revenue', NULL),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions.cells import is_missing, to_id, to_number
 from reelhouse.functions.dates import has_date_shape
-from reelhouse.functions.money import format_dollars
+from reelhouse.functions.money import format_decimal_dollars
 from reelhouse.functions.record_lists import EMPTY_LIST
 from reelhouse.functions.sql import any_of, one_of, struct_of
 from reelhouse.layout import GENRES, MAX_GENRE_NAME, MOVIES
@@ -147,7 +147,7 @@ MOVIES_LOAD = Load(
         "release_date",
         "rating_value AS vote_average",
         "try_cast(votes_value AS INT) AS vote_count",
-        f"{format_dollars(PROFIT)} AS lucro",
+        f"{format_decimal_dollars(PROFIT)} AS lucro",
     ),
 )
 

@@ -24,7 +24,7 @@ RELEASE_DATE_TEXTS = f"SELECT src_pos, {present('release_date')} AS release_date
 
 PROFITS = f"SELECT src_pos, {number('revenue')} - {number('budget')} AS profit FROM movies_raw"
 NONZERO_PROFITS = f"{PROFITS} WHERE profit <> 0"
-PROFIT_TEXTS = f"SELECT src_pos, if(abs(profit) < 1e37, {dollars('profit')}, NULL) AS lucro FROM ({PROFITS})"
+PROFIT_TEXTS = f"SELECT src_pos, if(isfinite(profit), {dollars('profit')}, NULL) AS lucro FROM ({PROFITS})"
 PLAIN_PROFIT_TEXTS = "SELECT id_movies, translate(lucro, '$,', '') AS profit_text FROM stored_movies"
 WHOLE_DOLLAR_PROFITS = f"SELECT id_movies, {whole_profit('lucro')} AS whole_profit FROM stored_movies"
 

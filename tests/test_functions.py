@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 from datetime import date
 
 import pytest
@@ -118,14 +119,15 @@ def test_dollars_are_exact_at_every_magnitude_and_on_ties(spark):
     wholes = (0, 2, 999, 10**9, 10**12, 10**14)
     ties = [whole + thousandths / 1000 for whole in wholes for thousandths in range(5, 1000, 10)]
     spread = [dice.uniform(1, 10) * 10.0**power for power in range(-5, 36) for _ in range(40)]
-    thresholds = (0.005, 1e13, 1e18, 2.0**60, 2.0**63, 1e23)
+    spread += [dice.uniform(1, 10) * 10.0**power for power in range(36, 308, 7)] + [sys.float_info.max]
+    thresholds = (0.005, 1e13, 1e18, 2.0**60, 2.0**63, 1e23, 1e37, 2.0**200, 2.0**1023)
     edges = [math.nextafter(edge, toward) for edge in thresholds for toward in (0, edge, math.inf)]
     amounts = [sign * amount for amount in ties + spread + edges for sign in (1, -1)]
     assert evaluate(spark, format_dollars, amounts, "double") == [f"${amount:,.2f}" for amount in amounts]
 
 
-def test_amounts_beyond_decimals_have_no_text(spark):
-    assert evaluate(spark, format_dollars, [1e37, -math.inf, math.nan, None], "double") == [None] * 4
+def test_only_amounts_that_are_not_finite_have_no_text(spark):
+    assert evaluate(spark, format_dollars, [math.inf, -math.inf, math.nan, None], "double") == [None] * 4
 
 
 def test_record_lists(spark):
