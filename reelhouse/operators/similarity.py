@@ -8,6 +8,7 @@ out is beaten by that many others. Each set then looks up its own subsets.
 
 A large set has too many subsets, and enters that index with only some of its members. What it
 finds there sets a bar, and a second search covers the few set sizes that could still reach the bar.
+The bar also says how many members a match must share, so that search probes only the rarest few.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ from reelhouse.operators.skew import salted_join
 from reelhouse.storage import materialize
 
 _NEAREST_FIRST = ("similarity DESC", "merit")
-_SALTS_PER_MEMBER = 16
+_OFFERS_PER_SALT = 256
 # Every subset of the indexed members but the empty one.
 _SUBSETS = """slice(
     aggregate(
@@ -52,7 +53,7 @@ def most_similar(items: DataFrame, k: int, max_indexed_size: int = 10) -> DataFr
         found = materialize(top_k_per_group(found, ["members"], _NEAREST_FIRST, k + 1))
         bars = found.groupBy("members").agg(*named(bar=f"if(count(*) > {k}, min(similarity), 0)"))
         unsure = _sizes_within_reach(seekers.join(bars, "members"), set_sizes, max_indexed_size)
-        further = seekers.join(_through_members(unsure, finalists, k), "set_id")
+        further = _through_members(unsure, finalists, k)
         found = found.select(settled.columns).union(further.select(settled.columns)).distinct()
 
     nearest = (
@@ -94,23 +95,33 @@ def _sizes_within_reach(seekers: DataFrame, set_sizes: Sequence[int], max_indexe
 
 
 def _through_members(seekers: DataFrame, finalists: DataFrame, k: int) -> DataFrame:
-    """The nearest items of each ``set_id`` among the sets of the sizes that it asks for."""
-    wanted = seekers.selectExpr("set_id", "n_own", "n_other", "explode(members) AS member").selectExpr(
-        "*", f"explode(sequence(0L, {_SALTS_PER_MEMBER - 1})) AS salt"
-    )
-    offers = finalists.selectExpr(
-        "best",
-        "size(members) AS n_other",
-        f"pmod(xxhash64(set_id), {_SALTS_PER_MEMBER}) AS salt",
-        "explode(members) AS member",
+    """The nearest items of each seeker among the sets of the sizes that it asks for, as far as they reach its bar.
+
+    A set that shares m of a seeker's n members has one among any n - m + 1 of them.
+    """
+    offers = finalists.selectExpr("best", "members AS other", "size(members) AS n_other", "explode(members) AS member")
+    lists = materialize(offers.groupBy("member", "n_other").agg(*named(n_offers="count(*)")))
+    n_salts = f"(n_offers DIV {_OFFERS_PER_SALT} + 1)"
+
+    n_needed = "greatest(ceil(bar * (n_own + n_other) / (1 + bar) - 1e-9), 1)"
+    wanted = (
+        seekers.selectExpr("members", "n_other", f"{n_needed} AS n_needed", "explode(members) AS member")
+        .join(lists, ["member", "n_other"])
+        .groupBy("members", "n_other", "n_needed")
+        .agg(*named(by_rarity="sort_array(collect_list(struct(n_offers, member)))"))
+        .selectExpr("* EXCEPT (by_rarity)", "filter(by_rarity, (m, i) -> i <= size(by_rarity) - n_needed) AS probes")
+        .selectExpr("* EXCEPT (probes)", "probes.member AS probed", "inline(probes)")
+        .selectExpr("* EXCEPT (n_offers)", f"explode(sequence(0L, {n_salts} - 1)) AS salt")
     )
+    salted = offers.join(lists, ["member", "n_other"]).selectExpr("*", f"pmod(xxhash64(other), {n_salts}) AS salt")
+    n_shared = "size(array_intersect(members, other))"
     scored = (
-        wanted.join(_never_broadcast(offers), ["member", "n_other", "salt"])
-        .groupBy("set_id", "n_own", "best", "n_other")
-        .agg(*named(n_shared="count(*)"))
-        .selectExpr("set_id", "n_shared / (n_own + n_other - n_shared) AS similarity", "inline(best)")
+        wanted.join(_never_broadcast(salted), ["member", "n_other", "salt"])
+        # A candidate turns up under every probe that it has; only the first counts.
+        .where(f"member = get(array_intersect(probed, other), 0) AND {n_shared} >= n_needed")
+        .selectExpr("members", f"{n_shared} / (size(members) + n_other - {n_shared}) AS similarity", "inline(best)")
     )
-    return top_k_per_group(scored, ["set_id"], _NEAREST_FIRST, k + 1)
+    return top_k_per_group(scored, ["members"], _NEAREST_FIRST, k + 1)
 
 
 def _never_broadcast(exploded: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.functions.sql import named
 
@@ -10,6 +11,7 @@ _WORDS = range(4)
 _KEYS_PER_BLOCK = 14
 _SPARE_BLOCKS = 256
 _MERGE_GROUPS = 256
+_SCREEN_WORDS = 2**20
 
 
 def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -32,6 +34,17 @@ def might_contain(rows: DataFrame, key: str, bloom: DataFrame, name: str) -> Dat
     return probed.selectExpr(*rows.columns, f"({all_set}) IS TRUE AS {name}")
 
 
+def screen_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer key may be among the ``keys``: all that are, and perhaps some others.
+
+    The keys are folded into a bitmap of at most ``_SCREEN_WORDS`` words, which is broadcast, so wide rows can
+    be thinned out before a join shuffles them.
+    """
+    word, bit = f"pmod(shiftright({key}, 6), {_SCREEN_WORDS})", f"shiftleft(1L, int({key} & 63))"
+    bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} != 0"), "semi")
+
+
 def frequent_keys(rows: DataFrame, key: str, one_in: int) -> DataFrame:
     """The keys that hold at least one row in ``one_in``, as ``(key, n_rows, total_rows)``.
 

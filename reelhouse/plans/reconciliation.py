@@ -11,6 +11,7 @@ from reelhouse.operators.columns import union_all
 from reelhouse.operators.comparison import compare_by_key
 from reelhouse.operators.ranking import keep_first
 from reelhouse.operators.rules import first_broken
+from reelhouse.operators.sketches import screen_by_keys
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, REPEATED_ID, Load
 from reelhouse.plans.reports import REPORTS, index_entries
@@ -32,12 +33,18 @@ def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     Returns the saved records' reasons. ``fatal`` marks those that would fail a strict load, and
     ``kept_pos`` is the position of the record that a repeated id lost to.
     """
-    raw = read_spread(spark, data_dir, "movies_raw")
+    raw = read_table(spark, data_dir, "movies_raw")
     contests = (_contested_ids(raw, load) for load in LOADS)
-    winners = reduce(lambda left, right: left.join(right, "id_movies", "full"), contests)
+    winners = materialize(reduce(lambda left, right: left.join(right, "id_movies", "full"), contests))
+
+    # A record that breaks a rule by itself is written from the scan. Only those of contested ids are joined.
     screened = _screen_for_all_loads(raw)
-    records = salted_join(screened, winners, "id_movies", spread_by="src_pos", max_rows=raw.count(), how="left")
-    outcomes = records.selectExpr("src_pos", *RAW_CELLS, f"inline(array({', '.join(map(_outcome, LOADS))}))")
+    suspects = screen_by_keys(screened, winners, "id_movies")
+    contested = salted_join(suspects, winners, "id_movies", spread_by="src_pos", max_rows=raw.count())
+    outcomes = union_all(
+        records.selectExpr("src_pos", *RAW_CELLS, f"inline(array({', '.join(map(outcome, LOADS))}))")
+        for records, outcome in ((screened, _own_outcome), (contested, _contest_outcome))
+    )
     folder = f"{output_folder(spark, output, 'audit')}/rejected_rows"
     saved = publish_rows(outcomes.where("reason IS NOT NULL"), folder, partition_by=["target", "reason"])
     fatal = " OR ".join(f"(target = '{load.name}' AND {load.is_fatal()})" for load in LOADS)
@@ -147,12 +154,16 @@ def _contested_ids(raw: DataFrame, load: Load) -> DataFrame:
     return contested.selectExpr("id_movies", f"struct(src_pos, reason) AS {load.name}_winner")
 
 
-def _outcome(load: Load) -> str:
-    early, winner = f"{load.name}_reason", f"{load.name}_winner"
-    lost = f"{early} IS NULL AND src_pos > {winner}.src_pos"
+def _own_outcome(load: Load) -> str:
+    return f"struct('{load.name}' AS target, {load.name}_reason AS reason, bigint(NULL) AS kept_pos)"
+
+
+def _contest_outcome(load: Load) -> str:
+    winner = f"{load.name}_winner"
+    lost = f"src_pos > {winner}.src_pos"
     return f"""struct(
         '{load.name}' AS target,
-        if({lost}, '{REPEATED_ID}', coalesce({early}, {winner}.reason)) AS reason,
+        if({load.name}_reason IS NULL, if({lost}, '{REPEATED_ID}', {winner}.reason), NULL) AS reason,
         if({lost}, {winner}.src_pos, NULL) AS kept_pos)"""
 
 

@@ -6,6 +6,7 @@ from reelhouse.functions.sql import named, names_where, one_of, struct_of
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, LOADED_CELLS, MOVIE_CELLS
 from reelhouse.operators.ranking import keep_last
 from reelhouse.operators.sequences import following, in_sequence, initial, previous, runs_of
+from reelhouse.operators.skew import salted_join
 from reelhouse.plans.identity import with_valid_id
 from reelhouse.plans.landing import FETCH_ORDER, SUCCEEDED
 from reelhouse.sources.exports import (
@@ -18,7 +19,7 @@ from reelhouse.sources.exports import (
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize
 
-_IS_LARGE = f"octet_length(body) > {LARGE_FILE_BYTES} AS is_large"
+_N_BYTES = "bigint(octet_length(body)) AS n_bytes"
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = fetches.where(f"{SUCCEEDED} AND {has_standard_header('body')}")
     versions = materialize(
         in_sequence(
-            readable.selectExpr("file_name", *FETCH_ORDER, _IS_LARGE),
+            readable.selectExpr("file_name", *FETCH_ORDER, _N_BYTES),
             ["file_name"],
             FETCH_ORDER,
             max_rows=fetches.count(),
@@ -101,7 +102,7 @@ def vanished_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = read_table(spark, data_dir, "source_fetches")
     downloads = fetches.where(SUCCEEDED).selectExpr(
-        "file_name", *FETCH_ORDER, _IS_LARGE, f"{has_standard_header('body')} AS is_readable"
+        "file_name", *FETCH_ORDER, _N_BYTES, f"{has_standard_header('body')} AS is_readable"
     )
     newest_first = ["-unix_micros(fetched_at)", "~fetch_id"]
     landed = initial("struct(fetch_id, is_readable)")
@@ -123,7 +124,12 @@ def vanished_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_of(versions: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The records with a valid id in the downloads that ``versions`` lists, each with its version's columns."""
-    bodies = fetches.where(SUCCEEDED).select("fetch_id", "body").join(versions, "fetch_id")
-    split = split_exports if versions.where("is_large").isEmpty() else split_exports_by_size
-    return with_valid_id(split(bodies))
+    """The records with a valid id in the downloads that ``versions`` lists, each with its version's columns.
+
+    Bodies are parsed where they are read, so only the cells that the caller uses enter the join.
+    """
+    largest, n_bytes = versions.selectExpr("coalesce(max(n_bytes), 0)", "coalesce(sum(n_bytes), 0)").first()
+    is_large = f"octet_length(body) > {LARGE_FILE_BYTES} AS is_large"
+    split = split_exports_by_size if largest > LARGE_FILE_BYTES else split_exports
+    records = with_valid_id(split(fetches.where(SUCCEEDED).selectExpr("fetch_id", "body", is_large)))
+    return salted_join(records, versions, "fetch_id", spread_by="record_no", max_rows=n_bytes)
