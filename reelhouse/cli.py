@@ -13,12 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import models, plans, streaming
+from reelhouse.layout import DATABASE
 from reelhouse.operators.constraints import LoadRejected
 from reelhouse.plans.landing import fetch_exports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
 from reelhouse.plans.merges import promote_current_tables
 from reelhouse.plans.refresh import refresh_from_files
-from reelhouse.plans.reports import REPORTS
+from reelhouse.plans.reports import REPORTS, expose_warehouse
 from reelhouse.session import MANY_SMALL_FILES, build_session, default_settings
 from reelhouse.sinks.published import publish_rows
 from reelhouse.sources.database import Database
@@ -75,7 +76,8 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = find_jobs()[arguments.job]
-    names = ("output", "strict", "max_shrink", "names", "decades", "cutoffs", "as_of", "n_buckets", "statement")
+    times = ("exported_at", "loaded_at", "cutoffs", "as_of")
+    names = ("output", "strict", "max_shrink", "names", "decades", "n_buckets", "statement", *times)
     options = _options_for(job, database=_database(arguments), **{name: getattr(arguments, name) for name in names})
     result = job(_session(arguments), arguments.data, **options)
     if arguments.save:
@@ -93,17 +95,17 @@ def _load_files(arguments: argparse.Namespace) -> None:
         refresh_from_files,
         strict=arguments.strict,
         max_shrink=arguments.max_shrink,
+        exported_at=arguments.exported_at,
         run_id=arguments.run_id,
         database=_database(arguments),
     )
-    spark = _session(arguments)
-    refresh_from_files(spark, arguments.files, arguments.output, multi_line=not arguments.single_line, **options)
+    refresh_from_files(_session(arguments), arguments.files, arguments.output, **options)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
     start = STREAMS[arguments.stream]
     options = _options_for(start, max_lateness=arguments.max_lateness, data_dir=arguments.data)
-    inbox = Inbox(arguments.inbox, arguments.interval, arguments.max_files)
+    inbox = Inbox(arguments.inbox, arguments.interval, arguments.max_files, arguments.is_table)
     spark = _session(arguments)
     with default_settings(spark, MANY_SMALL_FILES):
         start(spark, inbox, arguments.output, **options).awaitTermination()
@@ -113,6 +115,10 @@ def _promote(arguments: argparse.Namespace) -> None:
     promote_current_tables(_session(arguments), arguments.warehouse)
 
 
+def _expose(arguments: argparse.Namespace) -> None:
+    expose_warehouse(_session(arguments), arguments.warehouse, arguments.database)
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
@@ -161,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--strict", action="store_true", help="fail a load instead of quarantining records")
     loading.add_argument("--max-shrink", type=_fraction, help="fail a load that loses more of its table, such as 0.1")
+    loading.add_argument("--exported-at", type=_moment, help="time of the export; merges ignore older updates")
     loading.add_argument("--jdbc-url", help="the database that holds the curated tables")
     loading.add_argument("--jdbc-properties", type=Path, help="file of name=value lines, such as user and password")
     loading.add_argument("--jdbc-connections", type=int, default=Database.max_connections, help="connections per table")
@@ -175,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--report", dest="names", action="append", choices=REPORTS, help="publish only this report")
     run.add_argument("--decade", dest="decades", action="append", help="rewrite only this decade's documents")
     run.add_argument("--cutoff", dest="cutoffs", action="append", type=_moment, help="start a new merge at this time")
+    run.add_argument("--loaded-at", type=_moment, help="when the load comes in reload_and_catch_up")
     run.add_argument("--as-of", type=_moment, help="the time for movies_as_of")
     run.add_argument("--buckets", dest="n_buckets", type=int, help="the number of buckets for bucket_catalogue")
     run.add_argument("--sql", dest="statement", help="the statement for run_sql")
@@ -191,13 +199,13 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(action=_load_files)
     load.add_argument("files", nargs="+", help="files, folders or globs")
     load.add_argument("--output", required=True, help="the warehouse folder")
-    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, which saves a pass")
     load.add_argument("--run-id", help="a restart under the same id skips what is already published")
 
     watch = commands.add_parser("watch", help="run a streaming job on an inbox folder")
     watch.set_defaults(action=_watch)
     watch.add_argument("stream", choices=STREAMS)
     watch.add_argument("--inbox", required=True, help="folder into which complete files are moved")
+    watch.add_argument("--is-table", action="store_true", help="read the inbox's subfolders as partitions")
     watch.add_argument("--output", required=True, help="the warehouse folder")
     watch.add_argument("--data", help="folder of the stored tables that the feed starts from")
     watch.add_argument("--interval", help='keep running, with a batch every "1 minute", say')
@@ -207,4 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     promote = commands.add_parser("promote", help="let the reports see what has been merged from the feed")
     promote.set_defaults(action=_promote)
     promote.add_argument("warehouse", help="the output folder of the merges")
+
+    expose = commands.add_parser("expose", help="keep a SQL database pointed at a warehouse's curated tables")
+    expose.set_defaults(action=_expose)
+    expose.add_argument("warehouse", help="the output folder of the loads")
+    expose.add_argument("--database", default=DATABASE, help="the database's name in the metastore")
     return parser

@@ -1,6 +1,9 @@
 """From addresses to download attempts, from those to raw files, and from raw files to the all-text landing table."""
 
+import codecs
+import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +17,11 @@ from reelhouse.plans.load_rules import LOADS, Load
 from reelhouse.session import MANY_SMALL_FILES, default_settings, side_by_side
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.published import REJECTED, PublishedTable, publish_rows
-from reelhouse.sources.downloads import download
+from reelhouse.sources.downloads import decode_bodies, download
 from reelhouse.sources.exports import read_exports
+from reelhouse.sources.split_files import read_lines
 from reelhouse.sources.tables import read_table, table_path
-from reelhouse.storage import materialize, output_folder
+from reelhouse.storage import InterimTable, interim_scope, materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +29,8 @@ SUCCEEDED = "(http_status <=> 200 AND body IS NOT NULL)"
 FETCH_ORDER = ("fetched_at", "fetch_id")
 RECORD_ORDER = ("file_name", "record_no")
 LANDING_SCHEMA = f"file_name string, record_no bigint, {text_schema(*EXPORT_CELLS)}"
+# Of a stored file: it is empty but for any byte order mark, so a reader never meets it.
+HAS_NO_LINE = f"(n_bytes = 0 OR sha256 = '{hashlib.sha256(codecs.BOM_UTF8).hexdigest()}')"
 
 _LEDGER_SCHEMA = "file_name string, fetch_id bigint, fetched_at timestamp, n_bytes bigint, sha256 string"
 
@@ -104,27 +110,25 @@ def land_files(fetches: DataFrame, warehouse: str) -> DataFrame:
 
     A copy is replaced only by a successful fetch that is newer than the one in the ledger.
     """
-    ledger = _ledger(fetches.sparkSession, warehouse)
-    before = ledger.current()
-    good = fetches.where(SUCCEEDED).select("file_name", "fetch_id", "fetched_at", "body")
-    newest = keep_last(good, ["file_name"], FETCH_ORDER).selectExpr("*", f"{to_stored_path('file_name')} AS path")
-    if not before.rows:
-        entries = write_files(newest, raw_folder(warehouse))
-    else:
-        known = ledger.read(before)
-        stored = known.selectExpr("file_name", "struct(fetched_at, fetch_id) AS stored")
-        compared = newest.join(stored, "file_name", "left")
-        newer = compared.where("stored IS NULL OR struct(fetched_at, fetch_id) > stored")
-        receipts = write_files(newer.drop("stored"), raw_folder(warehouse))
-        entries = keep_last(known.unionByName(receipts), ["file_name"], FETCH_ORDER)
-    return ledger.read(ledger.publish(ledger.stage(entries), after=before))
+    return _land(fetches.select("file_name", *FETCH_ORDER, "http_status", "body"), raw_folder(warehouse))
+
+
+def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
+    """Like ``land_files`` for fetches whose ``body`` is bytes in a declared ``charset``, which may be null or wrong.
+
+    Every file is stored in the raw ``folder`` as UTF-8, so a stray byte never leaves the loads on a stale
+    copy. Returns one row for each stored file that came from these downloads, and whether it ``was_utf8``.
+    """
+    ledger = _land(downloads.select("file_name", *FETCH_ORDER, "http_status", "body", "charset"), folder, decode_bodies)
+    checked = downloads.where(SUCCEEDED).selectExpr("fetch_id", "is_valid_utf8(string(body)) AS was_utf8")
+    return ledger.join(checked, "fetch_id").select("file_name", "fetch_id", "was_utf8", "n_bytes", "sha256")
 
 
 def read_landed_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the landing table by the records of the raw folder, and return it."""
     table = landing_table(spark, warehouse)
-    with default_settings(spark, MANY_SMALL_FILES):
-        records = read_exports(spark.read, raw_folder(warehouse))
+    with default_settings(spark, MANY_SMALL_FILES), interim_scope():
+        records = read_exports(read_lines(spark.read, raw_folder(warehouse)))
         published = table.publish(table.stage(with_refusals(records, "file_name")))
     if published.quarantine:
         logger.warning("files with another header were skipped; the quarantine of %s lists them", table.folder.path)
@@ -133,8 +137,8 @@ def read_landed_files(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def skipped_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ``file_name`` and ``header`` of the landed files that the landing table leaves out."""
-    empty = _ledger(spark, warehouse).read().where("n_bytes = 0").selectExpr("file_name", "'' AS header")
-    return landing_table(spark, warehouse).read_quarantine().union(empty)
+    empty = ledger_of(spark, raw_folder(warehouse)).read().where(HAS_NO_LINE)
+    return landing_table(spark, warehouse).read_quarantine().union(empty.selectExpr("file_name", "'' AS header"))
 
 
 def with_refusals(records: DataFrame, *origin: str) -> DataFrame:
@@ -153,8 +157,26 @@ def landing_table(spark: SparkSession, warehouse: str) -> PublishedTable:
     return PublishedTable(spark, f"{warehouse}/landing", LANDING_SCHEMA)
 
 
-def _ledger(spark: SparkSession, warehouse: str) -> PublishedTable:
-    return PublishedTable(spark, f"{raw_folder(warehouse)}/_ledger", _LEDGER_SCHEMA)
+def ledger_of(spark: SparkSession, folder: str) -> PublishedTable:
+    """The table that says which fetch each file of a raw folder came from."""
+    return PublishedTable(spark, f"{folder}/_ledger", _LEDGER_SCHEMA)
+
+
+def _land(fetches: DataFrame, folder: str, as_text: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The fetches to store are chosen without their bodies, which are then written from where they are read."""
+    ledger = ledger_of(fetches.sparkSession, folder)
+    before, good = ledger.current(), fetches.where(SUCCEEDED).drop("http_status")
+    known = ledger.read(before)
+    contenders = good.selectExpr("file_name", *FETCH_ORDER, "false AS is_stored")
+    if before.rows:
+        contenders = contenders.union(known.selectExpr("file_name", *FETCH_ORDER, "true"))
+    newest = keep_last(contenders, ["file_name"], [*FETCH_ORDER, "is_stored"])
+    with InterimTable(newest.where("NOT is_stored").select("fetch_id")) as chosen:
+        texts = as_text(good.join(chosen, "fetch_id", "semi"))
+        entries = write_files(texts.selectExpr("*", f"{to_stored_path('file_name')} AS path"), folder)
+        if before.rows:
+            entries = keep_last(known.unionByName(entries), ["file_name"], FETCH_ORDER)
+        return ledger.read(ledger.publish(ledger.stage(entries), after=before))
 
 
 def _load_file_by_file(records: DataFrame, load: Load, folder: str) -> DataFrame:

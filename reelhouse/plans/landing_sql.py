@@ -1,7 +1,7 @@
 """DuckDB SQL for landing and reading the export files."""
 
 from reelhouse.functions.cells_sql import present
-from reelhouse.layout import EXPORT_CELLS, STANDARD_HEADER
+from reelhouse.layout import EXPORT_CELLS, LOADED_CELLS, STANDARD_HEADER
 from reelhouse.plans.loads_sql import FATAL, genre_outcomes, movie_outcomes
 
 FETCHES = rf"""(
@@ -17,12 +17,27 @@ def newest_downloads(condition: str = "ok") -> str:
 
 
 def records_of(fetches: str) -> str:
-    """The records of those fetches that have the standard header, assembled field by field."""
+    """The records of those fetches that have the standard header."""
     cells = ", ".join(f"{present(f'cells[{i}]')} AS {name}" for i, name in enumerate(EXPORT_CELLS, start=1))
+    lines = _lines_of(f"(FROM {fetches} WHERE ok AND is_standard)")
+    return f"(SELECT fetch_id, file_name, record_no, {cells} FROM {lines} WHERE record_no > 0)"
+
+
+def named_records_of(fetches: str) -> str:
+    """The loaded cells of the fetches' records, found by the ``names`` in each one's first record."""
+    cells = ", ".join(f"{present(f"cells[list_position(names, '{name}')]")} AS {name}" for name in LOADED_CELLS)
+    names = "first(cells) OVER (PARTITION BY fetch_id ORDER BY record_no) AS names"
+    headed = f"SELECT *, {names} FROM {_lines_of(fetches)}"
+    return f"(SELECT file_name, record_no, names, {cells} FROM ({headed}) WHERE record_no > 0)"
+
+
+def _lines_of(fetches: str) -> str:
+    """Every record, the header too, assembled field by field."""
     return rf"""(
     WITH tokenized AS (
-        SELECT fetch_id, file_name, regexp_extract_all(body || chr(10), '("([^"]|"")*"|[^;\r\n]*)(;|\r?\n)') AS tokens
-        FROM {fetches} WHERE ok AND is_standard),
+        SELECT fetch_id, file_name,
+            regexp_extract_all(ltrim(body, chr(65279)) || chr(10), '("([^"]|"")*"|[^;\r\n]*)(;|\r?\n)') AS tokens
+        FROM {fetches}),
     tokens AS (SELECT fetch_id, file_name, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS i FROM tokenized),
     fields AS (
         SELECT *, regexp_replace(token, '(;|\r?\n)$', '') AS field,
@@ -32,7 +47,7 @@ def records_of(fetches: str) -> str:
         SELECT fetch_id, file_name, row_number() OVER (PARTITION BY fetch_id ORDER BY lines_left DESC) - 1 AS record_no,
             list(if(field[1] = '"', replace(field[2:-2], '""', '"'), field) ORDER BY i) AS cells
         FROM fields GROUP BY fetch_id, file_name, lines_left HAVING count(*) > 1 OR max(field) <> '')
-    SELECT fetch_id, file_name, record_no, {cells} FROM lines WHERE record_no > 0)"""
+    FROM lines)"""
 
 
 LANDED_FILES = f"""

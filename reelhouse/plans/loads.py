@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators.columns import union_all
+from reelhouse.functions.sql import named
+from reelhouse.operators.columns import require_columns, union_all
 from reelhouse.operators.constraints import LoadRejected, enforce
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
 from reelhouse.session import side_by_side
@@ -18,31 +20,42 @@ logger = logging.getLogger(__name__)
 
 
 def load_movies(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, max_shrink: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    max_shrink: float = 1.0,
+    exported_at: datetime | None = None,
 ) -> DataFrame:
     """Clean, type and deduplicate the export, add the profit as text, and replace the movies table.
 
     Records with unreadable numbers or values too large for the table are quarantined, or with
     ``strict`` fail the load. So does losing more than the fraction ``max_shrink`` of the table's
-    rows. Returns the published table.
+    rows. Merges will ignore the updates from before ``exported_at``. Returns the published table.
     """
     table = curated_table(spark, output_folder(spark, output, "warehouse"), MOVIES_LOAD)
     raw = read_spread(spark, data_dir, "movies_raw")
-    return run_load(raw, MOVIES_LOAD, table, strict=strict, max_shrink=max_shrink)
+    return run_load(raw, MOVIES_LOAD, table, strict=strict, max_shrink=max_shrink, exported_at=exported_at)
 
 
 def load_genres(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, max_shrink: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    max_shrink: float = 1.0,
+    exported_at: datetime | None = None,
 ) -> DataFrame:
     """Unnest each movie's genre list and replace the bridge table of genres and movies.
 
     A movie whose list is unreadable, repeats a genre or is too large for the table is
     quarantined, or with ``strict`` fails the load. So does losing more than the fraction
-    ``max_shrink`` of the table's rows. Returns the published table.
+    ``max_shrink`` of the table's rows. Merges will ignore the updates from before ``exported_at``.
+    Returns the published table.
     """
     table = curated_table(spark, output_folder(spark, output, "warehouse"), GENRES_LOAD)
     raw = read_table(spark, data_dir, "movies_raw")
-    return run_load(raw, GENRES_LOAD, table, strict=strict, max_shrink=max_shrink)
+    return run_load(raw, GENRES_LOAD, table, strict=strict, max_shrink=max_shrink, exported_at=exported_at)
 
 
 def dry_run_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +89,17 @@ def curated_table(spark: SparkSession, warehouse: str, load: Load) -> PublishedT
     return PublishedTable(spark, f"{warehouse}/{load.name}", load.table.schema)
 
 
-def run_load(
-    raw: DataFrame, load: Load, table: PublishedTable, *, strict: bool = False, max_shrink: float = 1.0
-) -> DataFrame:
-    """Replace the table by what the raw records give, and return it as read back."""
-    return table.read(table.publish(stage_load(raw, load, table, strict=strict, max_shrink=max_shrink)))
+def with_genre_lists(movies: DataFrame, genres: DataFrame, **measures: str) -> DataFrame:
+    """One row per movie of either table, with its genres as parallel arrays and any aggregates of its bridge rows."""
+    listed = "sort_array(collect_list(struct(id_genres, name_genres)))"
+    lists = genres.groupBy("id_movies").agg(*named(listed=listed, **measures))
+    arrays = (f"coalesce(listed.{name}, array()) AS {name}" for name in ("id_genres", "name_genres"))
+    return movies.join(lists, "id_movies", "full").selectExpr(*movies.columns, *arrays, *measures)
+
+
+def run_load(raw: DataFrame, load: Load, table: PublishedTable, **options: object) -> DataFrame:
+    """Replace the table by what ``stage_load`` makes of the raw records, and return it as read back."""
+    return table.read(table.publish(stage_load(raw, load, table, **options)))
 
 
 def stage_load(
@@ -91,19 +110,23 @@ def stage_load(
     order: Sequence[str] = ("src_pos",),
     strict: bool = False,
     max_shrink: float = 1.0,
+    exported_at: datetime | None = None,
+    traced: bool = False,
 ) -> Version:
     """Write and validate the table's next version without publishing it.
 
     Raises ``LoadRejected`` if it must not be published. A strict load that fails leaves the
     offending records in the table's quarantine, beside the old rows. An export that was cut off
-    breaks no rule and would empty the table; ``max_shrink`` is the guard against that.
+    breaks no rule and would empty the table; ``max_shrink`` is the guard against that. The files
+    of a ``traced`` load also hold the ``order`` columns, which say where each row came from.
     """
     table.create_if_absent()
-    assessed = load.assess(raw.selectExpr(*order, *load.cells), order)
-    staged = table.stage(load.staged_rows(assessed, order))
+    assessed = load.assess(require_columns(raw, load.cells).selectExpr(*order, *load.cells), order)
+    staged = table.stage(load.staged_rows(assessed, order, *(order if traced else ())))
     if strict and staged.quarantine:
         before = table.current()
-        table.publish(replace(staged, rows=before.rows), before.label, after=before)
+        with_causes = replace(before, quarantine=staged.quarantine, quarantine_type=staged.quarantine_type)
+        table.publish(with_causes, before.label, after=before)
         raise LoadRejected(load.name, dict(table.read_quarantine(staged).groupBy("reason").count().collect()))
     enforce(table.read(staged), load.table)
     if max_shrink < 1:
@@ -114,4 +137,4 @@ def stage_load(
     if logger.isEnabledFor(logging.INFO):
         counts = table.read(staged).count(), table.read_quarantine(staged).count()
         logger.info("%s: %d rows passed validation, %d records are in quarantine", load.name, *counts)
-    return staged
+    return replace(staged, exported_at=exported_at and exported_at.astimezone(UTC).isoformat())

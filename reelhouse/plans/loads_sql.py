@@ -54,6 +54,16 @@ def genre_outcomes(records: str = "movies_raw", order: str = "src_pos", scope: s
     FROM screened)"""
 
 
+def movies_with_genres(*more: str) -> str:
+    """One row per id of the relations ``movies`` and ``bridge``, with any ``more`` columns of either."""
+    columns = ["id_movies", "title", "revenue", "budget", "release_date", "vote_average", "vote_count", "lucro"]
+    lists = (
+        f"coalesce(list(bridge.{name} ORDER BY bridge.id_genres) FILTER (bridge.id_genres IS NOT NULL), []) AS {name}"
+        for name in ("id_genres", "name_genres")
+    )
+    return f"SELECT {', '.join([*columns, *lists, *more])} FROM movies FULL JOIN bridge USING (id_movies) GROUP BY ALL"
+
+
 LOADED_MOVIES = f"SELECT {MOVIE_ROW} FROM {movie_outcomes()} WHERE reason IS NULL"
 
 LOADED_GENRES = f"SELECT {GENRE_ROW} FROM {genre_outcomes()} WHERE reason IS NULL"

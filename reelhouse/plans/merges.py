@@ -1,11 +1,13 @@
 """Merging the change feed into the curated tables instead of rebuilding them.
 
 An update carries a movie's whole new state, so each movie's latest usable update decides.
-Because the tables remember which update that was, runs can repeat and come in any order.
+Because the tables remember which update that was, runs can repeat and come in any order. They also
+remember which full load they began with, and move on to a newer one before anything else is done.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions.record_lists import EMPTY_LIST
 from reelhouse.operators.ranking import keep_last
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD, Load
-from reelhouse.plans.loads import curated_table
+from reelhouse.plans.loads import curated_table, run_load, with_genre_lists
 from reelhouse.session import side_by_side
 from reelhouse.sinks.merged import MergedTable
+from reelhouse.sinks.published import PublishedTable, Version
 from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import output_folder
 
@@ -48,15 +51,61 @@ def merge_genres(spark: SparkSession, data_dir: str, output: str | None = None)
     return table.read().drop("changed_at")
 
 
+def reload_and_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    exported_at: datetime = datetime(2024, 2, 1, tzinfo=UTC),
+    loaded_at: datetime = datetime(2024, 2, 8, tzinfo=UTC),
+) -> DataFrame:
+    """Run a full load between two merges of the feed, publishing both tables after each of the three runs.
+
+    The first merge takes the updates sent before ``loaded_at``, and the last one the rest. The tables end as
+    the export, changed by just the updates made from ``exported_at`` on, whenever those were sent. Returns one
+    row per movie of either table; ``update_id`` is the update behind the movie row, if any is.
+    """
+    warehouse = output_folder(spark, output, "warehouse")
+    raw, updates = (read_spread(spark, data_dir, table) for table in ("movies_raw", "movie_updates"))
+    is_early = F.col("sent_at") < F.lit(loaded_at)
+
+    def three_runs(load: Load) -> DataFrame:
+        table = open_current_table(spark, data_dir, warehouse, load)
+        merge_updates(updates.where(is_early), load, table)
+        promote(spark, warehouse, load)
+        run_load(raw, load, curated_table(spark, warehouse, load), exported_at=exported_at)
+        promote(spark, warehouse, load)
+        merge_updates(updates.where(~is_early), load, table)
+        promote(spark, warehouse, load)
+        return table.read().drop("changed_at")
+
+    listed = with_genre_lists(*side_by_side(spark, three_runs, LOADS))
+    return listed.selectExpr("* EXCEPT (update_id)", "update_id")
+
+
 def promote_current_tables(spark: SparkSession, warehouse: str) -> None:
     """Publish the tables that follow the feed as the warehouse's curated tables, which all reports read."""
+    side_by_side(spark, lambda load: promote(spark, warehouse, load), LOADS)
+
 
-    def promote(load: Load) -> None:
-        merged = current_table(spark, warehouse, load)
-        if merged.stored.exists():
-            curated_table(spark, warehouse, load).replace(merged.read().selectExpr(*load.table.columns))
+def promote(spark: SparkSession, warehouse: str, load: Load) -> None:
+    """Publish one merged table as the curated one. If a load publishes meanwhile, this fails and the load stays."""
+    merged, curated = current_table(spark, warehouse, load), curated_table(spark, warehouse, load)
+    if merged.stored.exists():
+        loaded = follow_load(merged, curated)
+        staged = curated.stage(merged.read().selectExpr(*load.table.columns)).descended_from(merged.stored.current())
+        promoted = replace(staged, quarantine=loaded.quarantine, quarantine_type=loaded.quarantine_type)
+        curated.publish(promoted, loaded.label, after=loaded)
 
-    side_by_side(spark, promote, LOADS)
+
+def follow_load(merged: MergedTable, curated: PublishedTable) -> Version:
+    """If a full load has replaced the curated table, put its rows under the merged changes; return its version.
+
+    The changes made before the export are dropped. If its time is not known, all changes stay.
+    """
+    loaded = curated.current()
+    if loaded.origin and loaded.origin != merged.stored.current().origin:
+        merged.rebase(curated.read(loaded), loaded, _is_newer_than(loaded))
+    return loaded
 
 
 def current_table(spark: SparkSession, warehouse: str, load: Load) -> MergedTable:
@@ -67,15 +116,21 @@ def current_table(spark: SparkSession, warehouse: str, load: Load) -> MergedTabl
 
 
 def open_current_table(spark: SparkSession, data_dir: str, warehouse: str, load: Load) -> MergedTable:
-    """The table that follows the feed, started from the stored rows if it is new."""
+    """The table that follows the feed, on top of the warehouse's last full load or else of the stored rows."""
     table = current_table(spark, warehouse, load)
-    table.start_from(read_table(spark, data_dir, f"stored_{load.name}"))
+    follow_load(table, curated_table(spark, warehouse, load))
+    if not table.stored.exists():
+        table.start_from(read_table(spark, data_dir, f"stored_{load.name}"))
     return table
 
 
 def merge_updates(updates: DataFrame, load: Load, table: MergedTable, label: str | None = None) -> None:
-    """Merge each movie's latest usable update, and quarantine the unusable ones with their reason."""
-    apart = assess_updates(updates, load).selectExpr("*", "if(reason IS NULL, NULL, update_id) AS _unusable")
+    """Merge each movie's latest usable update, and quarantine the unusable ones with their reason.
+
+    An update that the export of the table's last full load already reflects changes nothing.
+    """
+    assessed = assess_updates(updates, load).where(f"reason IS NOT NULL OR {_is_newer_than(table.stored.current())}")
+    apart = assessed.selectExpr("*", "if(reason IS NULL, NULL, update_id) AS _unusable")
     latest = keep_last(apart, ["id_movies", "_unusable"], CHANGE_ORDER)
     table.merge(load.staged_rows(latest, CHANGE_ORDER, *CHANGE_ORDER, "is_deleted"), label)
 
@@ -99,6 +154,10 @@ def assess_updates(updates: DataFrame, load: Load) -> DataFrame:
     )
 
 
+def _is_newer_than(loaded: Version) -> str:
+    return f"changed_at >= TIMESTAMP '{loaded.exported_at}'" if loaded.exported_at else "changed_at IS NOT NULL"
+
+
 def _periods(updates: DataFrame, cutoffs: Sequence[datetime] | None) -> list[Column]:
     """Conditions on ``sent_at`` of which every update meets exactly one."""
     if cutoffs is None:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,16 +52,16 @@ def refresh_from_files(
     path: str | list[str],
     warehouse: str,
     *,
-    multi_line: bool = True,
     strict: bool = False,
     max_shrink: float = 1.0,
+    exported_at: datetime | None = None,
     run_id: str | None = None,
     database: Database | None = None,
 ) -> None:
     """Load both curated tables from delimited files, and then copy them to the database if one is given."""
     with _stage("read files"):
-        snapshot = snapshot_files(spark, path, warehouse, multi_line)
-    refresh_tables(snapshot, warehouse, strict=strict, max_shrink=max_shrink, run_id=run_id)
+        snapshot = snapshot_files(spark, path, warehouse)
+    refresh_tables(snapshot, warehouse, strict=strict, max_shrink=max_shrink, exported_at=exported_at, run_id=run_id)
     for load in LOADS if database else ():
         with _stage(f"copy {load.name} to the database"):
             replace_rows(curated_table(spark, warehouse, load).read(), database, SQL_NAMES[load.name], load.table)
@@ -73,6 +74,7 @@ def refresh_tables(
     order: Sequence[str] = ("src_pos",),
     strict: bool = False,
     max_shrink: float = 1.0,
+    exported_at: datetime | None = None,
     run_id: str | None = None,
     before_publish: Callable[[Load, DataFrame], None] | None = None,
 ) -> None:
@@ -89,7 +91,9 @@ def refresh_tables(
             logger.info("%s already published by run %s", load.name, run_id)
             return
         with _stage(f"load {load.name}"):
-            staged = stage_load(raw, load, table, order=order, strict=strict, max_shrink=max_shrink)
+            staged = stage_load(
+                raw, load, table, order=order, strict=strict, max_shrink=max_shrink, exported_at=exported_at
+            )
             if before_publish:
                 before_publish(load, table.read(staged))
             table.publish(staged, run_id)

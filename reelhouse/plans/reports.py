@@ -1,19 +1,23 @@
 """The eight standing reports on the curated tables. Ties go to the lowest key, so reruns agree."""
 
+import hashlib
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.money import whole_dollars
-from reelhouse.functions.sql import literal, named
+from reelhouse.functions.sql import named
 from reelhouse.layout import DATABASE, GENRES, MOVIES, SQL_NAMES
 from reelhouse.operators.columns import union_all
 from reelhouse.operators.ranking import keep_first, top_k
+from reelhouse.plans.load_rules import LOADS
+from reelhouse.plans.loads import curated_table
 from reelhouse.session import side_by_side
 from reelhouse.sinks.published import expose_to_sql, publish_rows
 from reelhouse.sources.tables import read_table, table_path
-from reelhouse.storage import output_folder
+from reelhouse.storage import Folder, output_folder
 
 # Best movie first: highest rating, then most votes, then lowest id.
 BEST_FIRST = ("-vote_average", "-bigint(vote_count)", "id_movies")
@@ -120,10 +124,10 @@ def publish_reports(
     Returns an index of the saved rows, in which ``place`` is a row's place in its report.
     """
     folder = output_folder(spark, output, "reports")
-    register_catalogue(spark, data_dir)
+    sql_names = register_catalogue(spark, data_dir)
 
     def save(name: str) -> DataFrame:
-        rows = REPORTS[name].run_numbered(lambda table: spark.table(SQL_NAMES[table]))
+        rows = REPORTS[name].run_numbered(lambda table: spark.table(sql_names[table]))
         return index_entries(name, publish_rows(rows, f"{folder}/{name}"))
 
     return union_all(side_by_side(spark, save, names))
@@ -139,19 +143,31 @@ def index_entries(name: str, rows: DataFrame) -> DataFrame:
 def run_sql(spark: SparkSession, data_dir: str, statement: str = f"TABLE {SQL_NAMES['movies']}") -> DataFrame:
     """The result of a Spark SQL statement on the catalog's two tables; by default, all movies.
 
-    The statement may call ``whole_dollars(lucro)`` to select or filter by profit, and sort by its alias.
+    In it, ``moviesdb.tbl_movies`` and ``moviesdb.tbl_genres`` stand for the tables of the data folder.
+    It may call ``whole_dollars(lucro)`` to select or filter by profit, and sort by its alias.
     """
-    register_catalogue(spark, data_dir)
+    for table, own_name in register_catalogue(spark, data_dir).items():
+        statement = re.sub(rf"\b{re.escape(SQL_NAMES[table])}\b", own_name, statement, flags=re.IGNORECASE)
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION whole_dollars(text STRING) RETURN {whole_dollars('text')}")
     return spark.sql(statement)
 
 
-def register_catalogue(spark: SparkSession, data_dir: str) -> None:
-    """Make the stored tables known to SQL as ``moviesdb.tbl_movies`` and ``moviesdb.tbl_genres``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION {literal(output_folder(spark, None, DATABASE))}")
+def register_catalogue(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Make a data folder's stored tables known to SQL, and return their qualified names.
+
+    The database is the folder's own, so jobs that share a metastore never read each other's data.
+    """
+    database = f"{DATABASE}_{hashlib.sha256(Folder(spark, str(data_dir)).path.encode()).hexdigest()[:16]}"
+    names = {table.name: f"{database}.tbl_{table.name}" for table in (MOVIES, GENRES)}
     for table in (MOVIES, GENRES):
-        location = table_path(spark, data_dir, f"stored_{table.name}")
-        expose_to_sql(spark, SQL_NAMES[table.name], location, table.schema)
+        expose_to_sql(spark, names[table.name], table_path(spark, data_dir, f"stored_{table.name}"), table.schema)
+    return names
+
+
+def expose_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> None:
+    """Have a database's ``tbl_movies`` and ``tbl_genres`` show the curated tables, now and after every later load."""
+    for load in LOADS:
+        curated_table(spark, warehouse, load).expose_as(f"{database}.tbl_{load.name}")
 
 
 def _on_stored_tables(name: str, spark: SparkSession, data_dir: str) -> DataFrame:

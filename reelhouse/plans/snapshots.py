@@ -3,52 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.file_names import from_stored_uri
-from reelhouse.functions.sql import named
-from reelhouse.layout import LOADED_CELLS, text_schema
+from reelhouse.functions.sql import literal, named
+from reelhouse.layout import LOADED_CELLS
 from reelhouse.operators.columns import require_columns
 from reelhouse.plans.landing import land_files, raw_folder
+from reelhouse.plans.load_rules import LOADS
 from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.delimited import POSITION_TYPE, read_delimited
-from reelhouse.sources.exports import has_standard_header
+from reelhouse.sources.delimited import header_names, read_by_name, read_delimited
+from reelhouse.sources.exports import first_line
 from reelhouse.sources.tables import read_table
-from reelhouse.storage import output_folder
+from reelhouse.storage import interim_scope, output_folder
 
 
-def snapshot_files(spark: SparkSession, path: str | list[str], warehouse: str, multi_line: bool = True) -> DataFrame:
+def snapshot_files(spark: SparkSession, path: str | list[str], warehouse: str) -> DataFrame:
     """Replace the raw snapshot by the loaded cells of the files that a path or glob names, and return it.
 
-    The text is parsed once for both loads. If the files cannot be read, the old snapshot stays.
+    The text is parsed once for both loads. If the files cannot be read, or have the columns of
+    neither load, the old snapshot stays.
     """
-    return _publish_snapshot(read_delimited(spark, path, multi_line), warehouse)
+    with interim_scope():
+        records = read_delimited(spark, path)
+        if not any(set(load.cells) <= set(records.columns) for load in LOADS):
+            require_columns(records, LOADED_CELLS)
+        return _publish_snapshot(records, warehouse)
 
 
 def last_readable_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The loaded cells of each file's newest download that still had the standard header.
+    """The loaded cells of each file's newest download whose first line names them all, in any order.
 
     This is what to fall back on while the source sends a file in a layout that the loads refuse.
     """
     records = _read_last_readable(spark, data_dir, output_folder(spark, output, "fallback"))
-    return records.selectExpr(f"{from_stored_uri('src_pos.file_path')} AS file_name", *LOADED_CELLS)
+    return records.selectExpr(f"{from_stored_uri('file_path')} AS file_name", *LOADED_CELLS)
 
 
 def snapshot_last_readable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``last_readable_records`` as the raw snapshot, and count its records by file."""
     warehouse = output_folder(spark, output, "fallback")
-    with default_settings(spark, MANY_SMALL_FILES):
-        snapshot = _publish_snapshot(_read_last_readable(spark, data_dir, warehouse), warehouse)
+    with interim_scope():
+        records = _read_last_readable(spark, data_dir, warehouse)
+        snapshot = _publish_snapshot(records.selectExpr("*", "struct(file_path, record_no) AS src_pos"), warehouse)
     counts = snapshot.groupBy("src_pos.file_path").agg(*named(n_records="count(*)"))
     return counts.selectExpr(f"{from_stored_uri('file_path')} AS file_name", "n_records")
 
 
 def _read_last_readable(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
-    readable = read_table(spark, data_dir, "source_fetches").where(has_standard_header("body"))
+    lacking = f"array_except(array({', '.join(map(literal, LOADED_CELLS))}), {header_names(first_line('body'))})"
     fallback = f"{warehouse}/last_readable"
-    if land_files(readable, fallback).isEmpty():
-        return spark.createDataFrame([], f"src_pos {POSITION_TYPE}, {text_schema(*LOADED_CELLS)}")
-    return read_delimited(spark, raw_folder(fallback))
+    land_files(read_table(spark, data_dir, "source_fetches").where(f"size({lacking}) = 0"), fallback)
+    with default_settings(spark, MANY_SMALL_FILES):
+        records, _ = read_by_name(spark, raw_folder(fallback), LOADED_CELLS)
+    return records
 
 
 def _publish_snapshot(records: DataFrame, warehouse: str) -> DataFrame:
-    cells = require_columns(records, LOADED_CELLS).selectExpr("src_pos", *LOADED_CELLS)
-    return publish_rows(cells, f"{warehouse}/snapshot")
+    cells = (cell for cell in LOADED_CELLS if cell in records.columns)
+    return publish_rows(records.select("src_pos", *cells), f"{warehouse}/snapshot")

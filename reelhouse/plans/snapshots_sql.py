@@ -1,10 +1,13 @@
 """DuckDB SQL for the snapshot of the last readable downloads."""
 
-from reelhouse.plans.landing_sql import newest_downloads, records_of
+from reelhouse.layout import LOADED_CELLS
+from reelhouse.plans.landing_sql import named_records_of, newest_downloads
+
+_IS_READABLE = f"""ok AND list_has_all(string_split(replace(header, '"', ''), ';'), {list(LOADED_CELLS)})"""
 
 LAST_READABLE_RECORDS = f"""
 SELECT file_name, id, title, revenue, budget, release_date, vote_average, vote_count, genres
-FROM {records_of(newest_downloads("ok AND is_standard"))}
+FROM {named_records_of(newest_downloads(_IS_READABLE))}
 """
 
 SNAPSHOT_RECORD_COUNTS = f"SELECT file_name, count(*) AS n_records FROM ({LAST_READABLE_RECORDS}) GROUP BY file_name"

@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from reelhouse.storage import Folder
+from reelhouse.storage import Folder, is_local, shared_root
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,8 +25,13 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     files are written when that result is computed. A file is written under a hidden name and
     then renamed, so readers never see part of it and a repeated task does no harm.
     """
+    spark = files.sparkSession
+    path = Folder(spark, folder).path
+    shares_a_mount = is_local(spark) or Folder(spark, shared_root(spark)).path.startswith("file:")
+    if path.startswith("file:") and not shares_a_mount:
+        raise ValueError(f"{path} would be another folder on every executor")
     receipts = files.drop("path", "body").selectExpr("*", "bigint(NULL) AS n_bytes", "string(NULL) AS sha256")
-    return files.mapInArrow(partial(_write_batches, Folder(files.sparkSession, folder).path), receipts.schema)
+    return files.mapInArrow(partial(_write_batches, path), receipts.schema)
 
 
 def _write_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Keyed tables that take changes without being rewritten for every batch."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,14 @@ class MergedTable:
     For each ``key``, the rows that come first by ``precedence`` are current, whichever batch
     brought them; so changes may come late, twice or in any order. A tie goes to the later batch.
     A key may have several rows, which are then replaced together. A row with ``is_deleted``
-    hides its key, and is kept so that an outranked change cannot bring the key back.
+    hides its key, and is kept so that an outranked change cannot bring the key back. The first
+    column of the key is an integer, by ranges of which the rows are stored.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], precedence: Sequence[str] = ()
     ):
-        self.stored = PublishedTable(spark, folder, f"{schema}, is_deleted boolean")
+        self.stored = PublishedTable(spark, folder, f"{schema}, is_deleted boolean", range_key=key[0])
         self._key = list(key)
         self._precedence = list(precedence)
 
@@ -29,6 +31,14 @@ class MergedTable:
         if not self.stored.exists():
             self.stored.append(rows.selectExpr("*", "false AS is_deleted"))
 
+    def rebase(self, rows: DataFrame, source: Version, still_valid: str) -> None:
+        """Put the ``rows`` of another table's version in place of the base, keeping changes that are still valid."""
+        before = self.stored.current()
+        folders = self.stored.stage(rows.selectExpr("*", "false AS is_deleted")).rows
+        if before.rows:
+            folders = folders + self.stored.stage(self._resolve(before.rows).where(still_valid)).rows
+        self.stored.publish(replace(before, rows=folders).descended_from(source), before.label, after=before)
+
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Publish a change set that holds one change per key. The cost follows its size."""
         self.stored.append(changes, label, self._resolve)
@@ -36,7 +46,7 @@ class MergedTable:
     def read(self, version: Version | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of the given version, by default the current one.
 
-        ``only`` holds key columns, and narrows the table to their values before anything is resolved.
+        ``only`` holds leading key columns. Just their ranges are read, and just their rows are resolved.
         """
         rows = self._resolve((version or self.stored.current()).rows, only)
         return rows.where("NOT is_deleted").drop("is_deleted")
@@ -55,14 +65,19 @@ class MergedTable:
         self.stored.compact(self._resolve)
 
     def _resolve(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return self.stored.read_folders([])
+        ranges = None if only is None else self.stored.ranges_of(only)
+
+        def read(name: str) -> DataFrame:
+            return self.stored.read_folders([name]) if only is None else self.stored.read_ranges(name, ranges)
+
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
 
-        if len(folders) < 2:
-            return narrowed(self.stored.read_folders(folders))
-        base, *change_sets = (
-            self.stored.read_folders([name]).selectExpr("*", f"{batch} AS _batch") for batch, name in enumerate(folders)
-        )
+        if len(folders) == 1:
+            return narrowed(read(folders[0]))
+        base, *change_sets = (read(name).selectExpr("*", f"{batch} AS _batch") for batch, name in enumerate(folders))
         changes = union_all(change_sets)
         if only is not None or not self.stored.is_mostly_in_first(folders):
             return self._winners(narrowed(base.union(changes)))

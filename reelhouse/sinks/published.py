@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.sql import literal
 from reelhouse.sinks.buckets import read_bucketed, write_bucketed
-from reelhouse.storage import Folder
+from reelhouse.storage import Folder, output_folder
 
 REJECTED = "rejected"
 
@@ -23,6 +23,9 @@ Combine = Callable[[Sequence[str]], DataFrame]
 
 _MAX_FOLDERS = 9
 _SIZE_STEP = 4
+# Ranges of a fixed width grow in number with the table. Far-off keys wrap around, which bounds that number.
+_RANGE_BITS = 16
+_MAX_RANGES = 4096
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,9 @@ class Version:
     """The folders that hold a table's rows and its quarantine, relative to the table's folder.
 
     ``label`` names the run or batch that made the version, so that a retry can recognise it.
-    With a ``bucket_key``, the rows are one folder of ``n_buckets`` buckets.
+    With a ``bucket_key``, the rows are one folder of ``n_buckets`` buckets. ``origin`` identifies
+    the last replacement of all rows, which was true as of ``exported_at`` if that is known.
+    The catalog table ``sql_name`` is pointed at this version and at all later ones.
     """
 
     rows: list[str] = field(default_factory=list)
@@ -41,10 +46,18 @@ class Version:
     n_buckets: int = 0
     label: str | None = None
     number: int = 0
+    origin: str | None = None
+    exported_at: str | None = None
+    sql_name: str | None = None
 
     def extended_by(self, newer: "Version") -> "Version":
         """This version's folders followed by those of a staged one."""
-        return replace(newer, rows=self.rows + newer.rows, quarantine=self.quarantine + newer.quarantine)
+        extended = replace(newer, rows=self.rows + newer.rows, quarantine=self.quarantine + newer.quarantine)
+        return extended.descended_from(self) if self.origin else extended
+
+    def descended_from(self, other: "Version") -> "Version":
+        """This version as a further state of the rows that another one began with."""
+        return replace(self, origin=other.origin, exported_at=other.exported_at)
 
 
 class PublishedTable:
@@ -52,7 +65,8 @@ class PublishedTable:
 
     Staged rows may have a struct column named ``rejected``. Those in which it is not null go to
     the table's quarantine in the same pass, and become visible together with the others.
-    A table takes one writer at a time.
+    A table takes one writer at a time. With a ``range_key``, an integer column, every folder is
+    partitioned by ranges of it, so that a reader of a few keys can skip the rest.
     """
 
     def __init__(
@@ -62,12 +76,14 @@ class PublishedTable:
         schema: str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        range_key: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schema = schema
         self._format = file_format
         self._options = dict(options or {})
+        self._range_key = range_key
         self._last_seen: Version | None = None
 
     def current(self) -> Version:
@@ -110,17 +126,28 @@ class PublishedTable:
         if not names:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))")
         reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
-        return reader.load([self.folder / name for name in names])
+        return reader.load([self.folder / name for name in names], recursiveFileLookup=bool(self._range_key))
+
+    def ranges_of(self, keys: DataFrame) -> list[int]:
+        """The ranges, at most ``_MAX_RANGES``, in which some values of the range key fall."""
+        return sorted(number for (number,) in keys.selectExpr(self._key_range()).distinct().collect())
+
+    def read_ranges(self, name: str, ranges: Sequence[int]) -> DataFrame:
+        """The rows of one folder that lie in the given ranges."""
+        reader = self.spark.read.format(self._format).options(**self._options).schema(f"{self.schema}, key_range int")
+        rows = reader.load(self.folder / name)
+        return rows.where(rows.key_range.isin(ranges)).drop("key_range")
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write the rows to a new folder that no reader sees yet."""
         if REJECTED not in rows.columns:
-            return Version([self._write(rows, partition_by)])
+            name = self._write(rows, partition_by)
+            return Version([name], origin=name)
         name = self._write(rows.selectExpr("*", f"{REJECTED} IS NULL AS accepted"), ["accepted", *partition_by])
         accepted, quarantined = f"{name}/accepted=true", f"{name}/accepted=false"
         self.folder.make(accepted)
         quarantine = [quarantined] if self.folder.has(quarantined) else []
-        return Version([accepted], quarantine, rows.schema[REJECTED].dataType.simpleString())
+        return Version([accepted], quarantine, rows.schema[REJECTED].dataType.simpleString(), origin=name)
 
     def publish(self, version: Version, label: str | None = None, after: Version | None = None) -> Version:
         """Make a staged version current.
@@ -128,10 +155,20 @@ class PublishedTable:
         Give ``after`` if the version was derived from an earlier one: publishing then fails
         if another writer has published in the meantime.
         """
-        published = replace(version, schema=self.schema, label=label, number=(after or self.current()).number + 1)
+        before = after or self.current()
+        sql_name = version.sql_name or before.sql_name
+        published = replace(version, schema=self.schema, label=label, number=before.number + 1, sql_name=sql_name)
         self.folder.create_text(_version_file(published.number), json.dumps(asdict(published)))
+        if sql_name and published.rows:
+            (name,) = published.rows
+            expose_to_sql(self.spark, sql_name, self.folder / name, self.schema)
         return published
 
+    def expose_as(self, sql_name: str) -> None:
+        """Keep a catalog table pointed at the current rows, for a table that is only ever replaced as a whole."""
+        before = self.current()
+        self.publish(replace(before, sql_name=sql_name), before.label, after=before)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all rows, and return them as read back."""
         return self.read(self.publish(self.stage(rows, partition_by)))
@@ -206,7 +243,13 @@ class PublishedTable:
             n_kept -= 1
         return [*names[:n_kept], self._write(combine(names[n_kept:]))]
 
+    def _key_range(self) -> str:
+        return f"int(pmod(shiftright({self._range_key}, {_RANGE_BITS}), {_MAX_RANGES})) AS key_range"
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        if self._range_key in rows.columns:
+            partition_by = [*partition_by, "key_range"]
+            rows = rows.selectExpr("*", self._key_range()).hint("rebalance", "key_range")
         name = _new_data_folder()
         rows.write.format(self._format).options(**self._options).partitionBy(*partition_by).save(self.folder / name)
         return name
@@ -227,10 +270,12 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expose_to_sql(spark: SparkSession, qualified_name: str, location: str, schema: str) -> None:
-    """Point an external catalog table at Parquet data, creating the table if it is absent."""
+    """Point an external catalog table at Parquet data, creating the table and its database if they are absent."""
     # Dropping a managed table deletes its files, so none is ever pointed at data that it does not own.
     if spark.catalog.tableExists(qualified_name) and spark.catalog.getTable(qualified_name).tableType != "EXTERNAL":
         raise ValueError(f"{qualified_name} exists and is not an external table")
+    if database := qualified_name.rpartition(".")[0]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(output_folder(spark, None, database))}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified_name} ({schema}) USING parquet LOCATION {literal(location)}")
     spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION {literal(location)}")
 

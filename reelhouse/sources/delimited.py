@@ -1,39 +1,63 @@
-"""Reading semicolon-delimited text into all-text tables that remember the order of their records."""
+"""Reading semicolon-delimited text into all-text tables that remember the order of their records.
+
+Only a file's first record is its header. Files of every size are read by the same rules, and a
+quote that is left open raises ``ValueError``, since it would swallow the records after it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.functions.cells import null_if_missing
-from reelhouse.functions.sql import identifier
+from reelhouse.functions.sql import identifier, literal
 from reelhouse.layout import DELIMITER
-from reelhouse.sources.split_files import read_split_records
+from reelhouse.operators.columns import compute_once
+from reelhouse.operators.skew import salted_join
+from reelhouse.sources.split_files import SplitFiles, fields_of, read_lines, unquoted
+from reelhouse.storage import materialize
 
 # Inner quotes are doubled. Nothing else escapes: a backslash and a NUL are ordinary text.
 DIALECT = {"sep": DELIMITER, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-POSITION_TYPE = "struct<file_path: string, file_block_start: bigint, row_no: bigint>"
-
 
-def read_delimited(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Headed files of any one layout, with the header's column names and missing cells as null.
 
-    ``src_pos`` is a struct that sorts by file and then by place in the file. A blank header at
-    position n gives the column ``_c<n>``. A file whose header differs from the others' raises
-    ``ValueError``. Large files are read by many tasks; that is cheaper without ``multi_line``,
-    which allows line breaks in quoted cells.
+    ``src_pos`` is a struct that sorts by file and then by place in the file. A blank or repeated
+    header at position n gives the column ``_c<n>``. A file whose header differs from the others'
+    raises ``ValueError``.
+    """
+    records, headers = _records_and_headers(spark, path)
+    one, other = headers.selectExpr("min(struct(names, file_path))", "max(struct(names, file_path))").first()
+    if one is None:
+        raise ValueError("the files are empty")
+    if one.names != other.names:
+        raise ValueError(f"{other.file_path} does not have the header of {one.file_path}")
+    located = records.selectExpr("struct(file_path, record_no) AS src_pos", "record")
+    return with_cells(located, _column_names(one.names))
+
+
+def read_by_name(spark: SparkSession, path: str | list[str], cells: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Headed files whose layouts may all differ: their records, and one row for each file with a header.
+
+    Both have ``file_path`` and ``lacking``, those of the ``cells`` that the header does not name. The
+    records also have ``record_no`` and the cells, null where missing or lacking. Of equal names, the first counts.
     """
-    has_large_file = _inspect_files(spark.read.text(path, recursiveFileLookup=True))
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT)
-    # Left to detect the line end, Spark would rewrite the CRLFs inside quoted cells too.
-    native = reader.csv(path, multiLine=multi_line, lineSep="\n" if multi_line else None)
-    names = [name.removesuffix("\r") or f"_c{place}" for place, name in enumerate(native.columns)]
-    if multi_line and has_large_file:
-        records = _parse_split_records(read_split_records(spark, path), native.schema.toDDL())
-    else:
-        records = _with_positions(native)
-    return with_nulls(records.toDF("src_pos", *names), names)
+    records, headers = _records_and_headers(spark, path)
+    wanted = f"array({', '.join(map(literal, cells))})"
+    places = f"transform({wanted}, cell -> int(array_position(names, cell)) - 1) AS places"
+    files = headers.selectExpr("file_path", f"array_except({wanted}, names) AS lacking", places)
+    placed = salted_join(records, files, "file_path", spread_by="record_no", max_rows=records.count())
+    found = with_cells(placed, cells, [f"places[{number}]" for number in range(len(cells))])
+    return found.drop("places"), files.drop("places")
+
+
+def with_cells(records: DataFrame, cells: Sequence[str], places: Sequence[str] | None = None) -> DataFrame:
+    """Replace ``record`` by the cells in its fields at the given places, by default the first ones."""
+    others = [name for name in records.columns if name != "record"]
+    fields = (unquoted(f"get(_fields, {place})") for place in places or range(len(cells)))
+    split = compute_once(records, "_fields", fields_of("record"))
+    return with_nulls(split.selectExpr(*others, *fields).toDF(*others, *cells), cells)
 
 
 def with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
@@ -42,34 +66,24 @@ def with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
     return records.selectExpr(*others, *(f"{null_if_missing(cell)} AS {cell}" for cell in map(identifier, cells)))
 
 
-def _inspect_files(lines: DataFrame) -> bool:
-    """Check that all files have one header, and say whether any is larger than a task's share."""
-    # Spark's own header check cannot be used, since it fails on blank names.
-    about_file = (f"_metadata.{field}" for field in ("file_path", "file_size", "file_block_start"))
-    lines = lines.selectExpr(*about_file, r"trim(LEADING '\uFEFF' FROM value) AS line")
-    first = lines.where("file_block_start = 0").first()
-    if first is None:
-        raise ValueError("the files are empty")
-    files = lines.groupBy("file_path").agg(
-        F.bool_or(lines.line == first.line).alias("has_header"), F.max("file_size").alias("n_bytes")
-    )
-    other, largest = files.selectExpr("min(if(has_header, NULL, file_path))", "max(n_bytes)").first()
-    if other:
-        raise ValueError(f"{other} does not have the header of {first.file_path}")
-    return largest > lines.sparkSession._jconf.filesMaxPartitionBytes()
-
-
-def _with_positions(parsed: DataFrame) -> DataFrame:
-    cells = list(map(identifier, parsed.columns))
-    is_blank_line = rf"{cells[0]} <=> '\r' AND coalesce({', '.join([*cells[1:], 'NULL'])}) IS NULL"
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_no)"
-    return parsed.where(f"NOT ({is_blank_line})").selectExpr(position, *map(_without_final_return, cells))
+def header_names(record: str) -> str:
+    """The array of the names in a header."""
+    return f"transform({fields_of(record)}, field -> {unquoted('field')})"
 
 
-def _parse_split_records(records: DataFrame, schema: str) -> DataFrame:
-    texts = records.selectExpr("src_pos", f"{_without_final_return('record')} AS record").where("record != ''")
-    return texts.select("src_pos", F.from_csv("record", schema, DIALECT).alias("cells")).select("src_pos", "cells.*")
+def _records_and_headers(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    records = SplitFiles(read_lines(spark.read, path)).records()
+    notable = records.where("record_no = 0 OR is_unclosed")
+    names = f"if(is_unclosed, NULL, {header_names('record')}) AS names"
+    headers = materialize(notable.selectExpr("file_path", "line_no", names))
+    if unclosed := headers.where("names IS NULL").orderBy("file_path", "line_no").first():
+        raise ValueError(f"unclosed quote in line {unclosed.line_no} of {unclosed.file_path}")
+    return records.where("record_no > 0").select("file_path", "record_no", "record"), headers
 
 
-def _without_final_return(cell: str) -> str:
-    return rf"if(endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"
+def _column_names(header: Sequence[str]) -> list[str]:
+    """Spark takes names that differ only in case for one, so of those the lower-case or else the first stays."""
+    owners = {"": None, "src_pos": None}
+    for place, name in sorted(enumerate(header), key=lambda column: column[1] != column[1].lower()):
+        owners.setdefault(name.lower(), place)
+    return [name if owners[name.lower()] == place else f"_c{place}" for place, name in enumerate(header)]

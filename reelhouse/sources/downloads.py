@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -9,6 +10,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +35,32 @@ def download(wanted: DataFrame, max_connections: int = 8) -> DataFrame:
     )
 
 
+def decode_bodies(downloads: DataFrame) -> DataFrame:
+    """Turn each ``body`` of bytes into text by ``decode``, and drop its declared ``charset``."""
+
+    @F.arrow_udf("string")
+    def as_text(bodies: pa.Array, charsets: pa.Array) -> pa.Array:
+        return pa.array(map(decode, bodies.to_pylist(), charsets.to_pylist()), pa.string())
+
+    return downloads.withColumn("body", as_text("body", "charset")).drop("charset")
+
+
+def decode(content: bytes | None, charset: str | None) -> str | None:
+    """The text of a download. No byte makes this fail.
+
+    What is ill-formed in the declared encoding becomes U+FFFD. Without a usable declaration, the bytes
+    are UTF-8 if they are wholly valid as that, and else ISO-8859-1.
+    """
+    if content is None:
+        return None
+    with suppress(LookupError, ValueError):
+        if charset:
+            return content.decode(charset, "replace")
+    with suppress(UnicodeDecodeError):
+        return content.decode()
+    return content.decode("iso-8859-1")
+
+
 def _fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # A body may be very large, so each goes back as a batch of its own.
@@ -49,8 +77,8 @@ def _fetch(url: str) -> tuple[int | None, str | None]:
     try:
         with urlopen(url, timeout=_TIMEOUT_SECONDS) as answer:
             # Only HTTP has a status; any other protocol has succeeded if it answers at all.
-            return answer.status or 200, answer.read().decode(answer.headers.get_content_charset("utf-8"))
+            return answer.status or 200, decode(answer.read(), answer.headers.get_content_charset())
     except HTTPError as error:
         return error.code, error.reason
-    except (OSError, HTTPException, ValueError, LookupError) as error:
+    except (OSError, HTTPException, ValueError) as error:
         return None, str(error)

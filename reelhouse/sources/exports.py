@@ -2,15 +2,15 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from reelhouse.functions.file_names import from_stored_uri
 from reelhouse.functions.sql import literal, matches
 from reelhouse.layout import DELIMITER, EXPORT_CELLS, OVERFLOW_CELLS, RAW_CELLS, STANDARD_HEADER, text_schema
 from reelhouse.operators.columns import drop_columns
-from reelhouse.sources.delimited import DIALECT, with_nulls
+from reelhouse.sources.delimited import DIALECT, with_cells, with_nulls
+from reelhouse.sources.split_files import SplitFiles
 
 LARGE_FILE_BYTES = 8 * 2**20
 
@@ -23,14 +23,17 @@ _FIRST_LINE = r"^\uFEFF?+([^\n]*?)(?:\r?\n|\z)"
 _STANDARD_FIRST_LINE = rf"^\uFEFF?+{re.escape(STANDARD_HEADER)}(?:\r?\n|\z)"
 
 
-def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``split_exports`` of the files below a folder, with their ``file_name``. Spark sees no empty file."""
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"{from_stored_uri('_metadata.file_path')} AS file_name",
-        "value AS body",
-        f"_metadata.file_size > {LARGE_FILE_BYTES} AS is_large",
-    )
-    return split_exports_by_size(files)
+def read_exports(lines: DataFrame) -> DataFrame:
+    """From ``read_lines`` of stored files, their ``file_name``, ``record_no`` from 1 and the 24 named cells.
+
+    A file without the standard header gives one row instead, in which ``refused_header`` holds
+    its first line. Many tasks share a large file.
+    """
+    files, file_name = SplitFiles(lines), f"{from_stored_uri('file_path')} AS file_name"
+    records = files.records(STANDARD_HEADER).where("record_no > 0").selectExpr(file_name, "record_no", "record")
+    refused = files.first_lines().where(f"first_line != {literal(STANDARD_HEADER)}")
+    refusals = refused.selectExpr(file_name, "first_line AS refused_header")
+    return with_cells(records, EXPORT_CELLS).unionByName(refusals, allowMissingColumns=True)
 
 
 def first_line(body: str) -> str:
@@ -44,11 +47,10 @@ def has_standard_header(body: str) -> str:
 
 
 def split_exports(files: DataFrame, deal_out: bool = False) -> DataFrame:
-    """Replace each ``body`` by its records: ``record_no`` from 1, and the 24 named cells.
+    """Like ``read_exports``, for downloads that lie in a table: each ``body`` is replaced by its records.
 
-    A file without the standard header gives one row instead, in which ``refused_header`` holds
-    its first line. Records are numbered where they are read, without a shuffle. With
-    ``deal_out`` they are then dealt to all tasks, so that no one task parses a large file.
+    Records are numbered where they are read, without a shuffle. With ``deal_out``
+    they are then dealt to all tasks, so that no one task parses a large file.
     """
     others = [name for name in files.columns if name != "body"]
     checked = files.selectExpr("*", f"if({has_standard_header('body')}, NULL, {first_line('body')}) AS refused_header")

@@ -1,77 +1,179 @@
-"""Reading one large delimited file with many tasks although its quoted cells may hold line breaks.
+"""Reading delimited files of any size with many tasks although their quoted cells may hold line breaks.
 
 Spark's multi-line reader gives a whole file to one task, since a task that starts in the middle
-cannot know whether it is inside quotes. Here the file is read as plain lines, which Spark does
-split. Each line is classified on its own, narrow windows over the lines with quotes find which
-lines belong together, and only those few are regrouped.
+cannot know whether it is inside quotes. Here a file is read as plain lines, which Spark does split
+into blocks. Each task numbers its block's records twice, as if it began outside quotes and as if
+inside. One summary row per block then shows which is true and how many records came before, and
+only the lines of records with a line break are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
 
-from reelhouse.functions.sql import matches, named
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from reelhouse.functions.sql import literal, matches, named
 from reelhouse.layout import DELIMITER
-from reelhouse.operators.sequences import following, in_sequence, previous, row_number, running_min
 from reelhouse.storage import materialize
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A quote protects delimiters and line breaks only where it opens a field, and inner quotes are doubled.
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _CLOSED_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^{DELIMITER}]*+'
 _ENDS_IN_QUOTES = rf'^(?:{_CLOSED_FIELD}{DELIMITER})*+"{_QUOTED_TEXT}\z'
+_FIELD = f'((?:"{_QUOTED_TEXT}")?+[^{DELIMITER}]*+){DELIMITER}'
+# What a quote that was left open looks like once it has run into the opening quote of a later cell.
+_RUNS_INTO_NEXT_QUOTE = rf'^{_QUOTED_TEXT}"(?!{DELIMITER}|\r?\z)'
+
+# Per line and for either start of its block: the records begun so far, and the state at its two ends.
+_PLACE = "struct<n_records: bigint, starts_open: boolean, ends_open: boolean>"
+
 
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """The ``file_path``, ``file_block_start`` and ``line`` of every line below a path, without byte order mark."""
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line")
 
-def read_split_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The ``src_pos`` and the unparsed ``record`` of everything below the first line of each file.
-
-    A quote that is never closed fails the read.
-    """
-    lines = _numbered_lines(spark, path)
-    marked = lines.where("line_no > 1").join(_lines_of_long_records(lines), ["file_path", "line_no"], "left")
-    located = marked.selectExpr("*", "struct(file_path, file_block_start, row_no) AS src_pos")
-    text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    regrouped = (
-        located.where("long_record IS NOT NULL")
-        .groupBy("file_path", "long_record")
-        .agg(*named(src_pos="min(src_pos)", record=text))
-    )
-    single = located.where("long_record IS NULL").selectExpr("src_pos", "line AS record")
-    return single.union(regrouped.select("src_pos", "record"))
-
-
-def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Each line with its ``line_no``, and whether it ends in quotes if it starts outside or inside them."""
-    has_quote, as_continuation = """contains(value, '"')""", """concat('"', value)"""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "monotonically_increasing_id() AS row_no",
-            "value AS line",
-            f"{has_quote} AND {matches('value', _ENDS_IN_QUOTES)} AS opens",
+
+class SplitFiles:
+    """The files behind ``read_lines``, which are scanned once. A file without any line is not seen."""
+
+    def __init__(self, lines: DataFrame):
+        has_quote, as_continuation = """contains(line, '"')""", """concat('"', line)"""
+        classified = lines.selectExpr(
+            "*",
+            "monotonically_increasing_id() AS row",
+            r"line IN ('', '\r') AS is_empty",
+            f"{has_quote} AND {matches('line', _ENDS_IN_QUOTES)} AS opens",
             f"NOT {has_quote} OR {matches(as_continuation, _ENDS_IN_QUOTES)} AS stays_open",
         )
-    )
-    blocks = lines.groupBy("file_path", "file_block_start").agg(*named(n="count(*)", last_row="max(row_no)"))
-    offset = "sum(n) OVER (PARTITION BY file_path ORDER BY file_block_start) - last_row AS offset"
-    offsets = materialize(blocks.selectExpr("file_path", "file_block_start", offset))
-    return lines.join(offsets, ["file_path", "file_block_start"]).selectExpr("*", "row_no + offset AS line_no")
-
-
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """The ``file_path`` and ``line_no`` of every line of a record of several, with an id of the ``long_record``."""
-    in_file = (["file_path"], ["line_no"])
-    # The other lines end as they start, inside quotes or outside.
-    events = lines.where("opens OR NOT stays_open").select("file_path", "line_no", "opens", "stays_open")
-    openers = in_sequence(
-        events, *in_file, event_no=row_number(), after_opener=previous("opens"), next_event=following("line_no")
-    ).where("opens")
-
-    # An opener surely ends in quotes if it does so from either side, or starts outside for sure.
-    # From the last such line on, the openers close and open by turns.
-    surely_open = "stays_open OR after_opener IS NOT TRUE"
-    anchored = in_sequence(openers, *in_file, anchor=running_min(f"if({surely_open}, -event_no, NULL)"))
-    unfinished = in_sequence(anchored.where("(event_no + anchor) % 2 = 0"), *in_file, place=row_number())
-
-    last_line = "coalesce(next_event, raise_error(concat('unclosed quote in line ', line_no, ' of ', file_path)))"
-    members = unfinished.selectExpr(
-        "file_path", f"explode(sequence(line_no, {last_line})) AS line_no", "event_no - place AS long_record"
-    )
-    return materialize(members.distinct())
+        schema = f"{lines.schema.toDDL()}, block bigint, line_no bigint, outside {_PLACE}, inside {_PLACE}"
+        self._lines = materialize(classified.mapInArrow(_number_lines, schema))
+
+    def first_lines(self) -> DataFrame:
+        """The ``file_path`` and ``first_line`` of each file, without its line end."""
+        firsts = self._lines.where("file_block_start = 0 AND line_no = 1")
+        return firsts.selectExpr("file_path", f"{_without_final_return('line')} AS first_line")
+
+    def records(self, first_line: str | None = None) -> DataFrame:
+        """The unparsed ``record`` at each ``file_path``, ``record_no`` (from 0) and ``line_no``; empty lines are none.
+
+        With ``first_line``, only files that start with that line count. ``is_unclosed`` marks where a
+        quote was left open. If it stays open to the file's end, each line from there on is a record.
+        """
+        # The planner lists every block to scan it, so one short row for each fits in memory too.
+        lines = self._lines.join(F.broadcast(self._blocks(first_line)), "block").selectExpr(
+            "file_path",
+            "line",
+            "lines_before + line_no AS line_no",
+            "if(starts_open, inside, outside) AS place",
+            "records_before + place.n_records - 1 AS record_no",
+            "lines_before + line_no - unclosed_line AS since_unclosed",
+        )
+        is_long = "((place.starts_open OR place.ends_open) AND (since_unclosed >= 0) IS NOT TRUE)"
+        single = lines.where(rf"NOT {is_long} AND line NOT IN ('', '\r')").selectExpr(
+            "file_path",
+            "record_no + greatest(since_unclosed, 0) AS record_no",
+            "line_no",
+            "since_unclosed <=> 0 AS is_unclosed",
+            "line AS record",
+        )
+        parts = {
+            "line_no": "min(line_no)",
+            "is_unclosed": f"bool_or(place.starts_open AND {matches('line', _RUNS_INTO_NEXT_QUOTE)})",
+            "record": r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
+        }
+        regrouped = lines.where(is_long).groupBy("file_path", "record_no").agg(*named(**parts))
+        return single.union(regrouped).withColumn("record", F.expr(_without_final_return("record")))
+
+    def _blocks(self, first_line: str | None) -> DataFrame:
+        """Each block's true start, what precedes it, and the line of a quote that its file never closes."""
+        summaries = {
+            start: f"struct(max({start}.n_records) AS n_records, max_by({start}.ends_open, line_no) AS ends_open, "
+            f"max(if({start}.starts_open, NULL, line_no)) AS last_start)"
+            for start in ("outside", "inside")
+        }
+        starts_right = "true" if first_line is None else f"({_without_final_return('line')} = {literal(first_line)})"
+        is_refused = f"bool_or(file_block_start = 0 AND line_no = 1 AND NOT {starts_right})"
+        blocks = self._lines.groupBy("file_path", "file_block_start", "block").agg(
+            *named(n_lines="count(*)", is_refused=is_refused, **summaries)
+        )
+
+        # A block either ends in one state however it began, or else keeps or flips the state.
+        in_file = "PARTITION BY file_path ORDER BY file_block_start ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        before, whole = f"OVER ({in_file} 1 PRECEDING)", f"OVER ({in_file} UNBOUNDED FOLLOWING)"
+        settled = "if(outside.ends_open = inside.ends_open, outside.ends_open != is_flipped, NULL)"
+        last_start = f"max(lines_before + actual.last_start) {whole}"
+        return (
+            blocks.selectExpr("*", f"count_if(outside.ends_open > inside.ends_open) {before} % 2 = 1 AS is_flipped")
+            .selectExpr(
+                "*",
+                f"coalesce(last({settled}, true) {before}, false) != is_flipped AS starts_open",
+                f"coalesce(sum(n_lines) {before}, 0) AS lines_before",
+            )
+            .selectExpr("*", "if(starts_open, inside, outside) AS actual")
+            .selectExpr(
+                "block",
+                "starts_open",
+                "lines_before",
+                f"coalesce(sum(actual.n_records) {before}, 0) AS records_before",
+                f"if(last(actual.ends_open) {whole}, {last_start}, NULL) AS unclosed_line",
+                f"bool_or(is_refused) {whole} AS is_refused",
+            )
+            .where("NOT is_refused")
+        )
+
+
+def fields_of(record: str) -> str:
+    """The array of a record's fields, each still in any quotes."""
+    return f"regexp_extract_all(concat({record}, '{DELIMITER}'), {literal(_FIELD)})"
+
+
+def unquoted(field: str) -> str:
+    """The text that a field stands for."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+
+
+def _without_final_return(text: str) -> str:
+    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = None
+    for lines in _within_blocks(batches):
+        if block != (block := (lines["file_path"][0].as_py(), lines["file_block_start"][0].as_py())):
+            first_row = lines["row"][0].as_py()
+            last = [{"n_records": 0, "ends_open": is_open} for is_open in (False, True)]
+        places = [_places(lines, place["n_records"], place["ends_open"]) for place in last]
+        last = [column[-1].as_py() for column in places]
+        numbers = [np.full(len(lines), first_row), lines["row"].to_numpy() - first_row + 1]
+        names = [*lines.column_names[:3], "block", "line_no", "outside", "inside"]
+        yield pa.record_batch([*lines.columns[:3], *numbers, *places], names)
+
+
+def _within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = [pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in ("file_path", "file_block_start")]
+        ends = sorted({0}.union(*runs))
+        yield from (batch[start:end] for start, end in zip(ends, ends[1:]))
+
+
+def _places(lines: pa.RecordBatch, n_records: int, is_open: bool) -> pa.StructArray:
+    """Like a block, a line either sets the state or else keeps or flips it."""
+    flags = ("is_empty", "opens", "stays_open")
+    is_empty, opens, stays_open = (lines[name].to_numpy(zero_copy_only=False) for name in flags)
+    is_flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    last_setter = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+    ends_open = np.where(last_setter < 0, is_open, (opens ^ is_flipped)[last_setter]) ^ is_flipped
+    starts_open = np.concatenate([[is_open], ends_open[:-1]])
+    columns = [n_records + np.cumsum(~starts_open & ~is_empty), starts_open, ends_open]
+    return pa.StructArray.from_arrays(columns, ["n_records", "starts_open", "ends_open"])

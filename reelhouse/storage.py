@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,16 +138,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return InterimTable(rows).rows
 
 
-def settle(step: Callable[..., DataFrame], *arguments: object) -> InterimTable:
-    """Store the rows of ``step(*arguments)``, and free all interim tables that the step made on its way there."""
+@contextmanager
+def interim_scope() -> Iterator[list[InterimTable]]:
+    """After the block, free the interim tables that this thread made within it."""
     made: list[InterimTable] = []
     token = _made_on_the_way.set(made)
     try:
-        result = InterimTable(step(*arguments))
-        made.remove(result)
+        yield made
     finally:
         _made_on_the_way.reset(token)
         for table in made:
             table.free()
+
+
+def settle(step: Callable[..., DataFrame], *arguments: object) -> InterimTable:
+    """Store the rows of ``step(*arguments)``, and free all interim tables that the step made on its way there."""
+    with interim_scope() as made:
+        result = InterimTable(step(*arguments))
+        made.remove(result)
     _made_on_the_way.get([]).append(result)
     return result

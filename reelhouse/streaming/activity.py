@@ -51,7 +51,7 @@ def start_hourly_quality(
             table.publish(staged, label, after=before)
 
     outcomes = assessed.selectExpr(*CHANGE_ORDER, f"{outcome} AS outcome")
-    return consume_first_deliveries(inbox, outcomes, f"{warehouse}/checkpoints/hourly_quality", on_batch, max_lateness)
+    return consume_first_deliveries(inbox, outcomes, warehouse, "hourly_quality", on_batch, max_lateness)
 
 
 def start_edit_sessions(
@@ -69,35 +69,52 @@ def start_edit_sessions(
             table.merge(session_changes(sessions, fragments, "id_movies", SESSION_GAP_SECONDS), label)
 
     edits = with_valid_id(inbox.rows(spark, "movie_updates")).selectExpr("id_movies", *CHANGE_ORDER)
-    return consume_first_deliveries(inbox, edits, f"{warehouse}/checkpoints/edit_sessions", on_batch, max_lateness)
+    return consume_first_deliveries(inbox, edits, warehouse, "edit_sessions", on_batch, max_lateness)
 
 
 def consume_first_deliveries(
-    inbox: Inbox, updates: DataFrame, checkpoint: str, on_batch: BatchHandler, max_lateness: str | None
+    inbox: Inbox, updates: DataFrame, warehouse: str, job: str, on_batch: BatchHandler, max_lateness: str | None
 ) -> StreamingQuery:
     """Hand each update to ``on_batch`` once, in the batch that first brings it.
 
     ``on_batch`` must compute every batch, even a repeated one, since that is what saves the state.
     By default all updates are remembered, so none is too late. A ``max_lateness`` such as
-    "30 days" bounds the state, at the price of ignoring what comes later still.
+    "30 days" bounds the state; what comes later still is set aside in the job's ``late_updates``.
     """
     spark = updates.sparkSession
-    if max_lateness:
-        updates = updates.withWatermark("changed_at", max_lateness)
+    watched = updates.withWatermark("changed_at", max_lateness) if max_lateness else updates
     # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. In a stream
     # the current time is the batch's own, so an update is new while it has been seen at one time only.
-    new = (
-        updates.selectExpr("*", "current_timestamp() AS seen_at")
+    seen = (
+        watched.selectExpr("*", "current_timestamp() AS seen_at")
         .groupBy(*updates.columns)
         .agg(*named(is_new="min(seen_at) = max(seen_at)"))
-        .where("is_new")
-        .drop("is_new")
     )
+    set_aside = late_updates(spark, warehouse, job)
+
+    def on_marked_batch(marked: DataFrame, label: str) -> None:
+        """Every delivery comes once unmarked. Those that the aggregation did not see were too late for it."""
+        with InterimTable(marked) as rows:
+            late = rows.groupBy(*CHANGE_ORDER).agg(*named(n_marks="count(is_new)")).where("n_marks = 0")
+            if not late.isEmpty():
+                set_aside.append(late.selectExpr(*CHANGE_ORDER, "'too_late' AS reason"), label)
+            on_batch(rows.where("is_new").drop("is_new"), label)
+
+    if max_lateness:
+        stream, handler = seen.unionByName(updates, allowMissingColumns=True), on_marked_batch
+    else:
+        stream, handler = seen.where("is_new").drop("is_new"), on_batch
     # Partitions of state are never coalesced, so a single machine gets one for each core by default.
     # A cluster may start with few executors, and the checkpoint would keep their number for good.
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
     with default_settings(spark, {**_STATE_ON_DISK, **per_core}):
-        return inbox.consume(new, checkpoint, on_batch, mode="update")
+        return inbox.consume(stream, f"{warehouse}/checkpoints/{job}", handler, mode="update")
+
+
+def late_updates(spark: SparkSession, warehouse: str, job: str) -> PublishedTable:
+    """The updates that reached a job after its ``max_lateness``, when it could no longer tell new from repeated."""
+    schema = "changed_at timestamp, update_id bigint, reason string"
+    return PublishedTable(spark, f"{warehouse}/late_updates/{job}", schema)
 
 
 def hourly_quality_table(spark: SparkSession, warehouse: str) -> PublishedTable:

@@ -1,17 +1,20 @@
-"""Feeding the rows of an input table to a streaming job in several batches.
+"""Feeding an input table to a streaming job in several batches.
 
-A backfill that was stopped is resumed by running it again with the same output folder.
+The job always reads one inbox of its own, and a ledger says which part of the input has been put
+there. Running a backfill again with the same output folder finishes what a stopped run left and
+then delivers whatever has been added since. To stream a table where it lies instead, start the
+job on an ``Inbox`` that is the table.
 """
 
-import math
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.sources.tables import read_spread, table_path
-from reelhouse.storage import Folder
+from reelhouse.sinks.published import PublishedTable
+from reelhouse.sources.tables import read_table
+from reelhouse.storage import Folder, InterimTable
 from reelhouse.streaming.inbox import Inbox
 
 N_DELIVERIES = 3
@@ -22,35 +25,48 @@ StartJob = Callable[[Inbox], StreamingQuery]
 def backfill(
     spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], folder: str, start: StartJob
 ) -> None:
-    """Run a job that reads only the given ``columns`` over a whole input table.
+    """Deal the given ``columns`` of a table's undelivered files into deliveries, and run a job on each.
 
-    A table of many files is streamed where it lies. One with too few files for several batches
-    is first dealt out row by row into deliveries, in a ``folder`` that is the job's own.
+    A file that has changed is delivered again as a whole; all jobs take repeated rows.
     """
-    rows = read_spread(spark, data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files >= N_DELIVERIES:
-        per_batch = math.ceil(n_files / N_DELIVERIES)
-        in_place = Inbox(table_path(spark, data_dir, table), max_files_per_batch=per_batch, is_table=True)
-        start(in_place).awaitTermination()
-    else:
-        dealt = rows.selectExpr(*columns, f"monotonically_increasing_id() % {N_DELIVERIES} AS delivery")
-        deliver_in_turn(spark, folder, dealt.write.partitionBy("delivery").parquet, start)
+    version = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
+    rows = read_table(spark, data_dir, table).selectExpr(*columns, version)
 
+    def write(new: DataFrame, waiting: str) -> None:
+        # This filter spares the older files from being opened at all.
+        (since,) = new.selectExpr("coalesce(unix_micros(min(file.file_modification_time)), 0)").first()
+        recent = rows.where(f"file.file_modification_time >= timestamp_micros({since})")
+        delivery = f"monotonically_increasing_id() % {N_DELIVERIES} AS delivery"
+        recent.join(new, "file", "semi").selectExpr(*columns, delivery).write.partitionBy("delivery").parquet(waiting)
 
-def deliver_in_turn(spark: SparkSession, folder: str, write: Callable[[str], None], start: StartJob) -> None:
-    """Move one delivery after another into the folder's inbox, and restart the job to take each.
+    deliver_in_turn(rows.select("file"), folder, write, start)
 
-    ``write`` fills a new folder with the subfolders ``delivery=<n>``. It is skipped once it has succeeded.
+
+def deliver_in_turn(parts: DataFrame, folder: str, write: Callable[[DataFrame, str], None], start: StartJob) -> None:
+    """Move one delivery after another into the inbox of the job's own ``folder``, and restart the job for each.
+
+    ``parts`` identifies all parts of the input. ``write`` gets those that were never delivered, and
+    fills a new folder with the subfolders ``delivery=<n>``.
     """
-    files = Folder(spark, folder)
-    if not files.has("_deliveries"):
-        written = f"waiting-{uuid.uuid4().hex}"
-        write(files / written)
-        files.create_text("_deliveries", written)
-    waiting = files.read_text("_deliveries")
+    files = Folder(parts.sparkSession, folder)
+    ledger = PublishedTable(parts.sparkSession, files / "delivered", parts.schema.toNullable().toDDL())
     files.make("inbox")
-    for delivery in range(N_DELIVERIES):
-        if files.has(f"{waiting}/delivery={delivery}"):
-            files.move(f"{waiting}/delivery={delivery}", f"inbox/delivery-{delivery}")
+    if ledger.exists():
+        _hand_over(files, ledger.current().label, start)
+    with InterimTable(parts.subtract(ledger.read())) as new:
+        if ledger.exists() and new.isEmpty():
+            return
+        waiting = f"waiting-{uuid.uuid4().hex}"
+        write(new, files / waiting)
+        ledger.append(new, label=waiting)
+    _hand_over(files, waiting, start)
+
+
+def _hand_over(files: Folder, waiting: str, start: StartJob) -> None:
+    left = [number for number in range(N_DELIVERIES) if files.has(f"{waiting}/delivery={number}")]
+    for number in left:
+        files.move(f"{waiting}/delivery={number}", f"inbox/{waiting}-{number}")
+        start(Inbox(files / "inbox")).awaitTermination()
+    if not left:
+        # The job may have stopped within the last delivery.
         start(Inbox(files / "inbox")).awaitTermination()

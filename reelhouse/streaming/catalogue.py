@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.plans.load_rules import LOADS, MOVIES_LOAD, Load
-from reelhouse.plans.merges import CHANGE_ORDER, current_table, merge_updates, open_current_table
+from reelhouse.plans.loads import curated_table
+from reelhouse.plans.merges import CHANGE_ORDER, current_table, follow_load, merge_updates, open_current_table
 from reelhouse.session import side_by_side
 from reelhouse.storage import output_folder
 from reelhouse.streaming.backfill import backfill
@@ -29,14 +30,18 @@ def start_feed_merge(
 ) -> StreamingQuery:
     """Merge each batch of arriving updates into the current tables of ``loads``, then publish the reports.
 
-    New tables start from the stored ones in ``data_dir``, or else empty.
+    The tables rest on the warehouse's last full load, even one that comes while the stream runs.
+    Without any, they start from the stored ones in ``data_dir``, or else empty.
     """
     if data_dir:
         side_by_side(spark, lambda load: open_current_table(spark, data_dir, warehouse, load), loads)
     tables = {load.name: current_table(spark, warehouse, load) for load in loads}
+    curated = {load.name: curated_table(spark, warehouse, load) for load in loads}
     keepers = [ReportKeeper(report, report.table(spark, warehouse), tables) for report in reports]
 
     def on_batch(updates: DataFrame, label: str) -> None:
+        for name, table in tables.items():
+            follow_load(table, curated[name])
         before = {name: table.stored.current() for name, table in tables.items()}
         side_by_side(spark, lambda load: merge_updates(updates, load, tables[load.name], label), loads)
         side_by_side(spark, lambda keeper: keeper.follow(updates, before), keepers)
@@ -83,7 +88,6 @@ def _backfill(
 def _backfill_report(spark: SparkSession, data_dir: str, output: str | None, report: LiveReport) -> DataFrame:
     warehouse = _backfill(spark, data_dir, output, report.loads, [report])
     table = report.table(spark, warehouse)
-    # An empty feed brings no batch.
-    if not table.exists():
-        table.replace(report.compute(*(current_table(spark, warehouse, load).read() for load in report.loads)))
+    # A run without new updates brings no batch.
+    ReportKeeper(report, table, {load.name: current_table(spark, warehouse, load) for load in report.loads}).refresh()
     return table.read()

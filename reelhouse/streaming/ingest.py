@@ -12,31 +12,40 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.functions.cells import to_id
 from reelhouse.functions.file_names import to_stored_path
 from reelhouse.functions.sql import named, one_of
-from reelhouse.plans.landing import LANDING_SCHEMA, SUCCEEDED, with_refusals
+from reelhouse.plans.landing import HAS_NO_LINE, LANDING_SCHEMA, SUCCEEDED, with_refusals
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD, Load
 from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.merged import MergedTable
-from reelhouse.sinks.published import PublishedTable, publish_rows, read_published
+from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.exports import read_exports
+from reelhouse.sources.split_files import read_lines
 from reelhouse.sources.tables import read_table
-from reelhouse.storage import output_folder
+from reelhouse.storage import interim_scope, output_folder
 from reelhouse.streaming.backfill import N_DELIVERIES, backfill, deliver_in_turn
 from reelhouse.streaming.inbox import Inbox
 
+_RECEIPT_SCHEMA = "fetch_id bigint, file_name string, n_bytes bigint, sha256 string"
+
 
 def start_export_ingest(spark: SparkSession, inbox: Inbox, warehouse: str) -> StreamingQuery:
     """Append the records of each arriving ``<fetch_id>-<file name>`` to the table of arrived records, once.
 
     A file with another header than the standard one is noted in the table's quarantine.
     """
-    read = read_exports(inbox.reader(spark), inbox.folder).selectExpr(
-        "try_cast(regexp_extract(file_name, '^(-?[0-9]+)-') AS BIGINT) AS fetch_id",
-        "regexp_replace(file_name, '^-?[0-9]+-', '') AS file_name",
-        "* EXCEPT (file_name)",
-    )
-    records = with_refusals(read, "fetch_id", "file_name")
-    return inbox.consume(records, f"{warehouse}/checkpoints/export_ingest", arrived_records(spark, warehouse).append)
+    table = arrived_records(spark, warehouse)
+
+    def on_batch(lines: DataFrame, label: str) -> None:
+        with interim_scope():
+            records = read_exports(lines).selectExpr(
+                "try_cast(regexp_extract(file_name, '^(-?[0-9]+)-') AS BIGINT) AS fetch_id",
+                "regexp_replace(file_name, '^-?[0-9]+-', '') AS file_name",
+                "* EXCEPT (file_name)",
+            )
+            table.append(with_refusals(records, "fetch_id", "file_name"), label)
+
+    lines = read_lines(inbox.reader(spark), inbox.folder)
+    return inbox.consume(lines, f"{warehouse}/checkpoints/export_ingest", on_batch)
 
 
 def start_load(spark: SparkSession, inbox: Inbox, warehouse: str, load: Load) -> StreamingQuery:
@@ -67,23 +76,26 @@ def stream_read_exports(spark: SparkSession, data_dir: str, output: str | None =
     path = f"concat('delivery=', pmod(fetch_id, {N_DELIVERIES}), '/', {name})"
     downloads = read_table(spark, data_dir, "source_fetches").where(SUCCEEDED)
     files = downloads.selectExpr("fetch_id", "file_name", "body", f"{path} AS path")
+    receipts = PublishedTable(spark, f"{warehouse}/arrived_files", _RECEIPT_SCHEMA)
 
-    def write_downloads(waiting: str) -> None:
-        publish_rows(write_files(files, waiting), f"{warehouse}/arrived_files")
+    def write_downloads(new: DataFrame, waiting: str) -> None:
+        receipts.append(write_files(files.join(new, "fetch_id", "semi"), waiting))
 
     with default_settings(spark, MANY_SMALL_FILES):
         start = partial(start_export_ingest, spark, warehouse=warehouse)
-        deliver_in_turn(spark, f"{warehouse}/backfills/export_ingest", write_downloads, start)
+        deliver_in_turn(downloads.select("fetch_id"), f"{warehouse}/backfills/export_ingest", write_downloads, start)
 
     table = arrived_records(spark, warehouse)
     per_file = named(n_records="count(*)", n_movies=f"count(DISTINCT {to_id('id')})")
     counts = table.read().groupBy("fetch_id").agg(*per_file)
     refused = table.read_quarantine(fields="fetch_id bigint").selectExpr("fetch_id", "true AS refused")
+    accepted = f"refused IS NULL AND NOT {HAS_NO_LINE} AS accepted"
     return (
-        read_published(spark, f"{warehouse}/arrived_files")
+        receipts.read()
+        .distinct()
         .join(counts, "fetch_id", "left")
         .join(refused, "fetch_id", "left")
-        .selectExpr("fetch_id", "file_name", "refused IS NULL AND n_bytes > 0 AS accepted", "n_records", "n_movies")
+        .selectExpr("fetch_id", "file_name", accepted, "n_records", "n_movies")
         .fillna(0, ["n_records", "n_movies"])
     )
 

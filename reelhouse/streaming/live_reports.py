@@ -12,7 +12,7 @@ from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, Load
 from reelhouse.plans.reports import BEST_FIRST, COMMONEST_FIRST, genre_frequencies, genre_leaders
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable, Version
-from reelhouse.storage import InterimTable
+from reelhouse.storage import interim_scope, materialize
 
 # After a batch that wrote more of a table than this, computing afresh is cheaper than revising.
 MAX_REVISED_SHARE = 0.1
@@ -63,18 +63,26 @@ class ReportKeeper:
         inputs = [(table, before[name]) for name, table in self._inputs.items()]
         was_current = self._table.current().label == _label([version for _, version in inputs])
         if not was_current or any(table.share_written_since(old) > MAX_REVISED_SHARE for table, old in inputs):
-            self._publish(self._report.compute(*(table.read() for table, _ in inputs)))
+            self.refresh()
             return
-        with InterimTable(with_valid_id(updates).select("id_movies").distinct()) as touched:
+        with interim_scope():
+            touched = materialize(with_valid_id(updates).select("id_movies").distinct())
             effects = (
                 Effect(before=table.read(old, touched), after=table.read(only=touched), whole=table.read())
                 for table, old in inputs
             )
             self._publish(self._report.revise(self._table.read(), touched, *effects))
 
+    def refresh(self) -> None:
+        """Compute the report afresh, unless it is that of the tables as they are."""
+        if self._table.current().label != self._state():
+            self._publish(self._report.compute(*(table.read() for table in self._inputs.values())))
+
+    def _state(self) -> str:
+        return _label([table.stored.current() for table in self._inputs.values()])
+
     def _publish(self, rows: DataFrame) -> None:
-        label = _label([table.stored.current() for table in self._inputs.values()])
-        self._table.publish(self._table.stage(rows), label)
+        self._table.publish(self._table.stage(rows), self._state())
 
 
 def _label(versions: Sequence[Version]) -> str:
@@ -98,7 +106,7 @@ def _revised_counts(counts: DataFrame, touched: DataFrame, genres: Effect) -> Da
 def _revised_leaders(leaders: DataFrame, touched: DataFrame, movies: Effect, genres: Effect) -> DataFrame:
     """Untouched movies cannot beat the old leader, so only a genre whose best has got worse is searched again."""
     contenders = genre_leaders(movies.after, genres.after).unionByName(leaders.join(touched, "id_movies", "left_anti"))
-    best = keep_first(contenders, ["id_genres"], BEST_FIRST)
+    best = materialize(keep_first(contenders, ["id_genres"], BEST_FIRST))
     merit = struct_of(f"{term} AS term{i}" for i, term in enumerate(BEST_FIRST))
     weakened = (
         leaders.selectExpr("id_genres", f"{merit} AS old_merit")

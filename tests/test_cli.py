@@ -5,11 +5,11 @@ import pytest
 from reelhouse.cli import main
 from reelhouse.layout import EXPORT_CELLS, RAW_CELLS
 from reelhouse.plans.landing import land_export
-from reelhouse.plans.reports import preview_movies
+from reelhouse.plans.reports import preview_movies, run_sql
 from reelhouse.sinks.published import read_published
 from reelhouse.streaming.ingest import arrived_records
 from tests.helpers import rows_of
-from tests.made_up_tables import export_text, record, update, write_tables
+from tests.made_up_tables import export_text, record, stored_movie, update, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -91,3 +91,15 @@ def test_from_addresses_to_the_report_and_a_failed_download_keeps_the_last_copy(
     assert rows_of(land_export(spark, data, warehouse), "file_name", "failed_since") == [("movies.csv", 1)]
     assert main(["run", "catalog_refresh", "--data", data, "--output", warehouse]) == 0
     assert rows_of(read_published(spark, f"{warehouse}/genre_report"), "title") == [("Été",)]
+
+
+def test_exposed_tables_follow_every_load_and_no_query_repoints_them(spark, tmp_path):
+    export, warehouse = tmp_path / "export.csv", str(tmp_path / "warehouse")
+    other_data = write_tables(tmp_path / "other", stored_movies=[stored_movie(9)])
+    assert main(["expose", warehouse]) == 0
+    for movie in (1, 2):
+        export.write_text(export_text([record(0, movie)]))
+        main(["load-files", str(export), "--output", warehouse])
+        assert rows_of(run_sql(spark, other_data), "id_movies") == [(9,)]
+        for table in ("moviesdb.tbl_movies", "moviesdb.tbl_genres"):
+            assert rows_of(spark.table(table), "id_movies") == [(movie,)]

@@ -8,7 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD
-from reelhouse.plans.merges import current_table, merge_genres, upsert_movies
+from reelhouse.plans.loads import curated_table, load_genres, load_movies
+from reelhouse.plans.merges import (
+    current_table,
+    merge_genres,
+    promote_current_tables,
+    reload_and_catch_up,
+    upsert_movies,
+)
+from reelhouse.session import side_by_side
 from reelhouse.sinks.published import PublishedTable
 from reelhouse.sources.tables import read_table
 from reelhouse.streaming import activity, activity_sql, catalogue, ingest, ingest_sql, live_reports
@@ -17,6 +25,7 @@ from tests.helpers import assert_matches_sql, rows_of
 from tests.made_up_tables import (
     START,
     export_text,
+    fetch,
     record,
     record_list,
     stored_genre,
@@ -24,6 +33,7 @@ from tests.made_up_tables import (
     update,
     write_tables,
 )
+from tests.test_against_sql import STATEMENTS
 
 
 class Deliveries:
@@ -85,6 +95,41 @@ def test_a_genre_list_is_replaced_as_a_whole(spark, tmp_path, stored):
         assert rows_of(merged, "id_movies", "id_genres", "update_id") == [(2, 20, 2), (2, 30, 2), (3, 10, None)]
 
 
+def test_promoting_merges_does_not_undo_a_newer_load(spark, tmp_path, stored):
+    raw = [record(movie, movie, genres=record_list(50)) for movie in (2, 3, 4)]
+    updates = [update(1, 2, minute=0, title="Edited", genres=record_list(60))]
+    data, output = write_tables(tmp_path, movies_raw=raw, movie_updates=updates, **stored), str(tmp_path / "warehouse")
+    for job in (upsert_movies, merge_genres, load_movies, load_genres, upsert_movies):
+        job(spark, data, output)
+    promote_current_tables(spark, output)
+    movies, genres = (curated_table(spark, output, load).read() for load in LOADS)
+    assert rows_of(movies, "id_movies", "title") == [(2, "Edited"), (3, "Movie 3"), (4, "Movie 4")]
+    assert rows_of(genres, "id_movies", "id_genres") == [(2, 60), (3, 50), (4, 50)]
+
+
+def test_after_a_load_just_the_updates_since_its_export_count(spark, tmp_path, stored):
+    updates = [
+        update(1, 2, minute=5, title="Old, merged before"),
+        update(2, 3, minute=9, delay=900, deleted=True),
+        update(3, 4, minute=10, title="New, merged before", genres="[]"),
+        update(4, 5, minute=11, deleted=True),
+        update(5, 5, minute=10, delay=900),
+        update(6, 6, minute=500, title="New, merged after"),
+    ]
+    raw = [record(movie, movie) for movie in (2, 3, 4, 5)]
+    data, output = write_tables(tmp_path, movies_raw=raw, movie_updates=updates * 2, **stored), str(tmp_path / "out")
+    final = reload_and_catch_up(spark, data, output, START + timedelta(minutes=10), START + timedelta(minutes=100))
+    assert rows_of(final, "id_movies", "title", "id_genres", "update_id") == [
+        (2, "Movie 2", [1], None),
+        (3, "Movie 3", [1], None),
+        (4, "New, merged before", [], 3),
+        (6, "New, merged after", [1], 6),
+    ]
+    upsert_movies(spark, data, output, cutoffs=[])
+    promote_current_tables(spark, output)
+    assert rows_of(curated_table(spark, output, MOVIES_LOAD).read(), "title") == rows_of(final, "title")
+
+
 @pytest.mark.parametrize("max_revised_share", [0, 1], ids=["recomputed", "revised"])
 def test_live_reports_follow_every_batch(spark, tmp_path, monkeypatch, stored, max_revised_share):
     monkeypatch.setattr(live_reports, "MAX_REVISED_SHARE", max_revised_share)
@@ -154,6 +199,8 @@ def test_hourly_counts_take_late_updates_unless_told_otherwise(spark, tmp_path,
     feed.repeat_last_batch()
     hours = activity.hourly_quality_table(spark, feed.warehouse).read()
     assert [n_updates for _, n_updates in rows_of(hours, "hour_start", "n_updates")] == counts
+    set_aside = rows_of(activity.late_updates(spark, feed.warehouse, "hourly_quality").read(), "update_id", "reason")
+    assert set_aside == ([(1, "too_late"), (3, "too_late")] if max_lateness else [])
 
 
 @pytest.mark.parametrize(
@@ -179,14 +226,36 @@ def test_a_backfill_that_crashed_is_resumed_by_running_it_again(spark, odd_data,
     assert_matches_sql(job(spark, odd_data, str(tmp_path)), odd_data, sql)
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, odd_data, tmp_path):
-    raw = read_table(spark, odd_data, "movies_raw")
-    raw.repartition(5).write.parquet(str(tmp_path / "movies_raw.parquet"))
-    output = tmp_path / "warehouse"
-    streamed = ingest.stream_load_movies(spark, str(tmp_path), str(output))
-    assert_matches_sql(streamed, odd_data, ingest_sql.STREAMED_MOVIES)
-    assert ingest.streamed_table(spark, str(output), MOVIES_LOAD).stored.current().number == 3
-    assert not (output / "backfills").exists()
+def test_a_rerun_after_the_input_has_grown_gives_what_a_fresh_run_would(spark, tmp_path, stored):
+    jobs = [job for job in STATEMENTS if job.__name__.startswith("stream_")]
+    data, growing = tmp_path / "data", ("source_fetches", "movies_raw", "movie_updates")
+    assert len(jobs) == 8
+
+    def rerun(job) -> None:
+        result = job(spark.newSession(), str(data), str(tmp_path / job.__name__))
+        assert_matches_sql(result, str(data), STATEMENTS[job])
+
+    for part in range(4):
+        write_tables(
+            tmp_path / "new",
+            source_fetches=[fetch(part, "movies.csv", part, export_text([record(0, 1)] * part))],
+            movies_raw=[record(10 - part, part % 2, genres=record_list(part))],
+            movie_updates=[update(part, part % 3, minute=20 * part, vote_average="9.5", genres=record_list(10, part))],
+            **stored,
+        )
+        for table in (*growing, *(() if part else stored)):
+            (data / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            (tmp_path / "new" / f"{table}.parquet").rename(data / f"{table}.parquet" / f"{part}.parquet")
+        side_by_side(spark, rerun, jobs)
+
+
+def test_a_table_can_be_streamed_where_it_lies(spark, odd_data, tmp_path):
+    read_table(spark, odd_data, "movies_raw").repartition(5).write.parquet(str(tmp_path / "raw"))
+    inbox, output = Inbox(str(tmp_path / "raw"), max_files_per_batch=2, is_table=True), str(tmp_path / "warehouse")
+    ingest.start_load(spark, inbox, output, MOVIES_LOAD).awaitTermination()
+    table = ingest.streamed_table(spark, output, MOVIES_LOAD)
+    assert_matches_sql(table.read(), odd_data, ingest_sql.STREAMED_MOVIES)
+    assert table.stored.current().number == 3
 
 
 def test_a_partitioned_table_is_streamed_with_its_partition_column(spark, odd_data, tmp_path):

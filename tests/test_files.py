@@ -7,31 +7,70 @@ from itertools import batched
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException
 
 from reelhouse.layout import EXPORT_CELLS, STANDARD_HEADER
-from reelhouse.plans.landing import land_export, read_export, skipped_files
+from reelhouse.plans.landing import land_downloads, land_export, read_export, skipped_files
+from reelhouse.plans.layouts import load_mixed_layouts, refused_files
+from reelhouse.plans.load_rules import GENRES_LOAD, LOADS, MOVIES_LOAD
+from reelhouse.plans.loads import curated_table
+from reelhouse.plans.refresh import refresh_from_files
 from reelhouse.plans.snapshots import snapshot_files
 from reelhouse.plans.source_audits import export_version_diff
+from reelhouse.session import default_settings
 from reelhouse.sinks.published import read_published
+from reelhouse.sources import split_files
 from reelhouse.sources.delimited import read_delimited
 from reelhouse.sources.downloads import download
-from reelhouse.sources.exports import LARGE_FILE_BYTES, split_exports
+from reelhouse.sources.exports import LARGE_FILE_BYTES, read_exports, split_exports
+from reelhouse.storage import materialize
 from tests.helpers import rows_of
-from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, write_tables
+from tests.made_up_tables import ODD_FILE_NAMES, export_text, fetch, record, record_list, write_tables
+
+
+@pytest.fixture
+def split_text_at(spark, monkeypatch):
+    """A function that makes blocks of that size of the text files, but not of the tables made from them."""
+
+    def split_at(size: str) -> None:
+        def scan(lines):
+            with default_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+                return materialize(lines)
+
+        monkeypatch.setattr(split_files, "materialize", scan)
+
+    return split_at
 
 
 def test_a_download_is_decoded_as_declared_and_no_failure_stops_the_others(spark):
     wanted = [
         ("declared.csv", "data:text/csv;charset=latin-1,%E9%0D%0A"),
-        ("garbled.csv", "data:text/csv,%E9"),
+        ("misdeclared.csv", "data:text/csv;charset=utf-8,%E9t"),
         ("nowhere.csv", "not an address"),
         ("plain.csv", "data:text/csv,%C3%A9"),
+        ("undeclared.csv", "data:text/csv,%E9"),
     ]
     attempts = download(spark.createDataFrame(wanted * 2, "file_name string, url string"), max_connections=2)
     rows = rows_of(attempts, "file_name", "if(http_status = 200, body, NULL)", "fetch_id")
-    assert [body for _, body, _ in rows] == ["é\r\n", None, None, "é"]
-    assert len({fetch_id for _, _, fetch_id in rows}) == 4
+    assert [body for _, body, _ in rows] == ["é\r\n", "\ufffdt", None, "é", "é"]
+    assert len({fetch_id for _, _, fetch_id in rows}) == 5
+
+
+def test_any_bytes_land_as_utf8(spark, tmp_path):
+    cases = [
+        (b"\xef\xbb\xbf\xc3\xa9\r\n", None, True, "\ufeffé\r\n"),
+        (b"\xc3\xa9\xe9", None, False, "Ã©é"),
+        (b"\xf0\x9f\x8ea\xed\xa0\x80", "UTF-8", False, "\ufffda\ufffd\ufffd\ufffd"),
+        (b"\x80", "windows-1252", False, "€"),
+        (b"\xe9", "no such encoding", False, "é"),
+        (b"", "UTF-8", True, ""),
+    ]
+    rows = [(*fetch(n, f"{n}.csv", 0, body).values(), charset) for n, (body, charset, _, _) in enumerate(cases)]
+    rows.append((*fetch(9, "0.csv", 1, b"Gone", 404).values(), None))
+    schema = "fetch_id bigint, file_name string, fetched_at timestamp, http_status int, body binary, charset string"
+    landed = land_downloads(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert rows_of(landed, "fetch_id", "was_utf8") == [(n, case[2]) for n, case in enumerate(cases)]
+    assert [(tmp_path / f"{n}.csv").read_bytes().decode() for n in range(len(cases))] == [case[3] for case in cases]
 
 
 def test_only_a_newer_successful_download_replaces_a_file(spark, tmp_path):
@@ -96,8 +135,8 @@ def test_broken_records_stop_nothing_and_spare_the_next(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("split_bytes", ["128m", "16"], ids=["whole", "split"])
-def test_delimited_cells_are_kept_as_written(spark, configure, tmp_path, line_end, split_bytes):
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+def test_delimited_cells_are_kept_as_written(spark, split_text_at, tmp_path, line_end, split_bytes):
+    split_text_at(split_bytes)
     lines = ["\ufeffid;the.title;", '1;"a;""b""\r\nc\\";', "", "2; NA ;x;dropped", '3;"NA"', "4"]
     (tmp_path / "export.csv").write_bytes(line_end.join([*lines, ""]).encode())
     records = read_delimited(spark, str(tmp_path))
@@ -125,11 +164,79 @@ def test_a_split_file_gives_the_records_of_reading_it_from_the_start(spark, conf
     assert [list(row[1:]) for row in records] == expected
 
 
-def test_an_unclosed_quote_in_a_split_file_is_reported_with_its_line(spark, configure, tmp_path):
-    configure("spark.sql.files.maxPartitionBytes", "8")
-    (tmp_path / "export.csv").write_text('a;b\n1;2\n3;"open\n4;5\n')
-    with pytest.raises(SparkRuntimeException, match="unclosed quote in line 3"):
-        read_delimited(spark, str(tmp_path))
+@pytest.fixture(params=["128m", "8"], ids=["whole", "split"])
+def read_text(request, spark, split_text_at, tmp_path):
+    """A function that reads texts as the files of one folder, in one block each or in many."""
+    split_text_at(request.param)
+
+    def read(*texts: str) -> list[tuple]:
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        records = read_delimited(spark, str(tmp_path))
+        return [tuple(records.columns[1:]), *(row[1:] for row in rows_of(records))]
+
+    return read
+
+
+@pytest.mark.parametrize("rest", ["4;5\n", '4;5\n"later";6\n'], ids=["to the end", "into another quote"])
+def test_an_unclosed_quote_is_reported_with_its_line(read_text, rest):
+    with pytest.raises(ValueError, match="unclosed quote in line 3"):
+        read_text(f'a;b\n1;2\n3;"open\n{rest}')
+
+
+def test_empty_lines_before_the_header_and_returns_in_cells(read_text):
+    text = '\n\r\nA;a;a\r\n"x\r";"\n\n";"y\r"\r\n'
+    assert read_text(text) == [("_c0", "a", "_c2"), ("x\r", "\n\n", "y\r")]
+
+
+def test_only_the_first_record_is_a_header(read_text):
+    with pytest.raises(ValueError, match="does not have the header"):
+        read_text("a;b\n1;2\n", "b;a\n2;1\na;b\n")
+
+
+def test_many_tasks_share_one_landed_file_and_number_its_records_exactly(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "2048")
+    overviews = ['a;"\n' * (number % 7 * 150) or None for number in range(1, 30)]
+    body = export_text((record(0, number, overview=text) for number, text in enumerate(overviews, 1)), "\r\n\n")
+    (tmp_path / "movies.csv").write_bytes(f'{body}"never closed\nspared'.encode())
+    lines = split_files.read_lines(spark.read, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 20
+    *sound, _, last = rows_of(read_exports(lines), "record_no", "int(id)", "overview", "adult")
+    assert sound == [(number, number, text, "False") for number, text in enumerate(overviews, 1)]
+    assert last == (31, None, None, "spared")
+
+
+def test_each_load_takes_the_files_that_have_its_columns(spark, tmp_path):
+    bodies = {
+        "b.csv": "vote_count;title;id;x;revenue;budget;release_date;vote_average;id\n3;Late;1;;9;1;01/01/2001;5;77\n",
+        "a.csv": f'\ufeff\n"genres";id\r\n{record_list(5, 4)};1;surplus\r\n{record_list(6)};2',
+        "c.csv": export_text([record(0, 1), record(0, 3)]),
+        "d.csv": "",
+    }
+    data = write_tables(tmp_path, source_fetches=[fetch(n, name, 0, bodies[name]) for n, name in enumerate(bodies)])
+    loaded = load_mixed_layouts(spark, data, str(tmp_path))
+    assert rows_of(loaded, "id_movies", "title", "id_genres", "movie_file", "genres_file") == [
+        (1, "Late", [4, 5], "b.csv", "a.csv"),
+        (2, None, [6], None, "a.csv"),
+        (3, "Movie 3", [1], "c.csv", "c.csv"),
+    ]
+    assert [rows_of(refused_files(spark, str(tmp_path), load)) for load in LOADS] == [
+        [("a.csv", list(MOVIES_LOAD.cells[1:])), ("d.csv", list(MOVIES_LOAD.cells))],
+        [("b.csv", ["genres"]), ("d.csv", ["id", "genres"])],
+    ]
+
+
+def test_an_open_quote_fails_both_loads_and_a_lacking_column_only_its_own(spark, tmp_path):
+    export, warehouse = tmp_path / "export.csv", str(tmp_path / "warehouse")
+    export.write_text(export_text([record(0, 1)]))
+    refresh_from_files(spark, str(export), warehouse)
+    open_quote, only_genres = export_text([record(0, 3)]) + '"open\n', f"genres;id\n{record_list(4)};2"
+    for text, error in [(open_quote, ValueError), (only_genres, KeyError)]:
+        export.write_text(text)
+        with pytest.raises(error):
+            refresh_from_files(spark, str(export), warehouse)
+    assert rows_of(curated_table(spark, warehouse, MOVIES_LOAD).read(), "id_movies") == [(1,)]
+    assert rows_of(curated_table(spark, warehouse, GENRES_LOAD).read(), "id_movies") == [(2,)]
 
 
 def test_positions_follow_file_order_across_files_and_splits(spark, configure, tmp_path):
@@ -137,7 +244,7 @@ def test_positions_follow_file_order_across_files_and_splits(spark, configure, t
     for part in range(3):
         numbers = range(5000 * part, 5000 * (part + 1))
         (tmp_path / f"part-{part}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    records = read_delimited(spark, f"{tmp_path}/part-*.csv", multi_line=False)
+    records = read_delimited(spark, f"{tmp_path}/part-*.csv")
     assert [int(n) for _, n in rows_of(records)] == list(range(15_000))
 
 

@@ -8,8 +8,12 @@ import pytest
 
 from reelhouse.plans import feed, load_steps, rankings, reports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
+from reelhouse.sinks.merged import MergedTable
 from reelhouse.sources.exports import split_exports
 from reelhouse.sources.tables import read_spread, read_table
+from reelhouse.streaming import activity, catalogue, live_reports
+from tests.made_up_tables import update
+from tests.test_feed import Deliveries
 
 
 @pytest.fixture
@@ -94,3 +98,27 @@ def test_only_a_file_that_tasks_cannot_share_is_dealt_out(spark, tmp_path, plan_
     plan = plan_of(read_spread(spark, str(folder), "movies_raw").where("src_pos > 5").select("id"))
     assert plan.count("Exchange") == n_shuffles
     assert columns_read(plan) == {"src_pos", "id"} and "GreaterThan(src_pos,5)" in plan
+
+
+@pytest.mark.parametrize(
+    ("start", "n_reads"),
+    [(activity.start_edit_sessions, 1), (catalogue.start_feed_merge, 6)],
+    ids=["sessions", "reports"],
+)
+def test_a_batch_of_one_movie_reads_one_range_of_the_tables(spark, tmp_path, monkeypatch, plan_of, start, n_reads):
+    stream, reads, read = Deliveries(spark, tmp_path, start), [], MergedTable.read
+    stream.send("movie_updates", *(update(number, 100_000 * number, minute=0) for number in range(4)))
+
+    def noting_read(table, version=None, only=None):
+        rows = read(table, version, only)
+        if only is not None:
+            reads.append(rows)
+        return rows
+
+    monkeypatch.setattr(live_reports, "MAX_REVISED_SHARE", 1)
+    monkeypatch.setattr(MergedTable, "read", noting_read)
+    stream.send("movie_updates", update(9, 200_000, minute=1, vote_average="9"))
+    assert len(reads) == n_reads
+    for plan in map(plan_of, reads):
+        scans = re.findall("FileScan .*/warehouse/.*", plan)
+        assert scans and all(re.search(r"PartitionFilters: [^]]*key_range#\d+ = 3", scan) for scan in scans)
