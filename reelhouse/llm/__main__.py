@@ -2,18 +2,23 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm import queries
 from reelhouse.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job of ``queries``, and show or save its result."""
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``queries`` by name."""
     functions = inspect.getmembers(queries, inspect.isfunction)
-    jobs = {name: job for name, job in functions if job.__module__ == queries.__name__ and not name.startswith("_")}
+    return {name: job for name, job in functions if job.__module__ == queries.__name__ and not name.startswith("_")}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and show or save its result."""
+    jobs = find_jobs()
     purposes = "\n".join(f"{name:22}{inspect.getdoc(job)}" for name, job in jobs.items())
     parser = argparse.ArgumentParser("reelhouse.llm", epilog=purposes, formatter_class=argparse.RawTextHelpFormatter)
     parser.add_argument("job", choices=jobs, metavar="JOB")
