@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.sql import named
 from reelhouse.llm.forest import Tree, grow_forest
+from reelhouse.llm.links import unite
 from reelhouse.llm.text import bounds_of, lists_of
 from reelhouse.llm.tiles import LOOSE, lowest_ids, map_tiles, sides_of, spanning_roots
 from reelhouse.llm.vectors import IS_FINITE, unit_rows
-from reelhouse.operators.components import connected_components
 from reelhouse.storage import InterimTable, materialize
 
 _LEAF_BITS = 44
@@ -73,7 +73,7 @@ def link_near_vectors(
                 in_leaves = _links_in_leaves(routed, forest, width, threshold, leaf_size)
                 found = materialize(in_leaves.unionByName(_links_in_cliques(routed)))
 
-    components = connected_components(found.selectExpr("id AS a", "reaches AS b"))
+    components = unite(found.selectExpr("id AS a", "reaches AS b"))
     degrees = found.groupBy("id").agg(*named(n_links="sum(n_links)"))
     linked = rows.select("id").join(degrees, "id", "left").join(components.toDF("id", "root"), "id", "left")
     return linked.selectExpr(
