@@ -4,39 +4,47 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reelhouse.functions.sql import named, struct_of
 from reelhouse.operators.skew import shuffle_partitions
 
+_SAMPLES_PER_RANGE = 64
+_MAX_SAMPLES = 2**20
+
 
 def with_prefix_sum(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Range-sort the rows by the ``order`` columns and add the sum of ``amount`` over all earlier rows.
 
-    A first job reads only those columns, cuts them into even ranges and returns each range's first
-    key and total: one row per shuffle partition. The cuts are then constants of the plan, so whole
-    rows are shuffled once and a retried task sees the same range. The cuts fall wherever the rows
-    are, so a value of the leading column may hold any share of them. ``rows`` is read several times
-    and should be stored; the result does not depend on the number of partitions.
+    First only those columns are read, to cut the order into one range per shuffle partition and to total
+    each range. The cuts and totals are then constants of the plan, so whole rows are shuffled once and a
+    retried task sees the same range. The cuts fall wherever the rows are, so a value of the leading column
+    may hold any share of them. ``rows`` is read several times and should be stored. The result does not
+    depend on where the cuts are.
     """
-    position = struct_of(order)
-    keys = rows.selectExpr(*order, f"{amount} AS _amount")
-    cut = keys.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    ranges = cut.selectExpr("spark_partition_id() AS number", f"{position} AS position", "_amount").groupBy("number")
-    summaries = ranges.agg(*named(first="to_json(min(position))", total="sum(_amount)"))
-    found = sorted(summaries.collect())
-
-    key_type = ArrayType(rows.select(*order).schema.toNullable())
-    cuts = F.from_json(F.lit(f"[{','.join(row.first for row in found[1:])}]"), key_type)
-    carried = F.from_json(F.lit(json.dumps([0, *accumulate(row.total for row in found)])), "array<bigint>")
-    steps = F.lit([2**bit for bit in reversed(range(len(found).bit_length() + 1))])
+    n_ranges = shuffle_partitions(rows.sparkSession)
+    cuts, position = _cuts(rows, order, amount, n_ranges), F.expr(struct_of(order))
 
-    def advance(below, step):
-        return F.when(F.get(cuts, below + step - 1) <= F.expr(position), below + step).otherwise(below)
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, n_below + step - 1) <= position, n_below + step).otherwise(n_below)
 
+    steps = F.lit([2**bit for bit in reversed(range(n_ranges.bit_length()))])
     placed = rows.withColumn("_range", F.aggregate(steps, F.lit(0), advance))
+    totals = dict(placed.groupBy("_range").agg(*named(total=f"sum({amount})")).collect())
+    before_range = list(accumulate((totals.get(number, 0) for number in range(n_ranges)), initial=0))
+
+    carried = F.get(F.from_json(F.lit(json.dumps(before_range)), "array<bigint>"), "_range")
     window = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    earlier = F.get(carried, "_range") + F.expr(f"sum({amount}) OVER ({window}) - {amount}")
-    return placed.repartitionById(max(len(found), 1), "_range").withColumn(name, earlier).drop("_range")
+    earlier = carried + F.expr(f"sum({amount}) OVER ({window}) - {amount}")
+    return placed.repartitionById(max(totals, default=0) + 1, "_range").withColumn(name, earlier).drop("_range")
+
+
+def _cuts(rows: DataFrame, order: Sequence[str], amount: str, n_ranges: int) -> Column:
+    """Positions that divide a bounded sample evenly. Half of it is drawn by row and half by amount."""
+    n_rows, total = rows.selectExpr("greatest(count(*), 1)", f"greatest(sum({amount}), 1)").first()
+    chance = f"(0.5D / {n_rows} + 0.5D * {amount} / {total}) * {min(_SAMPLES_PER_RANGE * n_ranges, _MAX_SAMPLES)}"
+    sample = rows.where(f"rand(0) < {chance}").selectExpr(f"sort_array(collect_list({struct_of(order)})) AS s")
+    starts_range = f"i > 0 AND bigint(i) * {n_ranges} % size(s) < {n_ranges}"
+    cuts = sample.selectExpr(f"filter(s, (position, i) -> {starts_range}) AS cuts")
+    return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema["cuts"].dataType)
