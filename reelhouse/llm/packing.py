@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from reelhouse.functions.sql import named
 from reelhouse.llm.ordering import with_prefix_sum
 from reelhouse.llm.text import Texts, chunks_of, lists_of, owners_of, scramble
-from reelhouse.llm.tokenizing import BatchTokenizer, read_tokenizer
+from reelhouse.llm.tokenizing import BatchTokenizer, TokenizerFiles, read_tokenizer
 from reelhouse.storage import materialize
 
 _FEATURES = 1024
@@ -50,11 +50,11 @@ def pack_documents(
     UTF-8 count as U+FFFD. Ties on the curve go to the lower ``doc_id``, null first. A repeated row
     is packed as often as it occurs. Other columns are ignored, and no documents give no pieces.
     """
-    definition = read_tokenizer(tokenizer_path)
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    files = read_tokenizer(tokenizer_path)
+    largest_id = max(end_id, *Tokenizer.from_str(files.definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
     texts = docs.selectExpr("doc_id", f"bigint({epoch}) AS epoch", "make_valid_utf8(text) AS text")
-    tokenized = materialize(_tokenized(texts, definition, end_id, id_type, dimensions, seed))
+    tokenized = materialize(_tokenized(texts, files, end_id, id_type, dimensions, seed))
     placed = with_prefix_sum(tokenized, ["epoch", "curve_key", "doc_id"], "doc_tokens", "position")
 
     first, last = f"position DIV {sequence_length}", f"(position + doc_tokens - 1) DIV {sequence_length}"
@@ -118,12 +118,12 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _tokenized(
-    texts: DataFrame, definition: str, end_id: int, id_type: np.dtype, dimensions: int, seed: int
+    texts: DataFrame, files: TokenizerFiles, end_id: int, id_type: np.dtype, dimensions: int, seed: int
 ) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(files))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(shared.value)
+        tokenizer = BatchTokenizer(*shared.value)
         features = (scramble(np.arange(tokenizer.n_ids, dtype=np.uint64)) % _FEATURES).astype(np.int16)
         projection = np.random.default_rng(seed).choice([-1.0, 1.0], (_FEATURES, dimensions))
         for batch in batches:

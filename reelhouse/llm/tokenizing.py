@@ -1,37 +1,55 @@
 """Token ids for a batch of texts, with each distinct word tokenized only once."""
 
+import base64
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from reelhouse.llm.text import Texts, bounds_of, chunks_of, ranges, spans_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_DICTIONARY_BYTES = 2**25
-_WORDS_PER_CALL = 256
+_DICTIONARY_BYTES = 2**24
+_BYTES_PER_CALL = 2**12
 _WORDS_PER_CHUNK = 2**17
+# How byte-level tokenizers split a text before they merge its bytes.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A word cut on both sides, in the alphabets below U+0800, on which all versions of Unicode agree.
+_PLAIN_WORD = r"(?s)^ [\x00-\xDF]*([!-~]|[\xC3-\xDF].)$"
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a ``tokenizers`` file, by default the byte-level one in ``$TOKENIZER_DIR``."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+class TokenizerFiles(NamedTuple):
+    """The content of a ``tokenizers`` file, and of a ``tiktoken`` file of the same vocabulary if there is one."""
+
+    definition: str
+    ranks: bytes | None = None
+
+
+def read_tokenizer(path: str | None = None) -> TokenizerFiles:
+    """A tokenizer, by default the byte-level one in ``$TOKENIZER_DIR``, with any ``.tiktoken`` file of its name."""
+    file = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    ranks = file.with_suffix(".tiktoken")
+    return TokenizerFiles(file.read_text(encoding="utf-8"), ranks.read_bytes() if ranks.exists() else None)
 
 
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     A plain byte-level tokenizer never joins a space to a visible character before it. Texts can
-    be cut there into words, most of which repeat. Any other tokenizer is given whole texts.
+    be cut there into words, most of which repeat; given its ranks, ``tiktoken`` merges the plain
+    ones four times as fast. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: bytes | None = None):
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
@@ -42,6 +60,11 @@ class BatchTokenizer:
         self.n_ids = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._encode_plain = self._encode_any
+        if ranks:
+            by_token = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+            merger = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=by_token, special_tokens={})
+            self._encode_plain = merger.encode_ordinary
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one run of texts after another, their ids end to end and the bounds of each text's ids."""
@@ -68,24 +91,24 @@ class BatchTokenizer:
         return np.flatnonzero(is_cut)
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, and the start and number of each word's. Words cut on both sides share a call."""
-        is_inner = pc.match_substring_regex(words, r"(?s)^ .*([!-~]|[\xC3-\xDF].)$").to_numpy(zero_copy_only=False)
-        is_inner = is_inner & self._cuts_at_spaces
-        inner, outer = words.filter(is_inner), words.filter(~is_inner)
-
-        calls = (inner[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(inner), _WORDS_PER_CALL))
-        inner_ids = np.concatenate([np.empty(0, np.uint32), *(self._ids(b"".join(call)) for call in calls)])
-        word_ends = bounds_of(pc.binary_length(inner).to_numpy())
-        inner_lengths = np.diff(np.searchsorted(bounds_of(self._token_bytes[inner_ids]), word_ends))
-        outer_ids = [self._ids(word) for word in outer.to_pylist()]
-
-        lengths = np.concatenate([inner_lengths, np.array([len(ids) for ids in outer_ids], np.int64)])
-        place = np.argsort(np.argsort(~is_inner, kind="stable"), kind="stable")
-        return np.concatenate([inner_ids, *outer_ids]), bounds_of(lengths)[place], lengths[place]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+        """All ids, and the start and number of each word's. Plain words share a call."""
+        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD)) & self._cuts_at_spaces
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            is_plain &= ~np.array(pc.match_substring(words, added.content))
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+
+        joined = (call.data.tobytes().decode() for call in chunks_of(plain, _BYTES_PER_CALL))
+        plain_ids = np.fromiter(chain.from_iterable(map(self._encode_plain, joined)), np.uint32)
+        word_ends = bounds_of(pc.binary_length(plain).to_numpy())
+        plain_lengths = np.diff(np.searchsorted(bounds_of(self._token_bytes[plain_ids]), word_ends))
+        other_ids = [np.array(self._encode_any(word.as_py().decode()), np.uint32) for word in others]
+
+        lengths = np.concatenate([plain_lengths, np.array([len(ids) for ids in other_ids], np.int64)])
+        place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return np.concatenate([plain_ids, *other_ids]), bounds_of(lengths)[place], lengths[place]
+
+    def _encode_any(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:

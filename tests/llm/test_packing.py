@@ -24,12 +24,13 @@ PARTS = [*SPACES, "the", "é", "à", "語", "😀", "'s", "'", "1", "!", "<|endo
 
 @pytest.fixture(scope="module")
 def tokenizer() -> Tokenizer:
-    return Tokenizer.from_str(read_tokenizer())
+    return Tokenizer.from_str(read_tokenizer().definition)
 
 
-@pytest.fixture(scope="module")
-def by_words() -> BatchTokenizer:
-    return BatchTokenizer(read_tokenizer())
+@pytest.fixture(scope="module", params=[True, False], ids=["with ranks", "without"])
+def by_words(request) -> BatchTokenizer:
+    files = read_tokenizer()
+    return BatchTokenizer(files.definition, files.ranks if request.param else None)
 
 
 def encode_all(batch_tokenizer: BatchTokenizer, texts: list[str]) -> list[list[int]]:
@@ -48,7 +49,7 @@ def test_tokenizing_word_by_word_changes_no_id(tokenizer, by_words, texts):
 
 
 def test_a_tokenizer_that_rewrites_its_input_is_given_whole_texts():
-    stripping = Tokenizer.from_str(read_tokenizer())
+    stripping = Tokenizer.from_str(read_tokenizer().definition)
     stripping.normalizer = normalizers.Strip()
     texts = [" one two  three ", "", " one"]
     assert encode_all(BatchTokenizer(stripping.to_str()), texts) == [ids_of(stripping, text) for text in texts]

@@ -54,7 +54,7 @@ def test_the_mix_has_its_weights_and_is_packed_whole(spark, folder):
     mixed = result_of(spark, folder, "source_mix")
     assert mixed.where("source = 'a'").count() / mixed.count() == pytest.approx(5 / 7, abs=0.04)
 
-    tokenizer, packed = Tokenizer.from_str(read_tokenizer()), {}
+    tokenizer, packed = Tokenizer.from_str(read_tokenizer().definition), {}
     for doc_id, epoch, _, ids in rows_of(result_of(spark, folder, "packing"), "doc_id", "epoch", "start", "ids"):
         packed.setdefault((doc_id, epoch), []).extend(ids)
     assert [(id, tokenizer.decode(ids[:-1])) for (id, _), ids in packed.items()] == rows_of(mixed, "doc_id", "text")
