@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.sql import named
+from reelhouse.llm.links import LINKS, unite
 from reelhouse.llm.odd_sketches import (
     SKETCH_WORDS,
     band_keys,
@@ -28,12 +29,10 @@ from reelhouse.llm.odd_sketches import (
 from reelhouse.llm.text import bounds_of, chunks_of, lists_of, sums_of
 from reelhouse.llm.tiles import LOOSE, Comparison, lowest_ids, map_tiles, sides_of, spanning_roots
 from reelhouse.llm.vectors import matrix_of
-from reelhouse.operators.components import connected_components
 from reelhouse.storage import materialize, settle
 
 _BLOCK_ROWS = 1024
 _BLOCK_BYTES = 2**22
-_LINKS = "a bigint, b bigint"
 
 
 def link_near_texts(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, seed: int = 0) -> DataFrame:
@@ -114,7 +113,7 @@ def _families(classes: DataFrame, max_bits: int) -> DataFrame:
     shared = materialize(buckets.where("size > 1").join(sketches.toDF("leader", "leader_sketch"), "leader"))
     beside_leader = entries.join(shared, "group").join(sketches, "id")
     members = materialize(beside_leader.selectExpr("* EXCEPT (leader_sketch)", clique))
-    roots = connected_components(_links(members.withColumn("load", F.lit(1 / _BLOCK_ROWS)), compare))
+    roots = unite(_links(members.withColumn("load", F.lit(1 / _BLOCK_ROWS)), compare))
     centrality = members.groupBy("id").agg(*named(centrality="sum(size)"))
     grouped = roots.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
     return grouped.join(centrality, "id").join(sketches, "id")
@@ -154,13 +153,13 @@ def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, min_pe
     compared = members.join(leaders, "group").withColumn("clique", clique_of("text", "leader_text"))
     load = f"greatest(1D / {_BLOCK_ROWS}, least(octet_length(text) / {_BLOCK_BYTES}, 0.5D)) AS load"
     placed = materialize(compared.selectExpr("* EXCEPT (leader_text, centrality)", load))
-    return connected_components(_links(placed, compare))
+    return unite(_links(placed, compare))
 
 
 def _links(members: DataFrame, compare: Comparison) -> DataFrame:
     """The links from each leader to its clique, and those that the tiles find for the loose members."""
     to_leaders = members.where(f"clique != {LOOSE}").selectExpr("id AS a", "leader AS b")
-    return to_leaders.union(map_tiles(members.drop("leader", "size"), compare, _LINKS))
+    return to_leaders.union(map_tiles(members.drop("leader", "size"), compare, LINKS))
 
 
 def _sketches_agree(rows: pa.RecordBatch, n_first: int, max_bits: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelhouse.llm import near_texts
+from reelhouse.llm import links, near_texts
 from reelhouse.llm.near_texts import drop_near_texts, link_near_texts
 from reelhouse.llm.odd_sketches import (
     differing_bits,
@@ -33,8 +33,8 @@ from tests.llm.helpers import (
 def by_all_pairs(texts: list, n: int) -> list[tuple]:
     sets = [{tuple(w[at : at + n]) for at in range(max(len(w) - n + 1, bool(w)))} for w in map(words_of, texts)]
     pairs = itertools.combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    return [(id, len(sets[id]), root, id == root) for id, root in lowest_reachable(range(len(texts)), links).items()]
+    linked = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    return [(id, len(sets[id]), root, id == root) for id, root in lowest_reachable(range(len(texts)), linked).items()]
 
 
 def edited(words: list[str], n_edits: int, rng: random.Random) -> list[str]:
@@ -57,6 +57,7 @@ def test_odd_sketches_estimate_high_similarities_closely(similarity):
 
 def test_floods_chains_and_borderline_copies_in_divided_groups(spark, monkeypatch):
     monkeypatch.setattr(near_texts, "_BLOCK_ROWS", 16)
+    monkeypatch.setattr(links, "_LINKS_PER_BATCH", 50)
     rng, original, passage = random.Random(0), invented_words(120, 1), invented_words(80, 2)
     flood = [edited(original, rng.randint(0, 5), rng) for _ in range(150)]
     chain = [invented_words(120, 3)]
@@ -68,6 +69,15 @@ def test_floods_chains_and_borderline_copies_in_divided_groups(spark, monkeypatc
     assert rows_of(link_near_texts(documents(spark, texts), shingle_words=4)) == by_all_pairs(texts, 4)
 
 
+def test_long_chains_are_united_across_batches(spark, monkeypatch, configure):
+    monkeypatch.setattr(links, "_LINKS_PER_BATCH", 100)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    nodes = random.Random(0).sample(range(-500, 500), 900)
+    chains = [pair for place, pair in enumerate(itertools.pairwise(nodes)) if place % 300]
+    expected = sorted((node, root) for node, root in lowest_reachable(nodes, chains).items() if node != root)
+    assert rows_of(links.unite(spark.createDataFrame(chains, links.LINKS).coalesce(2))) == expected
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     words, long = invented_words(200, 1), invented_words(150_000, 2)
     at_threshold, just_below = [words[:104], words[:84]], [words[::-1][:105], words[::-1][:84]]
