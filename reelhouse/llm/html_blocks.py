@@ -149,6 +149,8 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    if re.fullmatch("h[1-6]", tag):
+        words.discard("header")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = is_hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
     return is_furniture, tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
@@ -160,7 +162,8 @@ def _mark_furniture(elements: list[_Element]) -> None:
     _sum_upwards(elements)
     for element in elements[1:]:
         # A form or a "with-sidebar" around the title and most of the text is a wrapper.
-        is_wrapper = element.has_title and 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
+        is_large = 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
+        is_wrapper = element.has_title and (is_large or element.tag in ("article", "main"))
         heads_article = element.has_title and element.parent.is_named_article
         element.is_furniture = element.parent.is_furniture or element.is_furniture and not (is_wrapper or heads_article)
     for element, measures in zip(elements, own):

@@ -61,6 +61,11 @@ def test_a_site_name_in_a_heading_does_not_pull_in_the_whole_page(spark):
     assert lines_of(spark, *pages, title_apart) == [["Title", PROSE, PROSE, PROSE]] * 3
 
 
+def test_furniture_words_on_the_article_and_its_headings_do_not_hide_them(spark):
+    article = "<article class='has-comments'><h1>Title</h1><h2 class=part-header>Part</h2><p>Short.</article>"
+    assert lines_of(spark, f"{article}<div id=comments>{PROSE}</div>") == [["Title", "Part", "Short."]]
+
+
 def test_references_and_white_space(spark):
     page = "<ARTICLE><P> a&amp;b &lt;p&gt;&#x1F600;&eacute;\n\t<b>bo</b>ld<br>1 < 2&nbsp;&amp;lt; <p>next"
     assert lines_of(spark, page) == [["a&b <p>😀é bold 1 < 2 &lt;", "next"]]
