@@ -19,7 +19,7 @@ from reelhouse.sources.exports import (
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import materialize
 
-_N_BYTES = "bigint(octet_length(body)) AS n_bytes"
+_EXTENT = ("octet_length(body) AS n_bytes", r"n_bytes - octet_length(replace(body, '\n')) AS n_lines")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def export_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = fetches.where(f"{SUCCEEDED} AND {has_standard_header('body')}")
     versions = materialize(
         in_sequence(
-            readable.selectExpr("file_name", *FETCH_ORDER, _N_BYTES),
+            readable.selectExpr("file_name", *FETCH_ORDER, *_EXTENT),
             ["file_name"],
             FETCH_ORDER,
             max_rows=fetches.count(),
@@ -102,7 +102,7 @@ def vanished_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = read_table(spark, data_dir, "source_fetches")
     downloads = fetches.where(SUCCEEDED).selectExpr(
-        "file_name", *FETCH_ORDER, _N_BYTES, f"{has_standard_header('body')} AS is_readable"
+        "file_name", *FETCH_ORDER, *_EXTENT, f"{has_standard_header('body')} AS is_readable"
     )
     newest_first = ["-unix_micros(fetched_at)", "~fetch_id"]
     landed = initial("struct(fetch_id, is_readable)")
@@ -128,8 +128,8 @@ def _records_of(versions: DataFrame, fetches: DataFrame) -> DataFrame:
 
     Bodies are parsed where they are read, so only the cells that the caller uses enter the join.
     """
-    largest, n_bytes = versions.selectExpr("coalesce(max(n_bytes), 0)", "coalesce(sum(n_bytes), 0)").first()
+    largest, n_lines = versions.selectExpr("coalesce(max(n_bytes), 0)", "coalesce(sum(n_lines), 0)").first()
     is_large = f"octet_length(body) > {LARGE_FILE_BYTES} AS is_large"
     split = split_exports_by_size if largest > LARGE_FILE_BYTES else split_exports
     records = with_valid_id(split(fetches.where(SUCCEEDED).selectExpr("fetch_id", "body", is_large)))
-    return salted_join(records, versions, "fetch_id", spread_by="record_no", max_rows=n_bytes)
+    return salted_join(records, versions, "fetch_id", spread_by="record_no", max_rows=n_lines)

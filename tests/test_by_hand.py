@@ -1,4 +1,4 @@
-"""Small made-up cases whose results were worked out by hand, independently of the reference SQL."""
+"""Small made-up cases whose results were worked out by hand, independently of the DuckDB statements."""
 
 from datetime import date
 

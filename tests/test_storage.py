@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from reelhouse.operators.components import connected_components
 from reelhouse.session import default_settings
 from reelhouse.sinks.published import expose_to_sql
-from reelhouse.storage import InterimTable, shared_root
+from reelhouse.storage import InterimTable, interim_scope, shared_root
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -29,6 +30,15 @@ def test_an_interim_table_lies_in_the_shared_folder_and_removes_only_itself(spar
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_an_iterative_job_leaves_only_its_last_pass(spark, as_if_large):
+    chain = spark.range(9).selectExpr("id AS a", "id + 1 AS b")
+    with interim_scope() as made:
+        assert connected_components(chain).where("root = 0").count() == 9
+        left = [table.has("") for table in made]
+        assert len(left) > 2 and left == [False] * (len(left) - 1) + [True]
+    assert not any(table.has("") for table in made)
+
+
 def test_defaults_yield_to_the_callers_settings_and_end_with_their_block(spark, configure):
     def in_force() -> list:
         return [spark.conf.get(name, None) for name in ("example.chosen", "example.open")]
