@@ -3,12 +3,13 @@
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
 from typing import NamedTuple
 
+from reelhouse.llm.page_layout import HEADINGS, Element, mark_layout, marks_of
+
 BLOCK_TYPE = (
-    "struct<text: string, tag: string, link_density: double, stop_density: double, depth: int, gap: int, "
-    "in_furniture: boolean, in_article: boolean>"
+    "struct<text: string, tag: string, link_density: double, stop_density: double, is_sentence: boolean, "
+    "depth: int, gap: int, in_furniture: boolean, in_article: boolean>"
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -17,63 +18,44 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TO_OWN_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
-_BOXES = frozenset("div form main section td".split())
 _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
-# Words by which a class, an id or a role says that an element is not, or is, the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright discussion foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 
 class Block(NamedTuple):
-    """``gap`` is the depth of the innermost element that holds both this block and the one before."""
+    """A run of text between two block tags.
+
+    ``is_sentence`` says that it ends like one, outside any link. ``gap`` is the depth of the innermost
+    element that holds both this block and the one before.
+    """
 
     text: str
     tag: str
     link_density: float
     stop_density: float
+    is_sentence: bool
     depth: int
     gap: int
     in_furniture: bool
     in_article: bool
 
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None"
-    depth: int = 0
-    attributes: str = ""
-    is_furniture: bool = False
-    is_named_article: bool = False
-    in_article: bool = False
-    has_title: bool = False
-    n_chars: int = 0
-
-
 def blocks_of(page: str, stop_words: frozenset[str]) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed; none is empty."""
     walk = _Walk(page)
-    _mark_furniture(walk.elements)
-    _mark_article(walk.elements)
+    mark_layout(walk.elements)
     blocks = []
-    for text, n_linked, gap, element in walk.blocks:
+    for text, n_linked, is_sentence, gap, element in walk.blocks:
         words = text.lower().replace(",", "").replace(".", "").split(" ")
         densities = min(n_linked / len(text), 1), sum(map(stop_words.__contains__, words)) / len(words)
         place = element.depth, gap, element.is_furniture, element.in_article
-        blocks.append(Block(text, element.tag, *densities, *place))
+        blocks.append(Block(text, element.tag, *densities, is_sentence, *place))
     return blocks
 
 
@@ -81,10 +63,10 @@ class _Walk:
     """One pass over the tags. Only block elements nest; an inline one can make a link or mute its text."""
 
     def __init__(self, page: str):
-        self.elements, self.blocks = [_Element("", None)], []
+        self.elements, self.blocks = [Element("", None)], []
         self._current, self._n_open = self.elements[0], Counter()
         self._pieces, self._n_linked, self._gap = [], 0, 0
-        self._in_link, self._muted_by = False, []
+        self._link_box, self._ends_in_link, self._muted_by = None, False, []
         done = 0
         for markup in _MARKUP.finditer(page):
             self._text(page[done : markup.start()])
@@ -98,16 +80,20 @@ class _Walk:
     def _text(self, raw: str) -> None:
         if raw and not self._muted_by:
             self._pieces.append(html.unescape(raw))
-            self._n_linked += len(self._pieces[-1].strip()) if self._in_link else 0
+            if n_chars := len(self._pieces[-1].strip()):
+                self._ends_in_link = self._link_box is not None
+                self._n_linked += n_chars if self._ends_in_link else 0
 
     def _inline_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not is_end and "href" in attributes.lower()
+            is_anchor = self._current.tag in HEADINGS and _TO_OWN_PAGE.search(attributes)
+            self._link_box = self._current if "href" in attributes.lower() and not (is_end or is_anchor) else None
         if tag in _VOID or attributes.endswith("/"):
             self._text(" " if tag == "br" else "")
         elif self._muted_by[-1:] == [tag]:
             self._muted_by = self._muted_by[1:] if is_end else [*self._muted_by, tag]
-        elif not is_end and not self._muted_by and _marks(tag, attributes)[0]:
+        # In preformatted text, names such as "comment" only colour the code.
+        elif not is_end and not self._muted_by and marks_of(tag, "" if self._n_open["pre"] else attributes)[0]:
             self._muted_by = [tag]
 
     def _block_tag(self, tag: str, is_end: bool, attributes: str) -> None:
@@ -118,101 +104,26 @@ class _Walk:
             n_left = self._n_open[tag] - 1
             while 0 <= n_left < self._n_open[tag]:
                 self._close()
-            self._in_link &= tag not in ("p", "li", "nav")
             return
         while self._current.tag == "p" or self._current.tag in _ENDED_BY_NEXT.get(tag, ()):
             self._close()
         if tag not in _VOID:
             depth = self._current.depth + 1
-            self._current = _Element(tag, self._current, depth, attributes, *_marks(tag, attributes))
+            self._current = Element(tag, self._current, depth, attributes, *marks_of(tag, attributes))
             self.elements.append(self._current)
             self._n_open[tag] += 1
 
     def _close(self) -> None:
+        if self._link_box is self._current:
+            self._link_box = None
         self._n_open[self._current.tag] -= 1
         self._current = self._current.parent
         self._gap = min(self._gap, self._current.depth)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((text, self._n_linked, self._gap, self._current))
-            self._current.n_chars += max(len(text) - self._n_linked, 0)
-            self._current.has_title |= self._current.tag == "h1"
+            is_sentence = text[-1] in ".!?。" and not self._ends_in_link
+            self.blocks.append((text, self._n_linked, is_sentence, self._gap, self._current))
+            self._current.add_text(text, self._n_linked, is_sentence)
             self._gap = self._current.depth
         self._pieces, self._n_linked = [], 0
-
-
-def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether the start tag calls its element page furniture, and whether it calls it the article."""
-    if not attributes or tag == "body":
-        return tag in _FURNITURE_TAGS, tag in ("article", "main")
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    if re.fullmatch("h[1-6]", tag):
-        words.discard("header")
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = is_hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-    return is_furniture, tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-
-
-def _mark_furniture(elements: list[_Element]) -> None:
-    """Hand the furniture marks down the tree, and sum up each element's text and title outside furniture."""
-    own = [(element.n_chars, element.has_title) for element in elements]
-    _sum_upwards(elements)
-    for element in elements[1:]:
-        # A form or a "with-sidebar" around the title and most of the text is a wrapper.
-        is_large = 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
-        is_wrapper = element.has_title and (is_large or element.tag in ("article", "main"))
-        heads_article = element.has_title and element.parent.is_named_article
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not (is_wrapper or heads_article)
-    for element, measures in zip(elements, own):
-        element.n_chars, element.has_title = (0, False) if element.is_furniture else measures
-    _sum_upwards(elements)
-
-
-def _mark_article(elements: list[_Element]) -> None:
-    """Mark the innermost box with the title and much of the text, or with most of the text, if there is any.
-
-    A box that stands beside a paragraph or beside another of its kind is only a part of the article.
-    """
-    filled = [element for element in elements[1:] if element.n_chars]
-    kinds = Counter((element.parent, element.tag, element.attributes) for element in filled)
-    beside_paragraphs = {element.parent for element in filled if element.tag == "p"}
-
-    def holds_article(element: _Element) -> bool:
-        share = element.n_chars / elements[0].n_chars
-        if element.tag in ("article", "main"):
-            return element.has_title or share > 1 / 2
-        if element.tag not in _BOXES or kinds[element.parent, element.tag, element.attributes] > 1:
-            return False
-        if element.has_title:
-            return share > 1 / 3
-        is_in_article = element.parent.tag != "body" and element.parent in beside_paragraphs
-        return not is_in_article and share > (1 / 2 if element.is_named_article else 2 / 3)
-
-    def rank(element: _Element) -> tuple:
-        return element.tag == "article", element.tag == "article" and element.has_title, element.depth
-
-    candidates = list(filter(holds_article, filled))
-    if titled := [element for element in candidates if element.has_title]:
-        candidates = _within(max(titled, key=rank), elements).intersection(candidates)
-    if article := max(candidates, key=rank, default=None):
-        for element in _within(article, elements):
-            element.in_article = True
-        for element in filled:
-            element.in_article |= element.tag == "h1" and element.parent is article.parent and not article.has_title
-
-
-def _within(outer: _Element, elements: list[_Element]) -> set[_Element]:
-    found = {outer}
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
-def _sum_upwards(elements: list[_Element]) -> None:
-    for element in reversed(elements[1:]):
-        element.parent.n_chars += element.n_chars
-        element.parent.has_title |= element.has_title

@@ -64,10 +64,12 @@ def extract_main_text(
 def _first_pass(blocks: str, rules: BlockRules) -> str:
     """The blocks with ``is_good``: true, false, or null if undecided. Empty ones mark the ends of the article.
 
-    Where the markup shows no article, the page's ends count as bad.
+    Where the markup shows no article, the page's ends count as bad. Within one, links do not count
+    against the title or a paragraph that is a sentence.
     """
     is_prose = f"b.link_density <= {rules.good_link_density} AND b.stop_density >= {rules.good_stop_density}"
-    is_bad = f"b.in_furniture OR b.link_density > {rules.bad_link_density}"
+    may_link = "b.in_article AND (b.tag = 'h1' OR b.tag = 'p' AND b.is_sentence)"
+    is_bad = f"b.in_furniture OR b.link_density > {rules.bad_link_density} AND NOT ({may_link})"
     is_good = f"CASE WHEN {is_bad} THEN false WHEN {is_prose} AND length(b.text) >= {rules.good_length} THEN true END"
     is_likely = f"b.in_article OR {is_prose} AND length(b.text) >= {rules.likely_length}"
 

@@ -12,6 +12,8 @@ from tests.llm.helpers import plan_of, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
 PROSE = " ".join(["It was the end of a long day, and the ferry was late for the last of the crossings."] * 3)
+OTHER = " ".join(["This is said by someone else and it is not a part of the story that you came for."] * 3)
+STORY = f"<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p>"
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b?x=>'>All the news of the day</a></ul>"
 KEYWORDS = "cheap ferry tickets harbour deals " * 8
 
@@ -66,6 +68,51 @@ def test_furniture_words_on_the_article_and_its_headings_do_not_hide_them(spark)
     assert lines_of(spark, f"{article}<div id=comments>{PROSE}</div>") == [["Title", "Part", "Short."]]
 
 
+def test_comments_go_even_if_unnamed_or_longer_than_the_article(spark):
+    thread = "".join(f"<div id=x{number}><b>Ann</b><p>{OTHER}</div>" for number in range(8))
+    pages = [
+        f"<div class=a>{STORY}</div><div class=b>{thread}</div>",
+        f"<div class=a>{STORY}{thread}</div>",
+        f"<article>{STORY}<section><h2>Comments</h2><p>{OTHER}</section></article>",
+        f"<div>{STORY}<h3>1 Kommentar</h3><div>{OTHER}</div></div>",
+        f"<main>{STORY}<article><h4>Ann</h4><p>{OTHER}</article></main>",
+        f"<div class='page with-sidebar'>{STORY}</div><div id=commentlist>{f'<p>{OTHER}' * 9}</div>",
+    ]
+    assert lines_of(spark, *pages) == [["Title", PROSE, PROSE]] * len(pages)
+
+
+def test_the_article_is_found_in_bare_boxes_tables_and_wrappers(spark):
+    second_rank = STORY.replace("h1", "h2")
+    teaser = f"<article class=more><h3><a href=x>Next</a></h3><p>{OTHER}</article>"
+    pages = [
+        f"<div>{OTHER}</div><div>{STORY}</div><div><h3>About</h3><p>{OTHER}</div>",
+        f"<table><tr><td>{LINKS}<p>{OTHER}<td>{STORY}</table>",
+        f"<main><article>{second_rank}</article>{teaser * 3}</main>",
+        f"<form>{LINKS}<div class=post>{second_rank}</div><div class=sitefooter>{OTHER}</div></form>",
+        f"<div><h1>Site</h1><p>{OTHER}<p>{OTHER[:90]}</div><article>{second_rank}</article>",
+        f"<article><header><h2>Title</h2></header><p>{PROSE}<p>{PROSE}</article>",
+        f"<div><a href=x>A link left open</div><article>{STORY}</article>",
+        f"<article>{STORY}<div aria-hidden=true>{OTHER}</div><video>No video.</video></article>",
+    ]
+    assert lines_of(spark, *pages) == [["Title", PROSE, PROSE]] * len(pages)
+
+
+def test_an_article_keeps_its_lead_and_all_its_parts(spark):
+    lead = f"<div class=a><h1>Title</h1><p>{PROSE}</div>"
+    pages = [f"<div>{lead}<div class=b>{f'<p>{PROSE}' * 4}</div></div>", lead + f"<div class=b><p>{PROSE}</div>" * 4]
+    assert lines_of(spark, *pages) == [["Title", *[PROSE] * 5]] * 2
+    steps = f"<article>{STORY}{'<div class=a><b>Step</b><p>Row.</div>' * 2}<p>{PROSE}</article>"
+    assert lines_of(spark, steps) == [["Title", PROSE, PROSE, "Step", "Row.", "Step", "Row.", PROSE]]
+
+
+def test_links_and_names_that_belong_to_the_article_do_not_hide_it(spark):
+    page = f"""<article><h1><a href=/x>Title</a></h1><p>{PROSE}<h2 id=social-life><a href="#social-life">Part</a></h2>
+        <p>See <a href=x>the report of the harbour board</a>.<pre>x = 1 <span class=comment># one</span></pre>
+        <p>{PROSE}<p>Also: <a href=x>Why are all ferries late?</a></article>"""
+    expected = ["Title", PROSE, "Part", "See the report of the harbour board.", "x = 1 # one", PROSE]
+    assert lines_of(spark, page) == [expected]
+
+
 def test_references_and_white_space(spark):
     page = "<ARTICLE><P> a&amp;b &lt;p&gt;&#x1F600;&eacute;\n\t<b>bo</b>ld<br>1 < 2&nbsp;&amp;lt; <p>next"
     assert lines_of(spark, page) == [["a&b <p>😀é bold 1 < 2 &lt;", "next"]]
