@@ -6,10 +6,12 @@
 
 Steps 2 and 3 each compare a group's members with one leader first. That settles nearly every group,
 and makes a flood of near copies one clique. The members that are left over meet all others in tiles,
-so no link is lost and no pair is shuffled.
+so no link is lost and no pair is shuffled. A bucket in which they overflow one block, as that of a
+widely shared passage does, is first thinned out by rare shingles (``crowds``), which loses no link either.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.sql import named
+from reelhouse.llm.crowds import thin_crowds
 from reelhouse.llm.links import LINKS, unite
 from reelhouse.llm.odd_sketches import (
     SKETCH_WORDS,
@@ -65,7 +68,8 @@ def _linked(texts: DataFrame, shingle_words: int, min_percent: int, seed: int) -
     sketched = materialize(_sketched(texts, shingle_words, min_percent / 100, seed))
     sets = sketched.where("id IS NOT NULL AND n_shingles > 0").groupBy("fingerprint")
     classes = materialize(sets.agg(*named(id="min(id)", bands="first(bands)", sketch="first(sketch)")))
-    families = settle(_families, classes, max_bits).rows
+    thin = partial(thin_crowds, texts=texts, shingle_words=shingle_words, min_percent=min_percent, rare=_BLOCK_ROWS)
+    families = settle(_families, classes, max_bits, thin).rows
     roots = _confirmed(families, texts, shingle_words, min_percent, max_bits).toDF("id", "root")
     labels = materialize(classes.join(roots, "id", "left").selectExpr("fingerprint", "coalesce(root, id) AS root"))
     return sketched.join(labels, "fingerprint", "left").selectExpr(
@@ -99,26 +103,36 @@ def _sketched(texts: DataFrame, shingle_words: int, similarity: float, seed: int
     return texts.mapInArrow(sketch, schema)
 
 
-def _families(classes: DataFrame, max_bits: int) -> DataFrame:
+def _families(classes: DataFrame, max_bits: int, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The classes that may have a link, as ``(id, sketch, group, centrality)``; no link leaves a group."""
-    entries = classes.selectExpr("id", "explode(bands) AS group")
-    buckets = entries.groupBy("group").agg(*named(size="count(*)", leader="min_by(id, xxhash64(id))"))
-    sketches = classes.select("id", "sketch")
-    n_differing = " + ".join(f"bit_count(sketch[{word}] ^ leader_sketch[{word}])" for word in range(SKETCH_WORDS))
-    clique = f"if({n_differing} <= {max_bits}, 0, {LOOSE}) AS clique"
 
     def compare(rows: pa.RecordBatch, n_first: int) -> dict[str, np.ndarray]:
         return _forest(rows, spanning_roots(_sketches_agree(rows, n_first, max_bits), len(rows)))
 
-    shared = materialize(buckets.where("size > 1").join(sketches.toDF("leader", "leader_sketch"), "leader"))
-    beside_leader = entries.join(shared, "group").join(sketches, "id")
-    members = materialize(beside_leader.selectExpr("* EXCEPT (leader_sketch)", clique))
+    sketches = classes.select("id", "sketch")
+    members = _beside_leaders(classes.selectExpr("id", "explode(bands) AS group"), sketches, max_bits)
+    n_loose = members.where(f"clique = {LOOSE}").groupBy("group").count()
+    crowds = materialize(n_loose.where(f"count > {_BLOCK_ROWS}").select("group"))
+    if not crowds.isEmpty():
+        thinned = settle(thin, members.join(crowds, "group", "semi").select("id", "group")).rows
+        members = members.join(crowds, "group", "anti").unionByName(_beside_leaders(thinned, sketches, max_bits))
+
     roots = unite(_links(members.withColumn("load", F.lit(1 / _BLOCK_ROWS)), compare))
     centrality = members.groupBy("id").agg(*named(centrality="sum(size)"))
     grouped = roots.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
     return grouped.join(centrality, "id").join(sketches, "id")
 
 
+def _beside_leaders(entries: DataFrame, sketches: DataFrame, max_bits: int) -> DataFrame:
+    """The members of shared buckets with their sketches, in one clique where these agree with their leader's."""
+    buckets = entries.groupBy("group").agg(*named(size="count(*)", leader="min_by(id, xxhash64(id))"))
+    n_differing = " + ".join(f"bit_count(sketch[{word}] ^ leader_sketch[{word}])" for word in range(SKETCH_WORDS))
+    clique = f"if({n_differing} <= {max_bits}, 0, {LOOSE}) AS clique"
+    shared = materialize(buckets.where("size > 1").join(sketches.toDF("leader", "leader_sketch"), "leader"))
+    beside_leader = entries.join(shared, "group").join(sketches, "id")
+    return materialize(beside_leader.selectExpr("* EXCEPT (leader_sketch)", clique))
+
+
 def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, max_bits: int) -> DataFrame:
     def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
         return (shingles for chunk in chunks_of(column) for shingles in shingle_sets(chunk, shingle_words).each())

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelhouse.llm import links, near_texts
+from reelhouse.llm.crowds import thin_crowds
 from reelhouse.llm.near_texts import drop_near_texts, link_near_texts
 from reelhouse.llm.odd_sketches import (
     differing_bits,
@@ -69,6 +70,36 @@ def test_floods_chains_and_borderline_copies_in_divided_groups(spark, monkeypatc
     assert rows_of(link_near_texts(documents(spark, texts), shingle_words=4)) == by_all_pairs(texts, 4)
 
 
+def test_thinning_empties_the_bucket_of_a_passage_and_keeps_every_link(spark):
+    rng, passage = random.Random(1), invented_words(60, 2)
+    unrelated = [passage + invented_words(40, 100 + seed) for seed in range(100)]
+    own = [passage + invented_words(rng.randint(0, 45), 300 + seed) for seed in range(40)]
+    copies = [edited(words, rng.randint(0, 3), rng) for words in own for _ in range(2)]
+    at_threshold = [passage + invented_words(43, 3), passage + invented_words(23, 3)]
+    lists = [*unrelated, *own, *copies, *at_threshold]
+    texts = documents(spark, [" ".join(words) for words in lists]).selectExpr("doc_id AS id", "text")
+    crowd = texts.selectExpr("id", "7L AS group")
+
+    groups = {id: set() for id in range(len(lists))}
+    for id, group in rows_of(thin_crowds(crowd, texts, shingle_words=4, min_percent=80, rare=8), "id", "group"):
+        groups[id].add(group)
+    sets = [set(zip(words, words[1:], words[2:], words[3:])) for words in lists]
+    pairs = itertools.combinations(range(len(lists)), 2)
+    linked = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert (len(lists) - 2, len(lists) - 1) in linked and all(groups[a] & groups[b] for a, b in linked)
+    assert not any(groups[id] for id in range(len(unrelated)))
+
+
+def test_copies_are_found_in_a_crowd_that_shares_a_passage(spark, monkeypatch):
+    thinned = []
+    monkeypatch.setattr(near_texts, "_BLOCK_ROWS", 8)
+    monkeypatch.setattr(near_texts, "thin_crowds", lambda *a, **k: thinned.append(a) or thin_crowds(*a, **k))
+    rng, passage = random.Random(2), invented_words(70, 2)
+    crowd = [passage + invented_words(rng.randint(10, 45), 100 + seed) for seed in range(300)]
+    texts = [" ".join(words) for words in crowd + [edited(words, 1, rng) for words in crowd[:50]]]
+    assert rows_of(link_near_texts(documents(spark, texts))) == by_all_pairs(texts, 5) and thinned
+
+
 def test_long_chains_are_united_across_batches(spark, monkeypatch, configure):
     monkeypatch.setattr(links, "_LINKS_PER_BATCH", 100)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
