@@ -53,17 +53,26 @@ CLASSES = (
     CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", window=20, min_entropy=3.8),
 )
 
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+_CONSONANTS = "[b-df-hj-np-tv-xz]{0,4}+"
+# Parts of an identifier: a word that can be pronounced, and an acronym, a short word or a number.
+_SYLLABLES = f"(?:[AEIOUY]|[A-Z]?+{_CONSONANTS}[aeiouy])(?:{_CONSONANTS}[aeiouy])*+{_CONSONANTS}"
+_WORD = f"(?=[A-Z]?+[a-z]{{3}}){_SYLLABLES}(?![a-z])[-_/]*+"
+_FILLER = "(?>[A-Z]{2,5}(?![a-z])|(?:[A-Z]|(?<![A-Za-z0-9]))[a-z]{1,4}+(?![a-z])|[0-9]{1,4}+)[-_/]*+"
+
 ALLOWED = (
-    # Words and numbers, alone or joined into a path, a slug or a constant's name.
-    r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[-_/+]++|$)|[-_/+])++$",
-    # Identifiers in camel case.
-    r"^(?:[a-z]{2,}+)?+(?:[A-Z][a-z]{2,}+|[-_/][a-z]*+)++[0-9]{0,4}$",
-    # UUIDs, subresource integrity hashes, alphabets and placeholders.
-    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(?:256|384|512)-",
-    r"(?i)abcdefghij|0123456789|example|placeholder|redacted|x{8}",
+    # Words, numbers and UUIDs, alone or joined into a path, a slug or a constant's name.
+    f"^(?:(?:{_UUID}|[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]{{0,4}}+(?:[-_/+]++|$)|[-_/+])++$",
+    # Identifiers in camel case: of words alone, or of three or more with a few fillers between them.
+    "^(?:[a-z]{2,}+)?+(?:[A-Z][a-z]{2,}+|[-_/][a-z]*+)++[0-9]{0,4}$",
+    f"^[-_/]*+(?:(?:(?!{_WORD}){_FILLER}){{0,2}}+{_WORD}){{3,}}+(?:{_FILLER}){{0,2}}+$",
+    # Subresource integrity hashes.
+    "^sha(?:256|384|512)-",
 )
 
+# Alphabets and the marks of sample keys. They excuse the run that holds them, not the rest of its path.
+PLACEHOLDERS = ("(?i)abcdefghij|0123456789|example|placeholder|redacted|x{8}",)
+
 _NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint, kind: string>>)"
 
 
@@ -73,12 +82,14 @@ def find_secrets(
     forms: Sequence[Form] = FORMS,
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
+    placeholders: Sequence[str] = PLACEHOLDERS,
 ) -> DataFrame:
     """Add ``secrets``: the ``(start, end, kind)`` spans of ``text``, in code points from 0, the end excluded.
 
     Spans are ordered by start, then by their kind's place in ``forms`` and ``classes``. Spans of one
     kind never overlap; those of different kinds may. ``allowed`` holds Java patterns that suppress an
-    entropy candidate or run in which they are found; they never suppress a known form.
+    entropy candidate or run in which they are found, and ``placeholders`` ones that suppress only a run.
+    Neither suppresses a known form.
 
     A null or empty text has no spans, and a text of any length is scanned whole. Every row is scanned
     on its own and stays, repeated ones too. Other columns pass unchanged, null or not, but one named
@@ -86,7 +97,7 @@ def find_secrets(
     """
     found = [_known_spans(form) for form in forms]
     if classes:
-        found.append(_random_spans(classes, allowed))
+        found.append(_random_spans(classes, allowed, placeholders))
     kinds = f"array({', '.join(literal(rule.kind) for rule in (*forms, *classes))})"
     spans = f"concat({', '.join([_NO_SPANS, *found])})"
     ranked = f"transform({spans}, s -> struct(s.start, array_position({kinds}, s.kind) AS place, s))"
@@ -134,12 +145,12 @@ def _known_spans(form: Form) -> str:
     return f"if({matches('text', form.pattern)}, {_as_spans(long_enough, form.kind)}, {_NO_SPANS})"
 
 
-def _random_spans(classes: Sequence[CharacterClass], allowed: Sequence[str]) -> str:
+def _random_spans(classes: Sequence[CharacterClass], allowed: Sequence[str], placeholders: Sequence[str]) -> str:
     """The random-looking runs of each class, within those candidates that no allowed pattern explains."""
     by_class = []
     for place, kind in enumerate(classes):
         narrower = [f"^{_one_of(other.alphabet)}+$" for other in classes[:place]]
-        passed_over = any_of(matches("m.value", pattern) for pattern in (*narrower, *allowed))
+        passed_over = any_of(matches("m.value", pattern) for pattern in (*narrower, *placeholders, *allowed))
         is_secret = f"if({passed_over}, false, {peak_entropy('m.value', kind)} >= {kind.min_entropy}D)"
         runs = _matches_in("candidate.value", _run_of(kind.alphabet, kind.window))
         by_class.append(_as_spans(f"filter({runs}, m -> {is_secret})", kind.kind, offset="candidate.start"))

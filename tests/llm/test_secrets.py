@@ -81,6 +81,23 @@ def test_allow_listed_and_dull_runs_are_left_alone(spark):
     assert all(scan(spark, harmless[:-1], allowed=()))
 
 
+def test_identifiers_with_acronyms_and_addresses_with_uuids_are_left_alone(spark):
+    harmless = [
+        "XMLHttpRequestUploadEventTarget",
+        "toJSONStringWithDateFormat",
+        "org/apache/spark/BlockManagerSQLProxy",
+        "https://shop.test/items/3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a/view",
+        "buildQuickJSONProxyFor" * 10_000,
+    ]
+    assert scan(spark, harmless) == [[]] * len(harmless)
+    assert all(scan(spark, harmless[:-1], allowed=()))
+
+
+def test_a_placeholder_excuses_its_own_run_only(spark):
+    key = "q7Zr2LmX9vKd4TnB8wYc"
+    assert scan(spark, [f"{key}EXAMPLE", f"/example/{key}"]) == [[], [(9, 29, "entropy_alnum")]]
+
+
 def test_masking_joins_overlapping_spans_and_leaves_the_rest(spark):
     texts = [f'😀 token = "x.{HEX_KEY}.y" é {HEX_KEY}', f"{HEX_KEY} end", "clean", "clean", "", None]
     docs = with_clashing_columns(documents(spark, texts, ids=[0, 1, 2, 2, 3, None]), "secrets", "items", "m", "s", "i")
