@@ -63,10 +63,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces, with their token ids, of sequences of 2048 tokens. A null text is the end id alone.
 
-    Every repeat of a document is packed, each in an epoch of its own.
+    Every repeat of a document is packed, each in an epoch of its own. The stages before leave an id at
+    most three rows. Rows without an id may be any number, so they are not counted and all join the first epoch.
     """
-    repeat = "row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY doc_id) - 1"
-    return pack_documents(docs, epoch=repeat)
+    repeat = "row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY doc_id) - 1 AS repeat"
+    counted = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "text", repeat)
+    nameless = docs.where("doc_id IS NULL").selectExpr("doc_id", "text", "0 AS repeat")
+    return pack_documents(counted.union(nameless), epoch="repeat")
 
 
 STAGES = [
