@@ -71,6 +71,12 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
     assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "text") == [("word",)]
 
 
+def test_repeats_get_epochs_by_their_id_and_rows_without_one_are_all_packed(spark):
+    docs = documents(spark, ["same"] * 5, ids=[None, None, None, 1, 1])
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, "")
+    assert rows_of(packed, "doc_id", "epoch") == [(None, 0)] * 3 + [(1, 0), (1, 1)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
