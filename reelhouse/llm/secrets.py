@@ -119,11 +119,12 @@ def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", F.expr(f"if(size(secrets) > 0, {masked}, text)"))
 
 
-def peak_entropy(run: str, kind: CharacterClass) -> str:
+def peak_entropy(run: str, kind: CharacterClass, enough: float = 8.0) -> str:
     """The highest entropy, in bits per character, of any window of a run that fills one.
 
     With counts c in a window of w characters, the entropy is log2(w) - sum(c log2 c) / w. Each step
     changes the counts of the character that enters and of the one that leaves, and so two terms.
+    The window stops once it has ``enough``, so a long encoded blob costs little more than its start.
     """
     terms = [count * math.log2(count) if count else 0.0 for count in range(kind.window + 2)]
     rises = f"array({', '.join(f'{above - below!r}D' for below, above in zip(terms, terms[1:]))})"
@@ -135,9 +136,10 @@ def peak_entropy(run: str, kind: CharacterClass) -> str:
     counts = "transform(w.counts, (n, c) -> n + int(c = step.enters) - int(c = step.leaves))"
     lowest = f"if(step.i < {kind.window}, {total}, least(w.lowest, {total}))"
     empty = f"struct(array_repeat(0, {len(kind.alphabet)}) AS counts, 0D AS total, 0D AS lowest)"
-    slide = f"(w, step) -> struct({counts} AS counts, {total} AS total, {lowest} AS lowest)"
-    finish = f"w -> log2({kind.window}) - w.lowest / {kind.window}"
-    return let(f"aggregate({steps}, {empty}, {slide}, {finish})", codes=codes)
+    peak = f"log2({kind.window}) - w.lowest / {kind.window}"
+    moved = f"struct({counts} AS counts, {total} AS total, {lowest} AS lowest)"
+    slide = f"(w, step) -> if(step.i >= {kind.window} AND {peak} >= {enough!r}D, w, {moved})"
+    return let(f"aggregate({steps}, {empty}, {slide}, w -> {peak})", codes=codes)
 
 
 def _known_spans(form: Form) -> str:
@@ -151,7 +153,8 @@ def _random_spans(classes: Sequence[CharacterClass], allowed: Sequence[str], pla
     for place, kind in enumerate(classes):
         narrower = [f"^{_one_of(other.alphabet)}+$" for other in classes[:place]]
         passed_over = any_of(matches("m.value", pattern) for pattern in (*narrower, *placeholders, *allowed))
-        is_secret = f"if({passed_over}, false, {peak_entropy('m.value', kind)} >= {kind.min_entropy}D)"
+        entropy = peak_entropy("m.value", kind, enough=kind.min_entropy)
+        is_secret = f"if({passed_over}, false, {entropy} >= {kind.min_entropy}D)"
         runs = _matches_in("candidate.value", _run_of(kind.alphabet, kind.window))
         by_class.append(_as_spans(f"filter({runs}, m -> {is_secret})", kind.kind, offset="candidate.start"))
 
