@@ -79,14 +79,19 @@ def salted_join(
 
     The lookup is measured first: one that is below the broadcast threshold needs no salt.
     """
-    spark = rows.sparkSession
-    if fits_one_task(spark, max_rows):
+    if fits_one_task(rows.sparkSession, max_rows):
         return rows.join(lookup, key, how)
-    measured = InterimTable(lookup)
-    if measured.bytes_in() <= spark._jconf.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(measured.rows), key, how)
-    salting = Salting(rows, key, max_rows)
-    return salting.spread(rows, spread_by).join(salting.copy(measured.rows), salting.join_on, how).drop("_salt")
+    return join_stored(rows, InterimTable(lookup), key, spread_by=spread_by, max_rows=max_rows, how=how)
+
+
+def join_stored(
+    rows: DataFrame, lookup: InterimTable, key: str, *, spread_by: str, max_rows: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Like ``salted_join`` for a lookup that is stored already. Only a large one has the ``rows`` counted."""
+    if lookup.bytes_in() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup.rows), key, how)
+    salting = Salting(rows, key, max_rows or rows.count())
+    return salting.spread(rows, spread_by).join(salting.copy(lookup.rows), salting.join_on, how).drop("_salt")
 
 
 def _task_rows(spark: SparkSession) -> int:
