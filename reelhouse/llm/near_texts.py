@@ -8,6 +8,9 @@ Steps 2 and 3 each compare a group's members with one leader first. That settles
 and makes a flood of near copies one clique. The members that are left over meet all others in tiles,
 so no link is lost and no pair is shuffled. A bucket in which they overflow one block, as that of a
 widely shared passage does, is first thinned out by rare shingles (``crowds``), which loses no link either.
+
+A class, a bucket or a family may hold any share of the corpus. Its one row therefore reaches its members
+by a broadcast of measured size or by a salted join, and they never gather in one task.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,7 +35,8 @@ from reelhouse.llm.odd_sketches import (
 from reelhouse.llm.text import bounds_of, chunks_of, lists_of, sums_of
 from reelhouse.llm.tiles import LOOSE, Comparison, lowest_ids, map_tiles, sides_of, spanning_roots
 from reelhouse.llm.vectors import matrix_of
-from reelhouse.storage import materialize, settle
+from reelhouse.operators.skew import join_stored
+from reelhouse.storage import InterimTable, materialize, settle
 
 _BLOCK_ROWS = 1024
 _BLOCK_BYTES = 2**22
@@ -71,8 +75,8 @@ def _linked(texts: DataFrame, shingle_words: int, min_percent: int, seed: int) -
     thin = partial(thin_crowds, texts=texts, shingle_words=shingle_words, min_percent=min_percent, rare=_BLOCK_ROWS)
     families = settle(_families, classes, max_bits, thin).rows
     roots = _confirmed(families, texts, shingle_words, min_percent, max_bits).toDF("id", "root")
-    labels = materialize(classes.join(roots, "id", "left").selectExpr("fingerprint", "coalesce(root, id) AS root"))
-    return sketched.join(labels, "fingerprint", "left").selectExpr(
+    labels = InterimTable(classes.join(roots, "id", "left").selectExpr("fingerprint", "coalesce(root, id) AS root"))
+    return join_stored(sketched, labels, "fingerprint", spread_by="id", how="left").selectExpr(
         "id AS doc_id",
         "n_shingles",
         "if(id IS NULL, NULL, coalesce(root, id)) AS component_id",
@@ -111,11 +115,13 @@ def _families(classes: DataFrame, max_bits: int, thin: Callable[[DataFrame], Dat
 
     sketches = classes.select("id", "sketch")
     members = _beside_leaders(classes.selectExpr("id", "explode(bands) AS group"), sketches, max_bits)
-    n_loose = members.where(f"clique = {LOOSE}").groupBy("group").count()
-    crowds = materialize(n_loose.where(f"count > {_BLOCK_ROWS}").select("group"))
-    if not crowds.isEmpty():
-        thinned = settle(thin, members.join(crowds, "group", "semi").select("id", "group")).rows
-        members = members.join(crowds, "group", "anti").unionByName(_beside_leaders(thinned, sketches, max_bits))
+    buckets = members.where(f"clique = {LOOSE}").groupBy("group").agg(*named(n_loose="count(*)"))
+    crowds = InterimTable(buckets.where(f"n_loose > {_BLOCK_ROWS}"))
+    if not crowds.rows.isEmpty():
+        marked = join_stored(members, crowds, "group", spread_by="id", how="left")
+        thinned = settle(thin, marked.where("n_loose IS NOT NULL").select("id", "group")).rows
+        uncrowded = marked.where("n_loose IS NULL").drop("n_loose")
+        members = uncrowded.unionByName(_beside_leaders(thinned, sketches, max_bits))
 
     roots = unite(_links(members.withColumn("load", F.lit(1 / _BLOCK_ROWS)), compare))
     centrality = members.groupBy("id").agg(*named(centrality="sum(size)"))
@@ -128,8 +134,8 @@ def _beside_leaders(entries: DataFrame, sketches: DataFrame, max_bits: int) -> D
     buckets = entries.groupBy("group").agg(*named(size="count(*)", leader="min_by(id, xxhash64(id))"))
     n_differing = " + ".join(f"bit_count(sketch[{word}] ^ leader_sketch[{word}])" for word in range(SKETCH_WORDS))
     clique = f"if({n_differing} <= {max_bits}, 0, {LOOSE}) AS clique"
-    shared = materialize(buckets.where("size > 1").join(sketches.toDF("leader", "leader_sketch"), "leader"))
-    beside_leader = entries.join(shared, "group").join(sketches, "id")
+    shared = InterimTable(buckets.where("size > 1").join(sketches.toDF("leader", "leader_sketch"), "leader"))
+    beside_leader = join_stored(entries, shared, "group", spread_by="id").join(sketches, "id")
     return materialize(beside_leader.selectExpr("* EXCEPT (leader_sketch)", clique))
 
 
@@ -163,8 +169,9 @@ def _confirmed(families: DataFrame, texts: DataFrame, shingle_words: int, min_pe
     members = materialize(families.hint("shuffle_hash").join(texts.where("text IS NOT NULL"), "id"))
     # The member that shares the most buckets is likeliest to be the original of the others.
     best = members.groupBy("group").agg(*named(best="max_by(struct(id, text), struct(centrality, id))"))
-    leaders = materialize(best.selectExpr("group", "best.id AS leader", "best.text AS leader_text"))
-    compared = members.join(leaders, "group").withColumn("clique", clique_of("text", "leader_text"))
+    leaders = InterimTable(best.selectExpr("group", "best.id AS leader", "best.text AS leader_text"))
+    beside_leader = join_stored(members, leaders, "group", spread_by="id")
+    compared = beside_leader.withColumn("clique", clique_of("text", "leader_text"))
     load = f"greatest(1D / {_BLOCK_ROWS}, least(octet_length(text) / {_BLOCK_BYTES}, 0.5D)) AS load"
     placed = materialize(compared.selectExpr("* EXCEPT (leader_text, centrality)", load))
     return unite(_links(placed, compare))

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelhouse.functions.sql import named
-from reelhouse.operators.skew import shuffle_partitions
-from reelhouse.storage import materialize
+from reelhouse.operators.skew import join_stored, shuffle_partitions
+from reelhouse.storage import InterimTable
 
 Comparison = Callable[[pa.RecordBatch, int], Mapping[str, np.ndarray]]
 
@@ -27,20 +27,20 @@ def map_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataFrame
     """Bring each two members of a group into exactly one tile, unless they share a clique.
 
     ``members`` has ``group``, ``id``, ``clique`` (one of a few numbers, or ``LOOSE``) and ``load``, the
-    share of a block that the member fills. It is read twice. ``compare(rows, n_first)`` is called for
+    share of a block that the member fills. It is read repeatedly. ``compare(rows, n_first)`` is called for
     each tile: if ``n_first`` is the number of rows, each two of them are to be compared, and otherwise
     each of the first ``n_first`` with each of the rest.
     """
     parts = members.groupBy("group", "clique").agg(*named(n_blocks="int(ceil(sum(load)))", n_members="count(*)"))
     groups = parts.groupBy("group").agg(*named(parts="collect_list(struct(clique, n_blocks))", size="sum(n_members)"))
-    layout = materialize(groups.where(f"size > 1 AND (size(parts) > 1 OR parts[0].clique = {LOOSE})").drop("size"))
+    layout = InterimTable(groups.where(f"size > 1 AND (size(parts) > 1 OR parts[0].clique = {LOOSE})").drop("size"))
 
     n_own_blocks = "filter(parts, p -> p.clique = clique)[0].n_blocks"
     blocks_to_meet = (
         f"flatten(transform(filter(parts, p -> p.clique != clique OR clique = {LOOSE}), "
         "p -> transform(sequence(0, p.n_blocks - 1), block -> struct(p.clique, block))))"
     )
-    copies = members.join(layout, "group").selectExpr(
+    copies = join_stored(members, layout, "group", spread_by="id").selectExpr(
         "* EXCEPT (parts, load)",
         f"struct(clique, int(pmod(xxhash64(id), {n_own_blocks})) AS block) AS own",
         f"explode({blocks_to_meet}) AS other",

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelhouse.llm import links, near_texts
+from reelhouse.llm import links, near_texts, tiles
 from reelhouse.llm.crowds import thin_crowds
 from reelhouse.llm.near_texts import drop_near_texts, link_near_texts
 from reelhouse.llm.odd_sketches import (
@@ -20,12 +20,14 @@ from reelhouse.llm.odd_sketches import (
 from reelhouse.llm.queries import text_duplicates
 from reelhouse.llm.queries_sql import TEXT_COMPONENTS
 from reelhouse.llm.text import chunks_of
+from reelhouse.operators.skew import join_stored
 from tests.helpers import rows_of
 from tests.llm.helpers import (
     assert_matches_sql,
     documents,
     invented_words,
     lowest_reachable,
+    plan_of,
     with_clashing_columns,
     words_of,
 )
@@ -70,6 +72,24 @@ def test_floods_chains_and_borderline_copies_in_divided_groups(spark, monkeypatc
     assert rows_of(link_near_texts(documents(spark, texts), shingle_words=4)) == by_all_pairs(texts, 4)
 
 
+def test_floods_of_copies_are_salted_where_nothing_can_be_broadcast(spark, monkeypatch, as_if_large):
+    is_salted = []
+
+    def watched(*arguments, **options):
+        joined = join_stored(*arguments, **options)
+        is_salted.append("_salt" in plan_of(joined))
+        return joined
+
+    for module in (near_texts, tiles):
+        monkeypatch.setattr(module, "join_stored", watched)
+    rng, original = random.Random(3), invented_words(120, 1)
+    near = [edited(original, 1 if number % 10 else 8, rng) for number in range(150)]
+    others = [invented_words(40, 100 + seed) for seed in range(20)]
+    texts = [" ".join(words) for words in [*near, *[invented_words(50, 2)] * 150, *others]] + [None, ""]
+    assert rows_of(link_near_texts(documents(spark, texts))) == by_all_pairs(texts, 5)
+    assert sum(is_salted) >= 3 and is_salted[-1]
+
+
 def test_thinning_empties_the_bucket_of_a_passage_and_keeps_every_link(spark):
     rng, passage = random.Random(1), invented_words(60, 2)
     unrelated = [passage + invented_words(40, 100 + seed) for seed in range(100)]
