@@ -10,7 +10,7 @@ from reelhouse.plans.landing import land_files, raw_folder
 from reelhouse.plans.load_rules import LOADS
 from reelhouse.session import MANY_SMALL_FILES, default_settings
 from reelhouse.sinks.published import publish_rows
-from reelhouse.sources.delimited import header_names, read_by_name, read_delimited
+from reelhouse.sources.delimited import field_texts, read_by_name, read_delimited
 from reelhouse.sources.exports import first_line
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import interim_scope, output_folder
@@ -49,7 +49,7 @@ def snapshot_last_readable(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _read_last_readable(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
-    lacking = f"array_except(array({', '.join(map(literal, LOADED_CELLS))}), {header_names(first_line('body'))})"
+    lacking = f"array_except(array({', '.join(map(literal, LOADED_CELLS))}), {field_texts(first_line('body'))})"
     fallback = f"{warehouse}/last_readable"
     land_files(read_table(spark, data_dir, "source_fetches").where(f"size({lacking}) = 0"), fallback)
     with default_settings(spark, MANY_SMALL_FILES):

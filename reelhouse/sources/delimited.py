@@ -5,6 +5,7 @@ quote that is left open raises ``ValueError``, since it would swallow the record
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +56,10 @@ def read_by_name(spark: SparkSession, path: str | list[str], cells: Sequence[str
 def with_cells(records: DataFrame, cells: Sequence[str], places: Sequence[str] | None = None) -> DataFrame:
     """Replace ``record`` by the cells in its fields at the given places, by default the first ones."""
     others = [name for name in records.columns if name != "record"]
-    fields = (unquoted(f"get(_fields, {place})") for place in places or range(len(cells)))
-    split = compute_once(records, "_fields", fields_of("record"))
-    return with_nulls(split.selectExpr(*others, *fields).toDF(*others, *cells), cells)
+    # One expression for all fields keeps the plan small, which Spark optimizes anew after every stage.
+    values = f"transform({field_texts('record')}, text -> {null_if_missing('text')})"
+    picked = (f"get(_values, {place}) AS {identifier(cell)}" for cell, place in zip(cells, places or count()))
+    return compute_once(records, "_values", values).selectExpr(*others, *picked)
 
 
 def with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
@@ -66,15 +68,15 @@ def with_nulls(records: DataFrame, cells: Sequence[str]) -> DataFrame:
     return records.selectExpr(*others, *(f"{null_if_missing(cell)} AS {cell}" for cell in map(identifier, cells)))
 
 
-def header_names(record: str) -> str:
-    """The array of the names in a header."""
+def field_texts(record: str) -> str:
+    """The array of the texts in a record or a header."""
     return f"transform({fields_of(record)}, field -> {unquoted('field')})"
 
 
 def _records_and_headers(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
     records = SplitFiles(read_lines(spark.read, path)).records()
     notable = records.where("record_no = 0 OR is_unclosed")
-    names = f"if(is_unclosed, NULL, {header_names('record')}) AS names"
+    names = f"if(is_unclosed, NULL, {field_texts('record')}) AS names"
     headers = materialize(notable.selectExpr("file_path", "line_no", names))
     if unclosed := headers.where("names IS NULL").orderBy("file_path", "line_no").first():
         raise ValueError(f"unclosed quote in line {unclosed.line_no} of {unclosed.file_path}")

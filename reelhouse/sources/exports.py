@@ -33,7 +33,7 @@ def read_exports(lines: DataFrame) -> DataFrame:
     records = files.records(STANDARD_HEADER).where("record_no > 0").selectExpr(file_name, "record_no", "record")
     refused = files.first_lines().where(f"first_line != {literal(STANDARD_HEADER)}")
     refusals = refused.selectExpr(file_name, "first_line AS refused_header")
-    return with_cells(records, EXPORT_CELLS).unionByName(refusals, allowMissingColumns=True)
+    return with_cells(records.unionByName(refusals, allowMissingColumns=True), EXPORT_CELLS)
 
 
 def first_line(body: str) -> str:
