@@ -1,9 +1,10 @@
 """The main text of web pages by two passes of block rules (after Pomikalek, 2011).
 
 The first pass judges each block alone, by its link density, length and stop-word density, and by
-whether the markup puts it outside the article. In the second, the blocks that this leaves undecided
-inherit from their nearest decided neighbours. Both passes are expressions over a page's array of
-blocks, so nothing is shuffled.
+whether the markup makes it page furniture. In the second, the blocks that this leaves undecided
+inherit from their nearest decided neighbours. The box that seems to hold the article is a hint for
+those; good prose stays outside it too. Both passes are expressions over a page's array of blocks,
+so nothing is shuffled.
 """
 
 from collections.abc import Collection
@@ -62,41 +63,41 @@ def extract_main_text(
 
 
 def _first_pass(blocks: str, rules: BlockRules) -> str:
-    """The blocks with ``is_good``: true, false, or null if undecided. Empty ones mark the ends of the article.
+    """The page's blocks with ``is_good``: true, false, or null if undecided. Empty bad ones mark the page's ends.
 
-    Where the markup shows no article, the page's ends count as bad. Within one, links do not count
-    against the title or a paragraph that is a sentence.
+    Within the article, links do not count against the title or a paragraph that is a sentence, and
+    furniture is taken out at once, so that the text around an advertisement does not inherit from it.
     """
     is_prose = f"b.link_density <= {rules.good_link_density} AND b.stop_density >= {rules.good_stop_density}"
     may_link = "b.in_article AND (b.tag = 'h1' OR b.tag = 'p' AND b.is_sentence)"
     is_bad = f"b.in_furniture OR b.link_density > {rules.bad_link_density} AND NOT ({may_link})"
     is_good = f"CASE WHEN {is_bad} THEN false WHEN {is_prose} AND length(b.text) >= {rules.good_length} THEN true END"
-    is_likely = f"b.in_article OR {is_prose} AND length(b.text) >= {rules.likely_length}"
-
-    def judged(some: str) -> str:
-        labels = f"{is_likely} AS is_likely, {is_good} AS is_good"
-        return f"transform({some}, b -> struct(b.text, b.tag, b.depth, b.gap, {labels}))"
-
-    def between_ends(some: str, gap: str, are_good: bool) -> str:
-        labels = f"false AS is_likely, {are_good} AS is_good"
-        end = f"array(struct('' AS text, '' AS tag, 0 AS depth, end_gap AS gap, {labels}))"
-        restarted = "struct(b.text, b.tag, b.depth, if(i = 0, end_gap, b.gap) AS gap, b.is_likely, b.is_good)"
-        return let(f"concat({end}, transform({some}, (b, i) -> {restarted}), {end})", end_gap=gap)
-
-    top_level = "coalesce(array_min(slice(article.gap, 2, size(article))), 0)"
-    in_article = between_ends(judged("article"), top_level, are_good=True)
-    in_page = between_ends(_with_good_block(judged(blocks)), "0", are_good=False)
-    article = f"filter({blocks}, b -> b.in_article AND NOT b.in_furniture)"
-    return let(f"if(size(article) > 0, {in_article}, {in_page})", article=article)
+    is_long = f"length(b.text) >= {rules.likely_length}"
+    is_likely = f"b.in_article OR {is_prose} AND {is_long}"
+    reads_as_text = f"b.in_article AND b.is_sentence OR (b.is_sentence OR {is_prose}) AND {is_long}"
+    is_scrap = f"b.tag IN ('', 'body', 'center', 'div', 'form', 'section') AND NOT ({reads_as_text})"
+    labels = f"{is_likely} AS is_likely, {is_scrap} AS is_scrap, {is_good} AS is_good"
+    # Furniture that opens the article hands its gap on to the block that takes its place.
+    gap = f"if(i = entry, least(b.gap, {blocks}[i].gap), b.gap)"
+    judged = let(
+        f"transform(filter({blocks}, b -> NOT (b.in_article AND b.in_furniture)), "
+        f"(b, i) -> struct(b.text, b.tag, b.depth, {gap} AS gap, b.in_article, {labels}))",
+        entry=f"array_position({blocks}.in_article, true) - 1",
+    )
+    end_labels = "false AS in_article, false AS is_likely, false AS is_scrap, false AS is_good"
+    end = f"array(struct('' AS text, '' AS tag, 0 AS depth, 0 AS gap, {end_labels}))"
+    return f"concat({end}, {_with_good_block(judged)}, {end})"
 
 
 def _with_good_block(judged: str) -> str:
-    """If no block is good, the longest undecided one becomes so."""
-    lengths = "transform(whole, b -> if(b.is_good IS NULL, length(b.text), 0))"
-    is_good = "coalesce(b.is_good, if(length(b.text) = longest, true, NULL))"
-    promoted = f"transform(whole, b -> struct(b.text, b.tag, b.depth, b.gap, b.is_likely, {is_good} AS is_good))"
-    longest = f"if(exists(whole, b -> b.is_good IS TRUE), 0, array_max({lengths}))"
-    return let(let(promoted, longest=longest), whole=judged)
+    """If no block of the article, or of a page that shows none, is good, its longest undecided one becomes so."""
+    counts = "b.in_article = has_article"
+    lengths = f"transform(whole, b -> if({counts} AND b.is_good IS NULL, length(b.text), 0))"
+    is_good = f"coalesce(b.is_good, if({counts} AND length(b.text) = longest, true, NULL))"
+    others = "b.text, b.tag, b.depth, b.gap, b.in_article, b.is_likely, b.is_scrap"
+    promoted = f"transform(whole, b -> struct({others}, {is_good} AS is_good))"
+    longest = f"if(exists(whole, b -> {counts} AND b.is_good IS TRUE), 0, array_max({lengths}))"
+    return let(promoted, longest=longest, has_article="exists(whole, b -> b.in_article)", whole=judged)
 
 
 def _second_pass(judged: str) -> str:
@@ -105,6 +106,9 @@ def _second_pass(judged: str) -> str:
     Nearness is that in the tree of elements: a run is divided at its shallowest gap. A block between two
     such gaps is as near to both neighbours. If they disagree, a subheading follows the one after it, and
     another block is good if it is likely to be text or is a paragraph that no box of its own encloses.
+
+    In a run that crosses the edge of the article, the blocks inside stay unless they are scraps of bare
+    text or head a bad block, and scraps outside do not inherit from the article alone.
     """
     decided = f"filter(sequence(0, size({judged}) - 1), at -> {judged}[at].is_good IS NOT NULL)"
     before, after = f"{judged}[start].is_good", f"{judged}[decided[n + 1]].is_good"
@@ -112,9 +116,16 @@ def _second_pass(judged: str) -> str:
         f"CASE WHEN i < first_cut THEN {before} WHEN i >= last_cut OR {before} = {after} OR b.tag RLIKE '^h[2-6]' "
         f"THEN {after} ELSE b.is_likely OR b.tag IN ('p', 'h1') AND b.depth = level + 1 END"
     )
+    starts_inside, ends_inside = f"{judged}[start].in_article", f"{judged}[decided[n + 1]].in_article"
+    is_at_edge = f"NOT {ends_inside} OR NOT {starts_inside} AND b.tag NOT RLIKE '^h[2-6]'"
+    has_good_outside = f"{before} AND NOT {starts_inside} OR {after} AND NOT {ends_inside}"
+    stays = (
+        f"CASE WHEN i = 0 THEN b.is_good WHEN b.in_article AND NOT b.is_scrap AND ({is_at_edge}) THEN true "
+        f"WHEN NOT b.in_article AND b.is_scrap AND NOT ({has_good_outside}) THEN false ELSE {inherited} END"
+    )
     length = "decided[n + 1] - start"
     kept = let(
-        f"filter(slice({judged}, start + 1, {length}), (b, i) -> b.text != '' AND {inherited}).text",
+        f"filter(slice({judged}, start + 1, {length}), (b, i) -> {stays}).text",
         first_cut="array_position(gaps, level)",
         last_cut="size(gaps) + 1 - array_position(reverse(gaps), level)",
     )

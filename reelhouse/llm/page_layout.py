@@ -14,6 +14,7 @@ HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 _NO_HEADING = 7
 _NOTHING = (0, 0, _NO_HEADING)
 _LONGEST_BYLINE = 60
+_LONGEST_NOTE = 400
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "role", "itemprop", "aria-label")
 # Names such as "has-sidebar" and "tag-social" say what an element has or is about, not what it is.
@@ -59,6 +60,7 @@ class Element:
     is_named_article: bool = False
     in_article: bool = False
     opens_comments: bool = False
+    opens_with_link: bool = False
     opening: Opening | None = None
     n_blocks: int = 0
     top_heading: int = _NO_HEADING
@@ -78,6 +80,7 @@ class Element:
             self.opens_comments = not self.has_title and bool(_COMMENTS_HEADING.fullmatch(text))
         element = self
         while element and not element.opening:
+            element.opens_with_link = 2 * n_linked > len(text) and not is_sentence
             element.opening, element = opening, element.parent
 
 
@@ -170,6 +173,10 @@ def _is_post(box: Element) -> bool:
     return box.opening == "byline" and box.n_blocks > 1 and box.top_heading > 2
 
 
+def _is_teaser(box: Element) -> bool:
+    return box.tag == "article" and box.opening == "heading" and box.opens_with_link and box.n_chars <= _LONGEST_NOTE
+
+
 def _heads_article(element: Element) -> bool:
     if element.tag == "header" and element.parent.tag == "article":
         return element.top_heading < _NO_HEADING
@@ -198,10 +205,41 @@ class _Boxes:
         if article := max(candidates, key=_rank, default=None):
             parts = self._within({article, *self._leads(article)})
             if self._is_body(article):
-                # Further articles beside its own paragraphs are comments on it or teasers.
+                # Further articles beside its own paragraphs may be comments on it or teasers.
                 parts -= self._within({part for part in parts if part.tag == "article"} - {article})
             for element in parts:
                 element.in_article = True
+            for element in self._within(set(self._notes(article, parts))):
+                element.is_furniture = True
+
+    def _notes(self, article: Element, parts: set[Element]) -> Iterator[Element]:
+        """Teasers, and boxes set apart from the article on a side of it that has no more text than one short note.
+
+        Standing outside the article's box is no reason by itself, since an article may go on in other boxes.
+        """
+        around, outer = set(), article
+        while outer := outer.parent:
+            around.add(outer)
+        known, place = around | parts, self._filled.index(article)
+        for side in self._filled[:place], self._filled[place:]:
+            boxes = {box for box in side if box not in known and box.parent in known}
+            teasers = set(filter(_is_teaser, boxes))
+            yield from teasers
+            if 0 < sum(box.n_chars for box in boxes - teasers) <= min(_LONGEST_NOTE, article.n_chars):
+                yield from self._set_apart(boxes - teasers, article, parts)
+
+    def _set_apart(self, boxes: set[Element], article: Element, parts: set[Element]) -> Iterator[Element]:
+        """Those with a rival title, a menu on top, a heading that skips a rank, or bare text beside paragraphs."""
+        last_rank = max((HEADINGS[part.tag] for part in parts if part.tag in HEADINGS), default=_NO_HEADING)
+        parents = {element.parent for element in self._filled}
+        has_bare_text = any(part.tag in _BOXES and part.n_chars and part.opening == "prose" for part in parts - parents)
+        for box in boxes:
+            names_site = box.has_title and article.opening == "heading"
+            skips_rank = box.opening == "heading" and last_rank + 1 < box.top_heading < _NO_HEADING
+            is_bare = box not in parents and article in self._prose and not has_bare_text
+            is_unlike = box.tag in _BOXES and (names_site or box.opens_with_link or skips_rank or is_bare)
+            if is_unlike or box.has_title and article.has_title:
+                yield box
 
     def _is_titled(self, box: Element) -> bool:
         """Where the first heading rank names the site, an article's title has the second."""

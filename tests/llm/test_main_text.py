@@ -105,6 +105,46 @@ def test_an_article_keeps_its_lead_and_all_its_parts(spark):
     assert lines_of(spark, steps) == [["Title", PROSE, PROSE, "Step", "Row.", "Step", "Row.", PROSE]]
 
 
+def test_an_article_split_forty_to_sixty_stays_whole(spark):
+    rest = f"<p>{PROSE}</p>" * 3
+    pages = [
+        f"<div><div class=a>{STORY}</div><div class=b>{rest}</div></div>",
+        f"<article>{STORY}</article><div>{rest}</div>",
+        f"<article>{STORY}</article>{rest}",
+        f"<main><div><article>{STORY}</article></div></main><div class=ad>{OTHER}</div>{LINKS}<div>{rest}</div>",
+        f"<div class=a>{STORY}</div>" + "".join(f"<div class={name}>{PROSE}</div>" for name in "bcd"),
+        f"<main>{STORY}{f'<article><p>{PROSE}</article>' * 3}</main>",
+        f"<div>{STORY}</div><div><div class=entry-content>{rest}</div></div>",
+    ]
+    assert lines_of(spark, *pages) == [["Title", *[PROSE] * 5]] * len(pages)
+
+
+def test_both_passes_judge_the_blocks_outside_the_box_of_the_title(spark):
+    rests = {
+        f"<div><p>{PROSE}</div>": [PROSE],
+        f"<div><h2>Part</h2><p>{PROSE}<p>Short.</div>": ["Part", PROSE, "Short."],
+        f"<div><h3>Part</h3><p>{PROSE}</div>" * 3: ["Part", PROSE] * 3,
+        "<div><h2>Fares</h2><ul><li>One<li>Two</ul></div>": ["Fares", "One", "Two"],
+        f"<div><p>{PROSE}</div>{LINKS}<p>{KEYWORDS}</p>{LINKS}<div>Log in</div>": [PROSE],
+        "© 2020": [],
+    }
+    pages = [f"<body><article>{STORY}</article>{rest}" for rest in rests]
+    assert lines_of(spark, *pages) == [["Title", PROSE, PROSE, *kept] for kept in rests.values()]
+    assert lines_of(spark, f"<div><p>{PROSE}</div><article>{STORY}</article>") == [[PROSE, "Title", PROSE, PROSE]]
+
+
+def test_length_and_stop_words_decide_at_the_end_of_an_article_too(spark):
+    ends = {f"<div>{KEYWORDS}": [], "<div>Log in": [], f"<div>{PROSE}": [PROSE], "<pre>x = 1": ["x = 1"]}
+    pages = [f"<article>{STORY}{LINKS}{end}</article>" for end in ends]
+    assert lines_of(spark, *pages) == [["Title", PROSE, PROSE, *kept] for kept in ends.values()]
+
+
+def test_an_article_keeps_a_heading_after_an_advertisement_and_a_last_box_like_its_own(spark):
+    advertised = f"{LINKS}<article><div><div class=ad>{OTHER}</div><h2>Title</h2></div><p>{PROSE}</article>"
+    in_boxes = f"<article>{STORY}<div>{PROSE}</div></article><div>{PROSE}</div>"
+    assert lines_of(spark, advertised, in_boxes) == [["Title", PROSE], ["Title", *[PROSE] * 4]]
+
+
 def test_links_and_names_that_belong_to_the_article_do_not_hide_it(spark):
     page = f"""<article><h1><a href=/x>Title</a></h1><p>{PROSE}<h2 id=social-life><a href="#social-life">Part</a></h2>
         <p>See <a href=x>the report of the harbour board</a>.<pre>x = 1 <span class=comment># one</span></pre>
