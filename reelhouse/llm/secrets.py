@@ -83,6 +83,7 @@ def find_secrets(
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
     placeholders: Sequence[str] = PLACEHOLDERS,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``(start, end, kind)`` spans of ``text``, in code points from 0, the end excluded.
 
@@ -91,11 +92,14 @@ def find_secrets(
     entropy candidate or run in which they are found, and ``placeholders`` ones that suppress only a run.
     Neither suppresses a known form.
 
+    The span of a known form covers the secret alone, so that masking leaves a name like ``password=``
+    readable. With ``whole_matches`` it covers all that the form's pattern matched, the name too.
+
     A null or empty text has no spans, and a text of any length is scanned whole. Every row is scanned
     on its own and stays, repeated ones too. Other columns pass unchanged, null or not, but one named
     ``secrets`` is replaced. No documents give none.
     """
-    found = [_known_spans(form) for form in forms]
+    found = [_known_spans(form, whole_matches) for form in forms]
     if classes:
         found.append(_random_spans(classes, allowed, placeholders))
     kinds = f"array({', '.join(literal(rule.kind) for rule in (*forms, *classes))})"
@@ -142,8 +146,12 @@ def peak_entropy(run: str, kind: CharacterClass, enough: float = 8.0) -> str:
     return let(f"aggregate({steps}, {empty}, {slide}, w -> {peak})", codes=codes)
 
 
-def _known_spans(form: Form) -> str:
-    long_enough = f"filter({_matches_in('text', form.pattern, form.group)}, m -> length(m.value) >= {form.min_length})"
+def _known_spans(form: Form, whole_matches: bool) -> str:
+    found = _matches_in("text", form.pattern, 0 if whole_matches else form.group)
+    long_enough = let(
+        f"filter({found}, (m, i) -> length(captured[i]) >= {form.min_length})",
+        captured=f"regexp_extract_all(text, {literal(form.pattern)}, {form.group})",
+    )
     return f"if({matches('text', form.pattern)}, {_as_spans(long_enough, form.kind)}, {_NO_SPANS})"
 
 

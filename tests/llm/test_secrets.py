@@ -22,10 +22,11 @@ KNOWN_FORMS = [
 HEX_KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
 
 
-def known_spans(text: str | None) -> list[tuple]:
+def known_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = []
     for kind, pattern, group, least in KNOWN_FORMS:
-        spans += [(*m.span(group), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+        spanned = 0 if whole_matches else group
+        spans += [(*m.span(spanned), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -41,6 +42,22 @@ def test_known_forms_in_random_company(spark):
     texts = ["".join(rng.choices([*parts, "0123abcd" * 2, "short"], k=40)) for _ in range(400)]
     texts += [None, "", HEX_KEY, "token=secret: longenough"]
     assert scan(spark, texts, classes=()) == [known_spans(text) for text in texts]
+    whole = [known_spans(text, whole_matches=True) for text in texts]
+    assert scan(spark, texts, classes=(), whole_matches=True) == whole
+
+
+def test_the_listing_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    texts = ['😀 Token": "abcdefgh"', "password = 1234567", f"api_key={'a' * 32}", f"secret:AKIA{'B' * 12}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 0, 0, "assign:2:19"),
+        (1, 0, 0, 0, ""),
+        (2, 1, 0, 1, "assign:0:40,hex:8:40"),
+        (3, 1, 1, 0, "assign:0:23,access:7:23"),
+        (4, 0, 0, 0, ""),
+    ]
+    digested = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected]
+    assert rows_of(document_secrets(spark, str(tmp_path))) == digested
 
 
 @pytest.mark.parametrize("kind", CLASSES, ids=lambda kind: kind.kind)
@@ -123,7 +140,7 @@ def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, sample_
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
     found = {row.doc_id: row for row in result.collect()}
     for document in pq.read_table(f"{sample_data}/documents.parquet").to_pylist():
-        spans, row = known_spans(document["text"]), found[document["doc_id"]]
+        spans, row = known_spans(document["text"], whole_matches=True), found[document["doc_id"]]
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         assert tuple(row)[1:4] == tuple(sum(span[2] == kind for span in spans) for kind, *_ in KNOWN_FORMS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
