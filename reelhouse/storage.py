@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.session import default_settings
 
 # Spark otherwise keeps a query's shuffle files until the garbage collector happens to run.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_on_the_way: ContextVar[list["InterimTable"]] = ContextVar("made_on_the_way")
 
@@ -69,6 +69,16 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The name of a new, hidden subfolder, which is removed after the block."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        self.make(draft)
+        try:
+            yield draft
+        finally:
+            self._files.delete(self._child(draft), True)
+
     def _child(self, name: str):
         return self._new_path(self / name)
 
@@ -84,7 +94,7 @@ class InterimTable(Folder):
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         super().__init__(spark, output_folder(spark, None, "interim"))
-        with default_settings(spark, _FREE_SHUFFLES):
+        with default_settings(spark, FREE_SHUFFLES):
             rows.write.parquet(self.path)
         self._files.deleteOnExit(self._child(""))
         _made_on_the_way.get([]).append(self)

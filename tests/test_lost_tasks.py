@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelhouse.sinks.files import write_files
 from reelhouse.sinks.published import publish_rows
+from reelhouse.sinks.single_file import write_single_file
 from tests.helpers import rows_of
 
 
@@ -32,3 +33,8 @@ def test_every_file_is_landed_once_and_whole(failing_once, tmp_path):
     assert rows_of(write_files(files, str(tmp_path)), "id") == [(number,) for number in range(200)]
     landed = {path.name: path.read_text() for path in tmp_path.glob("[!.]*")}
     assert landed == {f"{number}.csv": f"{number} by 1" for number in range(200)}
+
+
+def test_a_single_file_holds_every_line_once(failing_once, tmp_path):
+    write_single_file(failing_once, str(tmp_path), "all.txt", line="concat(id, ' by ', attempt)", order="id")
+    assert (tmp_path / "all.txt").read_text().splitlines() == [f"{number} by 1" for number in range(200)]

@@ -10,6 +10,7 @@ from reelhouse.plans.extracts import export_delimited, movie_documents
 from reelhouse.sinks.delimited import delimited_table
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sinks.published import PublishedTable
+from reelhouse.sinks.single_file import write_single_file
 from tests.helpers import rows_of
 from tests.made_up_tables import stored_genre, stored_movie, write_tables
 
@@ -121,3 +122,30 @@ def test_every_short_text_of_awkward_characters_survives_a_delimited_table(spark
     rows = [(number, text, text) for number, text in enumerate(texts)]
     table = delimited_table(spark, str(tmp_path), "number int, middle string, last string")
     assert rows_of(table.replace(spark.createDataFrame(rows, table.schema))) == rows
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 500])
+def test_a_single_file_holds_the_lines_of_all_parts_in_order(spark, configure, tmp_path, n_rows):
+    configure("spark.sql.files.maxRecordsPerFile", "7")
+    rows, folder = spark.range(n_rows, numPartitions=3).selectExpr("id", "-id AS place"), tmp_path / "50% é"
+    write_single_file(rows, str(folder), "all.txt", line="repeat('🎬', id % 9) || id", order="place", part_rows=40)
+    assert [path.name for path in folder.iterdir() if path.suffix != ".crc"] == ["all.txt"]
+    expected = "".join(f"{'🎬' * (number % 9)}{number}\n" for number in reversed(range(n_rows)))
+    assert (folder / "all.txt").read_bytes() == expected.encode()
+
+
+def test_a_failed_single_file_leaves_nothing_and_replaces_nothing(spark, tmp_path):
+    (tmp_path / "old.txt").write_text("old")
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        failing = "if(id = 50, raise_error('made-up failure'), string(id))"
+        write_single_file(spark.range(99), str(tmp_path), "new.txt", line=failing, order="id")
+    with pytest.raises(FileExistsError):
+        write_single_file(spark.range(99), str(tmp_path), "old.txt", line="string(id)", order="id")
+    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {"old.txt": "old"}
+
+
+def test_a_single_file_reaches_a_store_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.single.link./out", tmp_path.as_uri())
+    rows = spark.range(3, numPartitions=3).selectExpr("-id AS id")
+    write_single_file(rows, "viewfs://single/out/export", "all.txt", line="string(id)", order="id")
+    assert (tmp_path / "export" / "all.txt").read_text() == "-2\n-1\n0\n"
