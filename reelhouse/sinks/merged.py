@@ -72,16 +72,22 @@ class MergedTable:
         def read(name: str) -> DataFrame:
             return self.stored.read_folders([name]) if only is None else self.stored.read_ranges(name, ranges)
 
+        def numbered(names: Sequence[str], start: int = 0) -> DataFrame:
+            if only is None and len(names) > 1:
+                return self.stored.read_numbered(names, "_batch", start)
+            # Spark discovers the ranges of only one folder per scan.
+            parts = (read(name).selectExpr("*", f"{batch} AS _batch") for batch, name in enumerate(names, start))
+            return union_all(parts)
+
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
 
         if len(folders) == 1:
             return narrowed(read(folders[0]))
-        base, *change_sets = (read(name).selectExpr("*", f"{batch} AS _batch") for batch, name in enumerate(folders))
-        changes = union_all(change_sets)
         if only is not None or not self.stored.is_mostly_in_first(folders):
-            return self._winners(narrowed(base.union(changes)))
+            return self._winners(narrowed(numbered(folders)))
         # Most of the base has no change, and need not be ranked.
+        base, changes = numbered(folders[:1]), numbered(folders[1:], start=1)
         changed_keys = changes.selectExpr(*self._key)
         contested = changes.unionByName(base.join(changed_keys, self._key, "left_semi"))
         return self._winners(contested).unionByName(base.join(changed_keys, self._key, "left_anti").drop("_batch"))

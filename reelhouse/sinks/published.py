@@ -128,6 +128,12 @@ class PublishedTable:
         reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
         return reader.load([self.folder / name for name in names], recursiveFileLookup=bool(self._range_key))
 
+    def read_numbered(self, names: Sequence[str], column: str, start: int = 0) -> DataFrame:
+        """The rows in some folders from one scan, with their folder's place among the ``names`` in ``column``."""
+        prefixes = (literal(f"{self.folder.uri_of(name)}/") for name in names)
+        cases = (f"WHEN startswith(_metadata.file_path, {prefix}) THEN {n}" for n, prefix in enumerate(prefixes, start))
+        return self.read_folders(names).selectExpr("*", f"CASE {' '.join(cases)} END AS {column}")
+
     def ranges_of(self, keys: DataFrame) -> list[int]:
         """The ranges, at most ``_MAX_RANGES``, in which some values of the range key fall."""
         return sorted(number for (number,) in keys.selectExpr(self._key_range()).distinct().collect())

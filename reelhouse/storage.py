@@ -29,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """The address of a file or subfolder, escaped as it is in Spark's ``_metadata.file_path``."""
+        return self._child(name).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that relative name exists."""
         return self._files.exists(self._child(name))

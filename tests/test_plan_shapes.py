@@ -100,6 +100,15 @@ def test_only_a_file_that_tasks_cannot_share_is_dealt_out(spark, tmp_path, plan_
     assert columns_read(plan) == {"src_pos", "id"} and "GreaterThan(src_pos,5)" in plan
 
 
+@pytest.mark.parametrize(("n_stored", "n_scans"), [(4, 1), (100_000, 5)], ids=["small base", "large base"])
+def test_more_change_sets_add_no_scans_to_a_merged_table(spark, tmp_path, plan_of, n_stored, n_scans):
+    table = MergedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.start_from(spark.range(n_stored).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for key in range(3):
+        table.merge(spark.sql(f"SELECT {key}L AS key, 0L AS value, false AS is_deleted"))
+        assert plan_of(table.read()).count("FileScan") == n_scans
+
+
 @pytest.mark.parametrize(
     ("start", "n_reads"),
     [(activity.start_edit_sessions, 1), (catalogue.start_feed_merge, 6)],

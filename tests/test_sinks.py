@@ -79,6 +79,18 @@ def test_merges_in_any_order_and_across_compactions(spark, tmp_path):
     assert rows_of(table.read()) == sorted((key, revision) for key, (revision, gone) in latest.items() if not gone)
 
 
+@pytest.mark.parametrize("n_stored", [4, 100_000], ids=["small base", "large base"])
+def test_a_tie_goes_to_the_later_batch_for_null_and_repeated_keys_too(spark, tmp_path, n_stored):
+    table = MergedTable(spark, str(tmp_path / "it's 100% é+#"), "key bigint, value bigint", ["key"])
+    table.start_from(spark.range(n_stored).selectExpr("id AS key", "if(id < 4, id, xxhash64(id)) AS value"))
+    first = [(None, 10, False), (0, 10, False), (1, 10, False), (1, 11, False), (2, 10, True)]
+    last = [(None, 20, False), (0, 20, True), (1, None, False), (1, None, False)]
+    for changes in (first, [], last, last):
+        table.merge(spark.createDataFrame(changes, table.stored.schema).coalesce(1))
+    assert table.stored.is_mostly_in_first(table.stored.current().rows) == (n_stored > 4)
+    assert rows_of(table.read().where("key IS NULL OR key < 4")) == [(None, 20), (1, None), (1, None), (3, 3)]
+
+
 def test_small_changes_never_rewrite_a_large_base(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
     table.start_from(spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
