@@ -74,8 +74,8 @@ def field_texts(record: str) -> str:
 
 
 def _records_and_headers(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    records = SplitFiles(read_lines(spark.read, path)).records()
-    notable = records.where("record_no = 0 OR is_unclosed")
+    files = SplitFiles(read_lines(spark.read, path))
+    records, notable = files.records(), files.first_and_unclosed_records()
     names = f"if(is_unclosed, NULL, {field_texts('record')}) AS names"
     headers = materialize(notable.selectExpr("file_path", "line_no", names))
     if unclosed := headers.where("names IS NULL").orderBy("file_path", "line_no").first():

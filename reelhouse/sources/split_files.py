@@ -5,6 +5,9 @@ cannot know whether it is inside quotes. Here a file is read as plain lines, whi
 into blocks. Each task numbers its block's records twice, as if it began outside quotes and as if
 inside. One summary row per block then shows which is true and how many records came before, and
 only the lines of records with a line break are shuffled.
+
+The lines at the edges of a block, and those that may lie within quotes, are stored apart as landmarks.
+Summaries, headers and records with a line break need only these, so all other lines are read back once.
 """
 
 import sys
@@ -20,7 +23,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelhouse.functions.sql import literal, matches, named
 from reelhouse.layout import DELIMITER
-from reelhouse.storage import materialize
+from reelhouse.storage import SET_APART, materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,7 +59,14 @@ class SplitFiles:
             f"NOT {has_quote} OR {matches(as_continuation, _ENDS_IN_QUOTES)} AS stays_open",
         )
         schema = f"{lines.schema.toDDL()}, block bigint, line_no bigint, outside {_PLACE}, inside {_PLACE}"
-        self._lines = materialize(classified.mapInArrow(_number_lines, schema))
+        numbered = classified.mapInArrow(_number_lines, f"{schema}, ends_batch boolean")
+        # A block's last line ends a batch, and a file's first block never begins inside quotes.
+        is_landmark = (
+            "outside.n_records <= 1 OR ends_batch OR outside.starts_open OR outside.ends_open "
+            "OR (file_block_start > 0 AND (inside.starts_open OR inside.ends_open))"
+        )
+        self._lines = materialize(numbered.selectExpr("* EXCEPT (ends_batch)", f"{is_landmark} AS {SET_APART}"))
+        self._landmarks = self._lines.where(SET_APART)
 
     def first_lines(self) -> DataFrame:
         """The ``file_path`` and ``first_line`` of each file, without its line end."""
@@ -69,8 +79,16 @@ class SplitFiles:
         With ``first_line``, only files that start with that line count. ``is_unclosed`` marks where a
         quote was left open. If it stays open to the file's end, each line from there on is a record.
         """
+        return self._records_in(self._lines, first_line)
+
+    def first_and_unclosed_records(self) -> DataFrame:
+        """Those of the ``records`` that come first in their file or leave a quote open, without reading the rest."""
+        return self._records_in(self._landmarks, None).where("record_no = 0 OR is_unclosed")
+
+    def _records_in(self, stored_lines: DataFrame, first_line: str | None) -> DataFrame:
         # The planner lists every block to scan it, so one short row for each fits in memory too.
-        lines = self._lines.join(F.broadcast(self._blocks(first_line)), "block").selectExpr(
+        lines = stored_lines.join(F.broadcast(self._blocks(first_line)), "block").selectExpr(
+            SET_APART,
             "file_path",
             "line",
             "lines_before + line_no AS line_no",
@@ -91,7 +109,7 @@ class SplitFiles:
             "is_unclosed": f"bool_or(place.starts_open AND {matches('line', _RUNS_INTO_NEXT_QUOTE)})",
             "record": r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
         }
-        regrouped = lines.where(is_long).groupBy("file_path", "record_no").agg(*named(**parts))
+        regrouped = lines.where(f"{SET_APART} AND {is_long}").groupBy("file_path", "record_no").agg(*named(**parts))
         return single.union(regrouped).withColumn("record", F.expr(_without_final_return("record")))
 
     def _blocks(self, first_line: str | None) -> DataFrame:
@@ -103,8 +121,8 @@ class SplitFiles:
         }
         starts_right = "true" if first_line is None else f"({_without_final_return('line')} = {literal(first_line)})"
         is_refused = f"bool_or(file_block_start = 0 AND line_no = 1 AND NOT {starts_right})"
-        blocks = self._lines.groupBy("file_path", "file_block_start", "block").agg(
-            *named(n_lines="count(*)", is_refused=is_refused, **summaries)
+        blocks = self._landmarks.groupBy("file_path", "file_block_start", "block").agg(
+            *named(n_lines="max(line_no)", is_refused=is_refused, **summaries)
         )
 
         # A block either ends in one state however it began, or else keeps or flips the state.
@@ -156,8 +174,9 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         places = [_places(lines, place["n_records"], place["ends_open"]) for place in last]
         last = [column[-1].as_py() for column in places]
         numbers = [np.full(len(lines), first_row), lines["row"].to_numpy() - first_row + 1]
-        names = [*lines.column_names[:3], "block", "line_no", "outside", "inside"]
-        yield pa.record_batch([*lines.columns[:3], *numbers, *places], names)
+        ends_batch = np.arange(len(lines)) == len(lines) - 1
+        names = [*lines.column_names[:3], "block", "line_no", "outside", "inside", "ends_batch"]
+        yield pa.record_batch([*lines.columns[:3], *numbers, *places, ends_batch], names)
 
 
 def _within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -189,6 +189,21 @@ def test_empty_lines_before_the_header_and_returns_in_cells(read_text):
     assert read_text(text) == [("_c0", "a", "_c2"), ("x\r", "\n\n", "y\r")]
 
 
+@pytest.mark.parametrize("batch_rows", ["2", "10000"])
+def test_empty_and_repeated_records_stay_beside_a_cell_that_looks_like_records(read_text, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    header, cell = '"a\nb";c\n', "1;x\n\n" * 6
+    text = "\n" * 20 + header + "1;x\n" * 6 + f';\n\n2;"{cell}"\n;NA\n1;x'
+    assert read_text(text, header, "") == [
+        ("a\nb", "c"),
+        *[("1", "x")] * 6,
+        (None, None),
+        ("2", cell),
+        (None, None),
+        ("1", "x"),
+    ]
+
+
 def test_only_the_first_record_is_a_header(read_text):
     with pytest.raises(ValueError, match="does not have the header"):
         read_text("a;b\n1;2\n", "b;a\n2;1\na;b\n")

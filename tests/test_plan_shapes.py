@@ -9,8 +9,10 @@ import pytest
 from reelhouse.plans import feed, load_steps, rankings, reports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
 from reelhouse.sinks.merged import MergedTable
+from reelhouse.sources import delimited
 from reelhouse.sources.exports import split_exports
 from reelhouse.sources.tables import read_spread, read_table
+from reelhouse.storage import materialize
 from reelhouse.streaming import activity, catalogue, live_reports
 from tests.made_up_tables import update
 from tests.test_feed import Deliveries
@@ -32,6 +34,10 @@ def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
+def n_full_scans(plan: str) -> int:
+    return plan.count("PartitionFilters: []")
+
+
 def test_the_movies_load_is_one_narrow_scan_and_one_shuffle_in_the_jvm(spark, sample_data, plan_of):
     plan = plan_of(MOVIES_LOAD.build(read_table(spark, sample_data, "movies_raw")))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Python")) == (1, 1, 0)
@@ -53,6 +59,22 @@ def test_export_files_are_parsed_once_and_numbered_without_a_shuffle(spark, samp
     assert (plan.count("from_csv"), plan.count("regexp_extract_all"), plan.count("Exchange")) == (1, 1, 0)
 
 
+def test_the_lines_of_a_delimited_file_are_read_back_in_full_only_once(spark, tmp_path, monkeypatch, plan_of):
+    (tmp_path / "export.csv").write_text('a;b\n1;"two\nlines"\n' + "2;plain\n" * 1000)
+    plans = []
+
+    def noting_materialize(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(delimited, "materialize", noting_materialize)
+    records = delimited.read_delimited(spark, str(tmp_path))
+    assert sum(map(n_full_scans, [*plans, plan_of(records)])) == 1
+    # The header, the two lines of one record, and the last line.
+    landmarks = [file for file in records.inputFiles() if "=true/" in file]
+    assert spark.read.parquet(*landmarks).count() == 4
+
+
 @pytest.mark.parametrize("report", [reports.least_profitable, reports.worst_rated, reports.preview_genres])
 def test_top_lists_do_not_sort_the_table(spark, sample_data, plan_of, report):
     plan = plan_of(report(spark, sample_data))
