stream_read_exports: look for refused files among the edge lines only

Symptom: To find files with another header, each batch scanned all its stored lines a second time.
Evidence: At ten times sf0.1, the three batches opened 360 stored files, 60 of them only to learn that they hold no first line.
Fix: Take first lines from the small files that already hold the edges of every block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 550 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 1834 -> 1988 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 22.81 -> 13.24 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 363 -> 363 MB; with hot keys, at 1 GB of input CPU 515 -> 493 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -70,7 +70,7 @@ class SplitFiles:
 
     def first_lines(self) -> DataFrame:
         """The ``file_path`` and ``first_line`` of each file, without its line end."""
-        firsts = self._lines.where("file_block_start = 0 AND line_no = 1")
+        firsts = self._landmarks.where("file_block_start = 0 AND line_no = 1")
         return firsts.selectExpr("file_path", f"{_without_final_return('line')} AS first_line")
 
     def records(self, first_line: str | None = None) -> DataFrame:

@@ -180,6 +180,22 @@ def test_a_repeated_batch_of_files_is_appended_once(spark, tmp_path):
     assert rows_of(table.read_quarantine()) == [(3, "b.csv", "other;header")]
 
 
+def test_every_arrived_file_is_counted_whatever_it_holds(spark, tmp_path):
+    sound = export_text([record(0, 1), record(0, 1, overview="two\nlines"), record(0, "NA"), record(0, 2)])
+    # The damaged files are made up for the test.
+    bodies = [sound, f"\ufeff{sound}\n\n", export_text([]), "", f"\n{sound}", f'"{sound}', None]
+    fetches = [fetch(number, "movies.csv", 0, body) for number, body in enumerate(bodies)]
+    files = ingest.stream_read_exports(spark, write_tables(tmp_path, source_fetches=fetches))
+    assert rows_of(files, "fetch_id", "accepted", "n_records", "n_movies") == [
+        (0, True, 4, 2),
+        (1, True, 4, 2),
+        (2, True, 0, 0),
+        (3, False, 0, 0),
+        (4, False, 0, 0),
+        (5, False, 0, 0),
+    ]
+
+
 def test_a_late_update_joins_two_sessions(spark, tmp_path):
     feed = Deliveries(spark, tmp_path, activity.start_edit_sessions)
     table = activity.edit_sessions_table(spark, feed.warehouse)

@@ -10,11 +10,12 @@ from reelhouse.plans import feed, load_steps, rankings, reports
 from reelhouse.plans.load_rules import GENRES_LOAD, MOVIES_LOAD
 from reelhouse.sinks.merged import MergedTable
 from reelhouse.sources import delimited
-from reelhouse.sources.exports import split_exports
+from reelhouse.sources.exports import read_exports, split_exports
+from reelhouse.sources.split_files import read_lines
 from reelhouse.sources.tables import read_spread, read_table
 from reelhouse.storage import materialize
 from reelhouse.streaming import activity, catalogue, live_reports
-from tests.made_up_tables import update
+from tests.made_up_tables import export_text, record, update
 from tests.test_feed import Deliveries
 
 
@@ -75,6 +76,12 @@ def test_the_lines_of_a_delimited_file_are_read_back_in_full_only_once(spark, tm
     assert spark.read.parquet(*landmarks).count() == 4
 
 
+def test_finding_refused_exports_adds_no_full_scan(spark, tmp_path, plan_of):
+    (tmp_path / "sound.csv").write_text(export_text([record(0, 1)] * 5))
+    (tmp_path / "refused.csv").write_text("other;header\n1;2\n")
+    assert n_full_scans(plan_of(read_exports(read_lines(spark.read, str(tmp_path))))) == 1
+
+
 @pytest.mark.parametrize("report", [reports.least_profitable, reports.worst_rated, reports.preview_genres])
 def test_top_lists_do_not_sort_the_table(spark, sample_data, plan_of, report):
     plan = plan_of(report(spark, sample_data))
